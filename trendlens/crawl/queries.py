@@ -13,14 +13,12 @@ def search_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every returned item as a compact record."""
-    successes = responses.distinct_successes(_pages(spark, data_dir))
-    return records.compact_records(successes).drop("fetched_at")
+    return responses.once_each(records.compact_records(_pages(spark, data_dir)).drop("fetched_at"))
 
 
 def normalize_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every returned item as a detailed record."""
-    successes = responses.distinct_successes(_pages(spark, data_dir))
-    return records.detailed_records(successes).drop("fetched_at")
+    return responses.once_each(records.detailed_records(_pages(spark, data_dir)).drop("fetched_at"))
 
 
 def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +36,17 @@ def ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ingest_totals(_pages(spark, data_dir), _grid(spark, data_dir))
 
 
+def store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each search of the compact crawler adds to the store, and the store's size after it."""
+    stored = read_table(spark, data_dir, "repos")
+    return reports.store_growth(_pages(spark, data_dir), _grid(spark, data_dir), stored, "compact")
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each run's retries rescued a page, and what they cost."""
+    return reports.retry_outcomes(_pages(spark, data_dir))
+
+
 def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run must resume after a stop."""
     return reports.resume_points(_pages(spark, data_dir), _grid(spark, data_dir))

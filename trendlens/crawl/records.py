@@ -1,9 +1,12 @@
 """Search items as compact or detailed records.
 
 A default applies only where an item lacks the key; an explicit null stays null. Each record comes
-with the columns of ``WRITE_ORDER``, which say which of two records for one id is the later.
+with the columns of ``WRITE_ORDER``, which say which of two records for one id is the later, and
+with any further columns of its request that are named in ``keep``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +37,10 @@ _DETAILED_ITEM = extend(
 )
 
 
-def compact_records(pages: DataFrame) -> DataFrame:
+def compact_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Records that trust the item's language and year, and fall back on the searched ones."""
     return explode_items(pages, _COMPACT_ITEM).select(
+        *keep,
         *WRITE_ORDER,
         "item.id",
         F.col("item.full_name").alias("name"),
@@ -52,9 +56,10 @@ def compact_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def detailed_records(pages: DataFrame) -> DataFrame:
+def detailed_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Records stamped with the searched language and year and with the time of the request."""
     return explode_items(pages, _DETAILED_ITEM).select(
+        *keep,
         *WRITE_ORDER,
         "item.id",
         "item.name",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlens.crawl.responses import (
     BEYOND_LAST_PAGE,
     CELL,
+    OK,
     SEARCH,
     accepted_requests,
     item_count,
@@ -13,12 +14,14 @@ from trendlens.crawl.responses import (
     with_payload,
     within_grid,
 )
-from trendlens.functions.numbers import or_zero, percent
-from trendlens.functions.times import MINUTE, period_number
+from trendlens.functions.numbers import or_zero, percent, total
 from trendlens.operators.joins import join_lookup
-from trendlens.operators.sequences import with_previous, with_running_totals
+from trendlens.operators.keyed import earliest_by_key
+from trendlens.operators.sequences import in_order
 from trendlens.sources.scratch import materialize
 
+REQUEST_ORDER = ["fetched_at", "request_id"]
+
 
 def accepted_pages(pages: DataFrame, grid: DataFrame) -> DataFrame:
     """The requests that a crawler loads, each with its number of items."""
@@ -40,9 +43,9 @@ def ingest_progress(pages: DataFrame, grid: DataFrame) -> DataFrame:
         F.size("ids").cast("long").alias("received"),
         F.size(F.array_compact("ids")).cast("long").alias("written"),
     )
-    order, minute = ["fetched_at", "request_id"], period_number("fetched_at", MINUTE)
-    for name, keys in {"search_total": SEARCH, "run_total": ["run_id"]}.items():
-        progress = with_running_totals(progress, keys, order, minute, {name: F.col("written")})
+    for name, keys in {"run_total": ["run_id"], "search_total": SEARCH}.items():
+        requests = in_order(progress, keys, REQUEST_ORDER)
+        progress = requests.with_running_total(name, F.col("written")).result()
     return progress.select(
         "request_id", *SEARCH, "page", "received", "written", "search_total", "run_total"
     )
@@ -71,6 +74,63 @@ def ingest_totals(pages: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
+def store_growth(pages: DataFrame, grid: DataFrame, stored: DataFrame, crawler: str) -> DataFrame:
+    """Per loaded search of a crawler: its writes, how many were new, and the store's size after it.
+
+    ``stored`` is the store before the first of the responses. A search that inserts little only
+    refreshes known repositories, which shows when crawling its cell has stopped paying off.
+    """
+    requests = accepted_requests(pages.where(F.col("crawler") == crawler), grid).withColumn(
+        "ids", F.array_compact("ids")
+    )
+    writes = requests.select(*REQUEST_ORDER, F.explode("ids").alias("id"))
+    inserts = (
+        earliest_by_key(writes, ["id"], REQUEST_ORDER)
+        .join(stored, "id", "left_anti")
+        .groupBy("request_id")
+        .agg(F.count("*").alias("inserted"))
+    )
+    steps = requests.select(*SEARCH, *REQUEST_ORDER, F.size("ids").alias("written"))
+    return (
+        in_order(materialize(steps.join(inserts, "request_id", "left")), ["crawler"], REQUEST_ORDER)
+        .with_running_total("grown", F.col("inserted"))
+        .result()
+        .groupBy(*SEARCH)
+        .agg(
+            F.max("fetched_at").alias("finished_at"),
+            F.sum("written").alias("written"),
+            total("inserted").alias("inserted"),
+            (F.max("grown") + stored.agg(F.count("*")).scalar()).alias("store_size"),
+        )
+    )
+
+
+def retry_outcomes(pages: DataFrame) -> DataFrame:
+    """Per run: how many pages were answered at once, after a retry or never, and the time lost.
+
+    An answer is a success or the notice that there is no such page; anything else is tried again.
+    """
+    is_answer = F.coalesce(F.col("status").isin(OK, BEYOND_LAST_PAGE), F.lit(False))
+    second, answering_attempt = F.unix_seconds("fetched_at"), F.col("answering_attempt")
+    return (
+        pages.groupBy(*SEARCH, "page")
+        .agg(
+            F.min(F.when(is_answer, F.col("attempt"))).alias("answering_attempt"),
+            F.count_distinct(F.when(~is_answer, F.col("request_id"))).alias("failures"),
+            (F.min(F.when(is_answer, second)) - F.min(second)).alias("waited"),
+        )
+        .groupBy("run_id", "crawler")
+        .agg(
+            F.count("*").alias("pages"),
+            F.count_if(answering_attempt <= 1).alias("first_try"),
+            F.count_if(answering_attempt > 1).alias("recovered"),
+            F.count_if(answering_attempt.isNull()).alias("given_up"),
+            F.sum("failures").alias("failed_requests"),
+            total("waited").alias("seconds_waited"),
+        )
+    )
+
+
 def resume_points(pages: DataFrame, grid: DataFrame) -> DataFrame:
     """For every run and cell of its crawler: the pages done and the page to ask for next.
 
@@ -140,9 +200,10 @@ def run_churn(pages: DataFrame) -> DataFrame:
         .agg(F.min("fetched_at").alias("started_at"), F.max(F.array_size("ids")).alias("most_ids"))
         .where(F.col("most_ids") > 0)
     )
-    minute = period_number("started_at", MINUTE)
     comparisons = (
-        with_previous(searches, CELL, ["started_at", "run_id"], minute, ["run_id"])
+        in_order(searches, CELL, ["started_at", "run_id"])
+        .with_previous("run_id")
+        .result()
         .where(F.col("previous").isNotNull())
         .select(*SEARCH, F.col("previous.run_id").alias("previous_run_id"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from trendlens.functions.numbers import or_zero
 from trendlens.operators.joins import join_lookup
+from trendlens.operators.keyed import latest_by_key
 from trendlens.operators.parsing import with_json
 from trendlens.schemas import LONG, TEXT, schema_of
 from trendlens.sources.scratch import materialize
@@ -36,16 +37,24 @@ def item_count() -> Column:
     return or_zero(F.array_size("payload.items"))
 
 
-def distinct_successes(pages: DataFrame) -> DataFrame:
-    """The successful responses, each once however often it landed."""
-    return pages.where(F.col("status") == OK).dropDuplicates(["request_id"])
+def successes(pages: DataFrame) -> DataFrame:
+    """The responses to requests that succeeded."""
+    return pages.where(F.col("status") == OK)
+
+
+def once_each(items: DataFrame) -> DataFrame:
+    """Each item once, however often its response landed.
+
+    Copies are dropped after parsing, so that the shuffle carries the wanted values and not bodies.
+    """
+    return latest_by_key(items, ["request_id", "position"], ["position"])
 
 
 def explode_items(pages: DataFrame, item: StructType) -> DataFrame:
     """One row per ``item`` of every response, with its ``position`` and its request's columns."""
     request = [name for name in pages.columns if name != "body"]
     return (
-        with_payload(pages, item)
+        with_payload(successes(pages), item)
         .select(
             *request, "payload.total_count", F.posexplode("payload.items").alias("position", "item")
         )
@@ -57,9 +66,8 @@ def search_items(pages: DataFrame) -> DataFrame:
     """Every repository that a search returned, as the service gave it, with its request."""
     item = schema_of(id=LONG, full_name=TEXT, language=TEXT, stargazers_count=LONG)
     total_count = or_zero("total_count").alias("total_count")
-    return explode_items(distinct_successes(pages), item).select(
-        "request_id", "position", *SEARCH, "page", total_count, "item.*"
-    )
+    items = explode_items(pages, item)
+    return once_each(items.select("request_id", "position", *SEARCH, "page", total_count, "item.*"))
 
 
 def within_grid(pages: DataFrame, grid: DataFrame) -> DataFrame:
@@ -73,33 +81,24 @@ def unbroken_pages(pages: Column) -> Column:
     return F.size(F.filter(F.sort_array(pages), lambda page, index: page == index + 1))
 
 
-def accepted_requests(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    """One row per request that a crawler loads, with the ``ids`` of its items, nulls included.
+def before_first_gap(good: DataFrame) -> DataFrame:
+    """Apply the stop rule to rows from good responses: successful ones that hold items.
 
-    A search ends before its first page without a good response, which is a successful one that
-    holds items. A failed attempt does no harm if another attempt at that page was good.
+    A search ends before its first page without a good response. A failed attempt does no harm if
+    another attempt at that page was good. The rows lie within the grid and are read twice.
     """
-    good = materialize(_good_requests(pages, grid).dropDuplicates(["request_id"]))
-    return _before_first_gap(good, good)
-
-
-def loadable_responses(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    """The landed rows, bodies and repeats included, whose items ``accepted_requests`` counts.
-
-    Where each search ends is found first, from ids alone, so that bodies need not be shuffled.
-    """
-    return _before_first_gap(pages.where(F.col("status") == OK), _good_requests(pages, grid))
+    # A search has at most max_pages distinct page numbers here, however many responses it has.
+    pages = good.select(*SEARCH, "page").distinct()
+    ends = pages.groupBy(*SEARCH).agg(unbroken_pages(F.collect_set("page")).alias("last_page"))
+    placed = join_lookup(good, ends, SEARCH)
+    return placed.where(F.col("page") <= F.col("last_page")).select(*good.columns)
 
 
-def _good_requests(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    parsed = with_payload(within_grid(pages.where(F.col("status") == OK), grid))
-    return parsed.where(item_count() > 0).select(
-        "request_id", *SEARCH, "page", "fetched_at", F.col("payload.items.id").alias("ids")
+def accepted_requests(pages: DataFrame, grid: DataFrame) -> DataFrame:
+    """One row per request that a crawler loads, with the ``ids`` of its items, nulls included."""
+    good = (
+        with_payload(within_grid(successes(pages), grid))
+        .where(item_count() > 0)
+        .select("request_id", *SEARCH, "page", "fetched_at", F.col("payload.items.id").alias("ids"))
     )
-
-
-def _before_first_gap(rows: DataFrame, good: DataFrame) -> DataFrame:
-    # A search has at most max_pages distinct page numbers here, however many responses it has.
-    ends = good.groupBy(*SEARCH).agg(unbroken_pages(F.collect_set("page")).alias("last_page"))
-    placed = join_lookup(rows, ends, SEARCH)
-    return placed.where(F.col("page") <= F.col("last_page")).select(*rows.columns)
+    return before_first_gap(materialize(good.dropDuplicates(["request_id"])))

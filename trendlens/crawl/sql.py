@@ -96,6 +96,37 @@ SELECT run_id,
 FROM {items_of(ACCEPTED)} GROUP BY run_id, ROLLUP (query_year, query_language)
 """
 
+STORE_GROWTH = f"""
+SELECT {_SEARCH}, max(fetched_at) AS finished_at, count(id) AS written,
+       count(*) FILTER (is_new) AS inserted, max(grown) + (SELECT count(*) FROM repos) AS store_size
+FROM (
+    SELECT *, count(*) FILTER (is_new) OVER (ORDER BY fetched_at, request_id) AS grown
+    FROM (
+        SELECT *, id IS NOT NULL AND id NOT IN (SELECT id FROM repos)
+                  AND row_number() OVER (PARTITION BY id ORDER BY fetched_at, request_id) = 1
+                      AS is_new
+        FROM {items_of(ACCEPTED)} WHERE crawler = 'compact'
+    )
+)
+GROUP BY {_SEARCH}
+"""
+
+RETRY_OUTCOMES = f"""
+SELECT run_id, crawler, count(*) AS pages, count(*) FILTER (attempt <= 1) AS first_try,
+       count(*) FILTER (attempt > 1) AS recovered, count(*) - count(attempt) AS given_up,
+       sum(requests - coalesce(answers, 0))::BIGINT AS failed_requests,
+       coalesce(sum(date_diff('second', asked_at, answered_at)), 0)::BIGINT AS seconds_waited
+FROM (
+    SELECT {_SEARCH}, page, count(DISTINCT request_id) AS requests, min(fetched_at) AS asked_at
+    FROM search_pages GROUP BY ALL
+) LEFT JOIN (
+    SELECT {_SEARCH}, page, count(DISTINCT request_id) AS answers, min(attempt) AS attempt,
+           min(fetched_at) AS answered_at
+    FROM search_pages WHERE status IN (200, 422) GROUP BY ALL
+) USING ({_SEARCH}, page)
+GROUP BY run_id, crawler
+"""
+
 CRAWL_RESUME_POINTS = f"""
 WITH responses AS {RESPONSES}, planned AS (
     SELECT {_SEARCH}, max_pages, unnest(range(1, max_pages + 2))::INT AS page

@@ -82,15 +82,21 @@ def all_feeds(spark: SparkSession, results: str) -> DataFrame:
     return numbered.select("feed", "position", "label", "year", "value")
 
 
+def top_language(spark: SparkSession, results: str) -> DataFrame:
+    """One row: the language with most stars over all years, or ``N/A`` if there is none."""
+    languages = language_sums(_shown_rows(spark, results, "lang_year_counts"))
+    leader = languages.orderBy(*language_order()).limit(1)
+    return leader.agg(F.coalesce(F.max("language"), F.lit(NOT_AVAILABLE)).alias("top_language"))
+
+
 def summary(spark: SparkSession, results: str) -> DataFrame:
     """The headline figures as one row, which shows ``N/A`` while there are no results."""
-    counts = _shown_rows(spark, results, "lang_year_counts")
-    leader = language_sums(counts).orderBy(*language_order()).limit(1).select("language")
-    return counts.agg(
+    figures = _shown_rows(spark, results, "lang_year_counts").agg(
         format_count(total("repo_count")).alias("total_repos"),
         F.count_distinct("language").alias("languages"),
         format_span(F.min("year"), F.max("year")).alias("years_covered"),
-    ).withColumn("top_language", F.coalesce(leader.scalar(), F.lit(NOT_AVAILABLE)))
+    )
+    return figures.withColumn("top_language", top_language(spark, results).scalar())
 
 
 def _shown_rows(spark: SparkSession, results: str, name: str) -> DataFrame:

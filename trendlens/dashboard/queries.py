@@ -19,6 +19,11 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.summary(spark, _published(spark, data_dir, "lang_year_counts"))
 
 
+def top_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language with most stars in the stored cohort counts."""
+    return feeds.top_language(spark, _published(spark, data_dir, "lang_year_counts"))
+
+
 def view_lang_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored cohort counts by year."""
     return _view(spark, data_dir, "lang_year_counts")

@@ -51,10 +51,14 @@ DASHBOARD_FEEDS = "UNION ALL".join(
     ]
 )
 
+TOP_LANGUAGE = f"""
+SELECT coalesce(max(language), 'N/A') AS top_language FROM ({trends.LANGUAGE_TOTALS})
+WHERE position = 1
+"""
+
 DASHBOARD_SUMMARY = f"""
 SELECT format('{{:,}}', count(*)) AS total_repos, count(DISTINCT language) AS languages,
        coalesce(min(created_year) || ' – ' || max(created_year), 'N/A') AS years_covered,
-       coalesce((SELECT language FROM ({trends.LANGUAGE_TOTALS}) WHERE position = 1), 'N/A')
-           AS top_language
+       ({TOP_LANGUAGE}) AS top_language
 FROM repos WHERE language IS NOT NULL AND created_year IS NOT NULL
 """

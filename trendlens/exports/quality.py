@@ -114,7 +114,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
         .select("line_id", F.lit("repeated_id").alias("reason"))
     )
     findings = verdicts.select("line_id", F.explode("reasons").alias("reason")).union(repeats)
-    return findings.join(lines.select("line_id", "line"), "line_id")
+    return join_lookup(lines, findings, ["line_id"]).select("line_id", "reason", "line")
 
 
 def reconcile(lines: DataFrame, repos: DataFrame) -> DataFrame:

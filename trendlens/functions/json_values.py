@@ -4,25 +4,30 @@ A VARIANT field keeps two things that a typed parse loses: the JSON type of the
 difference between an absent key (SQL null) and an explicit JSON null.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# Digits with an optional minus and fraction; the group is the whole part.
-_PLAIN_DECIMAL = r"^(-?\d+)(?:\.\d+)?\z"
+# Spark's names for the JSON types. Numbers have several.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+    "VOID": "null",
+}
+
+# Digits with an optional minus and fraction, quoted or not; the group is the whole part.
+_PLAIN_DECIMAL = r'^"?(-?\d+)(?:\.\d+)?"?\z'
 
 
 def json_type(value: Column) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``array``, ``object`` and ``null``."""
+    names = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "ARRAY", "array")
-        .when(kind == "OBJECT", "object")
-        .when(kind == "VOID", "null")
-        .when(kind.isNotNull(), "number")
-    )
+    return F.coalesce(F.try_element_at(names, kind), F.when(value.isNotNull(), "number"))
 
 
 def whole_number(value: Column, kind: DataType) -> Column:
@@ -30,10 +35,13 @@ def whole_number(value: Column, kind: DataType) -> Column:
 
     Everything else gives null: ``"1,200"``, ``"1e3"``, ``true``, or a number too large.
     """
-    whole_part = F.regexp_extract(value.try_cast("string"), _PLAIN_DECIMAL, 1)
-    has_exponent = F.schema_of_variant(value) == "DOUBLE"
-    return F.when(whole_part != "", whole_part.try_cast(kind)).when(
-        has_exponent, value.try_cast(kind)
+    # Going through the JSON text is faster than casting the VARIANT, and exact for long digits.
+    text, stored_as = F.to_json(value), F.schema_of_variant(value)
+    whole_part = F.nullif(F.regexp_extract(text, _PLAIN_DECIMAL, 1), F.lit(""))
+    return (
+        F.when(stored_as == "BIGINT", text.try_cast(kind))
+        .when(stored_as == "DOUBLE", value.try_cast(kind))
+        .otherwise(whole_part.try_cast(kind))
     )
 
 

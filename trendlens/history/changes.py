@@ -1,18 +1,18 @@
 """What changed between a repository's writes: its name, its language and its stars.
 
 No repository's history is assumed to fit one task. It is either reduced to one row per week or
-month before the shuffle, or compared write by write in blocks of a minute.
+month before the shuffle, or compared write by write with long histories cut into blocks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import or_zero, percent, total
-from trendlens.functions.times import MINUTE, period_number, utc_month, utc_week
+from trendlens.functions.times import utc_month, utc_week
 from trendlens.history.current import LOG_ORDER, identified
 from trendlens.operators.keyed import latest_by_key
 from trendlens.operators.ranking import top_n_per_group
-from trendlens.operators.sequences import with_previous, with_running_totals
+from trendlens.operators.sequences import Sequences, in_order
 from trendlens.trends.cohorts import COHORT, TOP_REPOS
 
 
@@ -24,13 +24,11 @@ def starred(writes: DataFrame) -> DataFrame:
 def repo_history(writes: DataFrame) -> DataFrame:
     """Each repository's successive versions of name and language, and when each was valid."""
     tracked = ["full_name", "language"]
-    is_change = ~F.col("previous").eqNullSafe(F.struct(*tracked))
-    steps = _steps(identified(writes), tracked).withColumn("opens", is_change).drop("previous")
-    numbered = with_running_totals(
-        steps, ["id"], LOG_ORDER, _minute(), {"version": F.col("opens").cast("int")}
-    )
+    opens = ~F.col("previous").eqNullSafe(F.struct(*tracked))
+    steps = _steps(identified(writes), tracked)
+    numbered = steps.with_running_total("version", opens.cast("int")).result()
     # The write that opens a version is also sent to the version before, to close it.
-    closes = F.col("opens") & (F.col("version") > 1)
+    closes = opens & (F.col("version") > 1)
     targets = F.sequence(F.col("version") - closes.cast("int"), "version")
     is_own = F.col("target") == F.col("version")
     return (
@@ -102,6 +100,7 @@ def stars_earned_monthly(writes: DataFrame) -> DataFrame:
     month_total = F.sum("gained").over(Window.partitionBy("month"))
     return (
         _steps(starred(writes), ["stars"], "language")
+        .result()
         .where(F.col("previous").isNotNull())
         .groupBy(utc_month("collected_at").alias("month"), "language")
         .agg(
@@ -119,6 +118,7 @@ def language_switches(writes: DataFrame) -> DataFrame:
     both_ways = F.sum("switches").over(Window.partitionBy(F.least(*route), F.greatest(*route)))
     return (
         _steps(identified(writes), ["language"], "stars")
+        .result()
         .where(F.col("previous.language") != F.col("language"))
         .groupBy(F.col("previous.language").alias(route[0]), F.col("language").alias(route[1]))
         .agg(
@@ -130,11 +130,7 @@ def language_switches(writes: DataFrame) -> DataFrame:
     )
 
 
-def _steps(writes: DataFrame, compared: list[str], *others: str) -> DataFrame:
+def _steps(writes: DataFrame, compared: list[str], *others: str) -> Sequences:
     """Each distinct write with the ``previous`` write's values of the compared columns."""
-    distinct = writes.select("id", *LOG_ORDER, *compared, *others).distinct()
-    return with_previous(distinct, ["id"], LOG_ORDER, _minute(), compared)
-
-
-def _minute() -> Column:
-    return period_number("collected_at", MINUTE)
+    needed = writes.select("id", *LOG_ORDER, *compared, *others)
+    return in_order(needed, ["id"], LOG_ORDER, distinct=True).with_previous(*compared)

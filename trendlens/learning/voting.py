@@ -15,9 +15,11 @@ from trendlens.sources.scratch import materialize_observing
 # Evidence is damped as if each token had been seen this many more times, at base rates.
 SMOOTHING = 10
 
-# A token votes for a label only if they were seen together this often and this much above chance.
+# A token votes for a label only if they were seen together this often, and if it makes the label
+# likelier by this factor and by this amount.
 MIN_TOGETHER = 2
 MIN_LIFT = 1.25
+MIN_WEIGHT = 0.01
 
 # Scores are whole numbers of this unit, so their sums do not depend on the order of rows.
 _UNIT = 1e-9
@@ -47,7 +49,7 @@ def fit_votes(examples: DataFrame, votes_per_token: int) -> DataFrame:
     weight = F.when(is_any, 0).otherwise((F.col("count") - by_chance) / (F.col("uses") + SMOOTHING))
     votes = (
         join_lookup(join_lookup(counts.where(~is_total), labels, ["label"]), tokens, ["token"])
-        .where(is_any | (F.col("count") > MIN_LIFT * by_chance))
+        .where(is_any | (F.col("count") > MIN_LIFT * by_chance) & (weight >= MIN_WEIGHT))
         .select("token", "label", _units(weight, "weight"), _units(F.col("base_rate"), "base"))
     )
     order = [F.desc("weight"), F.desc("base"), "label"]

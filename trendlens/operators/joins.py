@@ -10,15 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.sources.scratch import materialize, materialize_observing
-
-# Session settings, with their defaults: the largest table to broadcast, in uncompressed bytes,
-# and the number of rows of one key that a single task should handle.
-BROADCAST_BYTES = ("spark.trendlens.broadcastBytes", 64 * 1024 * 1024)
-HOT_KEY_ROWS = ("spark.trendlens.hotKeyRows", 100_000)
-
-# Only the heaviest keys are salted. Any other holds at most 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 10_000
+from trendlens.operators.skew import hot_keys
+from trendlens.session import BROADCAST_BYTES
+from trendlens.sources.scratch import materialize_observing
 
 _SLOT_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
@@ -43,14 +37,16 @@ def lookup_joiner(
 ) -> Callable[[DataFrame], DataFrame]:
     """Prepare ``rows`` once for joins to any number of lookup tables of at most the given size."""
     keys = list(keys)
-    if lookup_bytes <= _setting(rows, BROADCAST_BYTES):
+    if lookup_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
         return lambda lookup: rows.join(F.broadcast(lookup), keys, how)
 
-    hot_keys = F.broadcast(materialize(_hot_keys(rows, keys)))
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return lambda lookup: rows.join(lookup, keys, how)
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_ways")
+        return side.join(hot, keys, "left").withColumn("_salt", salt).drop("_ways")
 
     # Rows with a null key match nothing, and keep their whole hash so as to spread evenly.
     row_hash = F.xxhash64(*[f.name for f in rows.schema if _is_hashable(f.dataType)])
@@ -65,7 +61,7 @@ def lookup_joiner(
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure stored or cached rows, and mark them for broadcast if they are small enough."""
     size = rows.agg(size_in_bytes(rows)).first()[0]
-    return F.broadcast(rows) if size <= _setting(rows, BROADCAST_BYTES) else rows
+    return F.broadcast(rows) if size <= BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
@@ -90,17 +86,5 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys too frequent for one task, each with the number of ``_ways`` to split it."""
-    ways = F.ceil(F.count("*") / _setting(rows, HOT_KEY_ROWS)).alias("_ways")
-    frequent = rows.groupBy(*keys).agg(ways).where(F.col("_ways") > 1)
-    return frequent.orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS)
-
-
 def _is_hashable(kind: T.DataType) -> bool:
     return isinstance(kind, T.AtomicType) and not isinstance(kind, T.VariantType)
-
-
-def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(rows.sparkSession.conf.get(name, str(default)))

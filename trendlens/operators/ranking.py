@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import or_zero
 from trendlens.operators.joins import join_lookup
-from trendlens.operators.sequences import with_running_totals
+from trendlens.operators.sequences import in_order
 from trendlens.sources.scratch import materialize
 
 # Lists of at least this length are merged in two steps, first within each of SHARDS shards.
 LONG_LIST = 100
 SHARDS = 256
 
-# A block of a histogram covers this many consecutive whole numbers.
-VALUES_PER_BLOCK = 4096
-
 
 def top_n_per_group(
     rows: DataFrame,
@@ -78,7 +75,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     shift = or_zero(F.sum(F.count("*")).over(earlier)) - F.min("_serial") + 1
     shifts = numbered.groupBy(*keys, "_part").agg(shift.alias("_shift"))
-    return numbered.join(shifts, [*keys, "_part"]).select(
+    return join_lookup(numbered, shifts, [*keys, "_part"]).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position")
     )
 
@@ -89,15 +86,14 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def with_count_above(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add ``above`` to a histogram of whole numbers: the group's rows with a greater value."""
-    block = -F.floor(F.col(value) / VALUES_PER_BLOCK)
+    """Add ``above`` to a histogram: the number of the group's rows with a greater value."""
     frequency = F.col("frequency")
-    counted = with_running_totals(frequencies, keys, [F.desc(value)], block, {"above": frequency})
-    return counted.withColumn("above", F.col("above") - frequency)
+    counted = in_order(frequencies, keys, [F.desc(value)]).with_running_total("above", frequency)
+    return counted.result().withColumn("above", F.col("above") - frequency)
 
 
 def with_rank(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``rank``: 1 plus the number of rows with a greater value, a whole number never null.
+    """Add ``rank``: 1 plus the number of rows with a greater value, which must not be null.
 
     Only the distinct values are ranked, so neither many rows nor many ties load a single task.
     """

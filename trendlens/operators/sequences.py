@@ -1,70 +1,115 @@
 """Ordered windows over groups that may be too large for one task.
 
-A plain window sorts each group in a single task. These operators cut every group into *blocks*,
-consecutive stretches of its order such as the minutes of a time line. Blocks are processed in
-parallel, and only a row or two per block meet to carry results across the boundaries.
+A plain window sorts each group in a single task. Here the groups are measured first. Hot ones are
+cut by a range sort into *blocks*, consecutive stretches of their order, which are processed in
+parallel; one row per block then carries results across the boundaries. All other groups take a
+plain window, so a table without hot keys is shuffled just once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import or_zero
+from trendlens.operators.skew import hot_keys
+from trendlens.sources.scratch import materialize
 
+# The number of a row's block, null in a group that is whole.
+_BLOCK = "_block"
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    values: Sequence[str],
-) -> DataFrame:
-    """Add ``previous``, a struct of the preceding row's ``values``; null in a group's first row.
 
-    ``order`` must have no ties within a group, and ``block`` must never decrease along it.
-    """
-    value = F.struct(*values)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    local = rows.withColumn("_block", block).withColumns(
-        {
-            "previous": F.lag(value).over(in_block),
-            "_has_next": F.lead(F.lit(True), 1, False).over(in_block),
-        }
-    )
-    # The first and last rows of a group's blocks meet under a null block; inner rows stay apart.
-    is_inner = F.col("previous").isNotNull() & F.col("_has_next")
-    regrouped = local.withColumn("_block", F.when(is_inner, F.col("_block")))
-    stitched = F.coalesce("previous", F.lag(value).over(in_block))
-    return regrouped.withColumn("previous", stitched).drop("_block", "_has_next")
-
-
-def with_running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    amounts: Mapping[str, Column],
-) -> DataFrame:
-    """Add, under each given name, the sum of an amount over the group up to and including the row.
-
-    ``block`` must never decrease along ``order``, and neither it nor the keys may be null. The
-    input is read twice, so materialize it if it is costly.
+@dataclass(frozen=True)
+class Sequences:
+    """Rows that are ready for windows along ``order`` within ``keys``. Made by ``in_order``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    has_blocks: bool
+
+    def with_previous(self, *values: str) -> Self:
+        """Add ``previous``, a struct of the preceding row's values; null in a group's first row.
+
+        The order must be given as column names.
+        """
+        value = F.struct(*values)
+        return self._with_window(
+            "previous",
+            in_block=F.lag(value).over(self._along_block()),
+            per_block=F.max_by(value, F.struct(*self.order)),
+            over_blocks=F.last,
+            combine=F.coalesce,
+        )
+
+    def with_running_total(self, name: str, amount: Column) -> Self:
+        """Add the sum of an amount over the group, up to and including the row."""
+        so_far = self._along_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._with_window(
+            name,
+            in_block=or_zero(F.sum(amount).over(so_far)),
+            per_block=F.sum(amount),
+            over_blocks=F.sum,
+            combine=lambda own, carried: own + or_zero(carried),
+        )
+
+    def result(self) -> DataFrame:
+        """The rows with all the columns that were added."""
+        return self.rows.drop(_BLOCK)
+
+    def _along_block(self) -> WindowSpec:
+        block = [_BLOCK] if self.has_blocks else []
+        return Window.partitionBy(*self.keys, *block).orderBy(*self.order)
+
+    def _with_window(
+        self,
+        name: str,
+        in_block: Column,
+        per_block: Column,
+        over_blocks: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> Self:
+        """Add a value found within each block, combined with what the earlier blocks hand on."""
+        rows = self.rows.withColumn(name, in_block)
+        if not self.has_blocks:
+            return replace(self, rows=rows)
+        blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        carried = over_blocks(per_block).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+        # There are no more blocks than hot keys and partitions together.
+        handovers = F.broadcast(
+            self.rows.where(F.col(_BLOCK).isNotNull())
+            .groupBy(*self.keys, _BLOCK)
+            .agg(carried.alias("_carried"))
+        )
+        stitched = rows.join(handovers, [*self.keys, _BLOCK], "left").withColumn(
+            name, combine(F.col(name), F.col("_carried"))
+        )
+        return replace(self, rows=stitched.select(*rows.columns))
+
+
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], distinct: bool = False
+) -> Sequences:
+    """Prepare rows for ordered windows; with ``distinct``, copies of a row count once.
+
+    Keys must not be null, and only copies may tie in ``order``. The rows are read more than once,
+    so materialize them if they are costly.
     """
-    block_key = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = [F.sum(F.sum(a)).over(earlier_blocks).alias(name) for name, a in amounts.items()]
-    offsets = blocked.groupBy(*block_key).agg(F.struct(*carried).alias("_carried"))
-    so_far = (
-        Window.partitionBy(*block_key)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {
-        name: or_zero(F.col("_carried")[name]) + or_zero(F.sum(amount).over(so_far))
-        for name, amount in amounts.items()
-    }
-    return blocked.join(offsets, block_key).withColumns(totals).drop("_block", "_carried")
+    keys = list(keys)
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return Sequences(_without_copies(rows, keys) if distinct else rows, keys, order, False)
+
+    long = rows.join(hot, keys, "left_semi") if keys else rows
+    short = rows.join(hot, keys, "left_anti") if keys else rows.limit(0)
+    ranges = (long.distinct() if distinct else long).repartitionByRange(*keys, *order)
+    blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+    rows = short.unionByName(blocks, allowMissingColumns=True)
+    return Sequences(_without_copies(rows, [*keys, _BLOCK]) if distinct else rows, keys, order, True)
+
+
+def _without_copies(rows: DataFrame, partitioning: Sequence[str]) -> DataFrame:
+    """Drop copies within the shuffle that the windows need anyway."""
+    return rows.repartition(*partitioning).distinct()

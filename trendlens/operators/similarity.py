@@ -2,64 +2,73 @@
 
 Items are ordered rarest first. Two sets meet in the *group* of the first item they share, and only
 items early enough to leave room for a sufficient overlap can be that item (prefix filtering;
-Chaudhuri, Ganti and Kaushik, 2006). Each member is compared with the group's smallest sets:
+Chaudhuri, Ganti and Kaushik, 2006). Each member is compared with the few smallest sets of its
+group, which are the best of the partners that share nothing further. Better partners must share
+another item, so the group is split by that item and the step repeats. A popular item therefore
+costs work in proportion to its sets, not to their square.
 
-* In a small group these are all the members, and the group is done.
-* In a large group they are the best of the partners that share nothing further. Better partners
-  must share another item, so the group is split by that item and the step repeats.
-
-A popular item therefore costs work in proportion to its sets, not to their square.
+Hot groups take each step as a Spark job. Once a group fits one task, that task takes all its
+remaining steps. Items and groups are represented by 64-bit hashes.
 """
 
-from functools import reduce
+import math
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.operators import similarity_task
 from trendlens.operators.joins import join_lookup
 from trendlens.operators.ranking import top_n_per_group
-from trendlens.sources.scratch import as_table, materialize, materialize_observing
+from trendlens.operators.skew import hot_keys
+from trendlens.schemas import DOUBLE, LONG, schema_of
+from trendlens.sources.scratch import as_table, materialize
+
+PARTNERS = schema_of(id=LONG, similar_id=LONG, similarity=DOUBLE)
 
-# Groups with more members than this are split. The value affects only speed, never the result.
-SMALL_GROUP = 24
+# The tasks carry this code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(similarity_task)
 
 
-def most_similar(
-    sets: DataFrame, k: int, min_similarity: float, small_group: int = SMALL_GROUP
-) -> DataFrame:
+def most_similar(sets: DataFrame, k: int, min_similarity: float) -> DataFrame:
     """For each ``id``, its ``k`` best ``similar_id`` of at least ``min_similarity`` (above 0).
 
     ``sets`` has a unique ``id`` and ``items``, a sorted set that is not empty.
     """
-    # More than k + 1 copies of one set add nothing to the search: they are each other's best.
-    searched = materialize(top_n_per_group(sets.select("id", "items"), ["items"], ["id"], k + 1))
-    found = [_among_copies(sets, searched, k)]
-    peers = max(small_group, k) + 1
+    searched, among_copies = _set_copies_aside(sets.select("id", "items"), k)
+    found = [among_copies]
+    finish = partial(similarity_task.best_partners, k=k, min_similarity=min_similarity)
 
-    members = _rarest_first(searched)
+    # A partner is of interest if it beats the bar, which rises once a member has k partners.
+    members = _rarest_first(searched).withColumn("bar", F.lit(math.nextafter(min_similarity, 0)))
     for depth in count(1):
         members = materialize(_split(members, depth, min_similarity))
-        compared, open_ends = materialize_observing(
-            _compare(members, peers, k, min_similarity),
-            as_table,
-            count=F.count_if(F.col("is_large") & F.col("is_hopeful")),
-        )
-        found.append(compared.select("id", F.inline("best")))
-        if open_ends["count"] == 0:
+        hot = hot_keys(members, ["group"])
+        fitting = members if hot is None else members.join(hot, "group", "left_anti")
+        grouped = fitting.repartition("group").sortWithinPartitions("group", "size", "id")
+        found.append(grouped.mapInArrow(partial(finish, depth=depth), PARTNERS))
+        if hot is None:
             break
-        members = compared.where("is_large")
+        members = as_table(_compare_with_smallest(members.join(hot, "group", "left_semi"), k))
+        found.append(members.select("id", F.inline("best")))
 
     candidates = reduce(DataFrame.unionByName, found).repartition("id").distinct()
     best = top_n_per_group(candidates, ["id"], [F.desc("similarity"), "similar_id"], k)
-    return best.select("id", "similar_id", "similarity")
+    return best.select(*PARTNERS.names)
+
 
+def _set_copies_aside(sets: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The sets to search, and the partners of those that have at least ``k`` exact copies.
 
-def _among_copies(sets: DataFrame, searched: DataFrame, k: int) -> DataFrame:
-    """The partners of sets that have at least ``k`` exact copies."""
-    copies = searched.groupBy("items").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    More than ``k + 1`` copies of one set add nothing to the search: they are each other's best.
+    """
+    copies = F.collect_list("id").over(Window.partitionBy("items"))
+    searched = materialize(top_n_per_group(sets, ["items"], ["id"], k + 1).withColumn("ids", copies))
+    plentiful = searched.where(F.col("position") > k).select("items", "ids")
     others = F.slice(F.array_remove("ids", F.col("id")), 1, k)
-    return join_lookup(sets, copies.where(F.size("ids") > k), ["items"]).select(
+    return searched, join_lookup(sets, plentiful, ["items"]).select(
         "id", F.explode(others).alias("similar_id"), F.lit(1.0).alias("similarity")
     )
 
@@ -69,12 +78,11 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     uses = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
     coded = uses.select("id", "size", F.xxhash64("item").alias("code"))
     shared = coded.groupBy("code").count().where(F.col("count") > 1)
-    start = {"group": 0, "used": 0, "least_size": 0, "kth_best": 0.0}
     return (
         join_lookup(coded, shared, ["code"])
         .groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("codes"))
-        .withColumns({name: F.lit(value) for name, value in start.items()})
+        .withColumns(dict.fromkeys(["group", "used", "least_size"], F.lit(0)))
     )
 
 
@@ -85,64 +93,47 @@ def _split(members: DataFrame, depth: int, min_similarity: float) -> DataFrame:
     return (
         members.select("*", F.posexplode(unused))
         .select(
-            "id",
-            "size",
-            "codes",
-            "kth_best",
-            "least_size",
+            *["id", "size", "codes", "bar", "least_size"],
             F.xxhash64("group", "col").alias("group"),
             used.alias("used"),
             (depth + F.size("codes") - used).alias("most_shared"),
         )
         .where(F.col("most_shared") / F.col("size") >= min_similarity)
-        .withColumn("is_hopeful", _is_hopeful(min_similarity))
-        .drop("least_size")
     )
 
 
-def _compare(members: DataFrame, peers: int, k: int, min_similarity: float) -> DataFrame:
+def _compare_with_smallest(members: DataFrame, k: int) -> DataFrame:
     """Add each member's ``best`` partners among the smallest sets of its group.
 
     A member with nothing left to gain stays, as a partner, while its group has a hopeful member.
     """
+    ceiling = _jaccard(F.col("most_shared"), F.greatest("least_size", "most_shared"))
+    hopeful = members.where(ceiling > F.col("bar")).select("group").distinct()
     groups = (
-        top_n_per_group(members, ["group"], ["size", "id"], peers)
+        top_n_per_group(members, ["group"], ["size", "id"], k + 1)
         .groupBy("group")
         .agg(
             F.collect_list(F.struct("id", "size", "codes")).alias("peers"),
             F.min("size").alias("least_size"),
         )
-        .where(F.size("peers") > 1)
-        .join(members.where("is_hopeful").select("group").distinct(), "group", "left_semi")
+        .join(hopeful, "group", "left_semi")
     )
 
     def scored(peer: Column) -> Column:
-        shared = F.size(F.filter("codes", lambda code: F.array_contains(peer["codes"], code)))
-        return F.struct(shared.alias("shared"), peer["size"], peer["id"])
+        similarity = _jaccard(F.size(F.array_intersect("codes", peer["codes"])), peer["size"])
+        return F.struct(similarity.alias("similarity"), peer["id"].alias("similar_id"))
 
-    def jaccard(match: Column) -> Column:
-        return match["shared"] / (F.col("size") + match["size"] - match["shared"])
+    def is_gain(partner: Column) -> Column:
+        return (partner["similarity"] > F.col("bar")) & (partner["similar_id"] != F.col("id"))
 
-    close = F.filter(
-        F.transform("peers", scored),
-        lambda match: (jaccard(match) >= min_similarity) & (match["id"] != F.col("id")),
-    )
-    partners = F.transform(
-        close, lambda m: F.struct(jaccard(m).alias("similarity"), m["id"].alias("similar_id"))
-    )
-    best = F.when(F.col("is_hopeful"), F.slice(F.sort_array(partners, asc=False), 1, k))
+    partners = F.sort_array(F.filter(F.transform("peers", scored), is_gain), asc=False)
     return (
-        join_lookup(members, groups, ["group"])
-        .withColumns({"best": best, "is_large": F.size("peers") == peers})
-        .withColumn("kth_best", F.greatest("kth_best", F.get("best", k - 1)["similarity"]))
-        .withColumn("is_hopeful", _is_hopeful(min_similarity))
+        join_lookup(members.drop("least_size"), groups, ["group"])
+        .withColumn("best", F.slice(partners, 1, k))
+        .withColumn("bar", F.greatest("bar", F.get("best", k - 1)["similarity"]))
         .drop("peers")
     )
 
 
-def _is_hopeful(min_similarity: float) -> Column:
-    """Whether the member's group could still hold a better partner than it has found."""
-    ceiling = F.col("most_shared") / (
-        F.col("size") + F.greatest("least_size", "most_shared") - F.col("most_shared")
-    )
-    return (ceiling >= min_similarity) & (ceiling > F.col("kth_best"))
+def _jaccard(shared: Column, other_size: Column) -> Column:
+    return shared / (F.col("size") + other_size - shared)

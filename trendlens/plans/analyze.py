@@ -12,7 +12,7 @@ from trendlens.functions.numbers import total
 from trendlens.operators.parsing import parse_records
 from trendlens.schemas import COMPACT_RECORD, DOUBLE, LONG, TEXT, pick, schema_of
 from trendlens.sources import files, ndjson
-from trendlens.sources.scratch import cached
+from trendlens.sources.scratch import cached, materialize
 from trendlens.sources.tables import literal_table
 from trendlens.trends.cohorts import cohort_stats
 from trendlens.trends.results import LENIENT, Profile
@@ -65,18 +65,20 @@ def publish_results(repos: DataFrame, output: str, profile: Profile = LENIENT) -
     figures are taken from the rows as they are written.
     """
     spark = repos.sparkSession
-    with cached(cohort_stats(repos)) as stats:
-
-        def publish(name: str) -> tuple:
-            result, folder, written = profile[name], files.child(output, name), Observation()
-            rows = result.compute(stats if result.from_cohorts else repos).observe(
-                written, F.count("*").alias("rows"), total(result.control).alias("control")
-            )
-            ndjson.write_result(rows, folder)
-            figures = written.get
-            logger.info("wrote %d rows to %s", figures["rows"], folder)
-            return name, figures["rows"], figures["control"], files.folder_bytes(spark, folder)
-
-        with ThreadPoolExecutor(len(profile)) as pool:
-            jobs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in profile]
-            return literal_table(spark, [job.result() for job in jobs], MANIFEST)
+    stats = cohort_stats(repos)
+    if sum(result.from_cohorts for result in profile.values()) > 1:
+        stats = materialize(stats)
+
+    def publish(name: str) -> tuple:
+        result, folder, written = profile[name], files.child(output, name), Observation()
+        rows = result.compute(stats if result.from_cohorts else repos).observe(
+            written, F.count("*").alias("rows"), total(result.control).alias("control")
+        )
+        ndjson.write_result(rows, folder)
+        figures = written.get
+        logger.info("wrote %d rows to %s", figures["rows"], folder)
+        return name, figures["rows"], float(figures["control"]), files.folder_bytes(spark, folder)
+
+    with ThreadPoolExecutor(len(profile)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in profile]
+        return literal_table(spark, [job.result() for job in jobs], MANIFEST)

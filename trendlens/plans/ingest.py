@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendlens.crawl import records
-from trendlens.crawl.responses import distinct_successes, loadable_responses
+from trendlens.crawl.responses import SEARCH, before_first_gap, once_each, within_grid
 from trendlens.plans.upkeep import upsert_latest
 from trendlens.schemas import COMPACT_RECORD, DETAILED_RECORD, GRID_CELL, SEARCH_PAGE, extend
 from trendlens.sources.keyed_table import KeyedTable
-from trendlens.sources.scratch import materialize_observing
+from trendlens.sources.scratch import materialize
 from trendlens.sources.tables import read_landed
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ class Crawler:
 
     name: str
     schema: StructType
-    normalize: Callable[[DataFrame], DataFrame]
+    normalize: Callable[..., DataFrame]
 
 
 COMPACT = Crawler("compact", COMPACT_RECORD, records.compact_records)
@@ -82,19 +82,18 @@ def load_landed_pages(
 ) -> Load:
     """Upsert the records of the crawler's accepted responses, creating the store if need be.
 
-    The store changes in one step at the end, so a stopped load can simply be run again.
+    Each body is read and parsed once, and none is shuffled. The store changes in one step at the
+    end, so a stopped load can simply be run again.
     """
     is_own = F.col("crawler") == crawler.name
     pages = read_landed(spark, landing, SEARCH_PAGE, file_format).where(is_own)
     cells = read_landed(spark, grid, GRID_CELL, file_format).where(is_own)
-    batch, counts = materialize_observing(
-        crawler.normalize(distinct_successes(loadable_responses(pages, cells))),
-        written=F.count("id"),
-        without_id=F.count_if(F.col("id").isNull()),
-    )
+    offered = crawler.normalize(within_grid(pages, cells), keep=[*SEARCH, "page"])
+    batch = before_first_gap(materialize(offered))
+    written, without_id = once_each(batch).agg(F.count("id"), F.count_if(F.isnull("id"))).first()
     target = RepoStore(spark, store, crawler)
     target.upsert(batch)
-    load = Load(**counts, store_size=target.read().count(), store=target)
+    load = Load(written, without_id, target.read().count(), target)
     logger.info(
         "wrote %d records and skipped %d without an id; the store holds %d",
         load.written,

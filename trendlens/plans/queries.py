@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlens.exports.queries import unpack_export
 from trendlens.history.current import as_compact, latest_writes
+from trendlens.operators.joins import broadcast_if_small
 from trendlens.operators.keyed import KEPT
 from trendlens.plans import analyze, ingest
 from trendlens.plans.cohort_counts import merge_and_recount
@@ -56,7 +57,7 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the latest detailed records are merged in, with what happened to each row."""
     store = _scratch_store(read_table(spark, data_dir, "repos"))
-    actions = upsert_columns(store, _detailed_batch(spark, data_dir))
+    actions = broadcast_if_small(upsert_columns(store, _detailed_batch(spark, data_dir)))
     return store.read().join(actions, "id", "left").fillna(KEPT, ["action"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.dashboard.feeds import summary
 from trendlens.plans.analyze import Analysis, analyze_export
 from trendlens.plans.ingest import COMPACT, Load, load_landed_pages
+from trendlens.plans.transfer import export_for_analysis
 from trendlens.sources import files, ndjson
 from trendlens.trends.cohorts import COHORT
 
@@ -46,7 +47,7 @@ def refresh(
     """
     export, results, headline = (files.child(output, name) for name in (EXPORT, RESULTS, SUMMARY))
     load = load_landed_pages(spark, landing, grid, store, COMPACT, file_format)
-    ndjson.write_result(load.store.read(), export)
+    export_for_analysis(load.store, export)
     analysis = analyze_export(spark, export, results)
     figures = summary(spark, results)
     ndjson.write_result(figures, headline)

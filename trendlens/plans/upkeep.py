@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.operators.joins import broadcast_if_small
 from trendlens.operators.keyed import UNCHANGED, earliest_by_key, latest_by_key, merge_by_key
 from trendlens.sources.keyed_table import KeyedTable
 from trendlens.sources.scratch import cached, materialize
@@ -32,7 +31,8 @@ def upsert_columns(table: KeyedTable, batch: DataFrame) -> DataFrame:
 
     The batch has one row per key. Rows that it leaves as they are are not written again.
     """
-    merged = materialize(merge_by_key(table.read(), batch, table.key))
+    batch = materialize(batch.select(*[name for name in batch.columns if name in table.schema.names]))
+    merged = materialize(merge_by_key(table.rows_for(batch), batch, table.key))
     table.upsert(merged.where(F.col("action") != UNCHANGED))
     return merged.select(*table.key, "action")
 
@@ -73,8 +73,6 @@ def _upsert_winners(table: KeyedTable, rows: DataFrame, order: Sequence[str], la
     offered, stored = F.struct(*order), F.col("_stored")
     wins = offered > stored if latest else offered < stored
     with cached(rows):
-        # Only the key and order columns of the table are read, and for a small batch not shuffled.
-        keys = broadcast_if_small(rows.select(*table.key))
-        rivals = table.read().join(keys, table.key, "left_semi")
-        contested = rows.join(rivals.select(*table.key, offered.alias("_stored")), table.key, "left")
+        rivals = table.rows_for(rows).select(*table.key, offered.alias("_stored"))
+        contested = rows.join(rivals, table.key, "left")
         table.upsert(contested.where(stored.isNull() | wins))

@@ -4,6 +4,7 @@ No result depends on these settings: every function also works with the caller's
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,13 +14,38 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small cached batch then takes few partitions, and is written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Iterative jobs checkpoint on every pass; Spark drops the files of passes no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams accept rows however late, so their state only grows. It belongs on disk, not the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression dominates planning time of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+class Threshold(NamedTuple):
+    """A session setting at which an operator changes its plan, though never its result."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in force."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# The largest table to broadcast, in uncompressed bytes.
+BROADCAST_BYTES = Threshold("spark.trendlens.broadcastBytes", 64 * 1024 * 1024)
+
+# The most rows of one key that a single task should handle.
+HOT_KEY_ROWS = Threshold("spark.trendlens.hotKeyRows", 100_000)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

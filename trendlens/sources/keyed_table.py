@@ -63,6 +63,11 @@ class KeyedTable:
             _present(changes)
         )
 
+    def rows_for(self, batch: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows with the keys of a stored or cached batch. A small one spares them a shuffle."""
+        keys = broadcast_if_small(batch.select(*self.key))
+        return self.read(version).join(keys, self.key, "left_semi").select(*self.schema.names)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content, as the next version or as the given later one."""
         self._write(rows, self._next_version(version), _BASE)
@@ -87,8 +92,7 @@ class KeyedTable:
         if patch is None or patch.version != version:
             return None
         changes = self._scan(patch)
-        keys = broadcast_if_small(changes.select(*self.key))
-        return self.read(version - 1).join(keys, self.key, "left_semi"), _present(changes)
+        return self.rows_for(changes, version - 1), _present(changes)
 
     def compact(self) -> None:
         """Rewrite the current version as one plain Parquet folder."""

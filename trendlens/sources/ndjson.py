@@ -43,13 +43,18 @@ def read_result(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return parse_records(read_result_lines(spark, folder), schema)
 
 
-def read_head(spark: SparkSession, folder: str, schema: StructType, rows: int) -> DataFrame:
-    """The first rows of a result folder in their stored order, across its part files."""
+def with_place(lines: DataFrame) -> DataFrame:
+    """Add ``place`` to lines just read. It sorts them by file name and position in the file."""
     place = F.struct(
         F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
     )
-    lines = read_result_lines(spark, folder).withColumn("_place", place)
-    return parse_records(lines, schema, keep=["_place"]).orderBy("_place").limit(rows).drop("_place")
+    return lines.withColumn("place", place)
+
+
+def read_head(spark: SparkSession, folder: str, schema: StructType, rows: int) -> DataFrame:
+    """The first rows of a result folder in their stored order, across its part files."""
+    records = parse_records(with_place(read_result_lines(spark, folder)), schema, keep=["place"])
+    return records.orderBy("place").limit(rows).drop("place")
 
 
 def read_back(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

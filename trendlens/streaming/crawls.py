@@ -26,7 +26,7 @@ def follow_landed_pages(
 
     Unlike a batch load this applies no stop rule, as a missing page may yet arrive.
     """
-    own = pages.where((F.col("crawler") == store.crawler.name) & (F.col("status") == OK))
+    own = pages.where(F.col("crawler") == store.crawler.name)
     query = start(store.crawler.normalize(own), folder, lambda batch, _: store.upsert(batch), every)
     return LiveTable(query, store.read)
 
