@@ -3,25 +3,22 @@
 The statement for the query ``name`` is the constant ``NAME`` in the ``sql`` module beside it.
 """
 
-import pkgutil
 from importlib import import_module
 from importlib.util import find_spec
-from inspect import getmembers, isfunction
 
 import pytest
 
-import trendlens
 from tests.comparing import assert_same_as_sql
+from trendlens.catalog import all_queries
 from trendlens.trends.results import LENIENT
 
 
 def stated_queries():
-    for package in pkgutil.iter_modules(trendlens.__path__, "trendlens."):
-        if package.ispkg and find_spec(f"{package.name}.sql"):
-            statements = vars(import_module(f"{package.name}.sql"))
-            for name, query in getmembers(import_module(f"{package.name}.queries"), isfunction):
-                if name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in all_queries().items():
+        module = query.__module__.replace(".queries", ".sql")
+        statement = find_spec(module) and getattr(import_module(module), name.upper(), None)
+        if statement:
+            yield pytest.param(query, statement, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
