@@ -23,6 +23,7 @@ MISTYPED_NUMBERS = ["49", "49.5", "-7.9", 49.75, 1e3, "n/a", "1,200", "1.2k", ""
 MISTYPED_TOPICS = ["ml,web", '["ml"]', "", 5, {"ml": 1}]
 NO_RECORDS = ["", " \t", "export started", "[]", '[{"id":1}]', "42", "null", '{"id":1}{"id":2}']
 BODIES_WITHOUT_ITEMS = ['{"total_count":3,"items":[]}', '{"items":null}', "{}", "[]", "<p>", None]
+LIST_BODIES = ['[{"id":1}, {"id":2}]', ' [1,null,"a",[2]] ', "[]", "[{}", "[1]]", "{}", "", None]
 
 
 def awkward_tables(seed=1):
@@ -155,12 +156,13 @@ def _pages(draw):
 
 def _mishap(draw):
     failed = {"status": draw.choice([206, 403, 422, 500, None])}
-    cut_off = {"body": '{"total_count":9,"items":[{"id":1},{"id":2}]'}
-    return draw.choice([*[{}] * 8, failed, failed, cut_off, {"body": draw.choice(BODIES_WITHOUT_ITEMS)}])
+    cut_off = '{"total_count":9,"items":[{"id":1},{"id":2}]'
+    uncounted = draw.choice(['{"items":[{"id":7}]}', '{"total_count":null,"items":[{}]}'])
+    bodies = [cut_off, uncounted, draw.choice(BODIES_WITHOUT_ITEMS)]
+    return draw.choice([*[{}] * 8, failed, failed, *[{"body": body} for body in bodies]])
 
 
 def _lookup(draw, lookup_id):
-    lists = ['[{"id":1}, {"id":2}]', ' [1,null,"a",[2]] ', "[]", '[{"id":1}', "[1]]", "{}", "", None]
     return {
         "lookup_id": lookup_id,
         "login": draw.choice([*OWNERS, "ÉMILE", *[f"idle-{number}" for number in range(6)]]),
@@ -168,5 +170,5 @@ def _lookup(draw, lookup_id):
         "status": draw.choice([200, 200, 200, 200, 403, 404, None]),
         "body": draw.choice([f'{{"followers": {lookup_id}}}', "{cut", None]),
         "repos_status": draw.choice([200, 200, 200, 200, 403, None]),
-        "repos_body": draw.choice(lists),
+        "repos_body": draw.choice(LIST_BODIES),
     }

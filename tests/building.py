@@ -71,7 +71,9 @@ def land(folder, name, rows):
     """Add one file of rows to the named table of a data folder, and return the table's location."""
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, TABLES[name]), location / f"{uuid.uuid4().hex}.parquet")
+    # The file is hidden until it is whole, as a stream may be watching the folder.
+    pq.write_table(_arrow(rows, TABLES[name]), location / ".landing")
+    (location / ".landing").rename(location / f"{uuid.uuid4().hex}.parquet")
     return str(location)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from tests.building import frame
 from tests.comparing import ask_duckdb, bag, rows
+from trendlens.operators import components_task
 from trendlens.operators.communities import communities
 from trendlens.operators.components import connected_components
 from trendlens.operators.pagerank import pagerank
@@ -86,7 +87,8 @@ def modularity(edges, community):
 def sequential_louvain(edges):
     around = neighbours(edges)
     strength = {node: ties.total() for node, ties in around.items()}
-    community, volume, total = {node: node for node in around}, dict(strength), sum(strength.values())
+    community = {node: node for node in around}
+    volume, total = dict(strength), sum(strength.values())
     moved = True
     while moved:
         moved = False
@@ -107,7 +109,8 @@ def sequential_louvain(edges):
 
 def assert_ranked(result, edges):
     found, around = rows(result), neighbours(edges)
-    assert {node: score for node, _, score in found} == pytest.approx(solve_pagerank(edges), rel=1e-3)
+    scores = {node: score for node, _, score in found}
+    assert scores == pytest.approx(solve_pagerank(edges), rel=1e-3)
     assert sorted(row[:2] for row in found) == sorted((n, around[n].total()) for n in around)
 
 
@@ -117,12 +120,14 @@ def assert_well_divided(found, edges):
     for node, name, size in found:
         members = [other for other in community if community[other] == name]
         assert (name, size, component[node]) == (min(members), len(members), component[name])
-    assert modularity(edges, community) >= 0.9 * modularity(edges, sequential_louvain(edges)) - 1e-12
+    attainable = modularity(edges, sequential_louvain(edges))
+    assert modularity(edges, community) >= 0.9 * attainable - 1e-12
 
 
 @pytest.mark.usefixtures("at_either_size")
-def test_components_follow_long_chains_across_batches(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+def test_components_follow_long_chains_across_batches(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr(components_task, "BATCHES_AT_ONCE", 2)
     edges = chain("c", 300) + SHAPES["mixed"] + [("loop", "loop", 1), ("c1", "c0", 1)]
     random.Random(0).shuffle(edges)
     component = flood_fill(edges)

@@ -40,9 +40,8 @@ def expected_split(id, is_labelled):
 def test_language_model_beats_the_commonest_language(spark, data_dir):
     found = rows(queries.predict_language(spark, data_dir))
     [(commonest, _)] = Counter(row[2] for row in found if row[1] == "train").most_common(1)
-    held_out = [(actual, predicted) for _, split, actual, predicted in found if split == "test"]
-    gain = np.mean([(actual == predicted) - (actual == commonest) for actual, predicted in held_out])
-    assert gain >= 0.10
+    actual, predicted = np.array([row[2:] for row in found if row[1] == "test"]).T
+    assert np.mean(actual == predicted) >= np.mean(actual == commonest) + 0.10
 
 
 def test_language_model_answers_every_row_without_seeing_held_out_labels(awkward_repos):
@@ -53,8 +52,8 @@ def test_language_model_answers_every_row_without_seeing_held_out_labels(awkward
     ]
     assert {row[3] for row in found} <= {row[2] for row in found if row[1] == "train"}
     relabelled = F.when(is_held_out(), "Zig").otherwise(F.col("language"))
-    again = tagging.predict_language(awkward_repos.withColumn("language", relabelled).repartition(5))
-    assert [row[3] for row in bag(again)] == [row[3] for row in found]
+    changed = awkward_repos.withColumn("language", relabelled).repartition(5)
+    assert [row[3] for row in bag(tagging.predict_language(changed))] == [row[3] for row in found]
 
 
 def test_topic_suggestions_beat_the_commonest_topics(spark, data_dir):
@@ -104,10 +103,9 @@ def test_star_model_beats_the_mean(spark, data_dir):
 
 def test_star_model_uses_neither_watchers_nor_held_out_stars(awkward_repos):
     found = bag(popularity.predict_stars(awkward_repos))
-    assert [row[:3] for row in found] == [
-        (id, expected_split(id, stars is not None), stars and pytest.approx(math.log1p(max(stars, 0))))
-        for id, stars in bag(awkward_repos, "id", "stars")
-    ]
+    for row, (id, stars) in zip(found, bag(awkward_repos, "id", "stars"), strict=True):
+        log_stars = None if stars is None else pytest.approx(math.log1p(max(stars, 0)))
+        assert row[:3] == (id, expected_split(id, stars is not None), log_stars)
     assert all(math.isfinite(row[3]) for row in found)
     changed = {"watchers": F.lit(9), "stars": F.when(~is_held_out(), F.col("stars"))}
     again = bag(popularity.predict_stars(awkward_repos.withColumns(changed)))
@@ -129,8 +127,9 @@ def test_without_training_rows_nothing_is_predicted(spark):
 
 
 def test_breakout_scores_rank_growing_repositories_higher(spark, data_dir):
-    held_out = [row[2:] for row in rows(queries.predict_breakouts(spark, data_dir)) if row[1] == "test"]
-    grown, flat = ([score for grew, score in held_out if grew == outcome] for outcome in (True, False))
+    found = queries.predict_breakouts(spark, data_dir)
+    grew, score = np.array(rows(found.where("split = 'test'"), "grew", "score")).T
+    grown, flat = score[grew == 1], score[grew == 0]
     area_under_curve = (1 + np.sign(np.subtract.outer(grown, flat)).mean()) / 2
     assert area_under_curve >= 0.7
 
@@ -143,7 +142,8 @@ def test_breakout_outcomes_come_from_the_first_write_a_month_later(spark, awkwar
         histories[id].append(seen)
     for id, ((start, first), *later) in sorted(histories.items()):
         for then in [stars for time, stars in later if (time - start).days >= 30][:1]:
-            expected.append((id, expected_split(id, True), then > first and 10 * then >= 11 * first))
+            grew = then > first and 10 * then >= 11 * first
+            expected.append((id, expected_split(id, True), grew))
     found = bag(queries.predict_breakouts(spark, awkward_dir))
     assert [row[:3] for row in found] == expected
     assert all(0 <= row[3] <= 1 for row in found)
@@ -184,6 +184,11 @@ def test_there_are_as_many_segments_as_distinct_points_allow(spark, distinct):
     assert [size for _, _, size in found] == [3, *[1] * (distinct - 1), 3, 3]
 
 
+def test_counts_too_close_for_their_logarithms_to_differ_are_one_point(spark):
+    repos = table(spark, "repos", [repo(id, stars=2**60 + id) for id in range(2)])
+    assert bag(segments.repo_segments(repos)) == [(0, 1, 2), (1, 1, 2)]
+
+
 def test_themes_recover_planted_vocabularies(spark):
     draw = random.Random(0)
     vocabularies = [[f"{subject}{i}" for i in range(8)] for subject in ("web", "data", "game")]
@@ -210,10 +215,8 @@ def test_theme_shares_add_up_within_each_year(spark, sample_dir):
     found = queries.description_themes(spark, sample_dir)
     described = "SELECT created_year, count(*) FROM repos WHERE trim(description) <> '' GROUP BY 1"
     years = found.groupBy("year").agg(F.sum("repo_count"), F.sum("share_pct"))
-    assert bag(years) == [
-        (year, count, pytest.approx(100))
-        for year, count in ask_duckdb(sample_dir, f"{described} HAVING created_year NOT NULL ORDER BY 1")
-    ]
+    counts = ask_duckdb(sample_dir, f"{described} HAVING created_year NOT NULL ORDER BY 1")
+    assert bag(years) == [(year, count, pytest.approx(100)) for year, count in counts]
 
 
 @pytest.mark.parametrize(

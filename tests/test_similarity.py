@@ -55,7 +55,8 @@ def test_best_partners_are_exact_with_popular_items_and_many_copies(spark):
 
 @pytest.mark.parametrize(("k", "least"), [(1, 0.3), (3, 0.75)])
 def test_best_partners_are_exact_however_groups_are_split(spark, configure, monkeypatch, k, least):
-    configure({"spark.trendlens.hotKeyRows": "60", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.trendlens.hotKeyRows": "60"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(similarity_task, "SMALL_GROUP", 1)
     monkeypatch.setattr(similarity_task, "PORTION", 50)
     sets = dict(enumerate(drawn_sets(150, 12, [2, 5, 8])))

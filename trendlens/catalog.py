@@ -3,7 +3,6 @@
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from importlib.util import find_spec
 from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The public functions that return a DataFrame in every package's ``queries`` module."""
-    packages = [p.name for p in pkgutil.iter_modules(trendlens.__path__, "trendlens.") if p.ispkg]
-    modules = [import_module(f"{name}.queries") for name in packages if find_spec(f"{name}.queries")]
+    found = pkgutil.walk_packages(trendlens.__path__, "trendlens.")
+    modules = [import_module(entry.name) for entry in found if entry.name.endswith(".queries")]
     return {
         name: member
         for module in modules

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.accounts.lookups import for_logins, user_bundles
 from trendlens.catalog import all_queries
 from trendlens.dashboard import feeds
+from trendlens.history.queries import search_repos
 from trendlens.plans.analyze import PREVIEW_ROWS, analyze_export
 from trendlens.plans.ingest import CRAWLERS, RepoStore, load_landed_pages
 from trendlens.plans.refresh import refresh
@@ -41,6 +42,8 @@ _ARGUMENTS = {
     "folder": {"help": "the job's own folder; use the same one to rerun or resume"},
     "data_dir": {"help": "a folder with the input tables, each as NAME.parquet"},
     "logins": {"nargs": "+", "help": "accounts, in any letter case"},
+    "language": {"help": "matched exactly"},
+    "year": {"type": int},
     "feed": {"choices": ["summary", *feeds.FEEDS]},
     "table": {"choices": list(LIVE_TABLES)},
     "--store": {"help": "the repository store, for the tables store and new_repos"},
@@ -49,6 +52,7 @@ _ARGUMENTS = {
     "--format": {"default": "parquet", "help": "the file format of the input (default: parquet)"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
+    "--pages": {"type": int, "nargs": "+", "default": [1], "help": "page numbers, from 1"},
     "--rows": {"type": int, "default": PREVIEW_ROWS, "help": "how many rows to show"},
     "--output": {"help": "write all rows to this folder as JSON lines instead of showing some"},
 }
@@ -111,6 +115,11 @@ def _user(spark: SparkSession, args: Namespace) -> None:
     _deliver(user_bundles(for_logins(lookups, args.logins)), args)
 
 
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """Deliver pages of the most-starred repositories of a language and creation year."""
+    _deliver(search_repos(spark, args.data_dir, args.language, args.year, args.pages), args)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current as input lands."""
     follow, schema = LIVE_TABLES[args.table]
@@ -150,9 +159,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *arguments: str) -> ArgumentParser:
-        added = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=RawDescriptionHelpFormatter
-        )
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for argument in arguments:
             added.add_argument(argument, **known[argument])
@@ -169,8 +176,11 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, "landing", "grid", "store", "folder", "--format")
     command("feed", _feed, "feed", "results", *delivery)
     command("user", _user, "landing", "logins", "--format", *delivery)
+    command("search", _search, "data_dir", "language", "year", "--pages", *delivery)
     command("follow", _follow, "table", "landing", "folder", *streaming)
     command("compact", _compact, "store", "--crawler")
+    by_name = command("query", _query, "name", "data_dir", *delivery)
+    by_name.formatter_class = RawDescriptionHelpFormatter
     listing = [f"  {name:29}{query.__doc__}" for name, query in queries.items()]
-    command("query", _query, "name", "data_dir", *delivery).epilog = "\n".join(["queries:", *listing])
+    by_name.epilog = "\n".join(["queries:", *listing])
     return parser

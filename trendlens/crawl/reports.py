@@ -10,6 +10,7 @@ from trendlens.crawl.responses import (
     SEARCH,
     accepted_requests,
     item_count,
+    total_count,
     unbroken_pages,
     with_payload,
     within_grid,
@@ -170,7 +171,7 @@ def search_cap_coverage(pages: DataFrame) -> DataFrame:
     responses = (
         with_payload(pages)
         .where(F.col("payload").isNotNull())
-        .select("request_id", *SEARCH, "payload.total_count", "payload.items.id")
+        .select("request_id", *SEARCH, total_count(), "payload.items.id")
         .dropDuplicates(["request_id"])
     )
     distinct_repos = F.count_distinct("id")

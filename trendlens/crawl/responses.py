@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from trendlens.functions.json_values import field_or_default
 from trendlens.functions.numbers import or_zero
 from trendlens.operators.joins import join_lookup
 from trendlens.operators.keyed import latest_by_key
-from trendlens.operators.parsing import with_json
+from trendlens.operators.parsing import VARIANT, with_json
 from trendlens.schemas import LONG, TEXT, schema_of
 from trendlens.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def with_payload(pages: DataFrame, item: StructType = _ID_ONLY) -> DataFrame:
     The payload is null unless the request succeeded and its body is one JSON object.
     """
     body = F.when(F.col("status") == OK, F.col("body"))
-    payload = schema_of(total_count=LONG, items=ArrayType(item))
+    payload = schema_of(total_count=VARIANT, items=ArrayType(item))
     return with_json(pages, "payload", body, payload).drop("body")
 
 
@@ -37,6 +38,11 @@ def item_count() -> Column:
     return or_zero(F.array_size("payload.items"))
 
 
+def total_count() -> Column:
+    """The number of matches that ``payload`` reports, 0 if it lacks the key."""
+    return field_or_default(F.col("payload.total_count"), LONG, F.lit(0)).alias("total_count")
+
+
 def successes(pages: DataFrame) -> DataFrame:
     """The responses to requests that succeeded."""
     return pages.where(F.col("status") == OK)
@@ -55,9 +61,8 @@ def explode_items(pages: DataFrame, item: StructType) -> DataFrame:
     request = [name for name in pages.columns if name != "body"]
     return (
         with_payload(successes(pages), item)
-        .select(
-            *request, "payload.total_count", F.posexplode("payload.items").alias("position", "item")
-        )
+        .withColumn("total_count", total_count())
+        .select(*request, "total_count", F.posexplode("payload.items").alias("position", "item"))
         .withColumn("position", F.col("position") + 1)
     )
 
@@ -65,9 +70,8 @@ def explode_items(pages: DataFrame, item: StructType) -> DataFrame:
 def search_items(pages: DataFrame) -> DataFrame:
     """Every repository that a search returned, as the service gave it, with its request."""
     item = schema_of(id=LONG, full_name=TEXT, language=TEXT, stargazers_count=LONG)
-    total_count = or_zero("total_count").alias("total_count")
-    items = explode_items(pages, item)
-    return once_each(items.select("request_id", "position", *SEARCH, "page", total_count, "item.*"))
+    shown = ["request_id", "position", *SEARCH, "page", "total_count", "item.*"]
+    return once_each(explode_items(pages, item).select(*shown))
 
 
 def within_grid(pages: DataFrame, grid: DataFrame) -> DataFrame:

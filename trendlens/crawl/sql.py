@@ -23,7 +23,9 @@ def items_of(responses: str) -> str:
     """SQL for one row per item of the responses."""
     return f"""(
         SELECT *, (item ->> '$.id')::BIGINT AS id FROM (
-            SELECT * EXCLUDE (body, doc), (doc ->> '$.total_count')::BIGINT AS total_count,
+            SELECT * EXCLUDE (body, doc),
+                   CASE WHEN json_exists(doc, '$.total_count')
+                        THEN (doc ->> '$.total_count')::BIGINT ELSE 0 END AS total_count,
                    unnest(doc -> '$.items[*]') AS item,
                    unnest(range(1, item_count + 1))::INT AS position
             FROM {responses}
@@ -66,7 +68,7 @@ DETAILED_COLUMNS = f"""
 """
 
 SEARCH_ITEMS = f"""
-SELECT request_id, position, {_SEARCH}, page, coalesce(total_count, 0) AS total_count, id,
+SELECT request_id, position, {_SEARCH}, page, total_count, id,
        item ->> '$.full_name' AS full_name, item ->> '$.language' AS language,
        (item ->> '$.stargazers_count')::BIGINT AS stargazers_count
 FROM {items_of(RESPONSES)}

@@ -44,9 +44,9 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_drift(read_table(spark, data_dir, "repo_lines"))
 
 
-def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the export's unsound lines to a quarantine folder, and return that folder's rows."""
-    folder = scratch_folder(spark, "quarantine")
+    folder = folder or scratch_folder(spark, "quarantine")
     unsound = quality.quarantine(read_table(spark, data_dir, "repo_lines"))
     ndjson.write_result(unsound, folder)
     return ndjson.read_result(spark, folder, unsound.schema)

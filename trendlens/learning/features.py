@@ -40,6 +40,6 @@ def for_fitting(rows: DataFrame) -> DataFrame:
 
 
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """A fitted linear model as plain arithmetic on ``inputs``, which needs no model in the tasks."""
+    """A fitted linear model as plain arithmetic on ``inputs``, so tasks need no model."""
     terms = (float(weight) * F.col("inputs")[i] for i, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -72,7 +72,7 @@ def first_month_outcomes(writes: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataF
     later = join_lookup(observed.select("id", *LOG_ORDER, "stars"), starts, ["id"]).where(
         micros_between("first_seen", "collected_at") >= days * DAY
     )
-    follow_ups = earliest_by_key(later, ["id"], LOG_ORDER).select("id", F.col("stars").alias("then"))
+    follow_ups = earliest_by_key(later, ["id"], LOG_ORDER).select("id", "stars").toDF("id", "then")
     before, after = F.col("stars").cast("decimal(20)"), F.col("then").cast("decimal(20)")
     grew = (after > before) & (10 * after >= 11 * before)
     return first.join(follow_ups, "id").withColumn("grew", grew).drop("then")
@@ -80,10 +80,11 @@ def first_month_outcomes(writes: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataF
 
 def predict_breakouts(writes: DataFrame) -> DataFrame:
     """The chance that a repository grows by a tenth, by logistic regression on its first write."""
+    times = ["created_at", "updated_at"]
     inputs = feature_array(
         *[log_count(name) for name in ("stars", "forks", "open_issues")],
-        *[log_count(micros_between(at, "collected_at") / DAY) for at in ("created_at", "updated_at")],
-        *[F.isnull(at) for at in ("created_at", "updated_at")],
+        *[log_count(micros_between(time, "collected_at") / DAY) for time in times],
+        *map(F.isnull, times),
     )
     label = F.col("grew").cast("double")
     rows, training = materialize_observing(

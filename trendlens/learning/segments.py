@@ -23,16 +23,16 @@ def repo_segments(repos: DataFrame, k: int = SEGMENTS, seed: int = 1) -> DataFra
     There are fewer segments only if there are fewer distinct points. Equal points are fitted once,
     with a weight, so the many empty repositories neither slow the fit nor crowd its start.
     """
-    inputs = feature_array(*map(log_count, MEASURES))
-    counts = repos.select("id", *[F.greatest(name, F.lit(0)).alias(name) for name in MEASURES])
+    located = repos.select("id", *[log_count(name).alias(name) for name in MEASURES])
     points, seen = materialize_observing(
-        counts.groupBy(*MEASURES).count(), distinct=F.count("*"), repos=F.sum("count")
+        located.groupBy(*MEASURES).count(), distinct=F.count("*"), repos=F.sum("count")
     )
     k = min(k, seen["distinct"])
     if k < 2:
         size = F.lit(seen["repos"]).cast("long")
         return repos.select("id", F.lit(1).alias("segment"), size.alias("segment_size"))
 
+    inputs = feature_array(*map(F.col, MEASURES))
     points = for_fitting(points.select(inputs, "count"))
     for attempt in count():
         # A spread-out start can lose a centre on degenerate data; distinct random points cannot.
@@ -48,6 +48,6 @@ def repo_segments(repos: DataFrame, k: int = SEGMENTS, seed: int = 1) -> DataFra
         if len(sizes) == k:
             break
     size = F.get(F.lit([sizes[cluster] for cluster in range(k)]), "prediction").cast("long")
-    return model.transform(for_fitting(counts.select("id", inputs))).select(
+    return model.transform(for_fitting(located.select("id", inputs))).select(
         "id", (F.col("prediction") + 1).alias("segment"), size.alias("segment_size")
     )

@@ -29,7 +29,7 @@ _ANY = ""
 
 
 def fit_votes(examples: DataFrame, votes_per_token: int) -> DataFrame:
-    """Learn each ``token``'s strongest ``votes`` from rows of distinct ``tokens`` and ``labels``."""
+    """Learn each ``token``'s best ``votes`` from rows of distinct ``tokens`` and ``labels``."""
     # With a null label added to every row, one aggregate also counts tokens, labels and rows.
     is_any, is_total = F.col("token") == _ANY, F.col("label").isNull()
     counts, seen = materialize_observing(

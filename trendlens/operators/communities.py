@@ -86,11 +86,11 @@ class _Level:
 
     def _sweep(self, state: DataFrame, seed: int) -> DataFrame:
         """Each node's ``chosen`` community, its part of the present modularity, and its gain."""
-        is_loop = F.col("src") == F.col("dst")
+        loop_weight = F.when(F.col("src") == F.col("dst"), F.col("weight"))
         ties = (
             self.with_neighbours(state.withColumnRenamed("node", "dst").drop("strength"))
             .groupBy(F.col("src").alias("node"), "community", "volume")
-            .agg(F.sum("weight").alias("tie"), F.sum(F.when(is_loop, F.col("weight"))).alias("loop"))
+            .agg(F.sum("weight").alias("tie"), F.sum(loop_weight).alias("loop"))
         )
         ties = lookup_joiner(ties, ["node"], self.node_bytes)(self.alone.select("node", "strength"))
 

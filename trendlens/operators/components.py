@@ -4,18 +4,20 @@ In each pass every node merges into its neighbour of least random rank. That shr
 a constant factor whatever its shape, so even long chains take only logarithmically many passes.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.operators import components_task
 from trendlens.operators.graphs import both_directions, follow_merges, name_groups
 from trendlens.operators.joins import lookup_joiner, measured
 from trendlens.sources.scratch import as_table, materialize_observing
 
+# The tasks carry this code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(components_task)
+
 _ENDS = ("src", "dst")
 
 
@@ -49,34 +51,10 @@ def _rank(node: str, seed: int) -> Column:
 
 
 def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Rewire what each Arrow batch of edges connects into a star around its node of least rank.
+    """Rewire what each task's edges connect into stars.
 
     Connectivity stays the same, and a star merges in a single pass. This saves the long tail of
-    passes over a graph that has become small. The helpers are local so that Spark ships them to
-    executors that do not have this package.
+    passes over a graph that has become small.
     """
-
-    def least_connected(pairs: np.ndarray, nodes: int) -> np.ndarray:
-        root = np.arange(nodes)
-        while True:
-            before = root.copy()
-            np.minimum.at(root, before[pairs].max(axis=0), before[pairs].min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            if np.array_equal(root, before):
-                return root
-
-    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            src, dst, src_rank, dst_rank = batch.columns
-            encoded = pa.concat_arrays([src, dst]).dictionary_encode()
-            ends = encoded.indices.to_numpy()
-            ranks = np.empty(len(encoded.dictionary), dtype=np.int64)
-            ranks[ends] = np.concatenate([src_rank, dst_rank])
-            by_rank = np.argsort(ranks)
-            nodes = encoded.dictionary.take(by_rank)
-            centres = least_connected(np.argsort(by_rank)[ends].reshape(2, -1), len(nodes))
-            yield pa.record_batch([nodes, nodes.take(centres)], names=list(_ENDS))
-
     ranks = [_rank(end, seed).alias(f"{end}_rank") for end in _ENDS]
-    return edges.select(*_ENDS, *ranks).mapInArrow(rewire, edges.schema)
+    return edges.select(*_ENDS, *ranks).mapInArrow(components_task.as_stars, edges.schema)

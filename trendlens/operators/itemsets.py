@@ -41,7 +41,7 @@ def pair_counts(sets: DataFrame, min_count: int, longest: int) -> DataFrame:
 
 
 def frequent_subsets(sets: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    """All ``items`` combinations of two to ``max_size`` that enough sets have, with their ``count``.
+    """Each combination of two to ``max_size`` ``items`` that enough sets have, with its ``count``.
 
     Level by level, only frequent combinations are extended, and only by frequent items (Agrawal
     and Srikant, 1994). Unlike FP-growth this stops at ``max_size``, so a few long lists that are

@@ -100,14 +100,16 @@ def in_order(
     keys = list(keys)
     hot = hot_keys(rows, keys)
     if hot is None:
-        return Sequences(_without_copies(rows, keys) if distinct else rows, keys, order, False)
+        rows = _without_copies(rows, keys) if distinct else rows
+        return Sequences(rows, keys, order, has_blocks=False)
 
     long = rows.join(hot, keys, "left_semi") if keys else rows
     short = rows.join(hot, keys, "left_anti") if keys else rows.limit(0)
     ranges = (long.distinct() if distinct else long).repartitionByRange(*keys, *order)
     blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     rows = short.unionByName(blocks, allowMissingColumns=True)
-    return Sequences(_without_copies(rows, [*keys, _BLOCK]) if distinct else rows, keys, order, True)
+    rows = _without_copies(rows, [*keys, _BLOCK]) if distinct else rows
+    return Sequences(rows, keys, order, has_blocks=True)
 
 
 def _without_copies(rows: DataFrame, partitioning: Sequence[str]) -> DataFrame:

@@ -64,8 +64,8 @@ def _set_copies_aside(sets: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 
     More than ``k + 1`` copies of one set add nothing to the search: they are each other's best.
     """
-    copies = F.collect_list("id").over(Window.partitionBy("items"))
-    searched = materialize(top_n_per_group(sets, ["items"], ["id"], k + 1).withColumn("ids", copies))
+    ids = F.collect_list("id").over(Window.partitionBy("items"))
+    searched = materialize(top_n_per_group(sets, ["items"], ["id"], k + 1).withColumn("ids", ids))
     plentiful = searched.where(F.col("position") > k).select("items", "ids")
     others = F.slice(F.array_remove("ids", F.col("id")), 1, k)
     return searched, join_lookup(sets, plentiful, ["items"]).select(

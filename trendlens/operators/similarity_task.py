@@ -5,6 +5,7 @@ its group. Members of a group are always listed smallest set first.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,80 +17,118 @@ SMALL_GROUP = 16
 PORTION = 100_000
 
 
+class _Groups(NamedTuple):
+    """Members, sorted by the label of their group. A group's sets share ``depth`` items."""
+
+    members: np.ndarray
+    labels: np.ndarray
+    depth: int
+
+
 def best_partners(
     batches: Iterator[pa.RecordBatch], k: int, min_similarity: float, depth: int
 ) -> Iterator[pa.RecordBatch]:
     """Each member's ``k`` best partners in its group, whose sets share ``depth`` items."""
     for batch in _whole_groups(batches):
-        search = _Search(batch, k, min_similarity)
-        waiting = [(search.starts + batch["used"].to_numpy() - 1, batch["group"].to_numpy(), depth)]
+        sets = _Sets(batch)
+        search = _Search(sets, np.array(batch["bar"]), k, min_similarity)
+        members = sets.starts + batch["used"].to_numpy() - 1
+        waiting = [_Groups(members, batch["group"].to_numpy(), depth)]
         while waiting:
-            waiting.extend(search.step(*waiting.pop()))
+            waiting.extend(search.step(waiting.pop()))
         ids = [batch["id"].take(side) for side in divmod(search.pairs, len(batch))]
-        yield pa.record_batch([*ids, search.similarities], ["id", "similar_id", "similarity"])
+        yield pa.record_batch([*ids, search.scores], ["id", "similar_id", "similarity"])
 
 
-class _Search:
-    """The sets of one batch, and the best pairs found among them so far."""
+class _Sets:
+    """The sets of one batch, numbered by row. Methods take arrays of these numbers."""
 
-    def __init__(self, batch: pa.RecordBatch, k: int, min_similarity: float):
-        self.k, self.min_similarity = k, min_similarity
-        self.size, self.bar = batch["size"].to_numpy(), np.array(batch["bar"])
+    def __init__(self, batch: pa.RecordBatch):
+        self.sizes = batch["size"].to_numpy()
         self.lengths = batch["codes"].value_lengths().to_numpy()
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.owner = np.repeat(np.arange(len(batch)), self.lengths)
-        self.item = np.unique(batch["codes"].flatten(), return_inverse=True)[1]
-        self.held = np.sort(self.owner * len(self.item) + self.item)
-        self.bits = np.bitwise_or.reduceat(1 << self.item % 63, self.starts)
-        self.pairs, self.similarities = np.empty(0, int), np.empty(0)
-
-    def step(self, members: np.ndarray, groups: np.ndarray, depth: int) -> Iterator[tuple]:
-        """Compare the members, sorted by group, and yield the subgroups still worth searching."""
-        sets, first = self.owner[members], np.searchsorted(groups, groups)
-        counts = np.bincount(first)[first]
-        unused = self.starts[sets] + self.lengths[sets] - members - 1
-        ceiling = self._jaccard(depth + unused, sets, np.maximum(self.size[sets[first]], depth + unused))
-        is_large = counts > max(SMALL_GROUP, self.k + 1)
-        peers = np.where(is_large, self.k + 1, counts) * (ceiling > self.bar[sets])
-        self._compare(np.repeat(sets, peers), sets[_ranges(first, peers)])
-
-        has_hope = np.bincount(first, ceiling > self.bar[sets])[first] > 0
-        branches = unused * (is_large & has_hope)
-        parent, deeper = np.repeat(np.arange(len(members)), branches), _ranges(members + 1, branches)
-        most_shared = depth + unused[parent] - (deeper - members[parent] - 1)
-        fits = most_shared / self.size[sets[parent]] >= self.min_similarity
-        deeper, subgroups = deeper[fits], (first[parent] * len(self.item) + self.item[deeper])[fits]
-        order = np.argsort(subgroups, kind="stable")
-        cuts = np.searchsorted(subgroups[order], subgroups[order[::PORTION]])
+        self.ends = np.cumsum(self.lengths)
+        self.starts = self.ends - self.lengths
+        self.owners = np.repeat(np.arange(len(batch)), self.lengths)
+        self.items = np.unique(batch["codes"].flatten(), return_inverse=True)[1]
+        self._holdings = np.sort(self.combined(self.owners, self.items))
+        self._signatures = np.bitwise_or.reduceat(1 << (self.items % 63), self.starts)
+
+    def combined(self, numbers: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """One distinct number for each combination of a number and an item."""
+        return numbers * len(self.items) + items
+
+    def items_after(self, members: np.ndarray) -> np.ndarray:
+        """How many further items each member could share."""
+        return self.ends[self.owners[members]] - members - 1
+
+    def most_shared(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """A cheap bound: each bit in which two signatures differ is an item that is not shared."""
+        differing = np.bitwise_count(self._signatures[own] ^ self._signatures[other])
+        return (self.lengths[own] + self.lengths[other] - differing) // 2
+
+    def shared(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The number of items that each pair has in common."""
+        pair = np.repeat(np.arange(len(own)), self.lengths[own])
+        own_items = self.items[_ranges(self.starts[own], self.lengths[own])]
+        sought = self.combined(other[pair], own_items)
+        nearest = self._holdings.take(np.searchsorted(self._holdings, sought), mode="clip")
+        return np.bincount(pair, nearest == sought)
+
+    def jaccard(self, shared: np.ndarray, own: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """The similarity to sets of the given sizes and overlaps."""
+        return shared / (self.sizes[own] + other_size - shared)
+
+
+class _Search:
+    """The best pairs found so far, and the ``bar`` that each set's next partner must beat."""
+
+    def __init__(self, sets: _Sets, bar: np.ndarray, k: int, min_similarity: float):
+        self.sets, self.bar, self.k, self.min_similarity = sets, bar, k, min_similarity
+        self.pairs, self.scores = np.empty(0, int), np.empty(0)
+
+    def step(self, groups: _Groups) -> Iterator[_Groups]:
+        """Compare members with their group's smallest sets. Returns the subgroups to search."""
+        sets = self.sets
+        own, first = sets.owners[groups.members], np.searchsorted(groups.labels, groups.labels)
+        group_size = np.bincount(first)[first]
+        is_large = group_size > max(SMALL_GROUP, self.k + 1)
+
+        most_shared = groups.depth + sets.items_after(groups.members)
+        ceiling = sets.jaccard(most_shared, own, np.maximum(sets.sizes[own[first]], most_shared))
+        peers = np.where(is_large, self.k + 1, group_size) * (ceiling > self.bar[own])
+        self._compare(np.repeat(own, peers), own[_ranges(first, peers)])
+
+        is_open = is_large & (np.bincount(first, ceiling > self.bar[own])[first] > 0)
+        return self._split(groups.members[is_open], first[is_open], groups.depth + 1)
+
+    def _split(self, members: np.ndarray, labels: np.ndarray, depth: int) -> Iterator[_Groups]:
+        sets, branches = self.sets, self.sets.items_after(members)
+        members = _ranges(members + 1, branches)
+        labels = sets.combined(np.repeat(labels, branches), sets.items[members])
+        at_best = (depth + sets.items_after(members)) / sets.sizes[sets.owners[members]]
+        fitting = np.flatnonzero(at_best >= self.min_similarity)
+        order = fitting[np.argsort(labels[fitting], kind="stable")]
+        cuts = np.searchsorted(labels[order], labels[order[::PORTION]])
         for portion in filter(len, np.split(order, cuts)):
-            yield deeper[portion], subgroups[portion], depth + 1
-
-    def _compare(self, sets: np.ndarray, peers: np.ndarray) -> None:
-        # Each bit in which two signatures differ stands for an item that only one of the sets has.
-        differing = np.bitwise_count(self.bits[sets] ^ self.bits[peers])
-        most_shared = (self.lengths[sets] + self.lengths[peers] - differing) // 2
-        may_gain = self._jaccard(most_shared, sets, self.size[peers]) > self.bar[sets]
-        pairs = np.unique((sets * len(self.size) + peers)[may_gain & (sets != peers)])
-
-        sets, peers = divmod(pairs, len(self.size))
-        pair = np.repeat(np.arange(len(pairs)), self.lengths[sets])
-        sought = peers[pair] * len(self.item) + self.item[_ranges(self.starts[sets], self.lengths[sets])]
-        is_shared = self.held.take(np.searchsorted(self.held, sought), mode="clip") == sought
-        similarities = self._jaccard(np.bincount(pair, is_shared), sets, self.size[peers])
-        gains = similarities > self.bar[sets]
-        self._keep_best(pairs[gains], similarities[gains])
-
-    def _keep_best(self, pairs: np.ndarray, similarities: np.ndarray) -> None:
-        pairs, once = np.unique(np.append(self.pairs, pairs), return_index=True)
-        sets, similarities = pairs // len(self.size), np.append(self.similarities, similarities)[once]
-        order = np.lexsort((-similarities, sets))
-        place = np.arange(len(sets)) - np.searchsorted(sets, sets) + 1
+            yield _Groups(members[portion], labels[portion], depth)
+
+    def _compare(self, own: np.ndarray, other: np.ndarray) -> None:
+        sets, count = self.sets, len(self.bar)
+        at_best = sets.jaccard(sets.most_shared(own, other), own, sets.sizes[other])
+        pairs = np.unique((own * count + other)[(at_best > self.bar[own]) & (own != other)])
+        own, other = divmod(pairs, count)
+        scores = sets.jaccard(sets.shared(own, other), own, sets.sizes[other])
+        gains = scores > self.bar[own]
+        self._keep_best(np.append(self.pairs, pairs[gains]), np.append(self.scores, scores[gains]))
+
+    def _keep_best(self, pairs: np.ndarray, scores: np.ndarray) -> None:
+        pairs, once = np.unique(pairs, return_index=True)
+        own, scores = pairs // len(self.bar), scores[once]
+        order = np.lexsort((-scores, own))
+        place = np.arange(len(own)) - np.searchsorted(own, own) + 1
         best, last = order[place <= self.k], order[place == self.k]
-        self.bar[sets[last]] = similarities[last]
-        self.pairs, self.similarities = pairs[best], similarities[best]
-
-    def _jaccard(self, shared: np.ndarray, sets: np.ndarray, other_size: np.ndarray) -> np.ndarray:
-        return shared / (self.size[sets] + other_size - shared)
+        self.bar[own[last]] = scores[last]
+        self.pairs, self.scores = pairs[best], scores[best]
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

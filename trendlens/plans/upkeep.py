@@ -31,7 +31,8 @@ def upsert_columns(table: KeyedTable, batch: DataFrame) -> DataFrame:
 
     The batch has one row per key. Rows that it leaves as they are are not written again.
     """
-    batch = materialize(batch.select(*[name for name in batch.columns if name in table.schema.names]))
+    stored_columns = [name for name in batch.columns if name in table.schema.names]
+    batch = materialize(batch.select(*stored_columns))
     merged = materialize(merge_by_key(table.rows_for(batch), batch, table.key))
     table.upsert(merged.where(F.col("action") != UNCHANGED))
     return merged.select(*table.key, "action")

@@ -1,6 +1,7 @@
-"""Folder listings through Hadoop's file system layer, so that any location Spark reads works."""
+"""Folders, reached through Hadoop's file system layer, so that any location Spark reads works."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,27 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, not a folder, at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def beside(spark: SparkSession, folder: str, area: str) -> str:
+    """An unused location named after ``folder``, inside its sibling folder ``area``."""
+    file_system, path = _resolve(spark, folder)
+    path = file_system.makeQualified(path)
+    return child(path.getParent().toString(), f"{area}/{path.getName()}-{uuid.uuid4().hex}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new location, which must be free."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it is missing."""
     return [entry.getPath().getName() for entry in _glob(spark, folder, "*")]

@@ -13,6 +13,9 @@ from trendlens.sources.tables import empty_table
 PART_FILES = "part-*.json"
 JSON_FILES = "*.json"
 
+# Siblings of a result folder: where its successor is written, and where it goes afterwards.
+INCOMING, REPLACED = "_incoming", "_replaced"
+
 # Spark's default format would cut timestamps to milliseconds.
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -67,22 +70,37 @@ def write_result(rows: DataFrame, folder: str, single_file: bool = False) -> Non
     """Write the rows, in order, as part files that any JSON reader accepts.
 
     Nulls are explicit, and NaN and the infinities, which JSON lacks, become null. The rows take
-    the place of an earlier result, even if there are none. A folder that holds anything but an
-    earlier result is refused, so a mistyped location cannot cost other data.
+    the place of an earlier result, even if there are none, but only once all are written. The
+    earlier result is kept under ``_replaced``, for a retention rule to clear. A location that holds
+    anything else is refused.
 
     ``single_file`` sends all rows through one task and suits only small results.
     """
     spark = rows.sparkSession
-    result_entries = files.count_matches(spark, folder, f"{{{PART_FILES},_SUCCESS,_temporary}}")
-    if files.count_matches(spark, folder, "*") > result_entries:
-        raise FileExistsError(f"{folder} holds files that are not part of a result")
+    replaces = _holds_a_result(spark, folder)
+    target = files.beside(spark, folder, INCOMING) if replaces else str(folder)
     finite = null_non_finite(rows)
     (finite.coalesce(1) if single_file else finite).write.json(
-        str(folder), mode="overwrite", ignoreNullFields=False, timestampFormat=_INSTANT_FORMAT
+        target, mode="append", ignoreNullFields=False, timestampFormat=_INSTANT_FORMAT
     )
+    if replaces:
+        files.move(spark, folder, files.beside(spark, folder, REPLACED))
+        files.move(spark, target, folder)
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and both infinities by null in every floating-point column."""
     floats = [f.name for f in rows.schema if isinstance(f.dataType, (FloatType, DoubleType))]
     return rows.withColumns({name: finite_or_null(rows[name]) for name in floats})
+
+
+def _holds_a_result(spark: SparkSession, folder: str) -> bool:
+    """False for a missing or empty folder; an error unless it holds only what a write leaves."""
+    entries = files.count_matches(spark, folder, "*")
+    is_foreign = files.is_file(spark, folder) or (
+        entries > files.count_matches(spark, folder, f"{{{PART_FILES},_SUCCESS,_temporary}}")
+        or files.count_matches(spark, folder, f"{PART_FILES}/*")
+    )
+    if is_foreign:
+        raise FileExistsError(f"{folder} holds something other than a result")
+    return entries > 0

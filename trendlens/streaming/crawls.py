@@ -103,7 +103,8 @@ def _bursts(requests: DataFrame, gap: int) -> DataFrame:
 
 def _merge_spans(stored: DataFrame, bursts: DataFrame, gap: int) -> DataFrame:
     """The sessions that the bursts start or extend, and withdrawals of those they absorb."""
-    spans = stored.withColumn("is_new", F.lit(False)).union(bursts.withColumn("is_new", F.lit(True)))
+    new_spans = bursts.withColumn("is_new", F.lit(True))
+    spans = stored.withColumn("is_new", F.lit(False)).union(new_spans)
     timeline = Window.partitionBy("run_id").orderBy("started_at", "is_new")
     busy_until = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.coalesce(micros_between(busy_until, "started_at") <= gap, F.lit(False))

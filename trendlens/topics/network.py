@@ -31,7 +31,7 @@ def topic_sets(repos: DataFrame) -> DataFrame:
 
 
 def topic_links(repos: DataFrame, min_count: int = MIN_TOPIC_COUNT) -> DataFrame:
-    """The network's edges: topics that enough repositories share, with that number as ``weight``."""
+    """The network's edges: topic pairs that enough repositories have, weighted by that number."""
     longest = repos.agg(or_zero(F.max(F.array_size("topics")))).first()[0]
     return pair_counts(topic_sets(repos), min_count, longest).toDF("src", "dst", "weight")
 

@@ -15,14 +15,15 @@ TOP_TOPICS = 20
 def rising_topics(
     repos: DataFrame, k: int = TOP_TOPICS, min_count: int = MIN_TOPIC_COUNT
 ) -> DataFrame:
-    """Each year's topics whose share of new repositories gained most on the calendar year before."""
+    """Each year's topics whose share of new repositories rose most since the year before."""
     dated = repos.select(F.col("created_year").alias("year"), "topics").dropna(subset="year")
     sizes = dated.groupBy("year").agg(F.count("*").cast("decimal(18)").alias("size"))
     year_pairs = sizes.join(
         sizes.select(F.try_add("year", F.lit(1)).alias("year"), F.col("size").alias("prev_size")),
         "year",
     )
-    year_before = Window.partitionBy("topic").orderBy(F.col("year").cast("long")).rangeBetween(-1, -1)
+    by_year = Window.partitionBy("topic").orderBy(F.col("year").cast("long"))
+    year_before = by_year.rangeBetween(-1, -1)
     counts = (
         _per_topic(dated)
         .groupBy("topic", "year")

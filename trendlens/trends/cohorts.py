@@ -58,6 +58,12 @@ def frequent_topics(uses: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "topic", "year")
 
 
+def most_starred(repos: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` by stars. An export may repeat an id, so every shown column breaks ties."""
+    best = repos.orderBy(F.desc("stars"), "name", "id", *COHORT, "forks").limit(k)
+    return best.select("name", *COHORT, "stars", "forks")
+
+
 def language_sums(counts: DataFrame) -> DataFrame:
     """Each named language's cohort counts summed over all years."""
     return (
@@ -84,7 +90,7 @@ def language_totals(counts: DataFrame) -> DataFrame:
 
 
 def calendar_growth(counts: DataFrame, years: range) -> DataFrame:
-    """Every language's gap-free series over ``years``, with growth against the calendar year before.
+    """Every language's gap-free series over ``years``, with growth on the calendar year before.
 
     Cohorts before the range still count as a previous year and toward ``cumulative_repos``.
     """

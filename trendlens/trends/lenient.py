@@ -14,6 +14,7 @@ from trendlens.trends.cohorts import (
     MIN_TOPIC_COUNT,
     TOP_REPOS,
     frequent_topics,
+    most_starred,
     same_year,
     yearly_series,
 )
@@ -87,7 +88,7 @@ def top_repos(repos: DataFrame, k: int = TOP_REPOS) -> DataFrame:
         or_zero("stars").alias("stars"),
         or_zero("forks").alias("forks"),
     )
-    return shown.orderBy(F.desc("stars"), "name", "id").limit(k).drop("id")
+    return most_starred(shown, k)
 
 
 def market_share(stats: DataFrame) -> DataFrame:

@@ -49,10 +49,18 @@ FROM (
 ORDER BY year DESC, growth_pct DESC NULLS LAST, language
 """
 
-TOP_REPOS = """
-SELECT name, language, coalesce(created_year, 0) AS year, coalesce(r.stars, 0) AS stars,
-       coalesce(forks, 0) AS forks
-FROM repos r ORDER BY coalesce(r.stars, 0) DESC, name NULLS FIRST, id NULLS FIRST LIMIT 20
+_MOST_STARRED = """
+ORDER BY stars DESC NULLS LAST, name NULLS FIRST, id NULLS FIRST, language NULLS FIRST, year,
+         forks NULLS FIRST
+LIMIT 20
+"""
+
+TOP_REPOS = f"""
+SELECT * EXCLUDE (id) FROM (
+    SELECT id, name, language, coalesce(created_year, 0) AS year, coalesce(stars, 0) AS stars,
+           coalesce(forks, 0) AS forks
+    FROM repos
+) {_MOST_STARRED}
 """
 
 MARKET_SHARE = f"""
@@ -110,10 +118,7 @@ WHERE share_pct_stars IS NOT NULL AND prev_share_pct <> 0
 ORDER BY year DESC, growth_stars_pct DESC, language
 """
 
-TOP_REPOS_STRICT = f"""
-SELECT name, language, year, stars, forks FROM {_PLACED}
-ORDER BY stars DESC NULLS LAST, name NULLS FIRST, id NULLS FIRST LIMIT 20
-"""
+TOP_REPOS_STRICT = f"SELECT name, language, year, stars, forks FROM {_PLACED} {_MOST_STARRED}"
 
 MARKET_SHARE_STRICT = f"""
 SELECT language, year, share_pct_stars FROM {_STAR_SHARES}

@@ -14,6 +14,7 @@ from trendlens.trends.cohorts import (
     TOP_REPOS,
     frequent_topics,
     in_cohorts,
+    most_starred,
     same_year,
     yearly_series,
 )
@@ -56,8 +57,7 @@ def growth_rates(stats: DataFrame) -> DataFrame:
 
 def top_repos(repos: DataFrame, k: int = TOP_REPOS) -> DataFrame:
     """The ``k`` most-starred repositories that belong to a cohort, with nulls left as they are."""
-    best = in_cohorts(repos).orderBy(F.desc("stars"), "name", "id").limit(k)
-    return best.select("name", *COHORT, "stars", "forks")
+    return most_starred(in_cohorts(repos), k)
 
 
 def market_share(stats: DataFrame) -> DataFrame:
