@@ -15,6 +15,16 @@ from trendlens.schemas import TABLES
 # A Monday.
 START = datetime(2026, 3, 2, tzinfo=UTC)
 
+# Settings that send small tables down the paths of huge ones.
+AS_IF_HUGE = {
+    "spark.trendlens.broadcastBytes": "0",
+    "spark.trendlens.hotKeyRows": "4",
+    "spark.trendlens.bucketBytes": "2000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def at(**elapsed):
     return START + timedelta(**elapsed)

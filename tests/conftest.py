@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.building import write_tables
+from tests.building import AS_IF_HUGE, write_tables
 from trendlens.session import build_session
 
 
@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # Far from UTC and off the hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -67,16 +68,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Send small tables down the paths of huge ones: no broadcasts, hot keys, many partitions."""
-    configure(
-        {
-            "spark.trendlens.broadcastBytes": "0",
-            "spark.trendlens.hotKeyRows": "4",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
+    configure(AS_IF_HUGE)
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
 from tests.building import cell, land, page
 from tests.comparing import ask_duckdb, bag, rows
@@ -10,8 +11,9 @@ from trendlens.dashboard import feeds
 from trendlens.exports.queries import unpack_export
 from trendlens.exports.sql import RECORDS
 from trendlens.plans import queries, refresh
-from trendlens.plans.analyze import analyze_export
+from trendlens.plans.analyze import analyze_export, publish_results
 from trendlens.plans.sql import with_repos_from
+from trendlens.sources.tables import read_table
 from trendlens.trends import sql
 from trendlens.trends.results import LENIENT, STRICT
 
@@ -54,6 +56,18 @@ def test_a_rerun_replaces_every_result(spark, tmp_path):
     assert [stored_rows(results / name) for name in LENIENT] == [([], 0)] * 7
 
 
+def test_tasks_that_fail_halfway_and_run_again_double_nothing(spark, awkward_dir, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+
+    repos = read_table(spark, awkward_dir, "repos")
+    steady = publish_results(repos, tmp_path / "steady")
+    retried = publish_results(repos.mapInArrow(fail_at_first, repos.schema), tmp_path / "retried")
+    assert rows(retried) == rows(steady)
+
+
 def test_a_dashboard_starts_empty_before_the_first_analysis(spark, tmp_path):
     assert rows(feeds.summary(spark, tmp_path / "missing")) == [("0", 0, "N/A", "N/A")]
     assert rows(feeds.all_feeds(spark, tmp_path / "missing")) == []

@@ -76,6 +76,24 @@ def test_compaction_keeps_the_rows_and_frees_earlier_folders(store, batch, tmp_p
     assert set(store.unused_folders()) == earlier
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_base_is_bucketed_once_and_then_never_shuffled(spark, batch, tmp_path, capsys):
+    root = tmp_path / "it's large"
+    store = KeyedTable(spark, root, StructType.fromDDL(COLUMNS), ["id"])
+    store.replace(batch(*[(id, "Go", id) for id in range(3000)]))
+    for id in (0, 3000):
+        upsert_latest(store, batch((id, "C", 5), (9, "late", 1)), ["stars"])
+    assert bag(store.read().where("language != 'Go'")) == [(0, "C", 5), (3000, "C", 5)]
+    assert store.read().count() == 3001
+    assert len(list(root.glob("*-base-*"))) == 2
+    assert spark.catalog.listTables() == []
+
+    store.rows_for(batch((1, None, None))).explain()
+    above_base, _ = capsys.readouterr().out.split("Bucketed: true")
+    assert "SortMergeJoin" in above_base
+    assert "Exchange" not in above_base
+
+
 def test_versions_cannot_go_back(store, batch):
     store.replace(batch(), version=5)
     with pytest.raises(ValueError, match="at version 5"):

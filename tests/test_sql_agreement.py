@@ -3,39 +3,55 @@
 The statement for the query ``name`` is the constant ``NAME`` in the ``sql`` module beside it.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
+from tests.building import AS_IF_HUGE
 from tests.comparing import assert_same_as_sql
 from trendlens.catalog import all_queries
 from trendlens.trends.results import LENIENT
 
+QUERIES = all_queries()
 
-def stated_queries():
-    for name, query in all_queries().items():
-        module = query.__module__.replace(".queries", ".sql")
-        statement = find_spec(module) and getattr(import_module(module), name.upper(), None)
-        if statement:
-            yield pytest.param(query, statement, id=name)
 
+def statement_of(name):
+    module = QUERIES[name].__module__.replace(".queries", ".sql")
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 
+def promises_an_order(name):
+    return name.removesuffix("_strict") in LENIENT or name.startswith("view_")
 
-def promises_an_order(query):
-    return query.__name__.removesuffix("_strict") in LENIENT or query.__name__.startswith("view_")
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, started side by side because each leaves most cores idle."""
+    situations = {
+        "sample": (sample_dir, {}),
+        "awkward": (awkward_dir, {}),
+        "huge": (awkward_dir, AS_IF_HUGE),
+        "empty": (empty_dir, {}),
+    }
 
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_same_as_sql(query(spark, sample_dir), sample_dir, sql, promises_an_order(query))
+    def compare(name, tables):
+        data_dir, settings = situations[tables]
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, data_dir)
+        assert_same_as_sql(result, data_dir, statement_of(name), promises_an_order(name))
 
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_awkward_tables_treated_as_huge(spark, awkward_dir, query, sql):
-    assert_same_as_sql(query(spark, awkward_dir), awkward_dir, sql, promises_an_order(query))
 
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_as_sql(query(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "huge", "empty"])
+@pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
+def test_query_agrees_with_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -8,6 +8,7 @@ from trendlens.crawl.grid import PER_PAGE
 from trendlens.crawl.responses import OK
 from trendlens.functions.numbers import or_zero
 from trendlens.functions.repos import owner_of
+from trendlens.operators.joins import join_lookup
 from trendlens.operators.keyed import latest_by_key
 from trendlens.operators.parsing import with_json
 from trendlens.operators.ranking import top_n_per_group
@@ -40,16 +41,17 @@ def user_portfolios(lookups: DataFrame, repos: DataFrame, k: int = PER_PAGE) ->
 
     Lists are cut to ``k`` before they are gathered, so a huge owner is never held in one row.
     """
-    owned = repos.withColumn("login", F.lower(owner_of("name")))
-    entry = F.struct("position", F.struct("id", "name", "language", "stars").alias("repo"))
+    accounts, shown = known_accounts(lookups), ["id", "name", "language", "stars"]
+    logins = repos.select(*shown, F.lower(owner_of("name")).alias("login"))
+    owned = join_lookup(logins, accounts.select("login"), ["login"], "left_semi")
+    entry = F.struct("position", F.struct(*shown).alias("repo"))
     lists = (
         top_n_per_group(owned, ["login"], [F.desc("stars"), "id"], k)
         .groupBy("login")
         .agg(F.sort_array(F.collect_list(entry))["repo"].alias("repos"))
     )
     return (
-        known_accounts(lookups)
-        .join(owned.groupBy("login").count(), "login", "left")
+        accounts.join(owned.groupBy("login").count(), "login", "left")
         .join(lists, "login", "left")
         .select(
             "login",

@@ -44,7 +44,7 @@ def store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each run's retries rescued a page, and what they cost."""
-    return reports.retry_outcomes(_pages(spark, data_dir))
+    return reports.retry_outcomes(read_table(spark, data_dir, "search_pages"))
 
 
 def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "search_pages")
+    return read_table(spark, data_dir, "search_pages", spread=True)
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:

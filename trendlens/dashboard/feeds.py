@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.numbers import or_zero, total
 from trendlens.functions.text import NOT_AVAILABLE, format_count, format_span
 from trendlens.operators.ranking import with_position
+from trendlens.schemas import pick
 from trendlens.sources import files, ndjson
 from trendlens.trends.cohorts import language_order, language_sums
 from trendlens.trends.results import LENIENT
@@ -68,7 +69,8 @@ def all_feeds(spark: SparkSession, results: str) -> DataFrame:
 
     def points(name: str) -> DataFrame:
         feed = FEEDS[name]
-        return _shown_rows(spark, results, name).select(
+        charted = filter(None, [feed.label, "year", feed.value, feed.fallback])
+        return _shown_rows(spark, results, name, *charted).select(
             F.lit(name).alias("feed"),
             *[key.alias(key_name) for key_name, key in feed.sort_keys().items()],
             F.col(feed.label).alias("label"),
@@ -99,7 +101,9 @@ def summary(spark: SparkSession, results: str) -> DataFrame:
     return figures.withColumn("top_language", top_language(spark, results).scalar())
 
 
-def _shown_rows(spark: SparkSession, results: str, name: str) -> DataFrame:
-    rows = ndjson.read_result(spark, files.child(results, name), LENIENT[name].schema)
+def _shown_rows(spark: SparkSession, results: str, name: str, *columns: str) -> DataFrame:
+    """The given columns, or else all, of the rows that a feed shows."""
+    schema = pick(LENIENT[name].schema, *columns) if columns else LENIENT[name].schema
+    rows = ndjson.read_result(spark, files.child(results, name), schema)
     feed = FEEDS[name]
     return rows.where(feed.shown_value().isNotNull()) if feed.needs_value else rows

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from trendlens.functions.json_values import json_type, whole_number
+from trendlens.functions.json_values import json_type, stored_type, whole_number
 from trendlens.functions.numbers import or_zero, total
 from trendlens.operators.joins import join_lookup
 from trendlens.operators.parsing import VARIANT, parse_records, typed_field, with_fields, with_json
@@ -96,7 +96,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
             reason: is_record & typed_field(checked[name]).isNull()
             for reason, name in REQUIRED_VALUES.items()
         },
-        "bad_topics": ~json_type(F.col("fields.topics")).isin("array", "null"),
+        "bad_topics": ~json_type(stored_type(F.col("fields.topics"))).isin("array", "null"),
     }
     verdicts = materialize(
         with_fields(lines, checked).select(
@@ -165,11 +165,17 @@ def _shapes(lines: DataFrame) -> DataFrame:
     """Records tallied by ``shape``, the list of their fields and types, of which there are few."""
     if "line_id" not in lines.columns:
         lines = lines.withColumn("line_id", F.lit(None).cast("long"))
-    shape = F.transform(
-        F.map_entries("fields"),
-        lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")),
+    typed = _objects(lines).select(
+        "line_id",
+        F.map_keys("fields").alias("keys"),
+        F.transform(F.map_values("fields"), stored_type).alias("types"),
+    )
+    shape = F.zip_with(
+        "keys",
+        "types",
+        lambda key, kind: F.struct(key.alias("field"), json_type(kind).alias("json_type")),
     )
-    return _tally(_objects(lines).select("line_id", shape.alias("shape")), "shape")
+    return _tally(typed, "keys", "types").withColumn("shape", shape).drop("keys", "types")
 
 
 def _present_fields(shapes: DataFrame) -> DataFrame:

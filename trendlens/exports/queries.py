@@ -36,24 +36,26 @@ def read_export_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the export: records, field names, years and languages."""
-    return quality.profile(read_table(spark, data_dir, "repo_lines"))
+    return quality.profile(_lines(spark, data_dir))
 
 
 def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the export has, with which JSON types, and how often each is missing."""
-    return quality.schema_drift(read_table(spark, data_dir, "repo_lines"))
+    return quality.schema_drift(_lines(spark, data_dir))
 
 
 def export_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the export's unsound lines to a quarantine folder, and return that folder's rows."""
     folder = folder or scratch_folder(spark, "quarantine")
-    unsound = quality.quarantine(read_table(spark, data_dir, "repo_lines"))
+    unsound = quality.quarantine(_lines(spark, data_dir))
     ndjson.write_result(unsound, folder)
     return ndjson.read_result(spark, folder, unsound.schema)
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the export and the store disagree."""
-    return quality.reconcile(
-        read_table(spark, data_dir, "repo_lines"), read_table(spark, data_dir, "repos")
-    )
+    return quality.reconcile(_lines(spark, data_dir), read_table(spark, data_dir, "repos"))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "repo_lines", spread=True)

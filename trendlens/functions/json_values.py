@@ -23,11 +23,15 @@ _JSON_TYPES = {
 _PLAIN_DECIMAL = r'^"?(-?\d+)(?:\.\d+)?"?\z'
 
 
-def json_type(value: Column) -> Column:
-    """One of ``string``, ``number``, ``boolean``, ``array``, ``object`` and ``null``."""
+def stored_type(value: Column) -> Column:
+    """Spark's name for the type of the value, without the types inside it."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+
+def json_type(stored_as: Column) -> Column:
+    """A stored type as ``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
     names = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, kind), F.when(value.isNotNull(), "number"))
+    return F.coalesce(F.try_element_at(names, stored_as), F.when(stored_as.isNotNull(), "number"))
 
 
 def whole_number(value: Column, kind: DataType) -> Column:

@@ -8,12 +8,12 @@ from trendlens.sources.tables import read_table
 
 def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """A language for every repository, learned from topics and descriptions."""
-    return tagging.predict_language(read_table(spark, data_dir, "repos"))
+    return tagging.predict_language(read_table(spark, data_dir, "repos", spread=True))
 
 
 def suggest_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five topics for untagged and held-out repositories."""
-    return tagging.suggest_topics(read_table(spark, data_dir, "repos"))
+    return tagging.suggest_topics(read_table(spark, data_dir, "repos", spread=True))
 
 
 def predict_stars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +33,4 @@ def repo_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of descriptions and their share per creation year."""
-    return themes.description_themes(read_table(spark, data_dir, "repos"))
+    return themes.description_themes(read_table(spark, data_dir, "repos", spread=True))

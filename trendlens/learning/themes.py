@@ -25,6 +25,9 @@ MAX_WORD_SHARE = 0.04
 # Two words are linked if they follow each other in at least this many descriptions.
 MIN_TOGETHER = 2
 
+# Fewer words than this are a stock phrase, not a theme.
+MIN_THEME_WORDS = 4
+
 KEYWORDS = 8
 
 
@@ -64,7 +67,7 @@ def description_themes(repos: DataFrame, max_word_share: float = MAX_WORD_SHARE)
 
 
 def word_themes(texts: DataFrame) -> DataFrame:
-    """Each linked ``word`` of the lists in ``words``, with its ``community`` and ``strength``."""
+    """Each ``word`` of the lists that has a theme, with its ``community`` and ``strength``."""
     following = F.slice("words", 2, F.size("words"))
     neighbours = texts.select(F.inline(F.arrays_zip("words", following)).alias("a", "b")).dropna()
     links = materialize(
@@ -72,7 +75,8 @@ def word_themes(texts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .where(F.col("weight") >= MIN_TOGETHER)
     )
-    placed = communities(links).join(node_degrees(links), "node")
+    themed = communities(links).where(F.col("community_size") >= MIN_THEME_WORDS)
+    placed = themed.join(node_degrees(links), "node")
     return placed.select(F.col("node").alias("word"), "community", "strength")
 
 

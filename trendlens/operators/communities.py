@@ -32,7 +32,7 @@ def communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
         merges.append(parents)
         if not improved:
             break
-        arcs = level.contract(parents)
+        arcs = level.coarsen(parents)
     return name_groups(follow_merges(merges).withColumnRenamed("parent", "community"), "community")
 
 
@@ -75,7 +75,7 @@ class _Level:
         improved = modularity - tried[0][0] > min_gain * abs(modularity)
         return best.select("node", F.col("community").alias("parent")), improved
 
-    def contract(self, parents: DataFrame) -> DataFrame:
+    def coarsen(self, parents: DataFrame) -> DataFrame:
         """The arcs with both ends replaced by their communities."""
         arcs = self.arcs
         for end in ("src", "dst"):

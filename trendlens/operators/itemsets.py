@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_lookup, lookup_joiner, measured
+from trendlens.sources.scratch import materialize
 
 # Lists longer than this are thinned out and split across tasks before their pairs are formed.
 LONG_LIST = 64
@@ -45,17 +46,19 @@ def frequent_subsets(sets: DataFrame, min_count: int, max_size: int) -> DataFram
 
     Level by level, only frequent combinations are extended, and only by frequent items (Agrawal
     and Srikant, 1994). Unlike FP-growth this stops at ``max_size``, so a few long lists that are
-    alike do not set off a search through all of their subsets.
+    alike do not set off a search through all of their subsets. Equal sets are searched once.
     """
-    singles, singles_bytes = measured(item_counts(sets, min_count).select("item"))
-    rows, members, levels = sets.select("items"), [], []
+    rows = materialize(sets.groupBy("items").count())
+    uses = rows.withColumn("item", F.explode("items"))
+    singles, singles_bytes = measured(_frequent(uses, ["item"], min_count, "count").select("item"))
+    members, levels = [], []
     for size in range(1, max_size + 1):
         members = [*members, f"item_{size}"]
         extended = _take_item(rows, members[-1])
         keep = lookup_joiner(extended, members[-1:], singles_bytes, "left_semi")
         rows = keep(singles.toDF(members[-1]))
         if size > 1:
-            level, level_bytes = measured(_frequent(rows, members, min_count))
+            level, level_bytes = measured(_frequent(rows, members, min_count, "count"))
             levels.append(level.select(F.array(*members).alias("items"), "count"))
             if size < max_size:
                 rows = lookup_joiner(rows, members, level_bytes, "left_semi")(level)
@@ -69,5 +72,8 @@ def _take_item(rows: DataFrame, name: str) -> DataFrame:
     return taken.withColumn("items", later).drop("_index")
 
 
-def _frequent(rows: DataFrame, members: list[str], min_count: int) -> DataFrame:
-    return rows.groupBy(*members).count().where(F.col("count") >= min_count)
+def _frequent(
+    rows: DataFrame, members: list[str], min_count: int, weight: str | None = None
+) -> DataFrame:
+    count = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(*members).agg(count.alias("count")).where(F.col("count") >= min_count)

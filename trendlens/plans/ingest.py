@@ -14,7 +14,7 @@ from trendlens.plans.upkeep import upsert_latest
 from trendlens.schemas import COMPACT_RECORD, DETAILED_RECORD, GRID_CELL, SEARCH_PAGE, extend
 from trendlens.sources.keyed_table import KeyedTable
 from trendlens.sources.scratch import materialize
-from trendlens.sources.tables import read_landed
+from trendlens.sources.tables import read_landed, spread_over_cores
 
 logger = logging.getLogger(__name__)
 
@@ -86,7 +86,8 @@ def load_landed_pages(
     end, so a stopped load can simply be run again.
     """
     is_own = F.col("crawler") == crawler.name
-    pages = read_landed(spark, landing, SEARCH_PAGE, file_format).where(is_own)
+    landed = read_landed(spark, landing, SEARCH_PAGE, file_format)
+    pages = spread_over_cores(landed.where(is_own), landing)
     cells = read_landed(spark, grid, GRID_CELL, file_format).where(is_own)
     offered = crawler.normalize(within_grid(pages, cells), keep=[*SEARCH, "page"])
     batch = before_first_gap(materialize(offered))

@@ -23,6 +23,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job of many steps generates more code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates planning time of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,6 +47,9 @@ BROADCAST_BYTES = Threshold("spark.trendlens.broadcastBytes", 64 * 1024 * 1024)
 # The most rows of one key that a single task should handle.
 HOT_KEY_ROWS = Threshold("spark.trendlens.hotKeyRows", 100_000)
 
+# The size on disk of one bucket of a keyed table. Tables of up to two buckets are left unbucketed.
+BUCKET_BYTES = Threshold("spark.trendlens.bucketBytes", 1024 * 1024 * 1024)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

@@ -28,11 +28,16 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location in full, with its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def beside(spark: SparkSession, folder: str, area: str) -> str:
     """An unused location named after ``folder``, inside its sibling folder ``area``."""
-    file_system, path = _resolve(spark, folder)
-    path = file_system.makeQualified(path)
-    return child(path.getParent().toString(), f"{area}/{path.getName()}-{uuid.uuid4().hex}")
+    parent, _, name = absolute(spark, folder).rpartition("/")
+    return f"{parent}/{area}/{name}-{uuid.uuid4().hex}"
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -59,6 +64,13 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def count_row_groups(spark: SparkSession, parquet_file: str) -> int:
+    """The number of pieces in which a Parquet file can be read."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    _, path = _resolve(spark, parquet_file)
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks().size()
+
+
 def make_session_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that lasts until the application ends. It must not exist yet."""
     file_system, path = _resolve(spark, folder)

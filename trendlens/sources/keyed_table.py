@@ -2,9 +2,12 @@
 
 Every change is an ordinary Spark write to a new subfolder, and counts once Spark has marked that
 folder as complete. A *base* holds all rows; a *patch* holds only the rows of changed keys, so an
-upsert costs as much as its batch and not as much as the table. A table has one writer at a time.
+upsert costs as much as its batch and not as much as the table. A large base that takes
+upserts is bucketed by key, so only the patches are shuffled to read it. A table has one writer at
+a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -18,7 +21,9 @@ from pyspark.sql.types import BooleanType, StructType
 from trendlens.operators.joins import broadcast_if_small
 from trendlens.operators.keyed import latest_by_key
 from trendlens.schemas import extend
+from trendlens.session import BUCKET_BYTES
 from trendlens.sources import files
+from trendlens.sources.bucketed import read_bucketed, write_bucketed
 from trendlens.sources.tables import empty_table, read_landed
 
 # Optional boolean column of an upsert: true takes the row's key out of the table.
@@ -30,12 +35,15 @@ MAX_PATCHES = 8
 # A "merged" folder stands for all patches since the base. Within a version, it takes precedence
 # over the patch, and a base over both.
 _PATCH, _MERGED, _BASE = _KINDS = ("patch", "merged", "base")
-_FOLDER_NAME = re.compile(rf"(\d+)-({'|'.join(_KINDS)})-\w+")
+_FOLDER_NAME = re.compile(rf"(\d+)-({'|'.join(_KINDS)})-(\d+)-\w+")
+
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Layer(NamedTuple):
     version: int
     kind: str
+    buckets: int
     folder: str
 
 
@@ -81,7 +89,9 @@ class KeyedTable:
         if base is None:
             self._write(_present(rows), version, _BASE)
             return
-        if len(patches) >= MAX_PATCHES:
+        if base.buckets == 1 and self._buckets_for(base) > 1:
+            self._rewrite_base(base, patches)
+        elif len(patches) >= MAX_PATCHES:
             self._merge_patches(base, patches)
         self._write(rows, version, _PATCH)
 
@@ -95,9 +105,10 @@ class KeyedTable:
         return self.rows_for(changes, version - 1), _present(changes)
 
     def compact(self) -> None:
-        """Rewrite the current version as one plain Parquet folder."""
-        if self._layers()[1]:
-            self._write(self.read(), self.version(), _BASE)
+        """Rewrite the current version as one Parquet folder."""
+        base, patches = self._layers()
+        if patches:
+            self._rewrite_base(base, patches)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions that a retention job may clear once no reader needs them.
@@ -113,12 +124,21 @@ class KeyedTable:
 
     def _merge_patches(self, base: _Layer, patches: list[_Layer]) -> None:
         """Rewrite the base only when the patches have grown to half its size."""
-        patch_bytes = sum(files.folder_bytes(self.spark, patch.folder) for patch in patches)
-        if 2 * patch_bytes >= files.folder_bytes(self.spark, base.folder):
-            self.compact()
+        if 2 * self._bytes(*patches) >= self._bytes(base):
+            self._rewrite_base(base, patches)
         else:
             self._write(self._net_changes(patches), patches[0].version, _MERGED)
 
+    def _rewrite_base(self, base: _Layer, patches: list[_Layer]) -> None:
+        self._write(self.read(), self.version(), _BASE, self._buckets_for(base, *patches))
+
+    def _buckets_for(self, *layers: _Layer) -> int:
+        needed = math.ceil(self._bytes(*layers) / BUCKET_BYTES.of(self.spark))
+        return max(needed, self.spark.sparkContext.defaultParallelism) if needed > 2 else 1
+
+    def _bytes(self, *layers: _Layer) -> int:
+        return sum(files.folder_bytes(self.spark, layer.folder) for layer in layers)
+
     def _net_changes(self, patches: list[_Layer]) -> DataFrame:
         if len(patches) == 1:
             return self._scan(patches[0])
@@ -144,8 +164,10 @@ class KeyedTable:
 
     def _listed_layers(self) -> list[_Layer]:
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.root))
-        layers = [_Layer(int(m[1]), m[2], files.child(self.root, m[0])) for m in matches if m]
-        return sorted(layers, key=lambda x: (x.version, _KINDS.index(x.kind)), reverse=True)
+        layers = [
+            _Layer(int(m[1]), m[2], int(m[3]), files.child(self.root, m[0])) for m in matches if m
+        ]
+        return sorted(layers, key=lambda x: (-x.version, -_KINDS.index(x.kind), -x.buckets))
 
     def _next_version(self, wanted: int | None) -> int:
         current = self.version()
@@ -157,12 +179,18 @@ class KeyedTable:
         return self.schema if kind == _BASE else extend(self.schema, **{WITHDRAWN: BooleanType()})
 
     def _scan(self, layer: _Layer) -> DataFrame:
-        return read_landed(self.spark, layer.folder, self._schema_of(layer.kind))
+        schema = self._schema_of(layer.kind)
+        if layer.buckets == 1:
+            return read_landed(self.spark, layer.folder, schema)
+        return read_bucketed(self.spark, layer.folder, schema, self.key, layer.buckets)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = files.child(self.root, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
+    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int = 1) -> None:
+        folder = files.child(self.root, f"{version:010d}-{kind}-{buckets}-{uuid.uuid4().hex}")
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self._schema_of(kind)])
-        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if buckets == 1:
+            typed.write.options(**_MARK_COMPLETE).parquet(folder)
+        else:
+            write_bucketed(typed, folder, self.key, buckets, **_MARK_COMPLETE)
 
 
 def _present(changes: DataFrame) -> DataFrame:

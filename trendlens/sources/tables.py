@@ -11,20 +11,42 @@ from pyspark.sql.types import StructType
 from trendlens.schemas import TABLES
 from trendlens.sources import files
 
+# With less of a file than this per task, sharing it out costs more than it saves.
+MIN_SHARE_BYTES = 256 * 1024
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as one file or as a folder of files."""
     return files.child(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a data folder."""
-    return read_landed(spark, table_location(data_dir, name), TABLES[name])
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The named table of a data folder. Ask to ``spread`` it if each row means much work."""
+    location = table_location(data_dir, name)
+    rows = read_landed(spark, location, TABLES[name])
+    return spread_over_cores(rows, location) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The named table of a data folder, as a stream of its files."""
-    return stream_landed(spark, table_location(data_dir, name), TABLES[name])
+    location = table_location(data_dir, name)
+    rows = stream_landed(spark, location, TABLES[name])
+    return spread_over_cores(rows, location) if spread else rows
+
+
+def spread_over_cores(rows: DataFrame, location: str) -> DataFrame:
+    """Share out, by their first column, the rows of a Parquet file that few tasks can read.
+
+    A row group goes to one task however large it is. Folders, and files with enough row groups,
+    are left as they are, so a large table is never shuffled for this.
+    """
+    spark = rows.sparkSession
+    if not (str(location).endswith(".parquet") and files.is_file(spark, location)):
+        return rows
+    shares = files.folder_bytes(spark, location) // MIN_SHARE_BYTES
+    tasks = min(shares, spark.sparkContext.defaultParallelism)
+    is_cramped = tasks > 2 * files.count_row_groups(spark, location)
+    return rows.repartition(tasks, rows.columns[0]) if is_cramped else rows
 
 
 def read_landed(

@@ -11,14 +11,14 @@ from trendlens.streaming import crawls, repos
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact store after every landed response is merged into it."""
-    pages = stream_table(spark, data_dir, "search_pages")
+    pages = stream_table(spark, data_dir, "search_pages", spread=True)
     store = RepoStore(spark, seeded_store(spark, data_dir))
     return crawls.follow_landed_pages(pages, store, _folder(spark)).finish()
 
 
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawlers' hourly health figures."""
-    pages = stream_table(spark, data_dir, "search_pages")
+    pages = stream_table(spark, data_dir, "search_pages", spread=True)
     return crawls.follow_request_health(pages, _folder(spark)).finish()
 
 
@@ -51,7 +51,7 @@ def stream_star_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic counts per creation year from the export's lines."""
-    lines = stream_table(spark, data_dir, "repo_lines")
+    lines = stream_table(spark, data_dir, "repo_lines", spread=True)
     return repos.follow_topic_counts(lines, _folder(spark)).finish()
 
 

@@ -14,7 +14,7 @@ from trendlens.operators.itemsets import frequent_subsets, item_counts, pair_cou
 from trendlens.operators.joins import lookup_joiner, measured
 from trendlens.operators.pagerank import pagerank
 from trendlens.operators.similarity import most_similar
-from trendlens.sources.scratch import materialize, materialize_observing
+from trendlens.sources.scratch import materialize
 from trendlens.trends.cohorts import MIN_TOPIC_COUNT
 
 # A stack has at most this many topics and is found in at least one of so many tagged repositories.
@@ -59,8 +59,8 @@ def frequent_topic_sets(
     repos: DataFrame, min_count: int = MIN_TOPIC_COUNT, max_size: int = MAX_STACK_SIZE
 ) -> DataFrame:
     """Common technology stacks: combinations of two or more topics, with exact counts."""
-    sets, seen = materialize_observing(topic_sets(repos).drop("id"), tagged=F.count("*"))
-    needed = max(min_count, math.ceil(seen["tagged"] / STACK_ONE_IN))
+    sets = topic_sets(repos)
+    needed = max(min_count, math.ceil(sets.count() / STACK_ONE_IN))
     return frequent_subsets(sets, needed, max_size).select(
         F.col("items").alias("topics"),
         F.size("items").alias("set_size"),

@@ -95,12 +95,13 @@ def calendar_growth(counts: DataFrame, years: range) -> DataFrame:
     Cohorts before the range still count as a previous year and toward ``cumulative_repos``.
     """
     calendar = F.sequence(F.lit(years.start - 1), F.lit(years.stop - 1))
-    blanks = counts.select("language").distinct().withColumn("year", F.explode(calendar))
+    is_own = F.col("shown") == F.col("year")
+    figures = [total(F.when(is_own, F.col(n))).alias(n) for n in ("repo_count", "stars_sum")]
     filled = (
-        counts.unionByName(blanks, allowMissingColumns=True)
-        .repartition("language")
-        .groupBy(*COHORT)
-        .agg(total("repo_count").alias("repo_count"), total("stars_sum").alias("stars_sum"))
+        counts.repartition("language")
+        .withColumn("shown", F.explode(F.array_union(F.array("year"), calendar)))
+        .groupBy("language", F.col("shown").alias("year"))
+        .agg(*figures)
     )
     return (
         filled.withColumn("cumulative_repos", F.sum("repo_count").over(yearly_series()))
