@@ -23,7 +23,8 @@ MISTYPED_NUMBERS = ["49", "49.5", "-7.9", 49.75, 1e3, "n/a", "1,200", "1.2k", ""
 MISTYPED_TOPICS = ["ml,web", '["ml"]', "", 5, {"ml": 1}]
 NO_RECORDS = ["", " \t", "export started", "[]", '[{"id":1}]', "42", "null", '{"id":1}{"id":2}']
 BODIES_WITHOUT_ITEMS = ['{"total_count":3,"items":[]}', '{"items":null}', "{}", "[]", "<p>", None]
-LIST_BODIES = ['[{"id":1}, {"id":2}]', ' [1,null,"a",[2]] ', "[]", "[{}", "[1]]", "{}", "", None]
+LISTED = '[{"language":"Go","stargazers_count":3}, {"language":"Go"}, {"stargazers_count":"n/a"}]'
+LIST_BODIES = [LISTED, LISTED, ' [1,null,"a",[2]] ', "[]", "[{}", "[1]]", "{}", "", None]
 
 
 def awkward_tables(seed=1):

@@ -56,6 +56,12 @@ def test_a_streamed_detailed_store_exports_in_the_shape_that_analyses_read(tmp_p
     assert (record["name"], record["created_year"]) == ("owner2/kit", 2020)
 
 
+def test_topic_counts_follow_plain_text_files(tmp_path, capsys):
+    landing = write_json(tmp_path / "repos.json", [{"created_year": 2020, "topics": ["ml"]}] * 5)
+    run("follow", "topic_counts", landing, tmp_path / "job", "--format", "text")
+    assert "|ml   |2020|5    |" in capsys.readouterr().out
+
+
 def test_a_mistyped_store_does_not_empty_the_export(tmp_path):
     with pytest.raises(FileNotFoundError):
         run("export", tmp_path / "missing", tmp_path / "export")

@@ -1,18 +1,18 @@
 """Landed lookups of an account's profile and repository list. Logins ignore letter case."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trendlens.crawl.grid import PER_PAGE
 from trendlens.crawl.responses import OK
-from trendlens.functions.numbers import or_zero
+from trendlens.functions.numbers import or_zero, percent, total
 from trendlens.functions.repos import owner_of
 from trendlens.operators.joins import join_lookup
 from trendlens.operators.keyed import latest_by_key
-from trendlens.operators.parsing import with_json
+from trendlens.operators.parsing import parse_records, with_json
 from trendlens.operators.ranking import top_n_per_group
-from trendlens.schemas import TEXT
+from trendlens.schemas import LONG, TEXT, schema_of
 
 
 def known_accounts(lookups: DataFrame) -> DataFrame:
@@ -25,9 +25,7 @@ def known_accounts(lookups: DataFrame) -> DataFrame:
 
 def user_bundles(lookups: DataFrame) -> DataFrame:
     """Each account's profile and repository list as landed; ``[]`` for a failed or broken list."""
-    delivered = F.when(F.col("repos_status") == OK, F.col("repos_body"))
-    listed = with_json(known_accounts(lookups), "entries", delivered, ArrayType(TEXT))
-    return listed.select(
+    return _with_entries(lookups).select(
         "login",
         "fetched_at",
         "profile",
@@ -36,6 +34,21 @@ def user_bundles(lookups: DataFrame) -> DataFrame:
     )
 
 
+def user_language_mix(lookups: DataFrame) -> DataFrame:
+    """Each account's repositories and stars per language, by its landed list.
+
+    The list also has repositories that no crawl reached. Those without a language come under null.
+    """
+    entries = _with_entries(lookups).select("login", F.explode("entries").alias("line"))
+    listed = parse_records(entries, schema_of(language=TEXT, stargazers_count=LONG), keep=["login"])
+    all_listed = F.sum("repo_count").over(Window.partitionBy("login"))
+    return (
+        listed.groupBy("login", "language")
+        .agg(F.count("*").alias("repo_count"), total("stargazers_count").alias("stars_sum"))
+        .withColumn("share_pct", percent("repo_count", all_listed))
+    )
+
+
 def user_portfolios(lookups: DataFrame, repos: DataFrame, k: int = PER_PAGE) -> DataFrame:
     """Each known account's profile with its ``k`` most-starred stored repositories, in order.
 
@@ -65,3 +78,9 @@ def user_portfolios(lookups: DataFrame, repos: DataFrame, k: int = PER_PAGE) ->
 def for_logins(lookups: DataFrame, logins: list[str]) -> DataFrame:
     """The lookups of the given accounts, however their logins were typed."""
     return lookups.where(F.lower("login").isin([F.lower(F.lit(login)) for login in logins]))
+
+
+def _with_entries(lookups: DataFrame) -> DataFrame:
+    """The known accounts, with the JSON text of their list's ``entries``; null without a list."""
+    delivered = F.when(F.col("repos_status") == OK, F.col("repos_body"))
+    return with_json(known_accounts(lookups), "entries", delivered, ArrayType(TEXT))

@@ -11,6 +11,11 @@ def user_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.user_bundles(read_table(spark, data_dir, "user_lookups"))
 
 
+def user_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of each looked-up account's listed repositories."""
+    return lookups.user_language_mix(read_table(spark, data_dir, "user_lookups"))
+
+
 def user_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each looked-up account's profile and its 100 most-starred stored repositories."""
     return lookups.user_portfolios(

@@ -21,6 +21,14 @@ FROM (
 )
 """
 
+USER_LANGUAGE_MIX = f"""
+SELECT login, entry ->> '$.language' AS language, count(*) AS repo_count,
+       coalesce(sum(try_cast(entry ->> '$.stargazers_count' AS BIGINT)), 0)::BIGINT AS stars_sum,
+       count(*) / sum(count(*)) OVER (PARTITION BY login) * 100 AS share_pct
+FROM (SELECT login, unnest(repos -> '$[*]') AS entry FROM ({USER_BUNDLES}))
+WHERE json_type(entry) = 'OBJECT' GROUP BY 1, 2
+"""
+
 USER_PORTFOLIOS = f"""
 SELECT login, body AS profile, count(id) AS repo_count,
        coalesce(list(

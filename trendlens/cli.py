@@ -14,7 +14,7 @@ from trendlens.plans.analyze import PREVIEW_ROWS, analyze_export
 from trendlens.plans.ingest import CRAWLERS, RepoStore, load_landed_pages
 from trendlens.plans.refresh import refresh
 from trendlens.plans.transfer import export_for_analysis, seed_from_export
-from trendlens.schemas import EXPORT_LINE, SEARCH_PAGE, SNAPSHOT, USER_LOOKUP
+from trendlens.schemas import EXPORT_LINE, SEARCH_PAGE, SNAPSHOT, USER_LOOKUP, pick
 from trendlens.session import build_session
 from trendlens.sources import ndjson
 from trendlens.sources.tables import read_landed, stream_landed
@@ -30,7 +30,7 @@ LIVE_TABLES = {
     "top_repos": (repos.follow_top_repos, SNAPSHOT),
     "new_repos": (repos.follow_new_repos, SNAPSHOT),
     "star_milestones": (repos.follow_star_milestones, SNAPSHOT),
-    "topic_counts": (repos.follow_topic_counts, EXPORT_LINE),
+    "topic_counts": (repos.follow_topic_counts, pick(EXPORT_LINE, "line")),
 }
 
 _ARGUMENTS = {
@@ -97,7 +97,8 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load, export, analyze and summarize in one run."""
-    done = refresh(spark, args.landing, args.grid, args.store, args.folder, args.format)
+    crawler = CRAWLERS[args.crawler]
+    done = refresh(spark, args.landing, args.grid, args.store, args.folder, crawler, args.format)
     done.summary.show(truncate=False)
 
 
@@ -173,7 +174,7 @@ def _parser() -> ArgumentParser:
     command("load", _load, "landing", "grid", "store", "--crawler", "--format")
     command("export", _export, "store", "export", "--crawler")
     command("analyze", _analyze, "export", "results", "--profile", "--rows")
-    command("refresh", _refresh, "landing", "grid", "store", "folder", "--format")
+    command("refresh", _refresh, "landing", "grid", "store", "folder", "--crawler", "--format")
     command("feed", _feed, "feed", "results", *delivery)
     command("user", _user, "landing", "logins", "--format", *delivery)
     command("search", _search, "data_dir", "language", "year", "--pages", *delivery)

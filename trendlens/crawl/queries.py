@@ -57,6 +57,11 @@ def search_cap_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.search_cap_coverage(_pages(spark, data_dir))
 
 
+def search_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often searches return repositories of another language than was asked for."""
+    return reports.search_mismatches(_pages(spark, data_dir))
+
+
 def run_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each search's repositories changed since its previous run."""
     return reports.run_churn(_pages(spark, data_dir))

@@ -1,6 +1,6 @@
 """How each crawl went: what it loaded, where it stopped, what it missed and what changed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.crawl.responses import (
@@ -9,7 +9,9 @@ from trendlens.crawl.responses import (
     OK,
     SEARCH,
     accepted_requests,
+    explode_items,
     item_count,
+    once_each,
     total_count,
     unbroken_pages,
     with_payload,
@@ -19,6 +21,7 @@ from trendlens.functions.numbers import or_zero, percent, total
 from trendlens.operators.joins import join_lookup
 from trendlens.operators.keyed import earliest_by_key
 from trendlens.operators.sequences import in_order
+from trendlens.schemas import TEXT, schema_of
 from trendlens.sources.scratch import materialize
 
 REQUEST_ORDER = ["fetched_at", "request_id"]
@@ -189,6 +192,26 @@ def search_cap_coverage(pages: DataFrame) -> DataFrame:
     )
 
 
+def search_mismatches(pages: DataFrame) -> DataFrame:
+    """Per crawler and searched language: the other languages, or none, that its items have.
+
+    The crawlers fall back on the searched language, or trust it outright. If the service misreads
+    a search, taking ``C++`` for ``C`` say, they fill the wrong cohort without any error.
+    """
+    asked = ["crawler", "query_language"]
+    items = explode_items(pages, schema_of(language=TEXT)).select(
+        "request_id", "position", *asked, F.nullif("item.language", F.lit("")).alias("language")
+    )
+    all_items = F.sum("item_count").over(Window.partitionBy(*asked))
+    return (
+        once_each(items)
+        .groupBy(*asked, "language")
+        .agg(F.count("*").alias("item_count"))
+        .withColumn("share_pct", percent("item_count", all_items))
+        .where(~F.col("language").eqNullSafe(F.col("query_language")))
+    )
+
+
 def run_churn(pages: DataFrame) -> DataFrame:
     """How many repositories entered, stayed in and left each search since the run before."""
     landed = materialize(

@@ -157,6 +157,13 @@ FROM (
 GROUP BY {_SEARCH}, reported
 """
 
+SEARCH_MISMATCHES = f"""
+SELECT crawler, query_language, language, count(*) AS item_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY crawler, query_language) * 100 AS share_pct
+FROM (SELECT *, nullif(item ->> '$.language', '') AS language FROM {items_of(RESPONSES)})
+GROUP BY crawler, query_language, language QUALIFY language IS DISTINCT FROM query_language
+"""
+
 RUN_CHURN = f"""
 SELECT {_SEARCH}, previous_run_id, len(ids) - len(list_intersect(ids, previous_ids)) AS entered,
        len(list_intersect(ids, previous_ids)) AS stayed, len(previous_ids) - stayed AS dropped

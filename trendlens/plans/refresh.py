@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.dashboard.feeds import summary
 from trendlens.plans.analyze import Analysis, analyze_export
-from trendlens.plans.ingest import COMPACT, Load, load_landed_pages
+from trendlens.plans.ingest import COMPACT, Crawler, Load, load_landed_pages
 from trendlens.plans.transfer import export_for_analysis
 from trendlens.sources import files, ndjson
 from trendlens.trends.cohorts import COHORT
@@ -39,6 +39,7 @@ def refresh(
     grid: str,
     store: str,
     output: str,
+    crawler: Crawler = COMPACT,
     file_format: str = "parquet",
 ) -> Refresh:
     """Run every stage in turn. After a stop at any point, run it again with the same locations.
@@ -46,7 +47,7 @@ def refresh(
     The load changes nothing the second time, and each later stage replaces its own output.
     """
     export, results, headline = (files.child(output, name) for name in (EXPORT, RESULTS, SUMMARY))
-    load = load_landed_pages(spark, landing, grid, store, COMPACT, file_format)
+    load = load_landed_pages(spark, landing, grid, store, crawler, file_format)
     export_for_analysis(load.store, export)
     analysis = analyze_export(spark, export, results)
     figures = summary(spark, results)

@@ -20,9 +20,10 @@ INCOMING, REPLACED = "_incoming", "_replaced"
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The UTF-8 lines of a file, folder or glob pattern, in the column ``line``."""
-    return spark.read.text(str(location), lineSep="\n").toDF("line")
+def read_lines(spark: SparkSession, location: str, file_names: str = "*") -> DataFrame:
+    """The UTF-8 lines of a file, or of a folder's matching files, in the column ``line``."""
+    text = spark.read.text(str(location), lineSep="\n", pathGlobFilter=file_names)
+    return text.select(F.col("value").alias("line"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -37,7 +38,7 @@ def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     for pattern in (PART_FILES, JSON_FILES):
         if files.count_matches(spark, folder, pattern):
-            return read_lines(spark, files.child(files.escape_glob(folder), pattern))
+            return read_lines(spark, files.escape_glob(folder), pattern)
     return empty_table(spark, schema_of(line=TEXT))
 
 

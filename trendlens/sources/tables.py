@@ -67,6 +67,8 @@ def stream_landed(
     reader = spark.readStream.schema(schema).format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not files.is_file(spark, location):
+        return reader.load(str(location))
     # The file source rejects the path of a single file, but not a pattern that matches it.
     parent, slash, name = str(location).rstrip("/").rpartition("/")
     return reader.load(f"{parent}{slash}{{{name}}}")

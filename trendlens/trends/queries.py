@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.crawl.grid import configured_years
 from trendlens.sources.tables import read_table
-from trendlens.trends import cohorts, distribution, forecast, lenient, strict
+from trendlens.trends import cohorts, distribution, forecast, lenient, spellings, strict
 
 
 def lang_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,11 @@ def forecast_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_language_share(_counts(spark, data_dir), _years(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages and topics whose counts are split by differences in case or spacing."""
+    return spellings.spelling_variants(read_table(spark, data_dir, "repos"))
+
+
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_stats(read_table(spark, data_dir, "repos"))
 

@@ -212,3 +212,20 @@ SELECT language, CASE WHEN count(*) > 1 THEN round(regr_slope(share, year), 9) E
        )), 9) END AS forecast_share_pct
 FROM shares GROUP BY language
 """
+
+SPELLING_VARIANTS = """
+WITH counts AS (
+    SELECT field, spelling, lower(trim(spelling, ' ')) AS folded, count(DISTINCT id) AS repo_count
+    FROM (
+        SELECT id, 'language' AS field, language AS spelling FROM repos
+        UNION ALL SELECT id, 'topic', unnest(topics) FROM repos
+    )
+    WHERE spelling <> '' GROUP BY field, spelling
+)
+SELECT field, spelling, repo_count, usual, usual_count FROM counts JOIN (
+    SELECT field, folded, first(spelling ORDER BY repo_count DESC, spelling) AS usual,
+           max(repo_count) AS usual_count
+    FROM counts GROUP BY field, folded
+) USING (field, folded)
+WHERE spelling <> usual
+"""
