@@ -57,7 +57,7 @@ def test_best_partners_are_exact_with_popular_items_and_many_copies(spark):
 def test_best_partners_are_exact_however_groups_are_split(spark, configure, monkeypatch, k, least):
     configure({"spark.trendlens.hotKeyRows": "60"})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    monkeypatch.setattr(similarity_task, "SMALL_GROUP", 1)
+    monkeypatch.setattr(similarity_task, "FEW_HOPEFUL", 1)
     monkeypatch.setattr(similarity_task, "PORTION", 50)
     sets = dict(enumerate(drawn_sets(150, 12, [2, 5, 8])))
     assert_best_partners(most_similar(as_frame(spark, sets), k, least), sets, k, least)
@@ -70,6 +70,14 @@ def test_long_sets_that_are_nearly_equal_do_not_set_off_a_deep_search(spark):
     assert_best_partners(most_similar(as_frame(spark, sets), 5, 0.5), sets)
 
 
+@pytest.mark.parametrize("hot_key_rows", ["100000", "500"])
+def test_a_dense_family_of_near_copies(spark, configure, hot_key_rows):
+    configure({"spark.trendlens.hotKeyRows": hot_key_rows})
+    draw = random.Random(0)
+    sets = {id: {f"t{i}" for i in range(20) if draw.random() < 0.85} for id in range(1200)}
+    assert_best_partners(most_similar(as_frame(spark, sets), 5, 0.5), sets)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_similar_repos_are_the_best_there_are(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

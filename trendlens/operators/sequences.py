@@ -105,7 +105,9 @@ def in_order(
 
     long = rows.join(hot, keys, "left_semi") if keys else rows
     short = rows.join(hot, keys, "left_anti") if keys else rows.limit(0)
-    ranges = (long.distinct() if distinct else long).repartitionByRange(*keys, *order)
+    # Without a given number, Spark would merge ranges again that compress well.
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (long.distinct() if distinct else long).repartitionByRange(count, *keys, *order)
     blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     rows = short.unionByName(blocks, allowMissingColumns=True)
     rows = _without_copies(rows, [*keys, _BLOCK]) if distinct else rows

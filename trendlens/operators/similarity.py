@@ -7,12 +7,13 @@ group, which are the best of the partners that share nothing further. Better par
 another item, so the group is split by that item and the step repeats. A popular item therefore
 costs work in proportion to its sets, not to their square.
 
-Hot groups take each step as a Spark job. Once a group fits one task, that task takes all its
-remaining steps. Items and groups are represented by 64-bit hashes.
+Once a group fits one task, that task takes all its remaining steps. A hot group is searched in
+shards, which all get its smallest sets, and is then split by Spark. Items and groups are
+represented by 64-bit hashes.
 """
 
 import math
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 from pyspark import cloudpickle
@@ -24,7 +25,9 @@ from trendlens.operators.joins import join_lookup
 from trendlens.operators.ranking import top_n_per_group
 from trendlens.operators.skew import hot_keys
 from trendlens.schemas import DOUBLE, LONG, schema_of
+from trendlens.session import HOT_KEY_ROWS
 from trendlens.sources.scratch import as_table, materialize
+from trendlens.sources.tables import empty_table
 
 PARTNERS = schema_of(id=LONG, similar_id=LONG, similarity=DOUBLE)
 
@@ -37,40 +40,30 @@ def most_similar(sets: DataFrame, k: int, min_similarity: float) -> DataFrame:
 
     ``sets`` has a unique ``id`` and ``items``, a sorted set that is not empty.
     """
-    searched, among_copies = _set_copies_aside(sets.select("id", "items"), k)
-    found = [among_copies]
-    finish = partial(similarity_task.best_partners, k=k, min_similarity=min_similarity)
-
-    # A partner is of interest if it beats the bar, which rises once a member has k partners.
-    members = _rarest_first(searched).withColumn("bar", F.lit(math.nextafter(min_similarity, 0)))
+    searched, of_copies = _set_copies_aside(sets.select("id", "items"), k)
+    # A partner counts if it beats the member's bar, which rises once the member has k partners.
+    # A member stays while it could beat the lowest bar that is still open in its group.
+    bar = F.lit(math.nextafter(min_similarity, 0))
+    members = _rarest_first(searched).withColumns({"bar": bar, "lowest_bar": bar})
+    best = empty_table(sets.sparkSession, PARTNERS)
     for depth in count(1):
-        members = materialize(_split(members, depth, min_similarity))
+        members = materialize(_split(members, depth))
         hot = hot_keys(members, ["group"])
-        fitting = members if hot is None else members.join(hot, "group", "left_anti")
-        grouped = fitting.repartition("group").sortWithinPartitions("group", "size", "id")
-        found.append(grouped.mapInArrow(partial(finish, depth=depth), PARTNERS))
         if hot is None:
-            break
-        members = as_table(_compare_with_smallest(members.join(hot, "group", "left_semi"), k))
-        found.append(members.select("id", F.inline("best")))
-
-    candidates = reduce(DataFrame.unionByName, found).repartition("id").distinct()
-    best = top_n_per_group(candidates, ["id"], [F.desc("similarity"), "similar_id"], k)
-    return best.select(*PARTNERS.names)
+            return _improve(best, members, k, depth).select(*PARTNERS.names).union(of_copies)
+        members = members.join(_describe(hot, members, k), "group", "left")
+        best = as_table(_improve(best, _in_shards(members), k, depth))
+        members = _still_open(members.where("is_crowded"), best.where(F.col("position") == k))
 
 
 def _set_copies_aside(sets: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """The sets to search, and the partners of those that have at least ``k`` exact copies.
-
-    More than ``k + 1`` copies of one set add nothing to the search: they are each other's best.
-    """
+    """The sets to search, with at most ``k + 1`` copies of each, and the partners of the rest."""
     ids = F.collect_list("id").over(Window.partitionBy("items"))
     searched = materialize(top_n_per_group(sets, ["items"], ["id"], k + 1).withColumn("ids", ids))
     plentiful = searched.where(F.col("position") > k).select("items", "ids")
-    others = F.slice(F.array_remove("ids", F.col("id")), 1, k)
-    return searched, join_lookup(sets, plentiful, ["items"]).select(
-        "id", F.explode(others).alias("similar_id"), F.lit(1.0).alias("similarity")
-    )
+    surplus = join_lookup(sets, plentiful, ["items"]).where(F.col("id") > F.array_max("ids"))
+    partners = F.explode(F.slice(F.sort_array("ids"), 1, k))
+    return searched, surplus.select("id", partners, F.lit(1.0)).toDF(*PARTNERS.names)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -82,58 +75,66 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
         join_lookup(coded, shared, ["code"])
         .groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("codes"))
-        .withColumns(dict.fromkeys(["group", "used", "least_size"], F.lit(0)))
+        .withColumns({"group": F.lit(0), "used": F.lit(0)})
     )
 
 
-def _split(members: DataFrame, depth: int, min_similarity: float) -> DataFrame:
+def _split(members: DataFrame, depth: int) -> DataFrame:
     """Put each member into one subgroup for every code that could be its next shared item."""
     unused = F.slice("codes", F.col("used") + 1, F.size("codes"))
-    used = F.col("used") + F.col("pos") + 1
     return (
-        members.select("*", F.posexplode(unused))
-        .select(
-            *["id", "size", "codes", "bar", "least_size"],
-            F.xxhash64("group", "col").alias("group"),
-            used.alias("used"),
-            (depth + F.size("codes") - used).alias("most_shared"),
-        )
-        .where(F.col("most_shared") / F.col("size") >= min_similarity)
+        members.select("*", F.posexplode(unused).alias("skipped", "code"))
+        .withColumn("group", F.xxhash64("group", "code"))
+        .withColumn("used", F.col("used") + F.col("skipped") + 1)
+        .withColumn("most_shared", depth + F.size("codes") - F.col("used"))
+        .where(_ceiling() > F.col("lowest_bar"))
+        .select("id", "size", "codes", "bar", "group", "used", "most_shared")
     )
 
 
-def _compare_with_smallest(members: DataFrame, k: int) -> DataFrame:
-    """Add each member's ``best`` partners among the smallest sets of its group.
+def _improve(best: DataFrame, members: DataFrame, k: int, depth: int) -> DataFrame:
+    """Search every group in a task, and rank what is found together with the ``best`` so far."""
+    grouped = members.repartition("group").sortWithinPartitions("group", "size", "id")
+    found = grouped.mapInArrow(partial(similarity_task.best_partners, k=k, depth=depth), PARTNERS)
+    candidates = found.union(best.select(*PARTNERS.names)).repartition("id").distinct()
+    return top_n_per_group(candidates, ["id"], [F.desc("similarity"), "similar_id"], k)
 
-    A member with nothing left to gain stays, as a partner, while its group has a hopeful member.
-    """
-    ceiling = _jaccard(F.col("most_shared"), F.greatest("least_size", "most_shared"))
-    hopeful = members.where(ceiling > F.col("bar")).select("group").distinct()
-    groups = (
+
+def _describe(hot: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Each hot group's ``smallest`` sets, and whether its hopeful members overfill a task."""
+    members = members.join(hot, "group")
+    smallest = (
         top_n_per_group(members, ["group"], ["size", "id"], k + 1)
-        .groupBy("group")
-        .agg(
-            F.collect_list(F.struct("id", "size", "codes")).alias("peers"),
-            F.min("size").alias("least_size"),
-        )
-        .join(hopeful, "group", "left_semi")
+        .groupBy("group", "_ways")
+        .agg(F.collect_list("id").alias("smallest"), F.min("size").alias("least_size"))
+    )
+    is_crowded = F.count_if(_ceiling() > F.col("bar")) > HOT_KEY_ROWS.of(members.sparkSession)
+    crowding = members.groupBy("group").agg(is_crowded.alias("is_crowded"))
+    return F.broadcast(as_table(smallest.join(crowding, "group")))
+
+
+def _in_shards(members: DataFrame) -> DataFrame:
+    """Cut hot groups into shards. Hopeful members join every shard if they fit, which ends it."""
+    is_hopeful = _ceiling() > F.col("bar")
+    joins_all = F.array_contains("smallest", F.col("id")) | (is_hopeful & ~F.col("is_crowded"))
+    own_shard = F.array(F.pmod(F.xxhash64("id"), "_ways"))
+    shards = F.when(joins_all, F.sequence(F.lit(0), F.col("_ways") - 1)).otherwise(own_shard)
+    return members.withColumn("shard", F.explode(shards)).select(
+        "id", "size", "codes", "bar", "used", F.xxhash64("group", "shard").alias("group")
     )
 
-    def scored(peer: Column) -> Column:
-        similarity = _jaccard(F.size(F.array_intersect("codes", peer["codes"])), peer["size"])
-        return F.struct(similarity.alias("similarity"), peer["id"].alias("similar_id"))
-
-    def is_gain(partner: Column) -> Column:
-        return (partner["similarity"] > F.col("bar")) & (partner["similar_id"] != F.col("id"))
 
-    partners = F.sort_array(F.filter(F.transform("peers", scored), is_gain), asc=False)
-    return (
-        join_lookup(members.drop("least_size"), groups, ["group"])
-        .withColumn("best", F.slice(partners, 1, k))
-        .withColumn("bar", F.greatest("bar", F.get("best", k - 1)["similarity"]))
-        .drop("peers")
+def _still_open(members: DataFrame, kth_best: DataFrame) -> DataFrame:
+    """The members, with their raised bars, of the hot groups in which some member may yet gain."""
+    raised = as_table(
+        members.join(kth_best, "id", "left").withColumn("bar", F.greatest("bar", "similarity"))
     )
+    hopeful = raised.where(_ceiling(F.col("least_size")) > F.col("bar"))
+    open_groups = hopeful.groupBy("group").agg(F.min("bar").alias("lowest_bar"))
+    return raised.join(F.broadcast(open_groups), "group")
 
 
-def _jaccard(shared: Column, other_size: Column) -> Column:
-    return shared / (F.col("size") + other_size - shared)
+def _ceiling(least_size: Column | int = 0) -> Column:
+    """The most that a member can reach in a group whose sets have at least the given size."""
+    shared = F.col("most_shared")
+    return shared / (F.col("size") + F.greatest(least_size - shared, F.lit(0)))

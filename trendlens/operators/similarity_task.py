@@ -1,7 +1,8 @@
 """The steps of the similarity search that one task takes, on groups small enough to hold.
 
 A *member* is given by the place, among all codes of the batch, of the last item that it shares with
-its group. Members of a group are always listed smallest set first.
+its group. Members of a group are always listed smallest set first. A member is *hopeful* while its
+group could still hold a better partner than the ones it has.
 """
 
 from collections.abc import Iterator
@@ -10,8 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# A group of at most this many sets is settled in one step. This affects speed, never the result.
-SMALL_GROUP = 16
+# With at most this many hopeful members, scanning a group once for each is cheaper than splitting
+# it. Like the other constants, this affects speed and never the result.
+FEW_HOPEFUL = 16
+
+# Sets with this many codes are first compared with their neighbours in this many orderings.
+LONG_SET = 8
+ORDERINGS = 3
 
 # Subgroups are searched in portions of about this many members, which bounds a task's memory.
 PORTION = 100_000
@@ -26,16 +32,14 @@ class _Groups(NamedTuple):
 
 
 def best_partners(
-    batches: Iterator[pa.RecordBatch], k: int, min_similarity: float, depth: int
+    batches: Iterator[pa.RecordBatch], k: int, depth: int
 ) -> Iterator[pa.RecordBatch]:
     """Each member's ``k`` best partners in its group, whose sets share ``depth`` items."""
     for batch in _whole_groups(batches):
         sets = _Sets(batch)
-        search = _Search(sets, np.array(batch["bar"]), k, min_similarity)
+        search = _Search(sets, np.array(batch["bar"]), k)
         members = sets.starts + batch["used"].to_numpy() - 1
-        waiting = [_Groups(members, batch["group"].to_numpy(), depth)]
-        while waiting:
-            waiting.extend(search.step(waiting.pop()))
+        search.run(_Groups(members, batch["group"].to_numpy(), depth))
         ids = [batch["id"].take(side) for side in divmod(search.pairs, len(batch))]
         yield pa.record_batch([*ids, search.scores], ["id", "similar_id", "similarity"])
 
@@ -51,7 +55,12 @@ class _Sets:
         self.owners = np.repeat(np.arange(len(batch)), self.lengths)
         self.items = np.unique(batch["codes"].flatten(), return_inverse=True)[1]
         self._holdings = np.sort(self.combined(self.owners, self.items))
-        self._signatures = np.bitwise_or.reduceat(1 << (self.items % 63), self.starts)
+        self._signatures = self.signatures(0)
+
+    def signatures(self, seed: int) -> np.ndarray:
+        """A number per set, in which each of its items sets a bit that depends on the seed."""
+        bits = np.random.default_rng(seed).integers(63, size=len(self.items))
+        return np.bitwise_or.reduceat(1 << bits[self.items], self.starts)
 
     def combined(self, numbers: np.ndarray, items: np.ndarray) -> np.ndarray:
         """One distinct number for each combination of a number and an item."""
@@ -82,31 +91,57 @@ class _Sets:
 class _Search:
     """The best pairs found so far, and the ``bar`` that each set's next partner must beat."""
 
-    def __init__(self, sets: _Sets, bar: np.ndarray, k: int, min_similarity: float):
-        self.sets, self.bar, self.k, self.min_similarity = sets, bar, k, min_similarity
+    def __init__(self, sets: _Sets, bar: np.ndarray, k: int):
+        self.sets, self.bar, self.k = sets, bar, k
         self.pairs, self.scores = np.empty(0, int), np.empty(0)
 
-    def step(self, groups: _Groups) -> Iterator[_Groups]:
+    def run(self, groups: _Groups) -> None:
+        """Find every member's best partners."""
+        self._compare_neighbours(groups)
+        waiting = [groups]
+        while waiting:
+            waiting.extend(self._step(waiting.pop()))
+
+    def _compare_neighbours(self, groups: _Groups) -> None:
+        """Raise long sets' bars early, or near copies would be sought in all their subsets."""
+        own = self.sets.owners[groups.members]
+        is_long = self.sets.lengths[own] >= LONG_SET
+        own, labels = own[is_long], groups.labels[is_long]
+        following = np.searchsorted(labels, labels, side="right") - np.arange(len(own)) - 1
+        reach = np.minimum(following, (self.k + 1) // 2)
+        left, right = np.repeat(np.arange(len(own)), reach), _ranges(np.arange(len(own)) + 1, reach)
+        for seed in range(ORDERINGS):
+            line = own[np.lexsort((self.sets.signatures(seed)[own], labels))]
+            self._compare(line[np.append(left, right)], line[np.append(right, left)])
+
+    def _step(self, groups: _Groups) -> Iterator[_Groups]:
         """Compare members with their group's smallest sets. Returns the subgroups to search."""
-        sets = self.sets
-        own, first = sets.owners[groups.members], np.searchsorted(groups.labels, groups.labels)
-        group_size = np.bincount(first)[first]
-        is_large = group_size > max(SMALL_GROUP, self.k + 1)
-
+        sets, own = self.sets, self.sets.owners[groups.members]
+        _, first, group, group_size = np.unique_all(groups.labels)
         most_shared = groups.depth + sets.items_after(groups.members)
-        ceiling = sets.jaccard(most_shared, own, np.maximum(sets.sizes[own[first]], most_shared))
-        peers = np.where(is_large, self.k + 1, group_size) * (ceiling > self.bar[own])
-        self._compare(np.repeat(own, peers), own[_ranges(first, peers)])
-
-        is_open = is_large & (np.bincount(first, ceiling > self.bar[own])[first] > 0)
-        return self._split(groups.members[is_open], first[is_open], groups.depth + 1)
-
-    def _split(self, members: np.ndarray, labels: np.ndarray, depth: int) -> Iterator[_Groups]:
+        # A partner is no smaller than the group's first set, and has items that it cannot share.
+        least_unshared = np.minimum.reduceat(sets.sizes[own] - most_shared, first)
+        least_size = np.maximum(sets.sizes[own[first]][group], most_shared + least_unshared[group])
+        ceiling = sets.jaccard(most_shared, own, least_size)
+
+        is_hopeful = ceiling > self.bar[own]
+        is_crowded = np.bincount(group, is_hopeful) > max(FEW_HOPEFUL, self.k + 1)
+        peers = np.where(is_crowded, self.k + 1, group_size)[group] * is_hopeful
+        self._compare(np.repeat(own, peers), own[_ranges(first[group], peers)])
+
+        # A member goes on while it could beat the bar of any hopeful member, itself included.
+        to_beat = np.minimum.reduceat(np.where(ceiling > self.bar[own], self.bar[own], 1), first)
+        goes_on = is_crowded[group] & (ceiling > to_beat[group])
+        return self._split(groups.members[goes_on], group[goes_on], to_beat, groups.depth + 1)
+
+    def _split(
+        self, members: np.ndarray, group: np.ndarray, to_beat: np.ndarray, depth: int
+    ) -> Iterator[_Groups]:
         sets, branches = self.sets, self.sets.items_after(members)
-        members = _ranges(members + 1, branches)
-        labels = sets.combined(np.repeat(labels, branches), sets.items[members])
+        members, group = _ranges(members + 1, branches), np.repeat(group, branches)
+        labels = sets.combined(group, sets.items[members])
         at_best = (depth + sets.items_after(members)) / sets.sizes[sets.owners[members]]
-        fitting = np.flatnonzero(at_best >= self.min_similarity)
+        fitting = np.flatnonzero(at_best > to_beat[group])
         order = fitting[np.argsort(labels[fitting], kind="stable")]
         cuts = np.searchsorted(labels[order], labels[order[::PORTION]])
         for portion in filter(len, np.split(order, cuts)):

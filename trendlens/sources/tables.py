@@ -35,7 +35,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
 
 
 def spread_over_cores(rows: DataFrame, location: str) -> DataFrame:
-    """Share out, by their first column, the rows of a Parquet file that few tasks can read.
+    """Share out the rows of a Parquet file that few tasks can read.
 
     A row group goes to one task however large it is. Folders, and files with enough row groups,
     are left as they are, so a large table is never shuffled for this.
@@ -46,7 +46,7 @@ def spread_over_cores(rows: DataFrame, location: str) -> DataFrame:
     shares = files.folder_bytes(spark, location) // MIN_SHARE_BYTES
     tasks = min(shares, spark.sparkContext.defaultParallelism)
     is_cramped = tasks > 2 * files.count_row_groups(spark, location)
-    return rows.repartition(tasks, rows.columns[0]) if is_cramped else rows
+    return rows.repartition(tasks) if is_cramped else rows
 
 
 def read_landed(
