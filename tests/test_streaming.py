@@ -9,7 +9,7 @@ from tests.comparing import assert_same_as_sql, bag
 from trendlens.plans.ingest import RepoStore
 from trendlens.sources.keyed_table import KeyedTable
 from trendlens.sources.tables import read_table, stream_table
-from trendlens.streaming import crawls, repos, sql
+from trendlens.streaming import crawls, queries, repos, sql
 
 
 def follow_store(pages, known, folder):
@@ -113,3 +113,12 @@ def test_a_running_stream_can_be_read_between_batches(spark, data_dir, tmp_path)
             assert bag(live.read()) == [(language, 2020, 1, day)]
     finally:
         live.query.stop()
+
+
+def test_a_small_table_gets_few_state_partitions(spark, data_dir, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "job"))
+    queries.stream_topic_counts(spark, data_dir)
+    partitions = list(tmp_path.glob("job/progress/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"

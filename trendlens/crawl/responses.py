@@ -52,8 +52,10 @@ def once_each(items: DataFrame) -> DataFrame:
     """Each item once, however often its response landed.
 
     Copies are dropped after parsing, so that the shuffle carries the wanted values and not bodies.
+    They are all equal, so any one may be kept.
     """
-    return latest_by_key(items, ["request_id", "position"], ["position"])
+    place = ["request_id", "position"]
+    return latest_by_key(items, key=place, order=place)
 
 
 def explode_items(pages: DataFrame, item: StructType) -> DataFrame:
@@ -92,8 +94,7 @@ def before_first_gap(good: DataFrame) -> DataFrame:
     another attempt at that page was good. The rows lie within the grid and are read twice.
     """
     # A search has at most max_pages distinct page numbers here, however many responses it has.
-    pages = good.select(*SEARCH, "page").distinct()
-    ends = pages.groupBy(*SEARCH).agg(unbroken_pages(F.collect_set("page")).alias("last_page"))
+    ends = good.groupBy(*SEARCH).agg(unbroken_pages(F.collect_set("page")).alias("last_page"))
     placed = join_lookup(good, ends, SEARCH)
     return placed.where(F.col("page") <= F.col("last_page")).select(*good.columns)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.repos import is_named, owner_of
 from trendlens.functions.times import utc_day
 from trendlens.history.current import identified
+from trendlens.operators.skew import task_shard
 from trendlens.trends.cohorts import COHORT, in_cohorts
 from trendlens.trends.lenient import topic_uses
 
@@ -58,12 +59,16 @@ def star_quantiles(repos: DataFrame) -> DataFrame:
 
 def heavy_topics(repos: DataFrame) -> DataFrame:
     """Each year's dominant topics with their estimated uses, and the year's exact total."""
-    most_possible = int(2 / HEAVY_SHARE)
-    heaviest = F.call_function("approx_top_k", "topic", F.lit(most_possible), F.lit(TRACKED_TOPICS))
+    sketch = F.call_function("approx_top_k_accumulate", "topic", F.lit(TRACKED_TOPICS))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(TRACKED_TOPICS))
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / HEAVY_SHARE)))
     return (
         topic_uses(repos)
+        .withColumn("shard", task_shard())
+        .groupBy("year", "shard")
+        .agg(sketch.alias("sketch"), F.count("*").alias("uses"))
         .groupBy("year")
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("year_total"))
+        .agg(heaviest.alias("heaviest"), F.sum("uses").alias("year_total"))
         .select("year", F.inline("heaviest").alias("topic", "estimate"), "year_total")
         .where(F.col("estimate") >= HEAVY_SHARE * F.col("year_total"))
     )

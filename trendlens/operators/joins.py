@@ -48,14 +48,18 @@ def lookup_joiner(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, keys, "left").withColumn("_salt", salt).drop("_ways")
 
+    # The salt is the same when a task runs again. The partition number tells exact copies apart.
+    hashable = [field.name for field in rows.schema if _is_hashable(field.dataType)]
+    row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
     # Rows with a null key match nothing, and keep their whole hash so as to spread evenly.
-    row_hash = F.xxhash64(*[f.name for f in rows.schema if _is_hashable(f.dataType)])
     has_null_key = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
     spread = salted(rows, F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, ways)))
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    return lambda lookup: spread.join(salted(lookup, every_salt), [*keys, "_salt"], how).drop(
-        "_salt"
-    )
+
+    def join(lookup: DataFrame) -> DataFrame:
+        with_every_salt = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+        return spread.join(with_every_salt, [*keys, "_salt"], how).drop("_salt")
+
+    return join
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

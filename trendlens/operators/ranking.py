@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from trendlens.functions.numbers import or_zero
 from trendlens.operators.joins import join_lookup
 from trendlens.operators.sequences import in_order
+from trendlens.operators.skew import task_shard
 from trendlens.sources.scratch import materialize
 
-# Lists of at least this length are merged in two steps, first within each of SHARDS shards.
+# Lists of at least this length are merged in two steps, first within each shard.
 LONG_LIST = 100
-SHARDS = 256
 
 
 def top_n_per_group(
@@ -33,7 +33,7 @@ def top_n_per_group(
         return candidates.withColumn(name, position).where(F.col(name) <= n)
 
     if n >= LONG_LIST:
-        sharded = rows.withColumn("_shard", F.spark_partition_id() % SHARDS)
+        sharded = rows.withColumn("_shard", task_shard())
         rows = first_rows(sharded, [*keys, "_shard"]).drop("_shard")
     return first_rows(rows, keys)
 

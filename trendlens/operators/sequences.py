@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import or_zero
 from trendlens.operators.skew import hot_keys
+from trendlens.session import shuffle_partitions
 from trendlens.sources.scratch import materialize
 
 # The number of a row's block, null in a group that is whole.
@@ -106,7 +107,7 @@ def in_order(
     long = rows.join(hot, keys, "left_semi") if keys else rows
     short = rows.join(hot, keys, "left_anti") if keys else rows.limit(0)
     # Without a given number, Spark would merge ranges again that compress well.
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = shuffle_partitions(rows.sparkSession)
     ranges = (long.distinct() if distinct else long).repartitionByRange(count, *keys, *order)
     blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     rows = short.unionByName(blocks, allowMissingColumns=True)

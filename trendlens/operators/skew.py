@@ -1,8 +1,8 @@
-"""Finding the keys that have too many rows for one task."""
+"""Finding and splitting the keys that have too many rows for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.session import HOT_KEY_ROWS
@@ -11,6 +11,8 @@ from trendlens.sources.scratch import materialize_observing
 # Only the heaviest keys are split. Any other holds at most 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
+SHARDS = 256
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys, each with the number of ``_ways`` to split it; None if there are none.
@@ -24,3 +26,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         frequent.orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS), count=F.count("*")
     )
     return F.broadcast(heaviest) if seen["count"] else None
+
+
+def task_shard() -> Column:
+    """A further key for merging the tasks' partial results in two steps instead of all at once."""
+    return F.spark_partition_id() % SHARDS

@@ -12,6 +12,7 @@ from trendlens.crawl import records
 from trendlens.crawl.responses import SEARCH, before_first_gap, once_each, within_grid
 from trendlens.plans.upkeep import upsert_latest
 from trendlens.schemas import COMPACT_RECORD, DETAILED_RECORD, GRID_CELL, SEARCH_PAGE, extend
+from trendlens.sources import files
 from trendlens.sources.keyed_table import KeyedTable
 from trendlens.sources.scratch import materialize
 from trendlens.sources.tables import read_landed, spread_over_cores
@@ -37,13 +38,13 @@ class RepoStore:
     """One crawler's latest record of every repository.
 
     Each record is stored with the response it came from, so a late or replayed response can never
-    undo a newer one.
+    undo a newer one. Crawlers may share a location, as each has a subfolder of its own.
     """
 
     def __init__(self, spark: SparkSession, location: str, crawler: Crawler = COMPACT):
         self.crawler = crawler
         schema = extend(crawler.schema, **records.WRITE_ORDER_TYPES)
-        self.table = KeyedTable(spark, location, schema, ["id"])
+        self.table = KeyedTable(spark, files.child(location, crawler.name), schema, ["id"])
 
     def seed(self, repos: DataFrame) -> None:
         """Start a new store from existing records, which any response will overrule.

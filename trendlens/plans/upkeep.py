@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.keyed import UNCHANGED, earliest_by_key, latest_by_key, merge_by_key
 from trendlens.sources.keyed_table import KeyedTable
-from trendlens.sources.scratch import cached, materialize
+from trendlens.sources.scratch import materialize
 
 
 def upsert_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> None:
@@ -73,7 +73,6 @@ def _upsert_winners(table: KeyedTable, rows: DataFrame, order: Sequence[str], la
         return
     offered, stored = F.struct(*order), F.col("_stored")
     wins = offered > stored if latest else offered < stored
-    with cached(rows):
-        rivals = table.rows_for(rows).select(*table.key, offered.alias("_stored"))
-        contested = rows.join(rivals, table.key, "left")
-        table.upsert(contested.where(stored.isNull() | wins))
+    rows = materialize(rows)
+    rivals = table.rows_for(rows).select(*table.key, offered.alias("_stored"))
+    table.upsert(rows.join(rivals, table.key, "left").where(stored.isNull() | wins))

@@ -3,7 +3,8 @@
 No result depends on these settings: every function also works with the caller's own session.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Threshold(NamedTuple):
     """A session setting at which an operator changes its plan, though never its result."""
@@ -57,3 +60,22 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("trendlens").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the setting within a block. A stream that is started there keeps the lower value."""
+    configured = shuffle_partitions(spark)
+    if configured <= limit:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

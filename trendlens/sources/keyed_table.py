@@ -2,9 +2,8 @@
 
 Every change is an ordinary Spark write to a new subfolder, and counts once Spark has marked that
 folder as complete. A *base* holds all rows; a *patch* holds only the rows of changed keys, so an
-upsert costs as much as its batch and not as much as the table. A large base that takes
-upserts is bucketed by key, so only the patches are shuffled to read it. A table has one writer at
-a time.
+upsert costs as much as its batch and not as much as the table. A large base that takes upserts is
+bucketed by key, so only the patches are shuffled to read it. A table has one writer at a time.
 """
 
 import math
@@ -67,9 +66,8 @@ class KeyedTable:
         if not patches:
             return rows
         changes = self._net_changes(patches)
-        return rows.join(changes, self.key, "left_anti").select(*self.schema.names).unionByName(
-            _present(changes)
-        )
+        untouched = rows.join(changes, self.key, "left_anti").select(*self.schema.names)
+        return untouched.unionByName(_present(changes))
 
     def rows_for(self, batch: DataFrame, version: int | None = None) -> DataFrame:
         """The rows with the keys of a stored or cached batch. A small one spares them a shuffle."""

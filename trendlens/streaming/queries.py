@@ -1,63 +1,79 @@
 """The live tables after streaming a whole table of a data folder, kept in scratch space."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.plans.ingest import RepoStore
 from trendlens.plans.queries import seeded_store
+from trendlens.session import shuffle_partitions_at_most
+from trendlens.sources import files
 from trendlens.sources.scratch import scratch_folder
-from trendlens.sources.tables import read_table, stream_table
+from trendlens.sources.tables import read_table, stream_table, table_location
 from trendlens.streaming import crawls, repos
+from trendlens.streaming.live import LiveTable
+
+INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact store after every landed response is merged into it."""
-    pages = stream_table(spark, data_dir, "search_pages", spread=True)
     store = RepoStore(spark, seeded_store(spark, data_dir))
-    return crawls.follow_landed_pages(pages, store, _folder(spark)).finish()
+    return _replay(spark, data_dir, "search_pages", crawls.follow_landed_pages, store, spread=True)
 
 
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawlers' hourly health figures."""
-    pages = stream_table(spark, data_dir, "search_pages", spread=True)
-    return crawls.follow_request_health(pages, _folder(spark)).finish()
+    return _replay(spark, data_dir, "search_pages", crawls.follow_request_health, spread=True)
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's stretches of steady work."""
-    pages = stream_table(spark, data_dir, "search_pages")
-    return crawls.follow_crawl_sessions(pages, _folder(spark)).finish()
+    return _replay(spark, data_dir, "search_pages", crawls.follow_crawl_sessions)
 
 
 def stream_cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories and stars per cohort by the latest writes."""
-    return repos.follow_cohort_totals(_writes(spark, data_dir), _folder(spark)).finish()
+    return _replay(spark, data_dir, "repo_snapshots", repos.follow_cohort_totals)
 
 
 def stream_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most-starred repositories by the latest writes."""
-    return repos.follow_top_repos(_writes(spark, data_dir), _folder(spark)).finish()
+    return _replay(spark, data_dir, "repo_snapshots", repos.follow_top_repos)
 
 
 def stream_new_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly discovered repositories per day and language."""
     known = read_table(spark, data_dir, "repos")
-    return repos.follow_new_repos(_writes(spark, data_dir), known, _folder(spark)).finish()
+    return _replay(spark, data_dir, "repo_snapshots", repos.follow_new_repos, known)
 
 
 def stream_star_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for repositories that passed a star milestone."""
-    return repos.follow_star_milestones(_writes(spark, data_dir), _folder(spark)).finish()
+    return _replay(spark, data_dir, "repo_snapshots", repos.follow_star_milestones)
 
 
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic counts per creation year from the export's lines."""
-    lines = stream_table(spark, data_dir, "repo_lines", spread=True)
-    return repos.follow_topic_counts(lines, _folder(spark)).finish()
-
-
-def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "repo_snapshots")
-
-
-def _folder(spark: SparkSession) -> str:
-    return scratch_folder(spark, "stream")
+    return _replay(spark, data_dir, "repo_lines", repos.follow_topic_counts, spread=True)
+
+
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    follow: Callable[..., LiveTable],
+    *inputs: object,
+    spread: bool = False,
+) -> DataFrame:
+    """Stream the whole table through a job, and return the job's final table.
+
+    Spark cannot merge small partitions of a stream's state, and each one costs files in every
+    batch. Here the size of the input is known, so there are no more of them than it needs.
+    """
+    size = files.folder_bytes(spark, table_location(data_dir, table))
+    needed = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_PARTITION)
+    stream = stream_table(spark, data_dir, table, spread)
+    with shuffle_partitions_at_most(spark, needed):
+        live = follow(stream, *inputs, scratch_folder(spark, "stream"))
+    return live.finish()
