@@ -51,15 +51,15 @@ def deliver(spark, data_dir, tmp_path, configure):
     return run
 
 
-def crash_after_the_next_write(patch):
-    """Fail between storing a batch and recording it as done, so that it will be replayed."""
-    store = KeyedTable._write
+def crash_after(patch, step):
+    """Fail once a step has stored its rows, before the batch is recorded as done."""
+    store = getattr(KeyedTable, step)
 
     def store_and_crash(*arguments):
         store(*arguments)
         raise ConnectionError("lost")
 
-    patch.setattr(KeyedTable, "_write", store_and_crash)
+    patch.setattr(KeyedTable, step, store_and_crash)
 
 
 @pytest.mark.parametrize("follow", JOBS)
@@ -69,11 +69,23 @@ def test_late_and_repeated_input_with_a_crash_in_between(data_dir, deliver, monk
     deliver(follow, shuffled[0::4])
     assert_same_as_sql(deliver(follow, shuffled[1::4]), data_dir, statement)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
-        crash_after_the_next_write(patch)
+        crash_after(patch, "_write")
         deliver(follow, shuffled[2::4])
     assert_same_as_sql(deliver(follow, shuffled[3::4]), data_dir, statement)
 
 
+def test_a_crash_between_bucketing_a_store_and_patching_it_loses_nothing(
+    data_dir, deliver, configure, monkeypatch, tmp_path
+):
+    configure({"spark.trendlens.bucketBytes": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pages = awkward_tables()["search_pages"]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        crash_after(patch, "_rewrite_base")
+        deliver(follow_store, pages[0::2])
+    assert_same_as_sql(deliver(follow_store, pages[1::2]), data_dir, sql.INGEST_INCREMENTAL)
+    assert len(list(tmp_path.glob("job/store/compact/*-base-*"))) == 2
+
+
 def test_a_late_request_joins_two_sessions(deliver):
     def sessions(*seconds):
         found = deliver(crawls.follow_crawl_sessions, [page(second, 1, []) for second in seconds])
