@@ -101,20 +101,16 @@ def in_order(
     keys = list(keys)
     hot = hot_keys(rows, keys)
     if hot is None:
-        rows = _without_copies(rows, keys) if distinct else rows
+        # Copies are dropped within the shuffle that the windows need anyway.
+        rows = rows.repartition(*keys).distinct() if distinct else rows
         return Sequences(rows, keys, order, has_blocks=False)
 
     long = rows.join(hot, keys, "left_semi") if keys else rows
     short = rows.join(hot, keys, "left_anti") if keys else rows.limit(0)
-    # Without a given number, Spark would merge ranges again that compress well.
+    # Without a given number of partitions, Spark would merge blocks again that compress well.
     count = shuffle_partitions(rows.sparkSession)
     ranges = (long.distinct() if distinct else long).repartitionByRange(count, *keys, *order)
     blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     rows = short.unionByName(blocks, allowMissingColumns=True)
-    rows = _without_copies(rows, [*keys, _BLOCK]) if distinct else rows
+    rows = rows.repartition(count, *keys, _BLOCK).distinct() if distinct else rows
     return Sequences(rows, keys, order, has_blocks=True)
-
-
-def _without_copies(rows: DataFrame, partitioning: Sequence[str]) -> DataFrame:
-    """Drop copies within the shuffle that the windows need anyway."""
-    return rows.repartition(*partitioning).distinct()
