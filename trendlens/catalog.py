@@ -1,24 +1,39 @@
-"""The queries that run on a data folder, found by name."""
+"""The queries on the repository tables of a data folder, found by name."""
 
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from inspect import isfunction, signature
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import trendlens
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "accounts",
+    "crawl",
+    "dashboard",
+    "estimates",
+    "exports",
+    "history",
+    "learning",
+    "plans",
+    "streaming",
+    "topics",
+    "trends",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """The public functions that return a DataFrame in every package's ``queries`` module."""
-    found = pkgutil.walk_packages(trendlens.__path__, "trendlens.")
-    modules = [import_module(entry.name) for entry in found if entry.name.endswith(".queries")]
+    """The queries in the ``queries`` module of each of the packages."""
+    modules = [import_module(f"trendlens.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """A module's own public functions that return a DataFrame."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if isfunction(member)
         and member.__module__ == module.__name__
