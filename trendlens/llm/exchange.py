@@ -47,7 +47,7 @@ def _move(item: int, bigrams: np.ndarray, assigned: np.ndarray, pairs: np.ndarra
         pairs[target, target] += sign * twice
 
     shift(old, -1)
-    terms, inner, totals = _n_log_n(pairs), pairs.diagonal(), pairs.sum(axis=1)
+    terms, inner, totals = _n_log_n(pairs), pairs.diagonal(), pairs.sum(axis=1) + before
     changes = _n_log_n(pairs + after) - terms + _n_log_n(pairs.T + before) - terms.T
     np.fill_diagonal(changes, _n_log_n(inner + after + before + twice) - terms.diagonal())
     gains = changes.sum(axis=1) - 2 * (_n_log_n(totals + size) - _n_log_n(totals))
