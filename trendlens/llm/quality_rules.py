@@ -62,7 +62,8 @@ def apply_rules(
     that ties with a bound passes. Rows are independent, so repeated rows and null ids stay as they
     are and no rows give no rows.
     """
-    counts = _counts(text_or_empty(), stop_words)
+    # A later filter is not pushed through a generator, so each text is counted only once.
+    counts = F.explode(F.array(_counts(text_or_empty(), stop_words)))
     names = [F.when(_fails(rule, F.col("counts")), F.lit(rule.name)) for rule in rules]
     failed = F.array_compact(F.array(*names).cast("array<string>"))
     verdict = {"failed_rules": failed, "kept": F.size(failed) == 0}
