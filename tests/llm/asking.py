@@ -1,0 +1,9 @@
+"""Questions about a data folder's documents, put to DuckDB."""
+
+import duckdb
+
+
+def ask_duckdb(data_dir, sql):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return connection.sql(sql).fetchall()

@@ -23,21 +23,21 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpr
     Null, empty and blank texts have all lanes zero, and a text of any length is hashed whole. Rows
     are independent, so repeated rows and null ids stay as they are and no rows give no rows.
     """
-    return docs.withColumn(name, fingerprint(F.col(text)))
+    return docs.withColumn(name, fingerprint(text))
 
 
-def fingerprint(text: Column) -> Column:
+def fingerprint(text: Column | str) -> Column:
     """The lanes of the multiset of a text's paragraphs."""
     paragraphs = F.filter(lines_of(text_or_empty(text)), has_word)
     return let(F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 256)), _summed_vectors)
 
 
-def insert(lanes: Column, paragraphs: Column) -> Column:
+def insert(lanes: Column, paragraphs: Column | str) -> Column:
     """The fingerprint once the paragraphs of the given text have been added anywhere."""
     return _reduced(F.zip_with(lanes, fingerprint(paragraphs), lambda own, other: own + other))
 
 
-def delete(lanes: Column, paragraphs: Column) -> Column:
+def delete(lanes: Column, paragraphs: Column | str) -> Column:
     """The fingerprint once the paragraphs of the given text have been taken away."""
     return _reduced(F.zip_with(lanes, fingerprint(paragraphs), lambda own, other: own - other))
 
