@@ -4,6 +4,7 @@ In each pass every node merges into its neighbour of least random rank. That shr
 a constant factor whatever its shape, so even long chains take only logarithmically many passes.
 """
 
+import math
 from itertools import count
 
 from pyspark import cloudpickle
@@ -20,6 +21,9 @@ cloudpickle.register_pickle_by_value(components_task)
 
 _ENDS = ("src", "dst")
 
+# As the graph shrinks, its edges go to fewer tasks, each of which then sees more of a component.
+_EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named by the least node, and ``component_size``."""
@@ -43,6 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining, left = materialize_observing(between.distinct(), edges=F.count("*"))
         if left["edges"] == 0:
             break
+        remaining = remaining.coalesce(math.ceil(left["edges"] / _EDGES_PER_TASK))
     return name_groups(follow_merges(merges).withColumnRenamed("parent", "component"), "component")
 
 
