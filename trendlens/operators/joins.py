@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlens.operators.sizes import size_in_bytes
 from trendlens.operators.skew import hot_keys
 from trendlens.session import BROADCAST_BYTES
 from trendlens.sources.scratch import materialize_observing
 
-_SLOT_BYTES = 8
-_ROW_OVERHEAD_BYTES = 32
-
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -50,10 +48,10 @@ def lookup_joiner(
 
     # The salt is the same when a task runs again. The partition number tells exact copies apart.
     hashable = [field.name for field in rows.schema if _is_hashable(field.dataType)]
-    row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
+    hashed = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable))
     # Rows with a null key match nothing, and keep their whole hash so as to spread evenly.
     has_null_key = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
-    spread = salted(rows, F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, ways)))
+    spread = salted(hashed, F.when(has_null_key, F.col("_salt")).otherwise(F.pmod("_salt", ways)))
 
     def join(lookup: DataFrame) -> DataFrame:
         with_every_salt = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -68,27 +66,5 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
-def size_in_bytes(rows: DataFrame) -> Column:
-    """Aggregate: roughly the memory that the rows take in a hash table."""
-    row_bytes = sum(_value_bytes(F.col(f.name), f.dataType) for f in rows.schema)
-    return F.coalesce(F.sum(row_bytes + _ROW_OVERHEAD_BYTES), F.lit(0))
-
-
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, T.StructType):
-        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = F.array_size(value) * _SLOT_BYTES
-    elif isinstance(kind, T.ArrayType):
-        content = F.aggregate(
-            value, F.lit(0), lambda size, item: size + _value_bytes(item, kind.elementType)
-        )
-    else:
-        return F.lit(_SLOT_BYTES)
-    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
-
-
 def _is_hashable(kind: T.DataType) -> bool:
     return isinstance(kind, T.AtomicType) and not isinstance(kind, T.VariantType)

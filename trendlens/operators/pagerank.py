@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.graphs import both_directions, node_degrees
-from trendlens.operators.joins import lookup_joiner, size_in_bytes
+from trendlens.operators.joins import lookup_joiner
+from trendlens.operators.sizes import size_in_bytes
 from trendlens.sources.scratch import materialize, materialize_observing
 
 DAMPING = 0.85

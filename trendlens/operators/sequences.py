@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import or_zero
+from trendlens.operators.joins import broadcast_if_small
 from trendlens.operators.skew import hot_keys
 from trendlens.session import shuffle_partitions
 from trendlens.sources.scratch import materialize
@@ -78,15 +79,13 @@ class Sequences:
             return replace(self, rows=rows)
         blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         carried = over_blocks(per_block).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
-        # There are no more blocks than hot keys and partitions together.
-        handovers = F.broadcast(
+        handovers = materialize(
             self.rows.where(F.col(_BLOCK).isNotNull())
             .groupBy(*self.keys, _BLOCK)
             .agg(carried.alias("_carried"))
         )
-        stitched = rows.join(handovers, [*self.keys, _BLOCK], "left").withColumn(
-            name, combine(F.col(name), F.col("_carried"))
-        )
+        stitched = rows.join(broadcast_if_small(handovers), [*self.keys, _BLOCK], "left")
+        stitched = stitched.withColumn(name, combine(F.col(name), F.col("_carried")))
         return replace(self, rows=stitched.select(*rows.columns))
 
 

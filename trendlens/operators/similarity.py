@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators import similarity_task
-from trendlens.operators.joins import join_lookup
+from trendlens.operators.joins import broadcast_if_small, join_lookup
 from trendlens.operators.ranking import top_n_per_group
 from trendlens.operators.skew import hot_keys
 from trendlens.schemas import DOUBLE, LONG, schema_of
-from trendlens.session import HOT_KEY_ROWS
+from trendlens.session import HOT_KEY_ROWS, shuffle_partitions
 from trendlens.sources.scratch import as_table, materialize
 from trendlens.sources.tables import empty_table
 
@@ -94,7 +94,9 @@ def _split(members: DataFrame, depth: int) -> DataFrame:
 
 def _improve(best: DataFrame, members: DataFrame, k: int, depth: int) -> DataFrame:
     """Search every group in a task, and rank what is found together with the ``best`` so far."""
-    grouped = members.repartition("group").sortWithinPartitions("group", "size", "id")
+    # Spark would merge partitions by their bytes, but a few dense groups can be most of the work.
+    tasks = shuffle_partitions(members.sparkSession)
+    grouped = members.repartition(tasks, "group").sortWithinPartitions("group", "size", "id")
     found = grouped.mapInArrow(partial(similarity_task.best_partners, k=k, depth=depth), PARTNERS)
     candidates = found.union(best.select(*PARTNERS.names)).repartition("id").distinct()
     return top_n_per_group(candidates, ["id"], [F.desc("similarity"), "similar_id"], k)
@@ -110,7 +112,7 @@ def _describe(hot: DataFrame, members: DataFrame, k: int) -> DataFrame:
     )
     is_crowded = F.count_if(_ceiling() > F.col("bar")) > HOT_KEY_ROWS.of(members.sparkSession)
     crowding = members.groupBy("group").agg(is_crowded.alias("is_crowded"))
-    return F.broadcast(as_table(smallest.join(crowding, "group")))
+    return broadcast_if_small(as_table(smallest.join(crowding, "group")))
 
 
 def _in_shards(members: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def _still_open(members: DataFrame, kth_best: DataFrame) -> DataFrame:
     )
     hopeful = raised.where(_ceiling(F.col("least_size")) > F.col("bar"))
     open_groups = hopeful.groupBy("group").agg(F.min("bar").alias("lowest_bar"))
-    return raised.join(F.broadcast(open_groups), "group")
+    return join_lookup(raised, open_groups, ["group"])
 
 
 def _ceiling(least_size: Column | int = 0) -> Column:

@@ -5,27 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.session import HOT_KEY_ROWS
+from trendlens.operators.sizes import size_in_bytes
+from trendlens.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from trendlens.sources.scratch import materialize_observing
 
-# Only the heaviest keys are split. Any other holds at most 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 10_000
+# A list of hot keys of up to this size is broadcast even where other tables may not be.
+SHORT_LIST_BYTES = 1024 * 1024
 
 SHARDS = 256
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys, each with the number of ``_ways`` to split it; None if there are none.
+    """All hot keys, each with the number of ``_ways`` to split it; None if there are none.
 
     Only the key columns are read, and they are counted inside each task before the shuffle. The
-    list is marked for broadcast, which its bounded length allows.
+    list is measured and marked for broadcast if it is small; else Spark's skew join attaches it.
     """
-    ways = F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession)).alias("_ways")
+    spark = rows.sparkSession
+    ways = F.ceil(F.count("*") / HOT_KEY_ROWS.of(spark)).alias("_ways")
     frequent = rows.groupBy(*keys).agg(ways).where(F.col("_ways") > 1)
-    heaviest, seen = materialize_observing(
-        frequent.orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS), count=F.count("*")
-    )
-    return F.broadcast(heaviest) if seen["count"] else None
+    hot, seen = materialize_observing(frequent, size=size_in_bytes(frequent))
+    if not seen["size"]:
+        return None
+    is_small = seen["size"] <= max(BROADCAST_BYTES.of(spark), SHORT_LIST_BYTES)
+    return F.broadcast(hot) if is_small else hot
 
 
 def task_shard() -> Column:
