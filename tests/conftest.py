@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.building import AS_IF_HUGE, write_tables
+from tests.comparing import bag
 from trendlens.session import build_session
 
 
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +51,17 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run queries on a data folder of the given rows, and return their rows, sorted."""
+
+    def on(**tables):
+        data_dir = write_tables(tmp_path / "data", **tables)
+        return lambda query, *columns: bag(query(spark, data_dir), *columns)
+
+    return on
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,12 +1,14 @@
 """Typed records from the lines of an export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from trendlens.exports.quality import field_types
 from trendlens.operators.parsing import VARIANT, parse_records
-from trendlens.schemas import BOOLEAN, COMPACT_RECORD, DOUBLE, TEXT, extend
+from trendlens.schemas import BOOLEAN, COMPACT_RECORD, DOUBLE, TEXT, schema_of
 from trendlens.trends.cohorts import in_cohorts
 
 _SCALAR_TYPES = {"string": TEXT, "number": DOUBLE, "boolean": BOOLEAN}
@@ -17,28 +19,44 @@ def lenient_records(lines: DataFrame) -> DataFrame:
     return parse_records(lines, COMPACT_RECORD).fillna(0, ["stars"])
 
 
-def strict_records(lines: DataFrame) -> DataFrame:
-    """The records that have a language and a ``year``, with every field found in the data."""
-    return in_cohorts(parse_records(lines, discover_schema(lines)))
+def strict_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The records that have a language and a ``year``, with those of the fields that are found."""
+    wanted = ["language", "created_year", *fields]
+    found = discover_schema(lines, wanted)
+    # A known field that no record has is a column of nulls, and costs no parsing.
+    absent = {
+        field.name: F.lit(None).cast(field.dataType)
+        for field in COMPACT_RECORD
+        if field.name in wanted and field.name not in found.names
+    }
+    records = parse_records(lines, found) if found.fields else lines.select()
+    return in_cohorts(records.withColumns(absent))
 
 
-def discover_schema(lines: DataFrame) -> StructType:
-    """The compact record plus any further fields that the export has, typed by their values.
+def discover_schema(lines: DataFrame, wanted: Sequence[str]) -> StructType:
+    """The wanted fields that the export has, typed by their values in all of its lines.
 
-    Known fields keep their types, so one stray value cannot turn a whole column into text. A
-    further field that is nested or of mixed types stays VARIANT. Column names ignore case, so of
-    keys that differ only in case the first is taken.
+    ``field_types`` lists every field, as a table; only the wanted ones are collected from it. Those
+    of the compact record keep their types, so one stray value cannot turn a whole column into text.
+    Another field that is nested or of mixed types stays VARIANT. Column names ignore case, so of
+    wanted keys that differ only in case the first is taken.
     """
-    found = (
+    found = dict(
         field_types(lines)
+        .where(F.col("field").isin(list(wanted)))
         .groupBy("field")
-        .agg(F.array_remove(F.collect_set("json_type"), "null").alias("json_types"))
+        .agg(F.array_remove(F.collect_set("json_type"), "null"))
+        .collect()
     )
-    taken = {*COMPACT_RECORD.names, "year"}
-    further = {}
-    for field, json_types in sorted(found.collect()):
-        if field.lower() not in taken:
+    taken, columns = {"year"}, {}
+    for field in wanted:
+        if field in found and field.lower() not in taken:
             taken.add(field.lower())
-            uniform = len(json_types) == 1
-            further[field] = _SCALAR_TYPES.get(json_types[0], VARIANT) if uniform else VARIANT
-    return extend(COMPACT_RECORD, **further)
+            columns[field] = _column_type(field, found[field])
+    return schema_of(**columns)
+
+
+def _column_type(field: str, json_types: list[str]) -> DataType:
+    if field in COMPACT_RECORD.names:
+        return COMPACT_RECORD[field].dataType
+    return _SCALAR_TYPES.get(json_types[0], VARIANT) if len(json_types) == 1 else VARIANT

@@ -1,5 +1,6 @@
 """Strict JSON parsing that no input can make fail."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from trendlens.schemas import TEXT, schema_of
 
 VARIANT = T.VariantType()
 
+# A key that no input can know.
+_SEAL = f"s{secrets.token_hex(8)}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,17 +26,17 @@ def with_json(rows: DataFrame, name: str, text: Column | str, kind: T.DataType)
     """Add the parsed text as column ``name``; null unless it is exactly one value of that type.
 
     Spark stops reading after the first JSON value and so accepts anything behind it. The text is
-    therefore parsed inside an envelope, whose last key is reached only if nothing else follows.
+    therefore parsed as the first of two entries of a map. A text that breaks out of its place adds
+    an entry or cuts off the last, and cannot make up for that without knowing the seal.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = schema_of(values=T.ArrayType(kind), closed=T.BooleanType(), fault=TEXT)
-    parsed = F.col(name)
-    is_whole = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), text, F.lit(f'],"{_SEAL}":null}}}}'))
+    schema = schema_of(**{_SEAL: T.MapType(TEXT, T.ArrayType(kind))}, fault=TEXT)
+    entries = F.col(name)[_SEAL]
+    is_sealed = (F.map_keys(entries) == F.lit(["", _SEAL])) & F.col(name)["fault"].isNull()
+    is_whole = is_sealed & (F.size(entries[""]) == 1)
     # Filters are not pushed through a generator, so each text is parsed once, not once per use.
     once = F.explode(F.array(F.from_json(envelope, schema, _STRICT)))
-    return rows.withColumn(name, once).withColumn(
-        name, F.when(is_whole, F.get(parsed["values"], 0))
-    )
+    return rows.withColumn(name, once).withColumn(name, F.when(is_whole, F.get(entries[""], 0)))
 
 
 def with_fields(lines: DataFrame, schema: T.StructType) -> DataFrame:
