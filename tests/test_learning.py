@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, repo, table, write
 from tests.comparing import ask_duckdb, bag, rows
-from trendlens.learning import popularity, queries, segments, tagging, themes
+from trendlens.learning import features, popularity, queries, segments, tagging, themes
 from trendlens.sources.tables import read_table
 
 
@@ -202,7 +202,7 @@ def test_themes_recover_planted_vocabularies(spark):
         for id in range(300)
     ]
     repos += [repo(300, created_year=2021, description="🚀"), repo(301, description=" "), repo(302)]
-    found = rows(themes.description_themes(table(spark, "repos", repos), max_word_share=0.5))
+    found = rows(themes.description_themes(table(spark, "repos", repos)))
     assert sorted((sorted(keywords or []), *figures) for _, keywords, *figures in found) == [
         ([], 2021, 1, 1, pytest.approx(100 / 101)),
         (vocabularies[1], 2020, 100, 50, 50.0),
@@ -211,6 +211,48 @@ def test_themes_recover_planted_vocabularies(spark):
     ]
 
 
+def test_a_dominant_theme_and_a_rare_one_are_both_found_among_boilerplate(spark):
+    draw = random.Random(1)
+
+    def described(id, subject):
+        opening = draw.choice(["Fast", "Tiny"]), draw.choice(["kit", "tool"])
+        one, other = (f"{subject}{i}" for i in draw.sample(range(3), 2))
+        return repo(id, description="{} {} for {} and {}".format(*opening, one, other))
+
+    subjects = ["web"] * 120 + ["data"] * 90 + ["game"] * 80 + ["maps"] * 69 + ["rare"]
+    repos = table(spark, "repos", [described(*entry) for entry in enumerate(subjects)])
+    found = rows(themes.description_themes(repos), "theme", "repo_count")
+    assert {theme[:-1]: count for theme, count in found} == Counter(subjects)
+
+
+def test_a_label_can_win_without_being_any_tokens_favourite(spark):
+    # Each word is likelier in four languages of its own than in Zig, but all words point to Zig.
+    words = ["alpha", "beta", "gamma"]
+    uses = [(f"{word}{i}", word) for word in words for i in range(4)] * 21
+    uses += [("Zig", word) for word in words] * 20 + [("C", "other")] * 70
+    uses += [(f"rest{i}", "other") for i in range(300)]
+    repos = [repo(5 * n + 1, name, description=word) for n, (name, word) in enumerate(uses)]
+    repos.append(repo(2, None, description=" ".join(words)))
+    found = tagging.predict_language(table(spark, "repos", repos)).where("id = 2")
+    assert rows(found, "predicted_language") == [("Zig",)]
+
+
+@pytest.mark.parametrize(
+    ("module", "query"), [(popularity, queries.predict_breakouts), (segments, queries.repo_segments)]
+)
+def test_a_fit_that_is_cut_off_is_an_error(spark, sample_dir, monkeypatch, module, query):
+    for own in (features, module):
+        monkeypatch.setattr(own, "ITERATION_LIMIT", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, sample_dir)
+
+
+def test_k_means_gives_up_when_it_has_no_start_left(awkward_repos, monkeypatch):
+    monkeypatch.setattr(segments, "STARTS", ())
+    with pytest.raises(RuntimeError, match="empty"):
+        segments.repo_segments(awkward_repos)
+
+
 def test_theme_shares_add_up_within_each_year(spark, sample_dir):
     found = queries.description_themes(spark, sample_dir)
     described = "SELECT created_year, count(*) FROM repos WHERE trim(description) <> '' GROUP BY 1"

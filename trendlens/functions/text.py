@@ -10,9 +10,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+[+#]*"
 
 
 def words(text: Column | str) -> Column:
-    """The distinct lower-case words of the whole text; empty for null."""
+    """The lower-case words of the whole text, in their order; empty for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(_WORD), 0))
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def format_count(count: Column) -> Column:

@@ -11,6 +11,9 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # One labelled repository in this many is held out. Going by id keeps it out in every run.
 TEST_ONE_IN = 5
 
+# A fit ends by its tolerance. One that is still going after this many iterations has failed.
+ITERATION_LIMIT = 10_000
+
 
 def split_of(is_labelled: Column) -> Column:
     """Whether a repository is for training, for testing, or has no label to learn from."""
@@ -39,6 +42,12 @@ def for_fitting(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("inputs")))
 
 
+def require_convergence(iterations: int) -> None:
+    """Refuse a model whose fit was cut off."""
+    if iterations >= ITERATION_LIMIT:
+        raise RuntimeError(f"the fit did not converge in {iterations} iterations")
+
+
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """A fitted linear model as plain arithmetic on ``inputs``, so tasks need no model."""
     terms = (float(weight) * F.col("inputs")[i] for i, weight in enumerate(model.coefficients))

@@ -9,11 +9,13 @@ from trendlens.functions.times import DAY, micros_between
 from trendlens.history.changes import starred
 from trendlens.history.current import LOG_ORDER
 from trendlens.learning.features import (
+    ITERATION_LIMIT,
     feature_array,
     for_fitting,
     is_training,
     linear_score,
     log_count,
+    require_convergence,
     split_of,
 )
 from trendlens.operators.joins import join_lookup
@@ -24,7 +26,9 @@ FOLLOW_UP_DAYS = 30
 
 # A slight ridge penalty keeps a fit defined when inputs are constant or repeat each other.
 RIDGE = 0.001
-MAX_ITERATIONS = 12
+
+# The logistic fit ends when its loss or gradient falls by less than this share.
+TOLERANCE = 1e-6
 
 
 def predict_stars(repos: DataFrame) -> DataFrame:
@@ -95,6 +99,8 @@ def predict_breakouts(writes: DataFrame) -> DataFrame:
         score = F.lit(training["base_rate"])
     else:
         examples = for_fitting(rows.where(is_training())).withColumn("label", label)
-        model = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(examples)
+        regression = LogisticRegression(regParam=RIDGE, tol=TOLERANCE, maxIter=ITERATION_LIMIT)
+        model = regression.fit(examples)
+        require_convergence(model.summary.totalIterations)
         score = 1 / (1 + F.exp(-linear_score(model)))
     return rows.withColumn("score", score).drop("inputs")

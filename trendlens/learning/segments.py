@@ -1,12 +1,16 @@
 """Segments of repositories with similar stars, forks, open issues and size."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.learning.features import feature_array, for_fitting, log_count
+from trendlens.learning.features import (
+    ITERATION_LIMIT,
+    feature_array,
+    for_fitting,
+    log_count,
+    require_convergence,
+)
 from trendlens.sources.scratch import materialize_observing
 
 SEGMENTS = 5
@@ -14,7 +18,9 @@ MEASURES = ("stars", "forks", "open_issues", "size")
 
 # Fitting ends when no centre moves further than this, in units of log counts.
 TOLERANCE = 0.02
-MAX_ITERATIONS = 100
+
+# A spread-out start can lose a centre on degenerate data, so random points are tried after it.
+STARTS = ("k-means||", *["random"] * 9)
 
 
 def repo_segments(repos: DataFrame, k: int = SEGMENTS, seed: int = 1) -> DataFrame:
@@ -34,19 +40,21 @@ def repo_segments(repos: DataFrame, k: int = SEGMENTS, seed: int = 1) -> DataFra
 
     inputs = feature_array(*map(F.col, MEASURES))
     points = for_fitting(points.select(inputs, "count"))
-    for attempt in count():
-        # A spread-out start can lose a centre on degenerate data; distinct random points cannot.
+    for attempt, start in enumerate(STARTS):
         model = KMeans(
             k=k,
             weightCol="count",
-            initMode="random" if attempt else "k-means||",
+            initMode=start,
             tol=TOLERANCE,
-            maxIter=MAX_ITERATIONS,
+            maxIter=ITERATION_LIMIT,
             seed=seed + attempt,
         ).fit(points)
+        require_convergence(model.summary.numIter)
         sizes = dict(model.transform(points).groupBy("prediction").sum("count").collect())
         if len(sizes) == k:
             break
+    else:
+        raise RuntimeError(f"every start of k-means left one of {k} segments empty")
     size = F.get(F.lit([sizes[cluster] for cluster in range(k)]), "prediction").cast("long")
     return model.transform(for_fitting(located.select("id", inputs))).select(
         "id", (F.col("prediction") + 1).alias("segment"), size.alias("segment_size")

@@ -10,29 +10,30 @@ from trendlens.learning.voting import best_labels, fit_votes
 
 SUGGESTED_TOPICS = 5
 
-# How many more labels a token votes for than a prediction returns.
-EXTRA_VOTES = 2
-
 
 def predict_language(repos: DataFrame) -> DataFrame:
     """Every repository's likeliest language, judging by its topics and its whole description."""
-    tokens = F.concat(words("description"), F.transform(topic_set("topics"), _as_tag))
+    tokens = F.concat(_described(), F.transform(topic_set("topics"), _as_tag))
     rows = repos.select("id", split_of(is_named("language")), "language", tokens.alias("tokens"))
     examples = rows.where(is_training()).withColumn("labels", F.array("language"))
-    predicted = best_labels(rows, fit_votes(examples, 1 + EXTRA_VOTES), 1)
+    predicted = best_labels(rows, fit_votes(examples, 1), 1)
     return predicted.withColumn("predicted_language", F.get("best", 0)).drop("best")
 
 
 def suggest_topics(repos: DataFrame, k: int = SUGGESTED_TOPICS) -> DataFrame:
     """``k`` topics for each untagged or held-out repository, from its description and language."""
-    tokens = F.array_append(words("description"), _as_tag(F.coalesce("language", F.lit(""))))
+    tokens = F.array_append(_described(), _as_tag(F.coalesce("language", F.lit(""))))
     rows = repos.select("id", split_of(has_topics("topics")), "topics", tokens.alias("tokens"))
     examples = rows.where(is_training()).withColumn("labels", topic_set("topics"))
-    votes = fit_votes(examples, k + EXTRA_VOTES)
+    votes = fit_votes(examples, k)
     suggested = best_labels(rows.where(~is_training()).drop("topics"), votes, k)
     return suggested.withColumnRenamed("best", "suggested")
 
 
+def _described() -> Column:
+    return F.array_distinct(words("description"))
+
+
 def _as_tag(value: Column) -> Column:
     """A token that cannot be mistaken for a word of a description."""
     return F.concat(F.lit("#"), value)

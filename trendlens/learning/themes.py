@@ -1,13 +1,14 @@
 """Themes of repository descriptions, found without using the repositories' topics.
 
 Descriptions are mostly a few words long, too short for topic models that infer a mixture per
-document. Instead, telling words that follow each other are linked, the communities of that word
-network are the themes, and each description goes to the theme that most of its words belong to.
-The work is linear in the length of the texts, and the data decides how many themes there are.
+document. Instead, words that stand near each other more often than chance has it are linked, the
+communities of that network are the themes, and each description goes to the theme that its words
+back most. No word is too common or too rare: boilerplate goes with everything alike, and so gets
+little weight. The work is linear in the length of the texts.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import percent
@@ -15,31 +16,28 @@ from trendlens.functions.repos import has_topics
 from trendlens.functions.text import words
 from trendlens.operators.communities import communities
 from trendlens.operators.graphs import node_degrees
-from trendlens.operators.joins import join_lookup
+from trendlens.operators.joins import join_lookup, lookup_joiner, measured
 from trendlens.operators.ranking import top_n_per_group
 from trendlens.sources.scratch import materialize, materialize_observing
 
-# A word in more than this share of all descriptions is boilerplate and tells no themes apart.
-MAX_WORD_SHARE = 0.04
+# Two words are near each other if they stand at most this many places apart.
+REACH = 4
 
-# Two words are linked if they follow each other in at least this many descriptions.
-MIN_TOGETHER = 2
-
-# Fewer words than this are a stock phrase, not a theme.
-MIN_THEME_WORDS = 4
+# Weights are whole numbers of this unit, so their sums do not depend on the order of rows.
+_UNIT = 0.001
 
 KEYWORDS = 8
 
 
-def description_themes(repos: DataFrame, max_word_share: float = MAX_WORD_SHARE) -> DataFrame:
+def description_themes(repos: DataFrame) -> DataFrame:
     """Each theme's repositories per creation year, and their percent of that year's described ones.
 
     A ``theme`` is named by the first of its ``keywords``. Descriptions that fit no theme are
     counted under a null theme, so a year's shares add up to 100. ``untagged_count`` is the part
     that topic trends miss for lack of topics.
     """
-    described = _telling_words(repos, max_word_share)
-    vocabulary = materialize(word_themes(described))
+    described, texts = _described(repos)
+    vocabulary = materialize(word_themes(described, texts))
     keywords = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     themes = (
         top_n_per_group(vocabulary, ["community"], [F.desc("strength"), "word"], KEYWORDS)
@@ -66,52 +64,70 @@ def description_themes(repos: DataFrame, max_word_share: float = MAX_WORD_SHARE)
     )
 
 
-def word_themes(texts: DataFrame) -> DataFrame:
-    """Each ``word`` of the lists that has a theme, with its ``community`` and ``strength``."""
-    following = F.slice("words", 2, F.size("words"))
-    neighbours = texts.select(F.inline(F.arrays_zip("words", following)).alias("a", "b")).dropna()
-    links = materialize(
-        neighbours.groupBy(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-        .agg(F.count("*").alias("weight"))
-        .where(F.col("weight") >= MIN_TOGETHER)
-    )
-    themed = communities(links).where(F.col("community_size") >= MIN_THEME_WORDS)
-    placed = themed.join(node_degrees(links), "node")
-    return placed.select(F.col("node").alias("word"), "community", "strength")
-
+def word_themes(texts: DataFrame, text_count: int) -> DataFrame:
+    """Each linked ``word`` with its ``community``, its ``strength``, and its ``backing`` per use.
 
-def _telling_words(repos: DataFrame, max_word_share: float) -> DataFrame:
-    """The described repositories, with their ``words`` other than stop words and boilerplate."""
+    A link weighs the log-likelihood ratio of its count against independent words (Dunning, 1993).
+    """
+    uses, size = measured(texts.select(_each_word()).groupBy("word").count())
+    pair = F.split("pair", " ")
+    links = (
+        texts.select(F.explode(_near_pairs(F.col("words"))).alias("pair"))
+        .groupBy("pair")
+        .agg(pair[0].alias("src"), pair[1].alias("dst"), F.count("*").alias("together"))
+    )
+    for end in ("src", "dst"):
+        links = lookup_joiner(links, [end], size)(uses.toDF(end, f"{end}_uses"))
+    together, by_chance = F.col("together"), F.col("src_uses") / text_count * F.col("dst_uses")
+    surprise = together * F.log(together / by_chance) - together + by_chance
+    weight = F.greatest(F.ceil(surprise / _UNIT), F.lit(1)).alias("weight")
+    links = materialize(links.where(together > by_chance).select("src", "dst", weight))
+    placed = communities(links).join(node_degrees(links), "node").withColumnRenamed("node", "word")
+    backing = F.ceil(F.col("strength") / F.col("count")).alias("backing")
+    return placed.join(uses, "word").select("word", "community", "strength", backing)
+
+
+def _described(repos: DataFrame) -> tuple[DataFrame, int]:
+    """The described repositories and their number. In ``words``, stop words leave a null."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    telling = F.transform(words("description"), lambda word: F.when(~word.isin(stop_words), word))
     texts, seen = materialize_observing(
         repos.where(F.trim("description") != "").select(
             "id",
             F.col("created_year").alias("year"),
             (~has_topics("topics")).alias("untagged"),
-            words("description").alias("words"),
+            telling.alias("words"),
         ),
         count=F.count("*"),
     )
-    # Few words can be this common: at most the mean length of a text over the share.
-    boilerplate = (
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") > max_word_share * seen["count"])
-    )
-    ignored = StopWordsRemover.loadDefaultStopWords("english")
-    ignored += [row.word for row in boilerplate.collect()]
-    return texts.withColumn("words", F.filter("words", lambda word: ~word.isin(ignored)))
+    return texts, seen["count"]
+
+
+def _near_pairs(listed: Column) -> Column:
+    """Each pair of different words within reach, once, as the two in order around a blank."""
+
+    def pairs_from(word: Column, index: Column) -> Column:
+        others = F.filter(F.slice(listed, index + 2, REACH), lambda other: other != word)
+        return F.transform(
+            others, lambda other: F.concat_ws(" ", F.least(word, other), F.greatest(word, other))
+        )
+
+    return F.array_distinct(F.flatten(F.transform(listed, pairs_from)))
+
+
+def _each_word() -> Column:
+    """A row for each distinct word, or one with null for a text without any."""
+    return F.explode_outer(F.array_compact(F.array_distinct("words"))).alias("word")
 
 
 def _with_theme(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each text's ``community``: the one with most of its words, then with the strongest ones."""
-    uses = texts.withColumn("word", F.explode_outer("words")).drop("words")
-    backing = F.struct(F.count("community"), F.sum("strength"), "community")
+    """Each text's ``community``: the one that its words back most."""
+    uses = texts.select("id", "year", "untagged", _each_word())
     return (
         join_lookup(uses, vocabulary, ["word"], "left")
         .repartition("id")
         .groupBy("id", "year", "untagged", "community")
-        .agg(backing.alias("backing"))
+        .agg(F.struct(F.sum("backing"), "community").alias("choice"))
         .groupBy("id", "year", "untagged")
-        .agg(F.max("backing")["community"].alias("community"))
+        .agg(F.max("choice")["community"].alias("community"))
     )

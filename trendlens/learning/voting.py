@@ -1,6 +1,10 @@
 """A sparse model in which each token of a row votes for the labels it was seen with.
 
-A label's score is its base rate plus, for every token, how much likelier that token makes it.
+A label's score is its base rate plus a weight for every token. Over the rows with a token, that
+weight is the non-negative least-squares fit of how far the label exceeds its base rate, under an
+elastic-net penalty. The penalty makes most weights exactly zero, and all others are used: a token
+has at most ``1 / PENALTY_PER_USE`` of them for each label of an average row.
+
 The model is a table and is applied by a join, so neither the vocabulary nor the set of labels has
 to fit one machine, as they would for a dense weight matrix.
 """
@@ -12,32 +16,32 @@ from trendlens.operators.joins import join_lookup
 from trendlens.operators.ranking import top_n_per_group
 from trendlens.sources.scratch import materialize_observing
 
-# Evidence is damped as if each token had been seen this many more times, at base rates.
-SMOOTHING = 10
+# The L2 penalty damps a weight as if its token had been seen this many more times, at base rates.
+RIDGE = 10
 
-# A token votes for a label only if they were seen together this often, and if it makes the label
-# likelier by this factor and by this amount.
-MIN_TOGETHER = 2
-MIN_LIFT = 1.25
-MIN_WEIGHT = 0.01
+# The L1 penalty: a fixed part, and a part for every row that has the token.
+PENALTY, PENALTY_PER_USE = 0.75, 0.005
 
 # Scores are whole numbers of this unit, so their sums do not depend on the order of rows.
 _UNIT = 1e-9
 
-# A token that every row has. It votes for the commonest labels, so no row is left without any.
+# A token that every row has. It enters the commonest labels, so no row is left without any.
 _ANY = ""
 
 
-def fit_votes(examples: DataFrame, votes_per_token: int) -> DataFrame:
-    """Learn each ``token``'s best ``votes`` from rows of distinct ``tokens`` and ``labels``."""
+def fit_votes(examples: DataFrame, k: int) -> DataFrame:
+    """Learn each ``token``'s ``votes`` from rows of distinct ``tokens`` and ``labels``.
+
+    No weight is negative, so a label without votes can be among a row's ``k`` best only if it is
+    among the ``k`` commonest. Just those need to be entered for every row.
+    """
     # With a null label added to every row, one aggregate also counts tokens, labels and rows.
     is_any, is_total = F.col("token") == _ANY, F.col("label").isNull()
     counts, seen = materialize_observing(
         examples.select("labels", _each_token())
         .select("token", F.explode(F.array_append("labels", F.lit(None))).alias("label"))
         .groupBy("token", "label")
-        .count()
-        .where(is_any | (F.col("count") >= MIN_TOGETHER)),
+        .count(),
         examples=F.max("count"),
     )
     labels = counts.where(is_any & ~is_total).select(
@@ -45,18 +49,19 @@ def fit_votes(examples: DataFrame, votes_per_token: int) -> DataFrame:
     )
     tokens = counts.where(is_total).select("token", F.col("count").alias("uses"))
 
-    by_chance = F.col("uses") * F.col("base_rate")
-    weight = F.when(is_any, 0).otherwise((F.col("count") - by_chance) / (F.col("uses") + SMOOTHING))
-    votes = (
-        join_lookup(join_lookup(counts.where(~is_total), labels, ["label"]), tokens, ["token"])
-        .where(is_any | (F.col("count") > MIN_LIFT * by_chance) & (weight >= MIN_WEIGHT))
-        .select("token", "label", _units(weight, "weight"), _units(F.col("base_rate"), "base"))
-    )
-    order = [F.desc("weight"), F.desc("base"), "label"]
+    excess = F.col("count") - F.col("uses") * (F.col("base_rate") + PENALTY_PER_USE) - PENALTY
+    pairs = join_lookup(counts.where(~is_any & ~is_total), labels, ["label"])
+    fitted = join_lookup(pairs, tokens, ["token"]).where(excess > 0)
+    commonest = labels.orderBy(F.desc("base_rate"), "label").limit(k)
+
+    def vote(weight: Column) -> Column:
+        return F.struct("label", _units(weight, "weight"), _units(F.col("base_rate"), "base"))
+
     return (
-        top_n_per_group(votes, ["token"], order, votes_per_token)
+        fitted.select("token", vote(excess / (F.col("uses") + RIDGE)).alias("vote"))
+        .union(commonest.select(F.lit(_ANY), vote(F.lit(0))))
         .groupBy("token")
-        .agg(F.collect_list(F.struct("label", "weight", "base")).alias("votes"))
+        .agg(F.collect_list("vote").alias("votes"))
     )
 
 

@@ -1,21 +1,23 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-In a *sweep* all nodes choose their best neighbouring community at once. After a few sweeps each
-community becomes one node of a smaller graph, and so on until modularity stops rising.
+In a *sweep* all nodes choose their best neighbouring community at once. Once sweeps stop gaining,
+each community becomes one node of a smaller graph, and so on until modularity stops rising.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import or_zero
 from trendlens.operators.graphs import both_directions, follow_merges, name_groups
-from trendlens.operators.joins import lookup_joiner, size_in_bytes
+from trendlens.operators.joins import lookup_joiner
+from trendlens.operators.sizes import size_in_bytes
 from trendlens.sources.scratch import as_table, materialize_observing
 
-SWEEPS_PER_LEVEL = 5
-
-# Work stops when it would raise modularity by less than this share of its value.
-MIN_GAIN = 0.02
+# The only rule for stopping: a sweep, or a whole level, raised the measured modularity by less
+# than this share of its value. A smaller share takes more passes for slightly better communities.
+MIN_GAIN = 0.01
 
 
 def communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -59,14 +61,16 @@ class _Level:
     def divide(self, min_gain: float) -> tuple[DataFrame, bool]:
         """The best division found, and whether it is notably better than no merging at all."""
         state, tried = self.alone, []
-        for seed in range(SWEEPS_PER_LEVEL):
+        for seed in count():
             choices, seen = materialize_observing(
                 self._sweep(state, seed),
                 modularity=or_zero(F.sum("modularity")),
-                gain=or_zero(F.sum("gain")),
+                moves=F.count_if(F.col("chosen") != F.col("community")),
             )
-            tried.append((seen["modularity"], choices))
-            if seen["gain"] <= min_gain * abs(seen["modularity"]):
+            reached = seen["modularity"]
+            has_settled = seed > 0 and reached - tried[-1][0] <= min_gain * abs(reached)
+            tried.append((reached, choices))
+            if has_settled or not seen["moves"]:
                 break
             moved = choices.select("node", "strength", F.col("chosen").alias("community"))
             volumes = moved.groupBy("community").agg(F.sum("strength").alias("volume"))
@@ -85,7 +89,7 @@ class _Level:
         return arcs
 
     def _sweep(self, state: DataFrame, seed: int) -> DataFrame:
-        """Each node's ``chosen`` community, its part of the present modularity, and its gain."""
+        """Each node's ``chosen`` community, and its part of the present modularity."""
         loop_weight = F.when(F.col("src") == F.col("dst"), F.col("weight"))
         ties = (
             self.with_neighbours(state.withColumnRenamed("node", "dst").drop("strength"))
@@ -116,5 +120,4 @@ class _Level:
             "home.community",
             F.when(upward | by_lot, best["community"]).otherwise(home["community"]).alias("chosen"),
             ((home["tie"] - expected) / self.weight).alias("modularity"),
-            (2 * (best["pull"] - home["pull"]) / self.weight).alias("gain"),
         )
