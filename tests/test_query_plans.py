@@ -55,3 +55,9 @@ def test_json_is_parsed_once_and_before_any_shuffle(plan, name):
 def test_writes_without_a_hot_repository_are_shuffled_once_for_their_window(plan):
     below_window = plan("language_switches").split("Window [lag")[1]
     assert below_window.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["approx_cohort_owners", "approx_heavy_topics", "approx_repos_seen"])
+def test_sketches_are_merged_by_shard_first(plan, name):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan(name))
+    assert "shard" in shuffles[-1] and "shard" not in shuffles[-2]

@@ -1,4 +1,7 @@
-"""Distinct counts, quantiles and heavy hitters. Tasks exchange sketches of fixed size, not rows."""
+"""Distinct counts, quantiles and heavy hitters. Tasks exchange sketches and counts, not rows.
+
+Sketches are merged shard by shard first, so no reducer receives one from every task.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +9,8 @@ from pyspark.sql import functions as F
 from trendlens.functions.repos import is_named, owner_of
 from trendlens.functions.times import utc_day
 from trendlens.history.current import identified
+from trendlens.operators.joins import join_lookup
+from trendlens.operators.ranking import histogram, with_count_above
 from trendlens.operators.skew import task_shard
 from trendlens.trends.cohorts import COHORT, in_cohorts
 from trendlens.trends.lenient import topic_uses
@@ -13,9 +18,7 @@ from trendlens.trends.lenient import topic_uses
 # HyperLogLog with 2^14 registers has a standard error of 0.8%, and counts small sets exactly.
 HLL_PRECISION = 14
 
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-QUANTILE_ACCURACY = 5000
+PERCENTILES = (50, 90, 99)
 
 # Tracking this many topics keeps every estimate within 0.05% of the year's uses. Reporting from
 # 0.4% therefore finds every topic with 0.5% and none with less than 0.3%.
@@ -33,27 +36,38 @@ def cohort_owners(repos: DataFrame) -> DataFrame:
     return (
         in_cohorts(repos)
         .select(*COHORT, "name", F.posexplode_outer("topics").alias("index", "topic"))
+        .withColumn("shard", task_shard())
+        .groupBy(*COHORT, "shard")
+        .agg(
+            F.count_if(is_first_row).alias("repos"),
+            _sketch(F.when(is_first_row, owner)).alias("owners"),
+            _sketch(F.when(is_named("topic"), F.col("topic"))).alias("topics"),
+        )
         .groupBy(*COHORT)
         .agg(
-            F.count_if(is_first_row).alias("repo_count"),
-            _distinct(F.when(is_first_row, owner)).alias("owner_count"),
-            _distinct(F.when(is_named("topic"), F.col("topic"))).alias("topic_count"),
+            F.sum("repos").alias("repo_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("owners")).alias("owner_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("topics")).alias("topic_count"),
         )
     )
 
 
 def star_quantiles(repos: DataFrame) -> DataFrame:
-    """The median and upper percentiles of each cohort's known stars, with the exact maximum."""
-    estimates = F.percentile_approx("stars", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    """The median, upper percentiles and maximum of each cohort's known stars.
+
+    Star counts take few different values, so their histogram is as small as a sketch, and exact.
+    """
+    counts = histogram(in_cohorts(repos).where(F.col("stars").isNotNull()), COHORT, "stars")
+    sizes = counts.groupBy(*COHORT).agg(F.sum("frequency").alias("repo_count"))
+
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("above") <= (100 - percent) * F.col("repo_count")
+        return F.min(F.when(is_reached, F.col("stars"))).alias(f"p{percent}")
+
     return (
-        in_cohorts(repos)
-        .where(F.col("stars").isNotNull())
-        .groupBy(*COHORT)
-        .agg(
-            F.count("*").alias("repo_count"),
-            *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)],
-            F.max("stars").alias("max_stars"),
-        )
+        join_lookup(with_count_above(counts, COHORT, "stars"), sizes, COHORT)
+        .groupBy(*COHORT, "repo_count")
+        .agg(*map(percentile, PERCENTILES), F.max("stars").alias("max_stars"))
     )
 
 
@@ -87,8 +101,11 @@ def repos_seen(writes: DataFrame) -> DataFrame:
 
     return (
         identified(writes)
-        .groupBy("language", utc_day("collected_at").alias("day"))
-        .agg(F.hll_sketch_agg("id", HLL_PRECISION).alias("sketch"))
+        .withColumn("shard", task_shard())
+        .groupBy("language", utc_day("collected_at").alias("day"), "shard")
+        .agg(_sketch(F.col("id")).alias("sketch"))
+        .groupBy("language", "day")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "language",
             "day",
@@ -99,5 +116,5 @@ def repos_seen(writes: DataFrame) -> DataFrame:
     )
 
 
-def _distinct(value: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_PRECISION))
+def _sketch(value: Column) -> Column:
+    return F.hll_sketch_agg(value, HLL_PRECISION)

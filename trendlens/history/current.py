@@ -36,7 +36,11 @@ def latest_writes(writes: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(writes: DataFrame) -> DataFrame:
-    """``latest_writes`` with the number of distinct ``writes`` of each repository."""
+    """``latest_writes`` with the number of distinct ``writes`` of each repository.
+
+    The count reads and shuffles only two numbers per write. Counting in the same pass would carry
+    every whole write through a shuffle, instead of one per repository and task.
+    """
     counts = identified(writes).groupBy("id").agg(F.count_distinct("write_id").alias("writes"))
     return latest_writes(writes).join(counts, "id")
 

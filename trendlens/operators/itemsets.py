@@ -4,17 +4,23 @@ Combinations are formed within one row's own list, one item at a time, and count
 task. Rows are never joined to each other, so an item that most rows have costs nothing extra.
 """
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_lookup, lookup_joiner, measured
-from trendlens.sources.scratch import materialize
+from trendlens.operators.sizes import size_in_bytes
+from trendlens.session import shuffle_partitions
+from trendlens.sources.scratch import materialize, materialize_observing
 
 # Lists longer than this are thinned out and split across tasks before their pairs are formed.
 LONG_LIST = 64
 
+# Fewer combinations than this are not worth a task of their own.
+COMBINATIONS_PER_TASK = 200_000
+
 
 def item_counts(sets: DataFrame, min_count: int) -> DataFrame:
     """Each ``item`` that at least ``min_count`` sets have, with its ``count``."""
@@ -44,27 +50,57 @@ def pair_counts(sets: DataFrame, min_count: int, longest: int) -> DataFrame:
 def frequent_subsets(sets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Each combination of two to ``max_size`` ``items`` that enough sets have, with its ``count``.
 
-    Level by level, only frequent combinations are extended, and only by frequent items (Agrawal
-    and Srikant, 1994). Unlike FP-growth this stops at ``max_size``, so a few long lists that are
-    alike do not set off a search through all of their subsets. Equal sets are searched once.
+    Level by level, only frequent combinations are extended (Agrawal and Srikant, 1994). Before each
+    level the sets are trimmed to the items that the last one used (Park, Chen and Yu, 1995), and
+    those that have become equal are merged and stored. Unlike FP-growth this stops at ``max_size``,
+    so a few long lists that are alike do not set off a search through all of their subsets.
     """
-    rows = materialize(sets.groupBy("items").count())
-    uses = rows.withColumn("item", F.explode("items"))
-    singles, singles_bytes = measured(_frequent(uses, ["item"], min_count, "count").select("item"))
-    members, levels = [], []
-    for size in range(1, max_size + 1):
+    sets = materialize(sets.groupBy("items").count())
+    members, levels, items_in_use = ["item_1"], [], None
+    uses = sets.withColumn("item_1", F.explode("items"))
+    level, level_bytes = measured(_frequent(uses, members, min_count, "count"))
+    for size in range(2, max_size + 1):
+        used = level.select(F.explode(F.array(*members)).alias("item")).distinct()
+        used, seen = materialize_observing(used, items=F.count("*"), bytes=size_in_bytes(used))
+        if seen["items"] != items_in_use:
+            sets, items_in_use = _trimmed(sets, used, seen["bytes"], size), seen["items"]
+        starts = _starts(sets, members)
+        if size > 2:
+            starts = lookup_joiner(starts, members, level_bytes, "left_semi")(level)
         members = [*members, f"item_{size}"]
-        extended = _take_item(rows, members[-1])
-        keep = lookup_joiner(extended, members[-1:], singles_bytes, "left_semi")
-        rows = keep(singles.toDF(members[-1]))
-        if size > 1:
-            level, level_bytes = measured(_frequent(rows, members, min_count, "count"))
-            levels.append(level.select(F.array(*members).alias("items"), "count"))
-            if size < max_size:
-                rows = lookup_joiner(rows, members, level_bytes, "left_semi")(level)
+        grown = starts.withColumn(members[-1], F.explode("items"))
+        level, level_bytes = measured(_frequent(grown, members, min_count, "count"))
+        levels.append(level.select(F.array(*members).alias("items"), "count"))
     return reduce(DataFrame.union, levels)
 
 
+def _trimmed(sets: DataFrame, used: DataFrame, used_bytes: int, size: int) -> DataFrame:
+    """Stored sets cut to the used items, if they still have ``size`` of them, and counted anew."""
+    numbered = sets.withColumn("id", F.monotonically_increasing_id())
+    uses = numbered.select("id", "count", F.explode("items").alias("item"))
+    return materialize(
+        lookup_joiner(uses, ["item"], used_bytes, "left_semi")(used)
+        .groupBy("id", "count")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") >= size)
+        .groupBy("items")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _starts(sets: DataFrame, members: list[str]) -> DataFrame:
+    """Every choice of so many members that a later item can extend, spread by the work to come."""
+    expected = sets.agg(F.sum(_choices(F.size("items"), len(members) + 1))).first()[0]
+    tasks = math.ceil((expected or 1) / COMBINATIONS_PER_TASK)
+    rows = _take_item(sets, members[0])
+    rows = rows.repartition(min(tasks, shuffle_partitions(sets.sparkSession)))
+    return reduce(_take_item, members[1:], rows).where(F.size("items") > 0)
+
+
+def _choices(count: Column, size: int) -> Column:
+    return math.prod((count - taken) / (taken + 1) for taken in range(size))
+
+
 def _take_item(rows: DataFrame, name: str) -> DataFrame:
     """One row per item, in the column ``name``, with only the later items left in ``items``."""
     later = F.slice("items", F.col("_index") + 2, F.size("items"))

@@ -117,11 +117,12 @@ def cohort_subtotals(repos: DataFrame) -> DataFrame:
     level = F.get(F.lit(["cohort", "language", "year", "all"]), F.grouping_id().cast("int"))
     return (
         in_cohorts(repos)
-        .select(*COHORT, "stars", owner_of("name").alias("owner"))
+        .groupBy(*COHORT, owner_of("name").alias("owner"))
+        .agg(F.count("*").alias("repos"), F.sum("stars").alias("stars"))
         .cube(*COHORT)
         .agg(
             level.alias("level"),
-            F.count("*").alias("repo_count"),
+            F.sum("repos").alias("repo_count"),
             total("stars").alias("stars_sum"),
             F.count_distinct("owner").alias("owner_count"),
         )
