@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import at, frame
 from tests.comparing import bag, rows
 from trendlens.schemas import LONG, schema_of
-from trendlens.sources import ndjson
+from trendlens.sources import files, ndjson
 
 IDS = schema_of(id=LONG)
 
@@ -60,6 +60,28 @@ def test_an_earlier_result_outlives_a_failed_write_and_is_kept_after_a_good_one(
     assert list(map(written, (tmp_path / ndjson.REPLACED).iterdir())) == [[{"id": 0}]]
 
 
+def test_a_stop_between_the_two_renames_still_serves_a_whole_result(spark, tmp_path, monkeypatch):
+    folder, move = tmp_path / "ids [1]", files.move
+    for size in (1, 2):
+        ndjson.write_result(spark.range(size), folder)
+
+    def move_only_away(spark, source, target):
+        if target == folder:
+            raise OSError("stopped")
+        move(spark, source, target)
+
+    with monkeypatch.context() as stopping, pytest.raises(OSError):
+        stopping.setattr(files, "move", move_only_away)
+        ndjson.write_result(spark.range(3), folder)
+    assert not folder.exists() and bag(ndjson.read_result(spark, folder, IDS)) == [(0,), (1,)]
+    assert len(ndjson.replaced_results(spark, tmp_path)) == 1
+    ndjson.write_result(spark.range(4), folder)
+    assert ndjson.read_result(spark, folder, IDS).count() == 4
+    assert len(ndjson.replaced_results(spark, tmp_path)) == 3
+    folder.rename(tmp_path / "retired")
+    assert rows(ndjson.read_result(spark, folder, IDS)) == []
+
+
 @pytest.mark.parametrize("other", ["notes.txt", ".hidden", "nested/part-0.json", "part-0.json/x"])
 def test_a_folder_with_other_content_is_refused(spark, tmp_path, other):
     (tmp_path / other).parent.mkdir(exist_ok=True)

@@ -1,7 +1,6 @@
 """Folders, reached through Hadoop's file system layer, so that any location Spark reads works."""
 
 import re
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +34,9 @@ def absolute(spark: SparkSession, location: str) -> str:
 
 
 def beside(spark: SparkSession, folder: str, area: str) -> str:
-    """An unused location named after ``folder``, inside its sibling folder ``area``."""
+    """The location with the name of ``folder`` inside its sibling folder ``area``."""
     parent, _, name = absolute(spark, folder).rpartition("/")
-    return f"{parent}/{area}/{name}-{uuid.uuid4().hex}"
+    return f"{parent}/{area}/{name}"
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -48,9 +47,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if it is missing."""
-    return [entry.getPath().getName() for entry in _glob(spark, folder, "*")]
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The entries that match a glob pattern, named from the folder down; none if it is missing."""
+    entries = _glob(spark, folder, pattern)
+    if not len(entries):
+        return []
+    # One text for the whole listing, as a call into the JVM for each entry would be slow.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    depth = pattern.count("/") + 1
+    return ["/".join(path.split("/")[-depth:]) for path in listing.split("\0")]
 
 
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:

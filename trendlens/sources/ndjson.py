@@ -1,13 +1,18 @@
 """Folders of newline-delimited JSON: exports of the store and named results."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from trendlens.functions.numbers import finite_or_null
+from trendlens.operators.joins import join_lookup
 from trendlens.operators.parsing import parse_records
+from trendlens.operators.sequences import in_order
 from trendlens.schemas import TEXT, schema_of
 from trendlens.sources import files
+from trendlens.sources.scratch import materialize
 from trendlens.sources.tables import empty_table
 
 PART_FILES = "part-*.json"
@@ -26,6 +31,23 @@ def read_lines(spark: SparkSession, location: str, file_names: str = "*") -> Dat
     return text.select(F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``line`` with its ``line_id``, counted from 1 through the files in name order.
+
+    A first pass counts the lines of every piece of a file, so the lines need no shuffle.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    piece = F.struct(path.alias("file"), "_metadata.file_block_start").alias("piece")
+    lines = spark.read.text(str(location), lineSep="\n").select(
+        piece, F.monotonically_increasing_id().alias("serial"), F.col("value").alias("line")
+    )
+    sizes = lines.groupBy("piece").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    ends = in_order(materialize(sizes), [], ["piece"]).with_running_total("end", F.col("size"))
+    shifts = ends.result().select("piece", (F.col("end") - F.col("last")).alias("shift"))
+    line_id = (F.col("serial") + F.col("shift")).alias("line_id")
+    return join_lookup(lines, shifts, ["piece"]).select(line_id, "line")
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the column ``line`` to a new folder of text files."""
     lines.select("line").write.text(folder, lineSep="\n")
@@ -34,11 +56,14 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all part files, or of all JSON files if the folder has no part file.
 
-    A missing folder has no lines.
+    While a result is being replaced, or if that was interrupted, the earlier one is read. Any other
+    missing folder has no lines.
     """
     for pattern in (PART_FILES, JSON_FILES):
         if files.count_matches(spark, folder, pattern):
             return read_lines(spark, files.escape_glob(folder), pattern)
+    if swap := _open_swap(spark, folder):
+        return read_result_lines(spark, files.beside(spark, folder, REPLACED) + swap)
     return empty_table(spark, schema_of(line=TEXT))
 
 
@@ -78,23 +103,43 @@ def write_result(rows: DataFrame, folder: str, single_file: bool = False) -> Non
     ``single_file`` sends all rows through one task and suits only small results.
     """
     spark = rows.sparkSession
-    replaces = _holds_a_result(spark, folder)
-    target = files.beside(spark, folder, INCOMING) if replaces else str(folder)
+    if interrupted := _open_swap(spark, folder):
+        files.move(spark, files.beside(spark, folder, INCOMING) + interrupted, folder)
+    replaces, swap = _holds_a_result(spark, folder), f"-{uuid.uuid4().hex}"
+    target = files.beside(spark, folder, INCOMING) + swap if replaces else str(folder)
     finite = null_non_finite(rows)
     (finite.coalesce(1) if single_file else finite).write.json(
         target, mode="append", ignoreNullFields=False, timestampFormat=_INSTANT_FORMAT
     )
     if replaces:
-        files.move(spark, folder, files.beside(spark, folder, REPLACED))
+        files.move(spark, folder, files.beside(spark, folder, REPLACED) + swap)
         files.move(spark, target, folder)
 
 
+def replaced_results(spark: SparkSession, parent: str) -> list[str]:
+    """The earlier versions of the results in a folder, except any that readers still fall back on."""
+    waiting = set(files.list_names(spark, files.child(parent, INCOMING)))
+    area = files.child(parent, REPLACED)
+    return [files.child(area, name) for name in files.list_names(spark, area) if name not in waiting]
+
+
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and both infinities by null in every floating-point column."""
     floats = [f.name for f in rows.schema if isinstance(f.dataType, (FloatType, DoubleType))]
     return rows.withColumns({name: finite_or_null(rows[name]) for name in floats})
 
 
+def _open_swap(spark: SparkSession, folder: str) -> str | None:
+    """The suffix shared by a result that was moved away and by its successor, not yet moved in."""
+    if files.exists(spark, folder):
+        return None
+    area, _, name = files.beside(spark, folder, INCOMING).rpartition("/")
+    successors = files.list_names(spark, area, f"{files.escape_glob(name)}-{'?' * 32}")
+    replaced = files.beside(spark, folder, REPLACED)
+    suffixes = (successor.removeprefix(name) for successor in successors)
+    return next((suffix for suffix in suffixes if files.exists(spark, replaced + suffix)), None)
+
+
 def _holds_a_result(spark: SparkSession, folder: str) -> bool:
     """False for a missing or empty folder; an error unless it holds only what a write leaves."""
     entries = files.count_matches(spark, folder, "*")
