@@ -1,6 +1,7 @@
 """Keyed tables against a dictionary, and the upkeep of tables derived from them."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,11 +9,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.building import frame
+from tests.building import at, frame, land, write
 from tests.comparing import bag
-from trendlens.plans.upkeep import refresh_totals, upsert_columns, upsert_latest
-from trendlens.sources import keyed_table
+from trendlens.plans.upkeep import refresh_totals, upsert_columns, upsert_earliest, upsert_latest
+from trendlens.schemas import SNAPSHOT
+from trendlens.sources import files, keyed_table
 from trendlens.sources.keyed_table import KeyedTable
+from trendlens.sources.tables import stream_landed
+from trendlens.streaming.repos import follow_cohort_totals
 
 COLUMNS = "id BIGINT, language STRING, stars BIGINT"
 
@@ -94,6 +98,49 @@ def test_a_large_base_is_bucketed_once_and_then_never_shuffled(spark, batch, tmp
     assert "Exchange" not in above_base
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("first_write", [KeyedTable.seed, KeyedTable.upsert])
+def test_a_large_table_is_written_once_and_a_small_batch_reads_one_bucket(
+    store, batch, tmp_path, capsys, configure, first_write
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    first_write(store, batch(*[(id, "Go", id) for id in range(3000)]))
+    store.rows_for(batch((7, None, None))).explain()
+    assert re.search(r"EqualTo\(id,7\).*SelectedBucketsCount: 1 out of", capsys.readouterr().out)
+    upsert_latest(store, batch((7, "C", 8)), ["stars"])
+    assert bag(store.read().where("language = 'C'")) == [(7, "C", 8)]
+    assert len(list(tmp_path.glob("store/*-base-*"))) == 1
+
+
+def test_a_batch_of_many_ids_reads_only_their_range(store, batch, monkeypatch, capsys):
+    monkeypatch.setattr(keyed_table, "LISTED_KEYS", 1)
+    store.seed(batch(*[(id, "Go", 0) for id in range(100)]))
+    found = store.rows_for(batch((40, None, None), (42, None, None)))
+    found.explain()
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in capsys.readouterr().out
+    assert bag(found, "id") == [(40,), (42,)]
+
+
+def test_a_small_batch_does_not_shuffle_the_keys_that_it_leaves_out(spark, store, batch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    passed_on = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda id: passed_on.add(1) or True, "boolean")
+    # Spark runs this filter after any that it can push down, and before any shuffle.
+    known = spark.range(5000).where(counted("id"))
+    upsert_earliest(store, batch((3, "known", 0), (9000, "new", 0)), ["stars"], excluding=known)
+    assert bag(store.read()) == [(9000, "new", 0)] and passed_on.value < 5
+
+
+def test_a_stream_lists_each_of_its_tables_once_per_batch(spark, tmp_path, monkeypatch):
+    for id in range(3):
+        landing = land(tmp_path, "repo_snapshots", [write(id, id, at(days=id))])
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *own: listed.append(own[1]) or list_names(*own))
+    writes = stream_landed(spark, landing, SNAPSHOT, files_per_batch=1)
+    follow_cohort_totals(writes, str(tmp_path / "job")).query.awaitTermination()
+    assert list(Counter(listed).values()) == [3, 3]
+
+
 def test_versions_cannot_go_back(store, batch):
     store.replace(batch(), version=5)
     with pytest.raises(ValueError, match="at version 5"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.keyed import UNCHANGED, earliest_by_key, latest_by_key, merge_by_key
-from trendlens.sources.keyed_table import KeyedTable
+from trendlens.sources.keyed_table import KeyedTable, rows_with_keys
 from trendlens.sources.scratch import materialize
 
 
@@ -22,8 +22,9 @@ def upsert_earliest(
 
     Keys that occur in ``excluding`` are left out.
     """
-    rows = earliest_by_key(batch, table.key, order).join(excluding, table.key, "left_anti")
-    _upsert_winners(table, rows, order, latest=False)
+    rows = materialize(earliest_by_key(batch, table.key, order))
+    excluded = rows_with_keys(excluding.select(*table.key), rows.select(*table.key))
+    _upsert_winners(table, rows.join(excluded, table.key, "left_anti"), order, latest=False)
 
 
 def upsert_columns(table: KeyedTable, batch: DataFrame) -> DataFrame:

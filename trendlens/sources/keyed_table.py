@@ -10,19 +10,21 @@ import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructType
 
-from trendlens.operators.joins import broadcast_if_small
 from trendlens.operators.keyed import latest_by_key
+from trendlens.operators.sizes import size_in_bytes
 from trendlens.schemas import extend
-from trendlens.session import BUCKET_BYTES
+from trendlens.session import BROADCAST_BYTES, BUCKET_BYTES
 from trendlens.sources import files
 from trendlens.sources.bucketed import read_bucketed, write_bucketed
+from trendlens.sources.scratch import cached
 from trendlens.sources.tables import empty_table, read_landed
 
 # Optional boolean column of an upsert: true takes the row's key out of the table.
@@ -31,6 +33,12 @@ WITHDRAWN = "withdrawn"
 # Patches are merged when there are this many, which keeps reads cheap.
 MAX_PATCHES = 8
 
+# The ids of a batch of up to this many rows are named in the scan, which then skips other buckets.
+LISTED_KEYS = 1000
+
+# Rows take about this many times less room as Parquet than in memory.
+_COMPRESSION = 4
+
 # A "merged" folder stands for all patches since the base. Within a version, it takes precedence
 # over the patch, and a base over both.
 _PATCH, _MERGED, _BASE = _KINDS = ("patch", "merged", "base")
@@ -54,6 +62,17 @@ class KeyedTable:
         self.root = str(root)
         self.schema = schema
         self.key = list(key)
+        self._listing: list[_Layer] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Within a block of the table's one writer, list its folder once and track the writes."""
+        outer, self._listing = self._listing, self._listed_layers()
+        try:
+            yield
+        finally:
+            if outer is None:
+                self._listing = None
 
     def version(self) -> int:
         """The number of the last complete change."""
@@ -70,9 +89,15 @@ class KeyedTable:
         return untouched.unionByName(_present(changes))
 
     def rows_for(self, batch: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows with the keys of a stored or cached batch. A small one spares them a shuffle."""
-        keys = broadcast_if_small(batch.select(*self.key))
-        return self.read(version).join(keys, self.key, "left_semi").select(*self.schema.names)
+        """The rows with the keys of a stored or cached batch."""
+        return rows_with_keys(self.read(version), batch.select(*self.key))
+
+    def seed(self, rows: DataFrame, input_bytes: int | None = None) -> None:
+        """Make ``rows`` the whole content, bucketed at once if they are many and upserts will come.
+
+        Give the size of the files that they are read from to save a pass that measures them.
+        """
+        self._write_sized(rows, self._next_version(None), input_bytes)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content, as the next version or as the given later one."""
@@ -85,9 +110,10 @@ class KeyedTable:
             rows = rows.withColumn(WITHDRAWN, F.lit(False))
         base, patches = self._layers()
         if base is None:
-            self._write(_present(rows), version, _BASE)
+            with cached(_present(rows)) as first_rows:
+                self._write_sized(first_rows, version)
             return
-        if base.buckets == 1 and self._buckets_for(base) > 1:
+        if base.buckets == 1 and self._buckets_for(self._bytes(base)) > 1:
             self._rewrite_base(base, patches)
         elif len(patches) >= MAX_PATCHES:
             self._merge_patches(base, patches)
@@ -128,10 +154,15 @@ class KeyedTable:
             self._write(self._net_changes(patches), patches[0].version, _MERGED)
 
     def _rewrite_base(self, base: _Layer, patches: list[_Layer]) -> None:
-        self._write(self.read(), self.version(), _BASE, self._buckets_for(base, *patches))
+        self._write_sized(self.read(), self.version(), self._bytes(base, *patches))
+
+    def _write_sized(self, rows: DataFrame, version: int, size: int | None = None) -> None:
+        if size is None:
+            size = rows.agg(size_in_bytes(rows)).first()[0] // _COMPRESSION
+        self._write(rows, version, _BASE, self._buckets_for(size))
 
-    def _buckets_for(self, *layers: _Layer) -> int:
-        needed = math.ceil(self._bytes(*layers) / BUCKET_BYTES.of(self.spark))
+    def _buckets_for(self, size: int) -> int:
+        needed = math.ceil(size / BUCKET_BYTES.of(self.spark))
         return max(needed, self.spark.sparkContext.defaultParallelism) if needed > 2 else 1
 
     def _bytes(self, *layers: _Layer) -> int:
@@ -161,10 +192,13 @@ class KeyedTable:
                 yield layer
 
     def _listed_layers(self) -> list[_Layer]:
-        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.root))
-        layers = [
-            _Layer(int(m[1]), m[2], int(m[3]), files.child(self.root, m[0])) for m in matches if m
-        ]
+        layers = self._listing
+        if layers is None:
+            names = files.list_names(self.spark, self.root)
+            layers = [
+                _Layer(int(found[1]), found[2], int(found[3]), files.child(self.root, found[0]))
+                for found in filter(None, map(_FOLDER_NAME.fullmatch, names))
+            ]
         return sorted(layers, key=lambda x: (-x.version, -_KINDS.index(x.kind), -x.buckets))
 
     def _next_version(self, wanted: int | None) -> int:
@@ -189,6 +223,28 @@ class KeyedTable:
             typed.write.options(**_MARK_COMPLETE).parquet(folder)
         else:
             write_bucketed(typed, folder, self.key, buckets, **_MARK_COMPLETE)
+        if self._listing is not None:
+            self._listing.append(_Layer(version, kind, buckets, folder))
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of the keys, which are themselves stored or cached.
+
+    Few keys spare the rows a shuffle. If the first key column is an id, its values or their range
+    also become a filter, by which the scan skips buckets, files and row groups.
+    """
+    name = keys.columns[0]
+    is_id = isinstance(keys.schema[name].dataType, IntegralType)
+    lead = F.col(name) if is_id else F.lit(0)
+    figures = keys.agg(size_in_bytes(keys), F.count("*"), F.min(lead), F.max(lead))
+    size, count, low, high = figures.first()
+    if is_id and count <= LISTED_KEYS:
+        nearby = lead.isin([value for (value,) in keys.select(name).collect()])
+    else:
+        nearby = lead.between(F.lit(low), F.lit(high))
+    if size <= BROADCAST_BYTES.of(keys.sparkSession):
+        keys = F.broadcast(keys)
+    return stored.where(nearby).join(keys, keys.columns, "left_semi").select(*stored.columns)
 
 
 def _present(changes: DataFrame) -> DataFrame:

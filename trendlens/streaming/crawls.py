@@ -26,8 +26,8 @@ def follow_landed_pages(
 
     Unlike a batch load this applies no stop rule, as a missing page may yet arrive.
     """
-    own = pages.where(F.col("crawler") == store.crawler.name)
-    query = start(store.crawler.normalize(own), folder, lambda batch, _: store.upsert(batch), every)
+    records = store.crawler.normalize(pages.where(F.col("crawler") == store.crawler.name))
+    query = start(records, folder, lambda batch, _: store.upsert(batch), every, store.table)
     return LiveTable(query, store.read)
 
 
@@ -80,7 +80,7 @@ def follow_crawl_sessions(
                 sessions.upsert(_merge_spans(touched, bursts, gap), number + 1)
 
     requests = pages.select("request_id", "run_id", "fetched_at", "status")
-    query = start(requests.dropDuplicates(["request_id"]), folder, apply, every)
+    query = start(requests.dropDuplicates(["request_id"]), folder, apply, every, sessions)
     return LiveTable(query, sessions.read)
 
 

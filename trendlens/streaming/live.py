@@ -1,6 +1,7 @@
 """Running a stream into a stored table."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,18 +36,30 @@ def job_table(
 
 
 def start(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None,
+    *tables: KeyedTable,
 ) -> StreamingQuery:
     """Call ``apply`` with the new or updated rows of each batch, and with the batch's number.
 
     With an interval such as ``"5 minutes"`` the stream runs until it is stopped. Without one it
-    works off the input that has landed and then ends, which suits a scheduler.
+    works off the input that has landed and then ends, which suits a scheduler. The ``tables`` that
+    ``apply`` writes are listed once per batch.
     """
+
+    def apply_to_tables(batch: DataFrame, number: int) -> None:
+        with ExitStack() as listings:
+            for table in tables:
+                listings.enter_context(table.listed_once())
+            apply(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", files.child(folder, PROGRESS))
-        .foreachBatch(apply)
+        .foreachBatch(apply_to_tables)
         .trigger(**trigger)
         .start()
     )
@@ -57,5 +70,5 @@ def follow_updates(
 ) -> LiveTable:
     """Upsert the changed rows of a streaming aggregate. They are totals, so replays are safe."""
     report = job_table(updates, folder, REPORT, schema, key)
-    query = start(updates, folder, lambda batch, _: report.upsert(batch), every)
+    query = start(updates, folder, lambda batch, _: report.upsert(batch), every, report)
     return LiveTable(query, report.read)

@@ -47,7 +47,7 @@ def follow_cohort_totals(writes: DataFrame, folder: str, every: str | None = Non
         refresh_totals(totals, latest, count_cohorts)
 
     stream = identified(writes).select(*latest.schema.names)
-    return LiveTable(start(stream, folder, apply, every), totals.read)
+    return LiveTable(start(stream, folder, apply, every, latest, totals), totals.read)
 
 
 def follow_top_repos(
@@ -63,7 +63,7 @@ def follow_top_repos(
         leaders.replace(top_k(contenders, [F.desc("stars"), "id"], k), latest.version())
 
     stream = identified(writes).withColumn("stars", or_zero("stars")).select(*latest.schema.names)
-    return LiveTable(start(stream, folder, apply, every), leaders.read)
+    return LiveTable(start(stream, folder, apply, every, latest, leaders), leaders.read)
 
 
 def follow_new_repos(
@@ -81,7 +81,7 @@ def follow_new_repos(
         refresh_totals(report, first, _count_discoveries)
 
     stream = identified(writes).select(*first.schema.names)
-    return LiveTable(start(stream, folder, apply, every), report.read)
+    return LiveTable(start(stream, folder, apply, every, first, report), report.read)
 
 
 def follow_star_milestones(
