@@ -22,7 +22,6 @@ logger = logging.getLogger(__name__)
 ANALYSIS_INPUT = pick(
     COMPACT_RECORD, "id", "name", "language", "created_year", "topics", "stars", "forks"
 )
-MANIFEST = schema_of(result=TEXT, row_count=LONG, control_total=DOUBLE, bytes=LONG)
 PREVIEW_ROWS = 20
 
 
@@ -62,23 +61,26 @@ def publish_results(repos: DataFrame, output: str, profile: Profile = LENIENT) -
     """Write the profile's results side by side and return their manifest.
 
     The cohort table is computed once for all results that derive from it, and the manifest's
-    figures are taken from the rows as they are written.
+    figures are taken from the rows as they are written. Control totals are exact integers, unless
+    one of the profile's results has a fractional one.
     """
     spark = repos.sparkSession
+    kind = LONG if all(result.has_whole_control() for result in profile.values()) else DOUBLE
     stats = cohort_stats(repos)
     if sum(result.from_cohorts for result in profile.values()) > 1:
         stats = materialize(stats)
 
     def publish(name: str) -> tuple:
         result, folder, written = profile[name], files.child(output, name), Observation()
-        rows = result.compute(stats if result.from_cohorts else repos).observe(
-            written, F.count("*").alias("rows"), total(result.control).alias("control")
-        )
-        ndjson.write_result(rows, folder)
+        rows = result.compute(stats if result.from_cohorts else repos)
+        control = total(F.col(result.control).cast(kind)).alias("control")
+        ndjson.write_result(rows.observe(written, F.count("*").alias("rows"), control), folder)
         figures = written.get
         logger.info("wrote %d rows to %s", figures["rows"], folder)
-        return name, figures["rows"], float(figures["control"]), files.folder_bytes(spark, folder)
+        return name, figures["rows"], figures["control"], files.folder_bytes(spark, folder)
 
     with ThreadPoolExecutor(len(profile)) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in profile]
-        return literal_table(spark, [job.result() for job in jobs], MANIFEST)
+        entries = [job.result() for job in jobs]
+    manifest = schema_of(result=TEXT, row_count=LONG, control_total=kind, bytes=LONG)
+    return literal_table(spark, entries, manifest)

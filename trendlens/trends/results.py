@@ -18,6 +18,11 @@ class Result:
     schema: StructType
     control: str
     from_cohorts: bool = True
+    control_is_count: bool = False
+
+    def has_whole_control(self) -> bool:
+        """Whether the control column holds integers, or counts that are shown as doubles."""
+        return self.control_is_count or self.schema[self.control].dataType != DOUBLE
 
 
 Profile = Mapping[str, Result]
@@ -50,6 +55,7 @@ LENIENT: Profile = {
             growth_stars_pct=DOUBLE,
         ),
         "prev_year_stars",
+        control_is_count=True,
     ),
     "top_repos": Result(lenient.top_repos, _TOP_REPOS, "stars", from_cohorts=False),
     "market_share": Result(
