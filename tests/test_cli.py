@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.building import at, cell, land, page
+from tests.building import at, cell, land, page, write
 from trendlens.catalog import all_queries
 from trendlens.cli import main
 
@@ -44,6 +44,45 @@ def test_seed_load_export_analyze_and_serve(tmp_path, capsys):
     ]
 
 
+def test_a_load_reports_on_each_search_and_its_store_can_be_searched(tmp_path, capsys):
+    items = [{"id": id, "full_name": f"acme/{id}", "stargazers_count": id} for id in range(102)]
+    pages = [page(1, 1, items[:100]), page(2, 2, [*items[99:], {}])]
+    landing = write_json(tmp_path / "pages.json", pages * 2)
+    grid, store = write_json(tmp_path / "grid.json", [cell()]), tmp_path / "store"
+    run("load", landing, grid, store, "--format", "json", "--reports", tmp_path / "reports")
+    assert "|1|cohort|2020|Go|2|104|103|102|" in capsys.readouterr().out.replace(" ", "")
+    progress = read_json(tmp_path / "reports" / "progress")
+    assert sorted((row["page"], row["search_total"]) for row in progress) == [(1, 100), (2, 103)]
+
+    run("search", store, "Go", 2020, "--pages", 2, "--output", tmp_path / "found")
+    assert [tuple(row.values()) for row in read_json(tmp_path / "found")] == [
+        (1, 2, 1, "acme/1", 1, 102),
+        (0, 2, 2, "acme/0", 0, 102),
+    ]
+
+
+def test_a_plain_export_is_profiled_and_quarantined(tmp_path, capsys):
+    export, reports = tmp_path / "repos.json", tmp_path / "reports"
+    # The cut-off line is made up for the test.
+    export.write_text('{"id":1,"language":"Go","created_year":2020,"stars":1}\n\n{"id":\n')
+    for _ in range(2):
+        run("audit", export, reports)
+    assert "[created_year, id, language, stars]" in capsys.readouterr().out
+    found = sorted(tuple(row.values()) for row in read_json(reports / "quarantine"))
+    assert found == [(2, "blank", ""), (3, "broken", '{"id":')]
+    run("compact", reports)
+    assert set(capsys.readouterr().out.split()) == set(map(str, reports.glob("_replaced/*")))
+
+
+def test_compact_lists_what_a_stream_no_longer_needs(tmp_path, capsys):
+    for id in range(3):
+        landing = land(tmp_path, "repo_snapshots", [write(id, id, at(days=id))])
+    run("follow", "top_repos", landing, tmp_path / "job", "--files-per-batch=1")
+    capsys.readouterr()
+    run("compact", tmp_path / "job")
+    assert capsys.readouterr().out.split() == [str(min((tmp_path / "job" / "report").iterdir()))]
+
+
 def test_a_streamed_detailed_store_exports_in_the_shape_that_analyses_read(tmp_path):
     for id in (1, 2):
         item = {"id": 1, "name": "kit", "full_name": f"owner{id}/kit"}
@@ -78,7 +117,7 @@ def test_accounts_are_found_in_any_letter_case(tmp_path):
 
 
 def test_a_search_takes_its_language_year_and_pages(sample_dir, tmp_path):
-    run("search", sample_dir, "Java", 2024, "--pages", 1, "--output", tmp_path)
+    run("search-log", sample_dir, "Java", 2024, "--pages", 1, "--output", tmp_path)
     found = read_json(tmp_path)
     assert {(row["page"], row["total_count"]) for row in found} == {(1, len(found))}
 

@@ -11,8 +11,11 @@ from trendlens.catalog import all_queries
 from trendlens.dashboard import feeds
 from trendlens.history.queries import search_repos
 from trendlens.plans.analyze import PREVIEW_ROWS, analyze_export
+from trendlens.plans.audit import audit_export
 from trendlens.plans.ingest import CRAWLERS, RepoStore, load_landed_pages
 from trendlens.plans.refresh import refresh
+from trendlens.plans.retention import obsolete_folders
+from trendlens.plans.search import search_store
 from trendlens.plans.transfer import export_for_analysis, seed_from_export
 from trendlens.schemas import EXPORT_LINE, SEARCH_PAGE, SNAPSHOT, USER_LOOKUP, pick
 from trendlens.session import build_session
@@ -39,6 +42,8 @@ _ARGUMENTS = {
     "store": {"help": "the folder of the repository store"},
     "export": {"help": "repository records as newline-delimited JSON"},
     "results": {"help": "the folder that holds one folder per trend result"},
+    "reports": {"help": "the folder that gets one folder per report"},
+    "location": {"help": "the folder of a store, of a stream, of results or of a refresh"},
     "folder": {"help": "the job's own folder; use the same one to rerun or resume"},
     "data_dir": {"help": "a folder with the input tables, each as NAME.parquet"},
     "logins": {"nargs": "+", "help": "accounts, in any letter case"},
@@ -46,7 +51,8 @@ _ARGUMENTS = {
     "year": {"type": int},
     "feed": {"choices": ["summary", *feeds.FEEDS]},
     "table": {"choices": list(LIVE_TABLES)},
-    "--store": {"help": "the repository store, for the tables store and new_repos"},
+    "--store": {"help": "the folder of the repository store"},
+    "--reports": {"help": "also write the figures per page and per search into this folder"},
     "--crawler": {"choices": list(CRAWLERS), "default": "compact"},
     "--profile": {"choices": list(PROFILES), "default": "lenient"},
     "--format": {"default": "parquet", "help": "the file format of the input (default: parquet)"},
@@ -76,9 +82,10 @@ def _seed(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Upsert landed search responses into a store."""
-    crawler = CRAWLERS[args.crawler]
-    load_landed_pages(spark, args.landing, args.grid, args.store, crawler, args.format)
+    """Upsert landed search responses into a store, and show what each search loaded."""
+    locations, crawler = (args.landing, args.grid, args.store), CRAWLERS[args.crawler]
+    totals = load_landed_pages(spark, *locations, crawler, args.format, args.reports).totals()
+    totals.orderBy("run_id", "query_year", "query_language").show(args.rows, truncate=False)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -86,6 +93,13 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_for_analysis(_store(spark, args), args.export)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Profile an export, quarantine its unsound lines and, given a store, compare it with that."""
+    audit = audit_export(spark, args.export, args.store, args.reports, CRAWLERS[args.crawler])
+    audit.profile.show(truncate=False, vertical=True)
+    audit.summary.where("section IN ('quarantine', 'store')").show(truncate=False)
+
+
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Compute the seven trend results from an export."""
     analysis = analyze_export(spark, args.export, args.results, PROFILES[args.profile])
@@ -117,7 +131,13 @@ def _user(spark: SparkSession, args: Namespace) -> None:
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
-    """Deliver pages of the most-starred repositories of a language and creation year."""
+    """Deliver pages of the most-starred stored repositories of a language and creation year."""
+    crawler = CRAWLERS[args.crawler]
+    _deliver(search_store(spark, args.store, args.language, args.year, args.pages, crawler), args)
+
+
+def _search_log(spark: SparkSession, args: Namespace) -> None:
+    """Answer such a search from the write log of a data folder."""
     _deliver(search_repos(spark, args.data_dir, args.language, args.year, args.pages), args)
 
 
@@ -133,10 +153,10 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a store as one Parquet folder, and list the folders that it no longer needs."""
-    table = _store(spark, args).table
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    """Rewrite any store at a location as one folder, and list all that is no longer needed."""
+    for crawler in CRAWLERS.values():
+        RepoStore(spark, args.location, crawler).table.compact()
+    print(*obsolete_folders(spark, args.location), sep="\n")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -168,18 +188,21 @@ def _parser() -> ArgumentParser:
 
     queries = all_queries()
     known = {**_ARGUMENTS, "name": {"choices": list(queries), "metavar": "name"}}
+    loading = ["--crawler", "--format"]
     delivery = ["--rows", "--output"]
-    streaming = ["--store", "--crawler", "--format", "--every", "--files-per-batch", "--rows"]
+    streaming = ["--store", *loading, "--every", "--files-per-batch", "--rows"]
     command("seed", _seed, "export", "store")
-    command("load", _load, "landing", "grid", "store", "--crawler", "--format")
+    command("load", _load, "landing", "grid", "store", *loading, "--reports", "--rows")
     command("export", _export, "store", "export", "--crawler")
+    command("audit", _audit, "export", "reports", "--store", "--crawler")
     command("analyze", _analyze, "export", "results", "--profile", "--rows")
-    command("refresh", _refresh, "landing", "grid", "store", "folder", "--crawler", "--format")
+    command("refresh", _refresh, "landing", "grid", "store", "folder", *loading)
     command("feed", _feed, "feed", "results", *delivery)
     command("user", _user, "landing", "logins", "--format", *delivery)
-    command("search", _search, "data_dir", "language", "year", "--pages", *delivery)
+    command("search", _search, "store", "language", "year", "--crawler", "--pages", *delivery)
+    command("search-log", _search_log, "data_dir", "language", "year", "--pages", *delivery)
     command("follow", _follow, "table", "landing", "folder", *streaming)
-    command("compact", _compact, "store", "--crawler")
+    command("compact", _compact, "location")
     by_name = command("query", _query, "name", "data_dir", *delivery)
     by_name.formatter_class = RawDescriptionHelpFormatter
     listing = [f"  {name:29}{query.__doc__}" for name, query in queries.items()]

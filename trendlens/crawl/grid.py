@@ -22,37 +22,39 @@ def configured_years(grid: DataFrame) -> range:
 def select_cohorts(repos: DataFrame, grid: DataFrame) -> DataFrame:
     """The repositories whose language, matched exactly, and ``year`` some crawler searches."""
     placed = in_cohorts(repos)
-    return placed.join(_cells(grid), COHORT, "left_semi").select(*placed.columns)
+    return placed.join(cells(grid), COHORT, "left_semi").select(*placed.columns)
 
 
 def top_repos_per_cohort(repos: DataFrame, grid: DataFrame) -> DataFrame:
     """What a crawl of the store would keep: each cell's most-starred repositories, in pages."""
-    deepest = grid.agg(or_zero(F.max(_capacity()))).first()[0]
+    deepest = grid.agg(or_zero(F.max(capacity()))).first()[0]
     candidates = select_cohorts(repos, grid).select("id", *COHORT, "name", "stars")
     page = page_of("position", PER_PAGE).alias("page")
     return (
         top_n_per_group(candidates, COHORT, [F.desc("stars"), "id"], deepest)
-        .join(_cells(grid), COHORT)
-        .where(F.col("position") <= _capacity())
+        .join(cells(grid), COHORT)
+        .where(F.col("position") <= capacity())
         .select("cell_id", "id", *COHORT, "position", page, "name", "stars")
     )
 
 
 def grid_coverage(repos: DataFrame, grid: DataFrame) -> DataFrame:
     """Stored repositories and stars for every cell, and whether it has reached its page limit."""
-    filled = _cells(grid).join(cohort_stats(repos), COHORT, "left")
+    filled = cells(grid).join(cohort_stats(repos), COHORT, "left")
     return filled.select(
         "cell_id",
         *CELL,
         or_zero("rows").alias("repo_count"),
         or_zero("stars").alias("stars_sum"),
-        (or_zero("rows") >= _capacity()).alias("at_cap"),
+        (or_zero("rows") >= capacity()).alias("at_cap"),
     )
 
 
-def _cells(grid: DataFrame) -> DataFrame:
+def cells(grid: DataFrame) -> DataFrame:
+    """The grid, with the cohort that each cell searches."""
     return grid.withColumns({"language": F.col("query_language"), "year": F.col("query_year")})
 
 
-def _capacity() -> Column:
+def capacity() -> Column:
+    """The most repositories that a cell's pages hold."""
     return F.col("max_pages").cast("long") * PER_PAGE

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlens.crawl import grid, records, reports, responses
+from trendlens.crawl import grid, ranges, records, reports, responses
 from trendlens.sources.tables import read_table
 
 
@@ -28,12 +28,12 @@ def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records received and written per loaded page, with running totals."""
-    return reports.ingest_progress(_pages(spark, data_dir), _grid(spark, data_dir))
+    return reports.ingest_progress(_accepted(spark, data_dir))
 
 
 def ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run loaded, with subtotals."""
-    return reports.ingest_totals(_pages(spark, data_dir), _grid(spark, data_dir))
+    return reports.ingest_totals(_accepted(spark, data_dir))
 
 
 def store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,16 @@ def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.grid_coverage(read_table(spark, data_dir, "repos"), _grid(spark, data_dir))
 
 
+def plan_search_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configured search, split into ranges of creation dates that fit under its result cap."""
+    writes = read_table(spark, data_dir, "repo_snapshots")
+    return ranges.plan_search_ranges(writes, _grid(spark, data_dir))
+
+
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.accepted_requests(_pages(spark, data_dir), _grid(spark, data_dir))
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_pages", spread=True)
 

@@ -34,12 +34,12 @@ def accepted_pages(pages: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def ingest_progress(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    """Items received and written per loaded request, with running totals per search and run.
+def ingest_progress(accepted: DataFrame) -> DataFrame:
+    """Items received and written per accepted request, with running totals per search and run.
 
     ``written`` counts writes, so an id that comes again is counted again.
     """
-    progress = accepted_requests(pages, grid).select(
+    progress = accepted.select(
         "request_id",
         *SEARCH,
         "page",
@@ -55,8 +55,8 @@ def ingest_progress(pages: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def ingest_totals(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    """What each run loaded per cohort, per year and in all."""
+def ingest_totals(accepted: DataFrame) -> DataFrame:
+    """What each run's accepted requests loaded per cohort, per year and in all."""
     keys = ["run_id", "query_year", "query_language"]
     level = (
         F.when(F.grouping("query_year") == 1, "run")
@@ -70,8 +70,7 @@ def ingest_totals(pages: DataFrame, grid: DataFrame) -> DataFrame:
         "distinct_repos": F.count_distinct("id"),
     }
     return (
-        accepted_requests(pages, grid)
-        .select(*keys, F.posexplode("ids").alias("index", "id"))
+        accepted.select(*keys, F.posexplode("ids").alias("index", "id"))
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(level.alias("level"), *[figure.alias(name) for name, figure in figures.items()])
         .select("run_id", "level", "query_year", "query_language", *figures)

@@ -107,3 +107,9 @@ def accepted_requests(pages: DataFrame, grid: DataFrame) -> DataFrame:
         .select("request_id", *SEARCH, "page", "fetched_at", F.col("payload.items.id").alias("ids"))
     )
     return before_first_gap(materialize(good.dropDuplicates(["request_id"])))
+
+
+def requests_of(records: DataFrame) -> DataFrame:
+    """Records gathered back into rows like those of ``accepted_requests``, a page to a row."""
+    items = F.sort_array(F.collect_set(F.struct("position", "id")))
+    return records.groupBy("request_id", *SEARCH, "page", "fetched_at").agg(items["id"].alias("ids"))

@@ -1,6 +1,7 @@
 """The crawl queries stated independently in DuckDB SQL, for the tests to compare with."""
 
 from trendlens.exports.sql import json_of_type
+from trendlens.history.sql import LATEST
 
 _CELL = "crawler, query_language, query_year"
 _SEARCH = f"run_id, {_CELL}"
@@ -203,3 +204,28 @@ SELECT cell_id, {_CELL}, count(id) AS repo_count, coalesce(sum(stars), 0)::BIGIN
        count(id) >= max_pages * 100 AS at_cap
 FROM search_grid LEFT JOIN repos ON {_IN_CELL} GROUP BY cell_id, {_CELL}, max_pages
 """
+
+PLAN_SEARCH_RANGES = f"""
+WITH RECURSIVE created AS (
+    SELECT language, timezone('UTC', created_at)::DATE AS day, count(*) AS n FROM {LATEST}
+    GROUP BY ALL
+), days AS MATERIALIZED (
+    SELECT c.*, coalesce(n, 0) AS own,
+           sum(coalesce(n, 0)) OVER (PARTITION BY cell_id ORDER BY c.day)::BIGINT AS so_far
+    FROM (
+        SELECT *, make_date(query_year, 1, 1) + unnest(range(366))::INT AS day FROM search_grid
+    ) c LEFT JOIN created ON created.day = c.day AND language = query_language
+    WHERE year(c.day) = query_year
+), longest AS MATERIALIZED (
+    SELECT a.cell_id, a.day AS first_day, max(b.day) AS last_day, a.crawler, a.query_language,
+           max(b.so_far - a.so_far + a.own) AS repo_count, a.own > 100 * a.max_pages AS over_cap
+    FROM days a JOIN days b ON a.cell_id = b.cell_id AND b.day >= a.day
+    WHERE b.day = a.day OR b.so_far - a.so_far + a.own <= 100 * a.max_pages
+    GROUP BY ALL
+), chain AS (
+    SELECT * FROM longest WHERE dayofyear(first_day) = 1
+    UNION ALL
+    SELECT l.* FROM chain c JOIN longest l ON l.cell_id = c.cell_id AND l.first_day = c.last_day + 1
+)
+SELECT * FROM chain
+"""

@@ -24,16 +24,20 @@ REQUIRED_VALUES = {
 RECONCILED_FIELDS = ("name", "language", "created_year", "stars", "forks")
 
 
-def profile(lines: DataFrame) -> DataFrame:
-    """One row: the number of records, their field names, their years and the first languages."""
+def facets(lines: DataFrame) -> DataFrame:
+    """The records, tallied by their ``keys``, ``year`` and ``language`` and stored for reuse."""
     fields = F.col("fields")
-    facets = _objects(lines).select(
+    described = _objects(lines).select(
         "line_id",
         F.map_keys(fields).alias("keys"),
         whole_number(fields["created_year"], INT).alias("year"),
         fields["language"].try_cast(TEXT).alias("language"),
     )
-    seen = materialize(_tally(facets, "keys", "year", "language"))
+    return materialize(_tally(described, "keys", "year", "language"))
+
+
+def profile(seen: DataFrame) -> DataFrame:
+    """One row from ``facets``: the number of records, their fields, years and first languages."""
     first_languages = (
         seen.where(F.col("language").isNotNull())
         .groupBy("language")
@@ -120,14 +124,19 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def reconcile(lines: DataFrame, repos: DataFrame) -> DataFrame:
     """The ids that the export or the store lacks, that differ, or that were exported twice.
 
-    Of several records for one id, the last in the export is compared.
+    Of several records for one id, the last in the export is compared. ``first_line_id`` tells
+    where the first of them stands.
     """
     values = F.struct(*RECONCILED_FIELDS)
     exported = (
         parse_records(lines, pick(COMPACT_RECORD, "id", *RECONCILED_FIELDS), keep=["line_id"])
         .where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.count("*").alias("export_lines"), F.max_by(values, "line_id").alias("exported"))
+        .agg(
+            F.count("*").alias("export_lines"),
+            F.min("line_id").alias("first_line_id"),
+            F.max_by(values, "line_id").alias("exported"),
+        )
     )
     in_export, in_store = F.col("exported"), F.col("stored")
     on_both_sides = in_export.isNotNull() & in_store.isNotNull()
@@ -150,6 +159,7 @@ def reconcile(lines: DataFrame, repos: DataFrame) -> DataFrame:
             status.alias("status"),
             or_zero("export_lines").alias("export_lines"),
             changed.alias("changed_fields"),
+            "first_line_id",
         )
         .where(F.col("status").isNotNull())
     )

@@ -30,13 +30,14 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's records that have a language and a year, read with a discovered schema."""
-    found = records.strict_records(ndjson.read_lines(spark, unpack_export(spark, data_dir)))
+    lines = ndjson.read_lines(spark, unpack_export(spark, data_dir))
+    found = records.strict_records(lines, ["id", "name", "stars", "forks"])
     return found.select("id", "name", "language", "year", "stars", "forks")
 
 
 def profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the export: records, field names, years and languages."""
-    return quality.profile(_lines(spark, data_dir))
+    return quality.profile(quality.facets(_lines(spark, data_dir)))
 
 
 def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def export_quarantine(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the export and the store disagree."""
-    return quality.reconcile(_lines(spark, data_dir), read_table(spark, data_dir, "repos"))
+    stored = read_table(spark, data_dir, "repos")
+    return quality.reconcile(_lines(spark, data_dir), stored).drop("first_line_id")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendlens.crawl import records
-from trendlens.crawl.responses import SEARCH, before_first_gap, once_each, within_grid
+from trendlens.crawl import records, reports
+from trendlens.crawl.responses import SEARCH, before_first_gap, requests_of, within_grid
+from trendlens.functions.numbers import total
 from trendlens.plans.upkeep import upsert_latest
 from trendlens.schemas import COMPACT_RECORD, DETAILED_RECORD, GRID_CELL, SEARCH_PAGE, extend
-from trendlens.sources import files
+from trendlens.sources import files, ndjson
 from trendlens.sources.keyed_table import KeyedTable
-from trendlens.sources.scratch import materialize
+from trendlens.sources.scratch import materialize, materialize_observing
 from trendlens.sources.tables import read_landed, spread_over_cores
 
 logger = logging.getLogger(__name__)
@@ -46,22 +47,30 @@ class RepoStore:
         schema = extend(crawler.schema, **records.WRITE_ORDER_TYPES)
         self.table = KeyedTable(spark, files.child(location, crawler.name), schema, ["id"])
 
-    def seed(self, repos: DataFrame) -> None:
+    def seed(self, repos: DataFrame, input_bytes: int | None = None) -> None:
         """Start a new store from existing records, which any response will overrule.
 
         A store that already has content is left as it is, so this is safe to repeat.
         """
         if self.table.version() == 0:
-            self.table.replace(repos.withColumns(dict.fromkeys(records.WRITE_ORDER, F.lit(None))))
+            undated = repos.withColumns(dict.fromkeys(records.WRITE_ORDER, F.lit(None)))
+            self.table.seed(undated, input_bytes)
 
     def upsert(self, batch: DataFrame) -> None:
         """Store each id's last record of the batch, unless a later one is already stored."""
-        upsert_latest(self.table, batch.where(F.col("id").isNotNull()), records.WRITE_ORDER)
+        with self.table.listed_once():
+            upsert_latest(self.table, batch.where(F.col("id").isNotNull()), records.WRITE_ORDER)
 
     def read(self) -> DataFrame:
         """The stored records."""
         return self.table.read().select(*self.crawler.schema.names)
 
+    def read_existing(self) -> DataFrame:
+        """The stored records. A missing store is an error, as its location may be mistyped."""
+        if self.table.version() == 0:
+            raise FileNotFoundError(f"there is no store at {self.table.root}")
+        return self.read()
+
 
 @dataclass(frozen=True)
 class Load:
@@ -71,6 +80,20 @@ class Load:
     without_id: int
     store_size: int
     store: RepoStore
+    requests: DataFrame
+
+    def progress(self) -> DataFrame:
+        """Items received and written per loaded page, with running totals."""
+        return reports.ingest_progress(self.requests)
+
+    def totals(self) -> DataFrame:
+        """What each run loaded per search, per year and in all."""
+        return reports.ingest_totals(self.requests)
+
+    def write_reports(self, folder: str) -> None:
+        """Write both reports into subfolders of their names, in place of earlier ones."""
+        ndjson.write_result(self.progress(), files.child(folder, "progress"))
+        ndjson.write_result(self.totals(), files.child(folder, "totals"))
 
 
 def load_landed_pages(
@@ -80,11 +103,12 @@ def load_landed_pages(
     store: str,
     crawler: Crawler = COMPACT,
     file_format: str = "parquet",
+    report_folder: str | None = None,
 ) -> Load:
     """Upsert the records of the crawler's accepted responses, creating the store if need be.
 
     Each body is read and parsed once, and none is shuffled. The store changes in one step at the
-    end, so a stopped load can simply be run again.
+    end, so a stopped load can simply be run again. Its reports come from the same parse.
     """
     is_own = F.col("crawler") == crawler.name
     landed = read_landed(spark, landing, SEARCH_PAGE, file_format)
@@ -92,10 +116,15 @@ def load_landed_pages(
     cells = read_landed(spark, grid, GRID_CELL, file_format).where(is_own)
     offered = crawler.normalize(within_grid(pages, cells), keep=[*SEARCH, "page"])
     batch = before_first_gap(materialize(offered))
-    written, without_id = once_each(batch).agg(F.count("id"), F.count_if(F.isnull("id"))).first()
+    with_id = F.size(F.array_compact("ids"))
+    requests, seen = materialize_observing(
+        requests_of(batch), written=total(with_id), without_id=total(F.size("ids") - with_id)
+    )
     target = RepoStore(spark, store, crawler)
     target.upsert(batch)
-    load = Load(written, without_id, target.read().count(), target)
+    load = Load(seen["written"], seen["without_id"], target.read().count(), target, requests)
+    if report_folder:
+        load.write_reports(report_folder)
     logger.info(
         "wrote %d records and skipped %d without an id; the store holds %d",
         load.written,

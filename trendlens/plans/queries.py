@@ -1,7 +1,6 @@
 """The jobs, run on the tables of a data folder with their output in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendlens.exports.queries import unpack_export
 from trendlens.history.current import as_compact, latest_writes
@@ -10,7 +9,9 @@ from trendlens.operators.keyed import KEPT
 from trendlens.plans import analyze, ingest
 from trendlens.plans.cohort_counts import merge_and_recount
 from trendlens.plans.refresh import refresh
+from trendlens.plans.search import search_cells
 from trendlens.plans.upkeep import upsert_columns
+from trendlens.sources import files
 from trendlens.sources.keyed_table import KeyedTable
 from trendlens.sources.scratch import scratch_folder
 from trendlens.sources.tables import read_table, table_location
@@ -21,7 +22,8 @@ from trendlens.trends.results import COHORT_COUNTS, LENIENT, STRICT, Profile
 def seeded_store(spark: SparkSession, data_dir: str) -> str:
     """Start a compact store from the folder's repositories, and return its location."""
     location = scratch_folder(spark, "store")
-    ingest.RepoStore(spark, location).seed(read_table(spark, data_dir, "repos"))
+    repos = read_table(spark, data_dir, "repos")
+    ingest.RepoStore(spark, location).seed(repos, _repos_bytes(spark, data_dir))
     return location
 
 
@@ -37,10 +39,23 @@ def ingest_detailed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_landed_pages(spark, *_crawl(data_dir), store, ingest.DETAILED).store.read()
 
 
+def load_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both crawlers' responses, with reports, and answer their searches from the stores."""
+    store, reports = seeded_store(spark, data_dir), scratch_folder(spark, "reports")
+
+    def load_and_answer(crawler: ingest.Crawler) -> DataFrame:
+        folder = files.child(reports, crawler.name)
+        load = ingest.load_landed_pages(
+            spark, *_crawl(data_dir), store, crawler, report_folder=folder
+        )
+        return search_cells(load.store, read_table(spark, data_dir, "search_grid"))
+
+    return load_and_answer(ingest.COMPACT).union(load_and_answer(ingest.DETAILED))
+
+
 def analyze_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the default analysis, whose control totals are all whole numbers."""
-    manifest = _analyze(spark, data_dir, LENIENT)
-    return manifest.withColumn("control_total", F.col("control_total").cast("long"))
+    return _analyze(spark, data_dir, LENIENT)
 
 
 def analyze_export_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +71,14 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the latest detailed records are merged in, with what happened to each row."""
-    store = _scratch_store(read_table(spark, data_dir, "repos"))
+    store = _scratch_store(spark, data_dir, "*")
     actions = broadcast_if_small(upsert_columns(store, _detailed_batch(spark, data_dir)))
     return store.read().join(actions, "id", "left").fillna(KEPT, ["action"])
 
 
 def refresh_cohorts_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How merging the latest detailed records moves the stored cohort counts."""
-    counted = ["id", "language", "created_year", "stars"]
-    store = _scratch_store(read_table(spark, data_dir, "repos").select(*counted))
+    store = _scratch_store(spark, data_dir, "id", "language", "created_year", "stars")
     counts = KeyedTable(spark, scratch_folder(spark, "counts"), COHORT_COUNTS, COHORT)
     return merge_and_recount(store, counts, _detailed_batch(spark, data_dir))
 
@@ -78,10 +92,14 @@ def _analyze(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
     return analyze.analyze_export(spark, export, output, profile).manifest
 
 
-def _scratch_store(repos: DataFrame) -> KeyedTable:
-    spark = repos.sparkSession
+def _repos_bytes(spark: SparkSession, data_dir: str) -> int:
+    return files.folder_bytes(spark, table_location(data_dir, "repos"))
+
+
+def _scratch_store(spark: SparkSession, data_dir: str, *columns: str) -> KeyedTable:
+    repos = read_table(spark, data_dir, "repos").select(*columns)
     store = KeyedTable(spark, scratch_folder(spark, "store"), repos.schema, ["id"])
-    store.replace(repos)
+    store.seed(repos, _repos_bytes(spark, data_dir))
     return store
 
 

@@ -34,6 +34,24 @@ INGEST_COMPACT_STORE = compact_store_after(ACCEPTED)
 
 INGEST_DETAILED_STORE = _last_records(DETAILED_COLUMNS, ACCEPTED, "detailed")
 
+LOAD_AND_SEARCH = f"""
+WITH stored AS (
+    SELECT 'compact' AS crawler, language AS query_language, created_year AS query_year,
+           id, name AS full_name, stars
+    FROM ({INGEST_COMPACT_STORE})
+    UNION ALL
+    SELECT 'detailed', language, year(timezone('UTC', created_at)), id, full_name, stars
+    FROM ({INGEST_DETAILED_STORE})
+)
+SELECT cell_id, id, crawler, (before // 100 + 1)::INT AS page, (before % 100 + 1)::INT AS position,
+       full_name, stars, count(*) OVER (PARTITION BY cell_id) AS total_count
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY stars DESC NULLS LAST, id) - 1
+                  AS before
+    FROM stored JOIN search_grid USING (crawler, query_language, query_year)
+)
+"""
+
 REFRESH_END_TO_END = with_repos_from(
     INGEST_COMPACT_STORE,
     f"""

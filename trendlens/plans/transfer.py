@@ -1,21 +1,24 @@
 """Moving records between a store and newline-delimited JSON."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.history.current import as_compact, identified
 from trendlens.operators.keyed import latest_by_key
 from trendlens.operators.parsing import parse_records
 from trendlens.plans.ingest import DETAILED, RepoStore
 from trendlens.schemas import COMPACT_RECORD
-from trendlens.sources import ndjson
+from trendlens.sources import files, ndjson
+
+
+def exported_records(store: RepoStore) -> DataFrame:
+    """Either crawler's store in the compact shape that an export has."""
+    records = store.read_existing()
+    return as_compact(records) if store.crawler is DETAILED else records
 
 
 def export_for_analysis(store: RepoStore, export: str) -> None:
-    """Write either crawler's store in the compact shape, in place of any earlier export."""
-    if store.table.version() == 0:
-        raise FileNotFoundError(f"there is no store at {store.table.root}")
-    records = store.read()
-    ndjson.write_result(as_compact(records) if store.crawler is DETAILED else records, export)
+    """Write the store's records in place of any earlier export."""
+    ndjson.write_result(exported_records(store), export)
 
 
 def seed_from_export(spark: SparkSession, export: str, store: str) -> RepoStore:
@@ -23,5 +26,5 @@ def seed_from_export(spark: SparkSession, export: str, store: str) -> RepoStore:
     lines = ndjson.with_place(ndjson.read_lines(spark, export))
     records = identified(parse_records(lines, COMPACT_RECORD, keep=["place"]))
     target = RepoStore(spark, store)
-    target.seed(latest_by_key(records, ["id"], ["place"]))
+    target.seed(latest_by_key(records, ["id"], ["place"]), files.folder_bytes(spark, export))
     return target
