@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import frame
 from tests.comparing import ask_duckdb, bag, rows
-from trendlens.operators import similarity_task
+from trendlens.operators import similarity, similarity_task
 from trendlens.operators.itemsets import frequent_subsets, pair_counts
 from trendlens.operators.similarity import most_similar
 from trendlens.topics import queries
@@ -32,10 +32,10 @@ def jaccard(a, b):
 
 def assert_best_partners(result, sets, k=5, least=0.5):
     found = defaultdict(dict)
-    for id, other, similarity in rows(result):
+    for id, other, score in rows(result):
         assert other != id and other not in found[id]
-        assert similarity == jaccard(sets[id], sets[other])
-        found[id][other] = similarity
+        assert score == jaccard(sets[id], sets[other])
+        found[id][other] = score
     for id, items in sets.items():
         scores = (jaccard(items, sets[other]) for other in sets if other != id)
         best = sorted((score for score in scores if score >= least), reverse=True)[:k]
@@ -78,6 +78,22 @@ def test_a_dense_family_of_near_copies(spark, configure, hot_key_rows):
     assert_best_partners(most_similar(as_frame(spark, sets), 5, 0.5), sets)
 
 
+def test_heavy_groups_are_shared_out_and_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MIN_SHARED_WORK", 1)
+    seekers, share_out = Counter(), similarity._share_out
+
+    def watched(members):
+        parts = share_out(members)
+        seekers.update(rows(parts.where("used = 1 AND bar < 1"), "group"))
+        return parts
+
+    monkeypatch.setattr(similarity, "_share_out", watched)
+    draw = random.Random(1)
+    sets = {id: {f"t{i}" for i in range(14) if draw.random() < 0.8} for id in range(600)}
+    assert_best_partners(most_similar(as_frame(spark, sets), 5, 0.5), sets)
+    assert max(seekers.values()) < seekers.total() / 3
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_similar_repos_are_the_best_there_are(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

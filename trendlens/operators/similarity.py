@@ -20,17 +20,21 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.functions.numbers import total
 from trendlens.operators import similarity_task
 from trendlens.operators.joins import broadcast_if_small, join_lookup
 from trendlens.operators.ranking import top_n_per_group
 from trendlens.operators.skew import hot_keys
 from trendlens.schemas import DOUBLE, LONG, schema_of
 from trendlens.session import HOT_KEY_ROWS, shuffle_partitions
-from trendlens.sources.scratch import as_table, materialize
+from trendlens.sources.scratch import as_table, materialize, materialize_observing
 from trendlens.sources.tables import empty_table
 
 PARTNERS = schema_of(id=LONG, similar_id=LONG, similarity=DOUBLE)
 
+# A group is not shared out below this work: its members times the items that they have left.
+MIN_SHARED_WORK = 10_000_000
+
 # The tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(similarity_task)
 
@@ -94,14 +98,38 @@ def _split(members: DataFrame, depth: int) -> DataFrame:
 
 def _improve(best: DataFrame, members: DataFrame, k: int, depth: int) -> DataFrame:
     """Search every group in a task, and rank what is found together with the ``best`` so far."""
-    # Spark would merge partitions by their bytes, but a few dense groups can be most of the work.
-    tasks = shuffle_partitions(members.sparkSession)
-    grouped = members.repartition(tasks, "group").sortWithinPartitions("group", "size", "id")
+    grouped = _share_out(members).sortWithinPartitions("group", "size", "id")
     found = grouped.mapInArrow(partial(similarity_task.best_partners, k=k, depth=depth), PARTNERS)
     candidates = found.union(best.select(*PARTNERS.names)).repartition("id").distinct()
     return top_n_per_group(candidates, ["id"], [F.desc("similarity"), "similar_id"], k)
 
 
+def _share_out(members: DataFrame) -> DataFrame:
+    """Deal the groups to tasks by estimated work, as a few dense ones can be most of the search.
+
+    A group with more than a task's share goes to several tasks. Each gets the whole group as
+    partners, but seeks partners only for its own part of the members.
+    """
+    items_left = F.sum(F.size("codes") - F.col("used")).cast("double")
+    groups, seen = materialize_observing(
+        members.groupBy("group").agg((F.count("*") * items_left).alias("work")), work=total("work")
+    )
+    usual = shuffle_partitions(members.sparkSession)
+    tasks = min(max(int(seen["work"] / MIN_SHARED_WORK), usual), 3 * usual)
+    share = max(seen["work"] / tasks, MIN_SHARED_WORK)
+    # Fewer groups than there are tasks can exceed a share.
+    heavy = F.broadcast(groups.where(F.col("work") > share))
+    ways = F.coalesce(F.ceil(F.col("work") / share), F.lit(1))
+    is_own = F.pmod(F.xxhash64(F.lit("part"), "id"), ways) == F.col("part")
+    return (
+        members.join(heavy, "group", "left")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), ways - 1)))
+        .repartitionById(tasks, ((F.pmod("group", tasks) + F.col("part")) % tasks).cast("int"))
+        .withColumn("bar", F.when(is_own, F.col("bar")).otherwise(1.0))
+        .select("id", "size", "codes", "bar", "used", F.xxhash64("group", "part").alias("group"))
+    )
+
+
 def _describe(hot: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each hot group's ``smallest`` sets, and whether its hopeful members overfill a task."""
     members = members.join(hot, "group")
