@@ -56,8 +56,8 @@ def test_ids_are_the_tokenizers_own(name):
 def test_odd_rows_can_be_put_together_again(odd_docs, odd_rows, vocabulary):
     sequences = rows(pack_sequences(odd_docs, vocabulary, 100, pad_id=7, group_bytes=400_000))
     parts = defaultdict(list)
-    for _, n_tokens, ids, pieces in sequences:
-        filled = 0
+    for _, n_tokens, content, pieces in sequences:
+        ids, filled = np.frombuffer(content, "<u4").tolist(), 0
         for doc_id, copy, doc_tokens, start, length, offset in pieces:
             assert offset == filled and (length == 100 or start + length == doc_tokens)
             parts[doc_id, copy].append((start, ids[offset : offset + length]))

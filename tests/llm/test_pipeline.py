@@ -54,7 +54,7 @@ def test_stages_pass_on_the_columns_of_odd_rows(spark, odd_docs, odd_dir, name):
 
 
 def test_the_pipeline_packs_odd_rows(spark, odd_dir):
-    sizes = rows(corpus_pipeline.run(spark, odd_dir), F.size("ids"))
+    sizes = rows(corpus_pipeline.run(spark, odd_dir), F.octet_length("ids") / 4)
     assert set(sizes) == {(2048,)}
 
 

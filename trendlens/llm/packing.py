@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.arrow_text import offsets_of
 from trendlens.llm.corpus import keyed
-from trendlens.llm.sharding import BUCKET_BYTES, key_order, scatter
+from trendlens.llm.sharding import key_order, scatter
 from trendlens.llm.tokenizing import Encoder
 
 SEQUENCE = """
-    sequence_id long, n_tokens int, ids array<int>,
+    sequence_id long, n_tokens int, ids binary,
     pieces array<struct<
         doc_id: long, copy: long, doc_tokens: long, start: long, length: long, offset: long
     >>
 """
 
+# A task needs about ten times this much memory to tokenize and pack a group.
+GROUP_BYTES = 16 * 1024 * 1024
+
 # A small corpus is packed in this many groups, unless they would have too few documents each.
 _PARALLEL_GROUPS, _MIN_GROUP_DOCS = 8, 1000
 
@@ -67,13 +70,14 @@ def pack_sequences(
     end_id: int = 1,
     pad_id: int = 0,
     seed: int = 0,
-    group_bytes: int = BUCKET_BYTES,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """Sequences of exactly ``length`` ids, of which the first ``n_tokens`` are not padding.
 
     A document is its text's ids and then ``end_id``. It is cut only if it is longer than a
     sequence, into full sequences and a rest. ``pieces`` says what lies at which ``offset``: the
     ``length`` ids from ``start`` of the document's ``doc_tokens``. Sequence ids have gaps.
+    ``ids`` holds little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
 
     A null or empty text is the end id alone. Rows that share an id, null included, are all packed
     and told apart by ``copy``. Pieces that tie in length go in seeded random order. Other columns
@@ -120,7 +124,7 @@ def _sequences(
     step = max(_TOKENS_PER_BATCH // length, 1)
     for first in range(0, len(first_piece) - 1, step):
         cuts = first_piece[first : first + step + 1]
-        filled = np.full((len(cuts) - 1, length), pad_id, dtype=np.int32)
+        filled = np.full((len(cuts) - 1, length), pad_id, dtype="<u4")
         for piece in range(cuts[0], cuts[-1]):
             row, place = rows[piece], filled[bins[piece] - first, offsets[piece] :][: sizes[piece]]
             content = tokens[bounds[row] + starts[piece] : bounds[row + 1]][: sizes[piece]]
@@ -129,7 +133,7 @@ def _sequences(
             {
                 "sequence_id": (number << 32) + first + np.arange(len(filled)),
                 "n_tokens": np.diff(ends[cuts]).astype(np.int32),
-                "ids": pa.ListArray.from_arrays(np.arange(len(cuts)) * length, filled.ravel()),
+                "ids": [row.tobytes() for row in filled],
                 "pieces": pa.ListArray.from_arrays(cuts - cuts[0], pieces[cuts[0] : cuts[-1]]),
             }
         )

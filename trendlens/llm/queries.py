@@ -1,10 +1,5 @@
 """Each corpus operator with its production settings, on the whole tables of a data folder."""
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +15,6 @@ from trendlens.llm.quality_rules import BASE_RULES, apply_rules
 from trendlens.llm.sharding import write_shards
 from trendlens.llm.simhash import near_duplicate_groups
 from trendlens.llm.tokenizing import read_vocabulary
-from trendlens.schemas import LONG, extend
 from trendlens.sources.files import child
 from trendlens.sources.scratch import scratch_folder
 
@@ -67,10 +61,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = N
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     vocabulary = read_vocabulary(VOCABULARY, tokenizers)
     sequences = pack_sequences(read_documents(spark, data_dir), vocabulary, SEQUENCE_LENGTH, END_ID)
-    piece = sequences.schema["pieces"].dataType.elementType
-    pieces = sequences.mapInArrow(_checked_pieces, extend(piece, sequence_id=LONG, ids_crc32=LONG))
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32(F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length")))
+    return (
+        sequences.select("sequence_id", "ids", F.inline("pieces"))
+        .withColumn("ids_crc32", checksum)
+        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     )
 
 
@@ -120,14 +115,3 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(docs, fit_language_model(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
-
-
-def _checked_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
-        sequences = batch["pieces"].value_parent_indices()
-        ids = batch["ids"].flatten().to_numpy().astype("<u4").reshape(-1, SEQUENCE_LENGTH)
-        places = zip(*(own.to_pylist() for own in (sequences, pieces["offset"], pieces["length"])))
-        sums = [zlib.crc32(ids[row, offset : offset + length]) for row, offset, length in places]
-        pieces = pieces.append_column("sequence_id", batch["sequence_id"].take(sequences))
-        yield pieces.append_column("ids_crc32", pa.array(np.array(sums, dtype=np.int64)))
