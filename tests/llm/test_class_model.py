@@ -25,17 +25,18 @@ def tokens(text):
 
 
 def log_likelihood(bigrams, assigned):
+    """Up to a constant, and less the cost of the classes in use."""
     pairs = class_bigrams(bigrams, assigned, 5)
     inner, totals = (counts[counts > 0] for counts in (pairs, pairs.sum(axis=0)))
-    return inner @ np.log(inner) - 2 * totals @ np.log(totals)
+    return inner @ np.log(inner) - 2 * totals @ np.log(totals) - 10 * len(totals)
 
 
 def test_no_single_move_improves_the_clustering():
-    stream = np.random.default_rng(1).zipf(1.3, 3000) % 25
+    stream = np.random.default_rng(1).integers(6, size=3000).cumsum() % 25
     bigrams = np.zeros((25, 25), dtype=np.int64)
     np.add.at(bigrams, (stream, np.roll(stream, -1)), 1)
     assigned = cluster(bigrams, 5, tolerance=1e-12)
-    assert assigned[0] == 0 and 0 not in assigned[1:]
+    assert assigned[0] == 0 and set(assigned[1:]) == {1, 2, 3, 4}
     for item in range(1, 25):
         for other in range(1, 5):
             moved = np.where(np.arange(25) == item, other, assigned)

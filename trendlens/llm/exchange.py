@@ -10,13 +10,13 @@ def cluster(bigrams: np.ndarray, classes: int, tolerance: float = TOLERANCE) ->
     """A class for each item, given how often each item follows each other.
 
     Sweep by sweep, every item moves to the class in which it makes the counts most likely. Item 0
-    stands for the boundary between texts and has class 0 to itself.
+    stands for the boundary between texts and has class 0 to itself. The others start in one class.
+    Opening another costs a nat for each transition that it adds, as in Akaike's criterion, which
+    keeps items that behave alike from using up the classes.
     """
     sizes = bigrams.sum(axis=0)
     by_size = 1 + np.argsort(-sizes[1:], kind="stable")
-    # The most frequent items start in classes of their own, and all others in the last.
-    assigned = np.zeros(len(sizes), dtype=np.int64)
-    assigned[by_size] = np.minimum(np.arange(1, len(sizes)), classes - 1)
+    assigned = np.minimum(np.arange(len(sizes)), 1)
     pairs = class_bigrams(bigrams, assigned, classes)
     while True:
         gain = sum(_move(item, bigrams, assigned, pairs) for item in by_size[sizes[by_size] > 0])
@@ -51,6 +51,7 @@ def _move(item: int, bigrams: np.ndarray, assigned: np.ndarray, pairs: np.ndarra
     changes = _n_log_n(pairs + after) - terms + _n_log_n(pairs.T + before) - terms.T
     np.fill_diagonal(changes, _n_log_n(inner + after + before + twice) - terms.diagonal())
     gains = changes.sum(axis=1) - 2 * (_n_log_n(totals + size) - _n_log_n(totals))
+    gains[totals == 0] -= 2 * len(pairs)
     best = 1 + gains[1:].argmax()
     assigned[item] = best if gains[best] > gains[old] else old
     shift(assigned[item], 1)
