@@ -34,10 +34,16 @@ def lookup_joiner(
     rows: DataFrame, keys: Sequence[str], lookup_bytes: int, how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
     """Prepare ``rows`` once for joins to any number of lookup tables of at most the given size."""
-    keys = list(keys)
     if lookup_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
-        return lambda lookup: rows.join(F.broadcast(lookup), keys, how)
+        return lambda lookup: rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_joiner(rows, keys, how)
+
 
+def salted_joiner(
+    rows: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """Like ``lookup_joiner``, for lookup tables that grow with the rows and are never broadcast."""
+    keys = list(keys)
     hot = hot_keys(rows, keys)
     if hot is None:
         return lambda lookup: rows.join(lookup, keys, how)
