@@ -238,7 +238,8 @@ def test_a_label_can_win_without_being_any_tokens_favourite(spark):
 
 
 @pytest.mark.parametrize(
-    ("module", "query"), [(popularity, queries.predict_breakouts), (segments, queries.repo_segments)]
+    ("module", "query"),
+    [(popularity, queries.predict_breakouts), (segments, queries.repo_segments)],
 )
 def test_a_fit_that_is_cut_off_is_an_error(spark, sample_dir, monkeypatch, module, query):
     for own in (features, module):

@@ -57,7 +57,7 @@ def test_writes_without_a_hot_repository_are_shuffled_once_for_their_window(plan
     assert below_window.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["approx_cohort_owners", "approx_heavy_topics", "approx_repos_seen"])
+@pytest.mark.parametrize("name", ["cohort_owners", "heavy_topics", "repos_seen"])
 def test_sketches_are_merged_by_shard_first(plan, name):
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan(name))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan(f"approx_{name}"))
     assert "shard" in shuffles[-1] and "shard" not in shuffles[-2]

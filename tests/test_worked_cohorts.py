@@ -136,8 +136,8 @@ def test_language_moves_reach_across_years_without_repositories(answer):
 def test_portfolios_ignore_letter_case_and_later_failures(answer):
     tries = [("ANN", 2, 200), ("ann", 1, 200), ("Ann", 3, 403), ("cy", 1, 200), ("bo", 1, 404)]
     lookups = [
-        {"lookup_id": n, "login": login, "fetched_at": at(days=day), "status": status, "body": login}
-        for n, (login, day, status) in enumerate(tries)
+        {"lookup_id": n, "login": login, "fetched_at": at(days=day), "status": code, "body": login}
+        for n, (login, day, code) in enumerate(tries)
     ]
     owned = [(7, "Ann/d", None, 15), (4, "ann/c", "C", 10), (1, "ann/a", "Go", 5)]
     assert answer(repos=REPOS, user_lookups=lookups * 2)(accounts.user_portfolios) == [

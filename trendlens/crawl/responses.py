@@ -111,5 +111,5 @@ def accepted_requests(pages: DataFrame, grid: DataFrame) -> DataFrame:
 
 def requests_of(records: DataFrame) -> DataFrame:
     """Records gathered back into rows like those of ``accepted_requests``, a page to a row."""
-    items = F.sort_array(F.collect_set(F.struct("position", "id")))
-    return records.groupBy("request_id", *SEARCH, "page", "fetched_at").agg(items["id"].alias("ids"))
+    ids = F.sort_array(F.collect_set(F.struct("position", "id")))["id"].alias("ids")
+    return records.groupBy("request_id", *SEARCH, "page", "fetched_at").agg(ids)

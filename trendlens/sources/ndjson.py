@@ -117,10 +117,11 @@ def write_result(rows: DataFrame, folder: str, single_file: bool = False) -> Non
 
 
 def replaced_results(spark: SparkSession, parent: str) -> list[str]:
-    """The earlier versions of the results in a folder, except any that readers still fall back on."""
+    """The earlier versions of a folder's results, except any that readers still fall back on."""
     waiting = set(files.list_names(spark, files.child(parent, INCOMING)))
     area = files.child(parent, REPLACED)
-    return [files.child(area, name) for name in files.list_names(spark, area) if name not in waiting]
+    names = files.list_names(spark, area)
+    return [files.child(area, name) for name in names if name not in waiting]
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
