@@ -161,7 +161,7 @@ def _still_open(members: DataFrame, kth_best: DataFrame) -> DataFrame:
     )
     hopeful = raised.where(_ceiling(F.col("least_size")) > F.col("bar"))
     open_groups = hopeful.groupBy("group").agg(F.min("bar").alias("lowest_bar"))
-    return join_lookup(raised, open_groups, ["group"])
+    return join_lookup(raised.drop("_ways"), open_groups, ["group"])
 
 
 def _ceiling(least_size: Column | int = 0) -> Column:
