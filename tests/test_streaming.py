@@ -77,8 +77,10 @@ def test_late_and_repeated_input_with_a_crash_in_between(data_dir, deliver, monk
 def test_a_crash_between_bucketing_a_store_and_patching_it_loses_nothing(
     data_dir, deliver, configure, monkeypatch, tmp_path
 ):
-    configure({"spark.trendlens.bucketBytes": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     pages = awkward_tables()["search_pages"]
+    # The store starts out too small for buckets, and only then outgrows their size.
+    deliver(follow_store, pages[:1])
+    configure({"spark.trendlens.bucketBytes": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         crash_after(patch, "_rewrite_base")
         deliver(follow_store, pages[0::2])
