@@ -5,10 +5,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 PORTION_BYTES = 1024 * 1024
 PORTION_ROWS = 4096
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, with their session set to send Python small batches unless its user chose.
+
+    Spark's default batch of texts is tens of megabytes, of which every task holds several copies
+    outside the heap. The setting is read when a query runs, so it has to stay; no result changes.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
+
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts of at most ``size`` bytes, or of one longer text. Null becomes empty."""

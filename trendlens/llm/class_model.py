@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from trendlens.llm.arrow_text import offsets_of, portions, split_words, sum_runs
+from trendlens.llm.arrow_text import in_small_batches, offsets_of, portions, split_words, sum_runs
 from trendlens.llm.exchange import class_bigrams, cluster
 from trendlens.llm.tallies import tally
 from trendlens.schemas import DOUBLE, LONG, TEXT, schema_of
@@ -99,7 +99,8 @@ def fit_class_model(
     """
     if classes < 2 or smoothing <= 0:
         raise ValueError("the model needs two classes or more, and smoothing above zero")
-    counted = docs.select("text").mapInArrow(_count_words, "word string, count long")
+    docs = in_small_batches(docs.select("text"))
+    counted = docs.mapInArrow(_count_words, "word string, count long")
     vocabulary = as_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
     carried = _most_frequent(vocabulary, max(carried_words, single_words))
     words = carried["word"].combine_chunks()
@@ -137,7 +138,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         uses=ArrayType(LONG),
     )
     layout = to_arrow_schema(found)
-    numbered = docs.select(F.monotonically_increasing_id().alias("serial"), "doc_id", "text")
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = in_small_batches(docs).select(serial, "doc_id", "text")
     partial = as_table(numbered.mapInArrow(lambda rows: _score(rows, tables, layout), found))
 
     looked_up = (

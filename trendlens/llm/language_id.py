@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import total
-from trendlens.llm.arrow_text import joined, portions, sum_runs
+from trendlens.llm.arrow_text import in_small_batches, joined, portions, sum_runs
 from trendlens.llm.ftrl import Ftrl, SparseRow, fit_temperature, fit_weights, softmax
 from trendlens.llm.tallies import tally
 from trendlens.operators.joins import join_lookup
@@ -97,7 +97,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.concat_arrays([_identify(own, model) for own in portions(texts, _PORTION_BYTES)])
 
     found = identify("text")
-    return docs.withColumns({"lang_pred": found["language"], "lang_score": found["score"]})
+    added = {"lang_pred": found["language"], "lang_score": found["score"]}
+    return in_small_batches(docs).withColumns(added)
 
 
 def keep_identified(

@@ -90,16 +90,27 @@ def pack_sequences(
     scattered, groups, _ = scatter(records, seed, group_bytes, at_least)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if arrived := list(batches):
-            group = pa.Table.from_batches(arrived).combine_chunks()
-            arrived.clear()
-            ids = Encoder(vocabulary).encode(group["text"].combine_chunks())
-            yield from _sequences(group.drop_columns("text"), ids, length, end_id, pad_id, seed)
+        if group := _tokenized(batches, vocabulary):
+            yield from _sequences(*group, length, end_id, pad_id, seed)
+        # The worker lives on for other tasks, and would otherwise keep a whole group's memory.
+        del group
+        pa.default_memory_pool().release_unused()
 
     rows = scattered.select("bucket", "key", "doc.*")
     return rows.repartitionById(groups, "bucket").mapInArrow(pack, SEQUENCE)
 
 
+def _tokenized(
+    batches: Iterator[pa.RecordBatch], vocabulary: str
+) -> tuple[pa.Table, pa.ListArray] | None:
+    """A group's rows without their texts, and the texts' ids; None for an empty group."""
+    if not (arrived := list(batches)):
+        return None
+    group = pa.concat_batches(arrived)
+    arrived.clear()
+    return pa.table(group.drop_columns("text")), Encoder(vocabulary).encode(group["text"])
+
+
 def _sequences(
     group: pa.Table, ids: pa.ListArray, length: int, end_id: int, pad_id: int, seed: int
 ) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrow_text import joined, portions, split_words
+from trendlens.llm.arrow_text import in_small_batches, joined, portions, split_words
 from trendlens.llm.boosting import Boosting, Forest, fit_forest
 from trendlens.llm.expressions import STOP_WORDS
 
@@ -71,7 +71,7 @@ def fit_quality_model(
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(STATISTICS), values)
 
     sample = (
-        docs.select("doc_id", "text")
+        in_small_batches(docs.select("doc_id", "text"))
         .join(F.broadcast(chosen), "doc_id")
         .select(draw.alias("draw"), "label", statistics("text").alias("statistics"))
         # One row for each id, in case it is repeated.
@@ -97,7 +97,7 @@ def with_quality_score(docs: DataFrame, model: Forest, name: str = "score") -> D
         scores = [model.probability(text_statistics(portion)) for portion in portions(texts)]
         return pa.array(np.concatenate(scores))
 
-    return docs.withColumn(name, quality("text"))
+    return in_small_batches(docs).withColumn(name, quality("text"))
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:

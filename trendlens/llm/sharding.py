@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.arrow_text import in_small_batches
 from trendlens.llm.corpus import keyed
 from trendlens.operators.joins import join_lookup
 from trendlens.operators.sequences import in_order
@@ -75,7 +76,7 @@ def scatter(
     total, size = records.agg(F.count("*"), size_in_bytes(records)).first()
     buckets = max(at_least, math.ceil(size / bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "key"), buckets).cast("int")
-    return records.withColumn("bucket", bucket), buckets, total
+    return in_small_batches(records).withColumn("bucket", bucket), buckets, total
 
 
 def key_order(bucket: pa.Table) -> np.ndarray:

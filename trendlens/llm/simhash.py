@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from trendlens.llm.arrow_text import joined, offsets_of, portions, split_words
+from trendlens.llm.arrow_text import in_small_batches, joined, offsets_of, portions, split_words
 from trendlens.llm.corpus import keyed
 from trendlens.llm.golay import CHECK_BITS, WORD_BITS, error_patterns, nearby_codewords
 from trendlens.operators.components import connected_components
@@ -46,7 +46,8 @@ def near_duplicate_groups(
     A null id names no component unless all its ids are null. Other columns are ignored, and no
     rows give no rows.
     """
-    prints = as_table(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    prints = as_table(in_small_batches(docs).select("doc_id", fingerprint))
     return _with_leader(prints, "doc_id", max_distance, crowd).select(
         "doc_id", "fingerprint", F.col("leader").alias("component_id")
     )
@@ -59,7 +60,7 @@ def drop_near_duplicates(
 
     A null id counts as the largest, and of repeated rows one stays.
     """
-    records = keyed(docs)
+    records = keyed(in_small_batches(docs))
     fingerprint = simhash("doc.text", shingle_words).alias("fingerprint")
     grouped = _with_leader(as_table(records.select("key", fingerprint)), "key", max_distance, crowd)
     followers = grouped.where(F.col("key") != F.col("leader")).select("key")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrow_text import portions
+from trendlens.llm.arrow_text import in_small_batches, portions
 
 _SLICE = 16_384
 _SLICES = "start long, cells array<short>, counts array<long>"
@@ -32,7 +32,7 @@ def tally(docs: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], length: i
         return _sparse({start: counts[start : start + _SLICE] for start in range(0, length, _SLICE)})
 
     slices = (
-        docs.select("text")
+        in_small_batches(docs.select("text"))
         .mapInArrow(count, _SLICES)
         .withColumn("merge", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
         .repartition("start", "merge")
