@@ -56,7 +56,7 @@ def numbered(texts):
 
 
 def odd_documents():
-    """Nulls in every column, blank and very long texts, odd characters, and repeated rows and ids."""
+    """Nulls in every column, blank and very long texts, odd characters, repeated rows and ids."""
     return [
         doc(1, None, None, None),
         doc(2, ""),

@@ -46,7 +46,8 @@ def test_a_common_passage_stays_only_where_it_stands_first(spark, at_either_size
     first, *later = cleaned(spark, texts)
     assert first == texts[0]
     for number, text in enumerate(later, 1):
-        assert text.startswith(prose(number, 12 * number + 12)) and text.endswith(prose(-number - 1))
+        assert text.startswith(prose(number, 12 * number + 12))
+        assert text.endswith(prose(-number - 1))
         assert len(set(text.split("\n")) & set(passage.split("\n"))) < 10
 
 

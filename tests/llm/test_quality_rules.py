@@ -63,7 +63,8 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 
 def test_a_value_that_ties_with_a_bound_passes(spark):
-    rules = [Rule("size", "n_words", least=2, most=3), Rule("mean", "word_chars", "n_words", most=1)]
+    size = Rule("size", "n_words", least=2, most=3)
+    rules = [size, Rule("mean", "word_chars", "n_words", most=1)]
     texts = [None, "a", "a b", "a b c", "a b c d", "a bc"]
     assert failed(spark, texts, rules=rules) == [["size"], ["size"], [], [], ["size"], ["mean"]]
     assert failed(spark, ["a"], rules=[]) == [[]]
@@ -80,7 +81,8 @@ def test_odd_rows_keep_their_columns(odd_docs, odd_rows, no_docs):
 
 def test_verdicts_match_the_labels(spark, sample_dir):
     judged = rule_verdicts(spark, sample_dir).join(read_labels(spark, sample_dir), "doc_id")
-    shares = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    share_kept = F.avg(F.col("kept").cast("int"))
+    shares = judged.where("NOT base_failed").groupBy("quality").agg(share_kept)
     (_, of_junk), (_, of_good) = bag(shares)
     assert of_junk < 0.1 and of_good > 0.99
     assert judged.where("base_failed AND kept").isEmpty()

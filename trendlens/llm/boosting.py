@@ -54,7 +54,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
         places = np.zeros(len(rows), dtype=np.int64)
         for width in 2 ** np.arange(settings.depth):
             feature, cut = _best_splits(binned, places, width, gradients, hessians, settings)
-            features[width : 2 * width], thresholds[width : 2 * width] = feature, edges[feature, cut]
+            level = slice(width, 2 * width)
+            features[level], thresholds[level] = feature, edges[feature, cut]
             places = 2 * places + (binned[feature[places], everyone] > cut[places])
         pull, weight = (np.bincount(places, term, len(leaves)) for term in (gradients, hessians))
         leaves[:] = -settings.learning_rate * pull / (weight + settings.ridge)

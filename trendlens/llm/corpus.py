@@ -42,11 +42,10 @@ def keyed(docs: DataFrame) -> DataFrame:
     shared, size = measured(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
     numbered = rows.withColumn("position", F.lit(1).cast("long"))
     if size:
-        copies = lookup_joiner(rows, ["id"], size, "left_semi")(shared)
         # The order of arrival only decides between equal texts, and lets a range sort split them.
-        copies = copies.withColumns(
-            {"content": F.xxhash64("doc.text"), "arrival": F.monotonically_increasing_id()}
-        )
+        arrived = rows.withColumn("arrival", F.monotonically_increasing_id())
+        copies = lookup_joiner(arrived, ["id"], size, "left_semi")(shared)
+        copies = copies.withColumn("content", F.xxhash64("doc.text"))
         numbered = lookup_joiner(numbered, ["id"], size, "left_anti")(shared).unionByName(
             with_position(copies, ["id"], ["content", "arrival"]).drop("content", "arrival")
         )

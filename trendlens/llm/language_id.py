@@ -104,7 +104,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: list[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose language has at least that chance and, if any are named, is wanted.
+    """The rows, unchanged, whose language has at least that chance and is among any wanted ones.
 
     Texts whose language is undetermined always go.
     """
@@ -187,7 +187,7 @@ def _balanced_sample(labelled: DataFrame, rows: int, size: int, seed: int) -> tu
     share = 1 / max(seen["languages"], 1)
     # Thinning first keeps the windows short. The margin makes a shortfall all but impossible.
     is_drawn = F.col("draw") / 2.0**64 + 0.5 <= (1.25 * share * rows + 25) / F.col("texts")
-    drawn = join_lookup(hashed, counts, ["label"]).where(is_drawn).select(*hashed.columns).distinct()
+    drawn = join_lookup(hashed, counts, ["label"]).where(is_drawn).distinct()
     by_draw = Window.partitionBy("label").orderBy("draw", "text")
     earlier = F.sum(F.octet_length("text")).over(by_draw) - F.octet_length("text")
     placed = drawn.withColumns({"place": F.row_number().over(by_draw), "earlier": earlier})

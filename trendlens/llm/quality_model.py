@@ -63,7 +63,8 @@ def fit_quality_model(
     """
     marks = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = marks.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(sample_rows)
+    with_text = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = with_text.orderBy(draw).limit(sample_rows)
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -110,9 +111,10 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 def _byte_shares(texts: pa.Array) -> dict[str, np.ndarray]:
     sizes = pc.binary_length(texts).to_numpy()
     content = np.frombuffer(joined(texts).as_buffer(), np.uint8)
-    counts = np.array([np.bincount(own, minlength=256) for own in np.split(content, sizes.cumsum())])
+    each_text = np.split(content, sizes.cumsum()[:-1])
+    counts = np.array([np.bincount(own, minlength=256) for own in each_text])
     return {
-        name: counts[:-1, list(kind)].sum(axis=1) / np.maximum(sizes, 1)
+        name: counts[:, list(kind)].sum(axis=1) / np.maximum(sizes, 1)
         for name, kind in _BYTE_KINDS.items()
     }
 

@@ -58,7 +58,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     vocabulary = read_vocabulary(VOCABULARY, tokenizers)
     sequences = pack_sequences(read_documents(spark, data_dir), vocabulary, SEQUENCE_LENGTH, END_ID)
     checksum = F.crc32(F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length")))

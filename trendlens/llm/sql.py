@@ -4,13 +4,14 @@
 RULE_COUNTS = r"""
 WITH texts AS (
     SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')]
+               AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 ),
 windows AS (
-    SELECT doc_id, start, list(word) OVER following AS content
+    SELECT doc_id, start, list(word) OVER five AS content
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
-    WINDOW following AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ),
 repeated AS (
     SELECT doc_id, start FROM windows WHERE len(content) = 5

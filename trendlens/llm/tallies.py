@@ -29,7 +29,7 @@ def tally(docs: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], length: i
         for batch in batches:
             for texts in portions(batch["text"]):
                 np.add.at(counts, cells_of(texts), 1)
-        return _sparse({start: counts[start : start + _SLICE] for start in range(0, length, _SLICE)})
+        return _sparse({at: counts[at : at + _SLICE] for at in range(0, length, _SLICE)})
 
     slices = (
         in_small_batches(docs.select("text"))

@@ -77,7 +77,8 @@ class Encoder:
         parts = pc.extract_regex(words, _STEM_AND_REST)
         stems = pc.utf8_lower(pc.struct_field(parts, "stem")).dictionary_encode()
         rests = pc.coalesce(pc.struct_field(parts, "rest"), words).dictionary_encode()
-        known = [pa.array([[]], _IDS), self._stems(stems.dictionary), self._plainly(rests.dictionary)]
+        no_stem = pa.array([[]], _IDS)
+        known = [no_stem, self._stems(stems.dictionary), self._plainly(rests.dictionary)]
         stem_rows = 1 + stems.indices.fill_null(-1).to_numpy()
         rest_rows = 1 + len(stems.dictionary) + rests.indices.to_numpy()
         halves = pa.concat_arrays(known).take(np.column_stack([stem_rows, rest_rows]).ravel())
