@@ -1,6 +1,7 @@
 """Character n-grams, the FTRL fit and language predictions."""
 
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,12 @@ def test_held_out_languages_are_predicted_and_never_learned(spark, sample_dir, t
 
 
 def test_the_whole_text_decides(spark, model):
-    text = f"{prose(0, 40, 'en')}\n{prose(0, 5000, 'de')}"
-    assert rows(with_language(documents(spark, [doc(1, text)]), model), "lang_pred") == [("de",)]
+    mixed = [
+        doc(0, f"{prose(0, 1500, first)}\n{prose(0, 5000, main)}", main)
+        for first, main in permutations(SYLLABLES, 2)
+    ]
+    found = rows(with_language(documents(spark, mixed), model), "lang", "lang_pred")
+    assert all(lang == predicted for lang, predicted in found)
 
 
 def test_frequencies_cover_all_rows_whatever_the_sample(labelled, model):

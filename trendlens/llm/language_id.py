@@ -1,8 +1,9 @@
 """Language identification by sparse logistic regression on TF-IDF character n-grams.
 
 A text is lower-cased, and every run of characters other than letters and marks becomes one blank.
-Its n-grams of one to three characters are hashed to features, weighted by the logarithm of their
-count and by their inverse document frequency, and scaled to unit length.
+Its n-grams of one to three characters are hashed to features, weighted by their count and their
+inverse document frequency, and scaled to unit length. Counts are not damped, so in a mixed text the
+language with the larger share wins.
 """
 
 from typing import NamedTuple
@@ -151,7 +152,7 @@ def _features_in_use(texts: pa.Array) -> np.ndarray:
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     features, counts, offsets = count_ngrams(texts)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
+    values = counts.astype(np.float32) * idf.take(features)
     lengths = np.sqrt(sum_runs(values * values, offsets), dtype=np.float32)
     return features, values / np.repeat(lengths, np.diff(offsets)), offsets
 
