@@ -36,9 +36,10 @@ def test_seed_load_export_analyze_and_serve(tmp_path, capsys):
     run("load", landing, grid, store, "--format", "json")
     run("compact", store)
     run("export", store, export)
-    run("analyze", export, results, "--rows", 1)
+    run("analyze", export, results, "--rows", 1, "--reports", tmp_path / "audit")
     run("feed", "summary", results, "--output", served)
-    assert "market_share" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "market_share" in shown and "[2019, 2020]" in shown
     assert read_json(served) == [
         {"total_repos": "2", "languages": 2, "years_covered": "2019 – 2020", "top_language": "C"}
     ]

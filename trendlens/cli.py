@@ -52,7 +52,7 @@ _ARGUMENTS = {
     "feed": {"choices": ["summary", *feeds.FEEDS]},
     "table": {"choices": list(LIVE_TABLES)},
     "--store": {"help": "the folder of the repository store"},
-    "--reports": {"help": "also write the figures per page and per search into this folder"},
+    "--reports": {"help": "also write the job's detailed reports into this folder"},
     "--crawler": {"choices": list(CRAWLERS), "default": "compact"},
     "--profile": {"choices": list(PROFILES), "default": "lenient"},
     "--format": {"default": "parquet", "help": "the file format of the input (default: parquet)"},
@@ -101,7 +101,9 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
-    """Compute the seven trend results from an export."""
+    """Compute the seven trend results from an export, after an audit if reports are asked for."""
+    if args.reports:
+        _audit(spark, args)
     analysis = analyze_export(spark, args.export, args.results, PROFILES[args.profile])
     for name in analysis.profile if args.rows else []:
         print(name)
@@ -189,13 +191,14 @@ def _parser() -> ArgumentParser:
     queries = all_queries()
     known = {**_ARGUMENTS, "name": {"choices": list(queries), "metavar": "name"}}
     loading = ["--crawler", "--format"]
+    auditing = ["--reports", "--store", "--crawler"]
     delivery = ["--rows", "--output"]
     streaming = ["--store", *loading, "--every", "--files-per-batch", "--rows"]
     command("seed", _seed, "export", "store")
     command("load", _load, "landing", "grid", "store", *loading, "--reports", "--rows")
     command("export", _export, "store", "export", "--crawler")
     command("audit", _audit, "export", "reports", "--store", "--crawler")
-    command("analyze", _analyze, "export", "results", "--profile", "--rows")
+    command("analyze", _analyze, "export", "results", "--profile", "--rows", *auditing)
     command("refresh", _refresh, "landing", "grid", "store", "folder", *loading)
     command("feed", _feed, "feed", "results", *delivery)
     command("user", _user, "landing", "logins", "--format", *delivery)
