@@ -10,7 +10,12 @@ _WORD = r"[\p{L}\p{M}\p{N}]+[+#]*"
 
 
 def words(text: Column | str) -> Column:
-    """The lower-case words of the whole text, in their order; empty for null."""
+    """The distinct lower-case words of the whole text; empty for null."""
+    return F.array_distinct(word_sequence(text))
+
+
+def word_sequence(text: Column | str) -> Column:
+    """Those words as they follow each other, repeats included."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 

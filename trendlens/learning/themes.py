@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import percent
 from trendlens.functions.repos import has_topics
-from trendlens.functions.text import words
+from trendlens.functions.text import word_sequence
 from trendlens.operators.communities import communities
 from trendlens.operators.graphs import node_degrees
 from trendlens.operators.joins import join_lookup, lookup_joiner, measured
@@ -90,7 +90,8 @@ def word_themes(texts: DataFrame, text_count: int) -> DataFrame:
 def _described(repos: DataFrame) -> tuple[DataFrame, int]:
     """The described repositories and their number. In ``words``, stop words leave a null."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    telling = F.transform(words("description"), lambda word: F.when(~word.isin(stop_words), word))
+    listed = word_sequence("description")
+    telling = F.transform(listed, lambda word: F.when(~word.isin(stop_words), word))
     texts, seen = materialize_observing(
         repos.where(F.trim("description") != "").select(
             "id",
