@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import keyed
 from trendlens.llm.expressions import WORD, has_word, indices, let, lines_of
-from trendlens.operators.joins import join_lookup
+from trendlens.operators.joins import join_lookup, salted_joiner
 from trendlens.sources.scratch import as_table
 
 # Shorter chunks are too likely to repeat by chance.
@@ -38,11 +38,7 @@ def remove_repeated_chunks(
     counts as the largest. No rows give no rows.
     """
     records = keyed(docs)
-    chunks = records.select("key", F.inline(chunks_of(F.col("doc.text"), long_line_words)))
-    chunks = chunks.where(F.octet_length("content") >= min_bytes)
-    chunks = chunks.withColumn("hash", F.xxhash64("content"))
-    repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = join_lookup(chunks, repeated, ["hash"], "left_semi")
+    suspects = _suspects(records.select("key", "doc.text"), min_bytes, long_line_words)
     removals = _lines_of_repeats(as_table(suspects), long_line_words)
 
     removed = F.coalesce("removed_lines", F.array())
@@ -65,8 +61,7 @@ def chunks_of(text: Column, long_line_words: int | None = LONG_LINE_WORDS) -> Co
 
     def cut(lines: Column) -> Column:
         def chunk(first: Column, count: Column) -> Column:
-            content = F.concat_ws("\n", F.slice(lines, first + 1, count))
-            return F.struct(first.alias("first"), count.alias("lines"), content.alias("content"))
+            return _with_content(F.struct(first.alias("first"), count.alias("lines")), lines)
 
         def between(starts: Column) -> Column:
             def size(at: Column) -> Column:
@@ -85,13 +80,19 @@ def chunks_of(text: Column, long_line_words: int | None = LONG_LINE_WORDS) -> Co
     return let(lines_of(text), cut)
 
 
+def _with_content(chunk: Column, lines: Column) -> Column:
+    own_lines = F.slice(lines, chunk["first"] + 1, chunk["lines"])
+    return chunk.withField("content", F.concat_ws("\n", own_lines))
+
+
 def _rolling_hashes(lines: Column) -> Column:
     """At each line, the cyclic polynomial hash of the window of that line and the one before."""
 
     def rolled(hashes: Column) -> Column:
         def window(own: Column, at: Column) -> Column:
             before = F.coalesce(F.get(hashes, at - 1), F.lit(0))
-            return own.bitwiseXOR(F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)))
+            rotated = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
+            return own.bitwiseXOR(rotated)
 
         return F.transform(hashes, window)
 
@@ -99,7 +100,7 @@ def _rolling_hashes(lines: Column) -> Column:
 
 
 def _chunk_starts(rolling: Column) -> Column:
-    """Line 0 and each line after a strict local minimum, but never so that one line is left alone."""
+    """Line 0 and each line after a strict local minimum, unless that leaves a line alone."""
 
     def starts_chunk(at: Column) -> Column:
         follows_minimum = F.get(rolling, at - 1) < F.least(F.get(rolling, at - 2), rolling[at])
@@ -108,6 +109,27 @@ def _chunk_starts(rolling: Column) -> Column:
     return F.filter(indices(F.size(rolling)), starts_chunk)
 
 
+def _suspects(texts: DataFrame, min_bytes: int, long_line_words: int | None) -> DataFrame:
+    """The chunks whose hash repeats. They are found without their bytes, which are then fetched."""
+    index = as_table(
+        texts.select("key", F.inline(chunks_of(F.col("text"), long_line_words)))
+        .where(F.octet_length("content") >= min_bytes)
+        .select("key", "first", "lines", F.xxhash64("content").alias("hash"))
+    )
+    repeated = index.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    wanted = (
+        salted_joiner(index, ["hash"], "left_semi")(repeated)
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("first", "lines")).alias("chunks"))
+    )
+
+    def fetched(lines: Column) -> Column:
+        return F.transform("chunks", lambda chunk: _with_content(chunk, lines))
+
+    touched = join_lookup(texts, wanted, ["key"])
+    return touched.select("key", F.inline(let(lines_of(F.col("text")), fetched)))
+
+
 def _lines_of_repeats(suspects: DataFrame, long_line_words: int | None) -> DataFrame:
     """Per key, the ``removed_lines`` of all suspects but the first with the same bytes.
 
@@ -119,7 +141,7 @@ def _lines_of_repeats(suspects: DataFrame, long_line_words: int | None) -> DataF
         is_passage |= F.regexp_count(content, F.lit(WORD)) > long_line_words
     passages = suspects.where(is_passage)
     place = ["key", "first", "lines"]
-    originals = passages.groupBy("hash", "content").agg(F.min(F.struct(*place)).alias("place"))
+    originals = passages.groupBy("content").agg(F.min(F.struct(*place)).alias("place"))
     repeats = passages.join(originals.select("place.*"), place, "left_anti")
     numbers = F.sequence("first", F.col("first") + F.col("lines") - 1)
     removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list(numbers))))
