@@ -20,7 +20,7 @@ from trendlens.llm.arrow_text import in_small_batches, joined, offsets_of, porti
 from trendlens.llm.corpus import keyed
 from trendlens.llm.golay import CHECK_BITS, WORD_BITS, error_patterns, nearby_codewords
 from trendlens.operators.components import connected_components
-from trendlens.operators.joins import join_lookup, lookup_joiner, measured
+from trendlens.operators.joins import join_lookup, lookup_joiner, measured, salted_joiner
 from trendlens.sources.scratch import as_table
 
 SHINGLE_SEED = 42
@@ -135,11 +135,13 @@ def _with_leader(prints: DataFrame, name: str, max_distance: int, crowd: int) ->
         )
     )
     leaders = members.groupBy("component").agg(F.min("least").alias("leader"))
-    led = join_lookup(members, leaders, ["component"]).select("fingerprint", "leader")
-    return join_lookup(prints, led, ["fingerprint"])
+    led = salted_joiner(members, ["component"])(leaders).select("fingerprint", "leader")
+    return salted_joiner(prints, ["fingerprint"])(led)
 
 
-def _golay_keys(batches: Iterator[pa.RecordBatch], patterns: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _golay_keys(
+    batches: Iterator[pa.RecordBatch], patterns: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Up to 18 keys per fingerprint. Its three home keys are those of the nearest codewords."""
     for batch in batches:
         prints = batch["fingerprint"].to_numpy()
