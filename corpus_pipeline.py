@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names. Every stage reads texts of
+any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,31 +24,49 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the documents that have no letter, or no language that is at least as likely as not.
 
     The model learns from the data folder's documents, so those given need no language of their own.
+    Null and empty texts go, and so does every text if the folder has no labelled one. A chance that
+    ties with one half passes. Other nulls and repeated rows make no difference.
     """
     labelled = read_documents(spark, sf_dir).where(~in_fold(*settings.LANGUAGE_HOLDOUT))
     return keep_identified(docs, fit_language_model(labelled))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out repeated passages, and drop the documents that consisted of nothing else."""
+    """Take out repeated passages, and drop the documents that consisted of nothing else.
+
+    Texts that were null or empty already stay. Of repeated rows that hold a passage, one stays; a
+    null id counts as the largest.
+    """
     removed = _unused_name(docs, "removed_lines")
     cleaned = remove_repeated_chunks(docs, name=removed)
     return cleaned.where((F.size(removed) == 0) | has_word(F.col("text"))).drop(removed)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts form one group, and of repeated rows one stays. A null id counts as the
+    largest.
+    """
     return drop_near_duplicates(docs, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the large sources and repeat documents of the small ones. Repeats keep their id."""
+    """Thin the large sources and repeat documents of the small ones. Repeats keep their id.
+
+    Null is a source like any other, and sources that tie in size are treated alike. A null or empty
+    text counts as one token. Repeated rows and null ids are drawn each on its own.
+    """
     added = (_unused_name(docs, "epoch"), _unused_name(docs, "progress"))
     return mix_sources(docs, names=added).docs.drop(*added)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into padded sequences."""
+    """Tokenize the documents and pack them into padded sequences.
+
+    A null or empty text is the end id alone. Rows that share an id are all packed, and pieces that
+    tie in length go in seeded random order. Other columns are ignored.
+    """
     vocabulary = read_vocabulary(settings.VOCABULARY)
     return pack_sequences(docs, vocabulary, settings.SEQUENCE_LENGTH, settings.END_ID)
 
