@@ -15,6 +15,7 @@ from tests.comparing import bag, rows
 from tests.llm.samples import documents, numbered, prose, read_rows
 from trendlens.llm.packing import first_fit_decreasing, pack_sequences
 from trendlens.llm.queries import VOCABULARY, packed_pieces
+from trendlens.llm.sharding import BUCKET_TASKS
 from trendlens.llm.tokenizing import Encoder, read_vocabulary
 
 
@@ -53,6 +54,14 @@ def test_ids_are_the_tokenizers_own(name):
         assert encoder.encode(pa.array(few, pa.string())).to_pylist() == plain_ids(vocabulary, few)
 
 
+def test_groups_that_share_a_task_are_still_packed_apart(spark, vocabulary, configure):
+    docs = documents(spark, numbered(prose(seed, 5 + seed % 40) for seed in range(150)))
+    apart = rows(pack_sequences(docs, vocabulary, 128, group_bytes=8_000))
+    assert len({sequence_id >> 32 for sequence_id, *_ in apart}) > 2
+    configure({BUCKET_TASKS.setting: "2"})
+    assert rows(pack_sequences(docs, vocabulary, 128, group_bytes=8_000)) == apart
+
+
 def test_odd_rows_can_be_put_together_again(odd_docs, odd_rows, vocabulary):
     sequences = rows(pack_sequences(odd_docs, vocabulary, 100, pad_id=7, group_bytes=400_000))
     parts = defaultdict(list)

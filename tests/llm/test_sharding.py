@@ -12,7 +12,13 @@ from tests.comparing import bag, rows
 from tests.llm.samples import doc, documents, has_clashing_columns, numbered
 from trendlens.llm.corpus import keyed
 from trendlens.llm.queries import shuffled_shards
-from trendlens.llm.sharding import fisher_yates, scatter, shuffle_into_shards, write_shards
+from trendlens.llm.sharding import (
+    BUCKET_TASKS,
+    fisher_yates,
+    scatter,
+    shuffle_into_shards,
+    write_shards,
+)
 
 
 @pytest.fixture(scope="module")
@@ -47,13 +53,23 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(many, at_either_siz
     assert bag(shuffle_into_shards(many, 3, seed=-1)) != placed
 
 
+def test_a_task_may_take_many_buckets(many, configure):
+    placed = rows(shuffle_into_shards(many, 3, bucket_bytes=5_000))
+    configure({BUCKET_TASKS.setting: "2", "spark.sql.execution.arrow.maxBytesPerBatch": "3000"})
+    shared = shuffle_into_shards(many, 3, bucket_bytes=5_000)
+    assert rows(shared) == placed
+    assert set(rows(shared.select(F.spark_partition_id()))) == {(0,), (1,)}
+
+
 def test_copies_of_one_row_are_spread_over_the_buckets(spark):
     scattered, buckets, _ = scatter(keyed(documents(spark, [doc(1, "same")] * 1500)), 0, 20_000)
     sizes = [size for _, size in rows(scattered.groupBy("bucket").count())]
     assert len(sizes) == buckets > 5 and max(sizes) < 1.3 * 1500 / buckets
 
 
-def test_written_files_hold_each_shard_in_order(many, tmp_path):
+@pytest.mark.parametrize("tasks", [4, BUCKET_TASKS.default])
+def test_written_files_hold_each_shard_in_order(many, tmp_path, configure, tasks):
+    configure({BUCKET_TASKS.setting: str(tasks)})
     folder = tmp_path / "shards"
     assert write_shards(many, str(folder), 3, bucket_bytes=30_000).count() == 2003
     for shard in range(3):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.arrow_text import offsets_of
 from trendlens.llm.corpus import keyed
-from trendlens.llm.sharding import key_order, scatter
+from trendlens.llm.sharding import key_order, map_buckets, scatter
 from trendlens.llm.tokenizing import Encoder
 
 SEQUENCE = """
@@ -90,24 +90,16 @@ def pack_sequences(
     scattered, groups, _ = scatter(records, seed, group_bytes, at_least)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if group := _tokenized(batches, vocabulary):
-            yield from _sequences(*group, length, end_id, pad_id, seed)
+        yield from _sequences(*_tokenized(batches, vocabulary), length, end_id, pad_id, seed)
         # The worker lives on for other tasks, and would otherwise keep a whole group's memory.
-        del group
         pa.default_memory_pool().release_unused()
 
-    rows = scattered.select("bucket", "key", "doc.*")
-    return rows.repartitionById(groups, "bucket").mapInArrow(pack, SEQUENCE)
+    return map_buckets(scattered.select("bucket", "key", "doc.*"), groups, pack, SEQUENCE)
 
 
-def _tokenized(
-    batches: Iterator[pa.RecordBatch], vocabulary: str
-) -> tuple[pa.Table, pa.ListArray] | None:
-    """A group's rows without their texts, and the texts' ids; None for an empty group."""
-    if not (arrived := list(batches)):
-        return None
-    group = pa.concat_batches(arrived)
-    arrived.clear()
+def _tokenized(batches: Iterator[pa.RecordBatch], vocabulary: str) -> tuple[pa.Table, pa.ListArray]:
+    """A group's rows without their texts, and the texts' ids."""
+    group = pa.concat_batches(list(batches))
     return pa.table(group.drop_columns("text")), Encoder(vocabulary).encode(group["text"])
 
 

@@ -6,13 +6,15 @@ permutation of the corpus (Rao, 1961; Sandelius, 1962), which is cut into shards
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlens.llm.arrow_text import in_small_batches
 from trendlens.llm.corpus import keyed
@@ -20,11 +22,18 @@ from trendlens.operators.joins import join_lookup
 from trendlens.operators.sequences import in_order
 from trendlens.operators.sizes import size_in_bytes
 from trendlens.schemas import LONG, extend, pick
+from trendlens.session import Threshold
 
 BUCKET_BYTES = 32 * 1024 * 1024
 
+# The most tasks to share out the buckets among. 100 TB make millions of buckets, and a shuffle into
+# as many partitions would consist of blocks of a row or two.
+BUCKET_TASKS = Threshold("spark.trendlens.llm.bucketTasks", 50_000)
+
 _ROWS_PER_BATCH = 1024
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def shuffle_into_shards(
     docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
@@ -34,6 +43,7 @@ def shuffle_into_shards(
     Shards differ by at most one row, and the same rows and seed give the same result however they
     are partitioned. Every row gets a slot of its own, whatever is null, empty or repeated in it. A
     very long text only makes its bucket larger. With fewer rows than shards, some stay empty.
+    Input columns named like the two added ones are replaced, and all others are kept.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -41,13 +51,11 @@ def shuffle_into_shards(
     sizes = in_order(scattered.groupBy("bucket").count(), [], ["bucket"])
     ends = sizes.with_running_total("end", F.col("count")).result()
     starts = ends.select("bucket", (F.col("end") - F.col("count")).alias("start"))
-    shuffled = (
-        join_lookup(scattered, starts, ["bucket"])
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(
-            lambda batches: _shuffle_bucket(batches, seed),
-            extend(pick(scattered.schema, "doc"), position=LONG),
-        )
+    shuffled = map_buckets(
+        join_lookup(scattered, starts, ["bucket"]),
+        buckets,
+        lambda batches: _shuffle_bucket(batches, seed),
+        extend(pick(scattered.schema, "doc"), position=LONG),
     )
     # Shard s starts at position ceil(s * total / shards).
     shard = F.expr(f"position * {shards} div {max(total, 1)}")
@@ -61,8 +69,8 @@ def write_shards(
 ) -> DataFrame:
     """Write the shuffled rows into a new folder, as ``shard=N``, and return what was written.
 
-    Each bucket becomes one Parquet file in every shard that it reaches into. A shard's files, in
-    the order of their part numbers, hold its rows by slot.
+    Each task writes one Parquet file in every shard that its buckets reach into. A shard's files,
+    in the order of their part numbers, hold its rows by slot.
     """
     shuffled = shuffle_into_shards(docs, shards, seed, bucket_bytes)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -79,6 +87,26 @@ def scatter(
     return in_small_batches(records).withColumn("bucket", bucket), buckets, total
 
 
+def map_buckets(
+    scattered: DataFrame, buckets: int, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """What ``work`` makes of the rows of each bucket that has any, in the order of the buckets.
+
+    A task with several buckets has Spark sort its rows, on disk if need be, and then holds only one
+    bucket at a time.
+    """
+    tasks = min(buckets, BUCKET_TASKS.of(scattered.sparkSession))
+    dealt = scattered.repartitionById(tasks, F.expr(f"int(bigint(bucket) * {tasks} div {buckets})"))
+    if tasks < buckets:
+        dealt = dealt.sortWithinPartitions("bucket")
+
+    def bucket_by_bucket(batches: Batches) -> Batches:
+        for _, own in groupby(_cut_at_buckets(batches), lambda run: run["bucket"][0].as_py()):
+            yield from work(own)
+
+    return dealt.mapInArrow(bucket_by_bucket, schema)
+
+
 def key_order(bucket: pa.Table) -> np.ndarray:
     """A bucket's row numbers by key: an order that does not depend on how the rows arrived."""
     keys = pa.Table.from_struct_array(bucket["key"])
@@ -92,10 +120,14 @@ def fisher_yates(items: list, random: np.random.Generator) -> list:
     return items
 
 
-def _shuffle_bucket(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    if not (arrived := list(batches)):
-        return
-    bucket = pa.Table.from_batches(arrived)
+def _cut_at_buckets(batches: Batches) -> Batches:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1)).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _shuffle_bucket(batches: Batches, seed: int) -> Batches:
+    bucket = pa.Table.from_batches(batches)
     random = np.random.default_rng([seed % 2**64, bucket["bucket"][0].as_py()])
     order = fisher_yates(key_order(bucket).tolist(), random)
     positions = bucket["start"][0].as_py() + np.arange(len(order))
