@@ -15,8 +15,10 @@ from tests.llm.samples import documents, lowered, numbered, read_rows, words
 from trendlens.llm.class_model import fit_class_model, score_documents
 from trendlens.llm.exchange import class_bigrams, cluster
 from trendlens.llm.queries import fluency_scores
+from trendlens.llm.word_classes import cluster_items, exchange_words
 
 END = " "
+FIGURES = ("score", "n_tokens", "n_known", "perplexity")
 SMALL = {"classes": 6, "single_words": 20, "ending_groups": 16}
 
 
@@ -24,6 +26,43 @@ def tokens(text):
     return [*words(lowered(text)), END]
 
 
+def classes_of(model, listed):
+    """The class of each word: the vocabulary's, or else that of its item."""
+    of_items = model.carried.item_classes.of(pa.array(listed)).tolist()
+    return dict(zip(listed, of_items)) | dict(rows(model.vocabulary, "word", "word_class"))
+
+
+def sentences(count):
+    """Made-up sentences with rare nouns and verbs. A tenth of each end like the other kind."""
+    draw = random.Random(3)
+    nouns = [f"noun{number}{'ion' if number % 10 else 'ate'}" for number in range(200)]
+    verbs = [f"verb{number}{'ate' if number % 10 else 'ion'}" for number in range(200)]
+    return [f"the {draw.choice(nouns)} {draw.choice(verbs)} now" for _ in range(count)]
+
+
+def plain_scorer(model, training, others=()):
+    """Score a text by counting the training texts under the model's six classes."""
+    stream = [word for text in training for word in tokens(text)]
+    listed = sorted({word for text in [*training, *others] for word in tokens(text)})
+    class_of = classes_of(model, listed) | {END: 0}
+    counts, sizes = Counter(stream), Counter(map(class_of.get, stream))
+    types = Counter(class_of[word] for word in counts if word != END)
+    pairs = Counter(pairwise(map(class_of.get, [END, *stream])))
+    assert (model.tokens, model.types) == (len(stream), len(counts))
+
+    def chance(previous, word):
+        before, own = class_of[previous], class_of[word]
+        transition = (pairs[before, own] + 0.1) / (sizes[before] + 0.6)
+        return transition * (counts[word] + 0.1) / (sizes[own] + 0.1 * (types[own] + 1))
+
+    def figures(text):
+        own = tokens(text)
+        score = math.fsum(math.log10(chance(*pair)) for pair in pairwise([END, *own]))
+        return score, len(own), sum(word in counts for word in own), 10 ** (-score / len(own))
+
+    return figures
+
+
 def log_likelihood(bigrams, assigned):
     """Up to a constant, and less the cost of the classes in use."""
     pairs = class_bigrams(bigrams, assigned, 5)
@@ -48,7 +87,8 @@ def test_parts_of_speech_are_found_and_word_order_counts(spark):
     draw = random.Random(0)
     texts = [" ".join(map(draw.choice, parts)) for _ in range(300)]
     model = fit_class_model(documents(spark, numbered(texts)), classes=5)
-    classes = [set(model.tables.classes[model.tables.items.of(pa.array(own))[0]]) for own in parts]
+    class_of = dict(rows(model.vocabulary, "word", "word_class"))
+    classes = [set(map(class_of.get, own)) for own in parts]
     assert sorted(map(list, classes)) == [[1], [2], [3], [4]]
     tested = documents(spark, numbered(["A red owl naps", "naps owl red a"]))
     ordered, jumbled = bag(score_documents(tested, model), "doc_id", "score", "unigram_score")
@@ -59,27 +99,38 @@ def test_parts_of_speech_are_found_and_word_order_counts(spark):
 @pytest.mark.parametrize("carried_words", [0, 10**5])
 def test_odd_rows_score_as_plain_counting_says(odd_docs, odd_rows, carried_words):
     model = fit_class_model(odd_docs.where("lang = 'en'"), carried_words=carried_words, **SMALL)
-    listed = sorted({word for row in odd_rows for word in words(lowered(row["text"]))})
-    class_of = dict(zip(listed, model.tables.classes[model.tables.items.of(pa.array(listed))[0]]))
-    class_of[END] = 0
-    stream = [word for row in odd_rows if row["lang"] == "en" for word in tokens(row["text"])]
-    counts, sizes = Counter(stream), Counter(map(class_of.get, stream))
-    types = Counter(class_of[word] for word in counts if word != END)
-    pairs = Counter(pairwise(map(class_of.get, [END, *stream])))
-
-    def chance(previous, word):
-        before, own = class_of[previous], class_of[word]
-        transition = (pairs[before, own] + 0.1) / (sizes[before] + 0.6)
-        return transition * (counts[word] + 0.1) / (sizes[own] + 0.1 * (types[own] + 1))
-
-    def expected(row):
-        own = tokens(row["text"])
-        score = math.fsum(math.log10(chance(*pair)) for pair in pairwise([END, *own]))
-        return score, len(own), sum(word in counts for word in own), 10 ** (-score / len(own))
-
-    found = bag(score_documents(odd_docs, model), "score", "n_tokens", "n_known", "perplexity")
-    assert np.array(found) == pytest.approx(np.array(sorted(map(expected, odd_rows))), rel=1e-9)
-    assert (model.tokens, model.types) == (len(stream), len(counts))
+    texts = [row["text"] for row in odd_rows]
+    expected = plain_scorer(model, [row["text"] for row in odd_rows if row["lang"] == "en"], texts)
+    found = bag(score_documents(odd_docs, model), *FIGURES)
+    assert np.array(found) == pytest.approx(np.array(sorted(map(expected, texts))), rel=1e-9)
+
+
+@pytest.mark.parametrize("carried_words", [0, 150, 10**5])
+def test_rare_words_leave_the_class_that_their_ending_gave_them(spark, carried_words):
+    texts = sentences(3000)
+    docs = documents(spark, numbered(texts))
+    model = fit_class_model(docs, classes=6, single_words=2, carried_words=carried_words)
+    entries = rows(model.vocabulary, "word", "word_class", "moved")
+    kinds = {(word[:4], word_class) for word, word_class, _ in entries}
+    assert len(kinds) == len({word_class for _, word_class in kinds}) == 4
+    assert sum(moved for *_, moved in entries) == 40
+    found = [row[1:] for row in bag(score_documents(docs, model), "doc_id", *FIGURES)]
+    assert np.array(found) == pytest.approx(np.array([*map(plain_scorer(model, texts), texts)]))
+
+
+def test_word_classes_depend_on_neither_partitions_nor_batches(spark, configure):
+    docs = documents(spark, numbered(sentences(600)))
+    start = cluster_items(docs, classes=6, single_words=2, groups=1024)
+    vocabulary = bag(exchange_words(docs.coalesce(1), start))
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "100"})
+    assert bag(exchange_words(docs.repartition(7), start)) == vocabulary
+
+
+def test_texts_without_words_teach_only_the_end(spark):
+    docs = documents(spark, numbered([None, "", " \n"]))
+    model = fit_class_model(docs, **SMALL)
+    expected = plain_scorer(model, ["", "", ""])("")
+    assert rows(score_documents(docs, model), *FIGURES) == [pytest.approx(expected)] * 3
 
 
 def test_held_out_texts_are_likelier_than_by_word_counts_alone(spark, sample_dir):

@@ -3,15 +3,11 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 A text's tokens are its words, with A to Z lower-cased, and then one end. Every training word has
-its exact count in the vocabulary, a table that grows with the corpus and stays on the executors.
-
-Exchange clustering gives every word its class. A frequent word moves between classes by itself.
-The others have too few neighbours to decide by, and move together with the words that end like
-them; that also gives a class to words never seen. What moves as one is called an *item* here.
+its exact count and its own class in the vocabulary, a table that grows with the corpus and stays on
+the executors. ``word_classes`` finds the classes.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,56 +17,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
-
-from trendlens.llm.arrow_text import in_small_batches, offsets_of, portions, split_words, sum_runs
-from trendlens.llm.exchange import class_bigrams, cluster
-from trendlens.llm.tallies import tally
-from trendlens.schemas import DOUBLE, LONG, TEXT, schema_of
+from pyspark.sql.types import ArrayType, BinaryType
+
+from trendlens.llm.arrow_text import in_small_batches, joined, offsets_of, portions, sum_runs
+from trendlens.llm.word_classes import (
+    PORTION_BYTES,
+    ItemClasses,
+    cluster_items,
+    exchange_words,
+    lower_case_words,
+    most_frequent,
+    ranks_in,
+    with_ends,
+)
+from trendlens.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from trendlens.sources.scratch import as_table
 
-# The counts of this many frequent words, of at most this length, travel with the tasks: at most
-# 20 MB. All other words are looked up by a join, so the bounds change no count.
-CARRIED_WORDS, CARRIED_WORD_BYTES = 2**18, 64
-
-ENDING_CHARS = 3
-
-_PORTION_BYTES = 4 * 1024 * 1024
-_WORDS_PER_FLUSH = 2_000_000
-
-
-class Items(NamedTuple):
-    """Item 0 is the end of a text. Then come the ``single`` first words, then groups of endings."""
+# The entries of this many frequent words travel with the tasks: at most 21 MB. All other words are
+# looked up by a join, so the bound changes no count and no class.
+CARRIED_WORDS = 2**18
 
-    words: pa.Array
-    single: int
-    groups: int
+# A class is stored in one byte.
+MAX_CLASSES = 256
 
-    def count(self) -> int:
-        """The number of items."""
-        return 1 + self.single + self.groups
 
-    def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's item, and its rank among the listed words or else -1."""
-        ranks = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
-        is_grouped = (ranks < 0) | (ranks >= self.single)
-        endings = pc.utf8_slice_codeunits(words.filter(is_grouped), -ENDING_CHARS)
-        endings = endings.dictionary_encode()
-        sums = np.array([zlib.crc32(text.encode()) for text in endings.dictionary.to_pylist()], int)
-        items = 1 + ranks.astype(np.int64)
-        items[is_grouped] = 1 + self.single + (sums % self.groups)[endings.indices.to_numpy()]
-        return items, ranks
+class Carried(NamedTuple):
+    """What a task knows of the words: the ``entries`` of frequent ones, and the items' classes."""
 
-
-class Tables(NamedTuple):
-    """The part of a model that has a fixed size."""
-
-    items: Items
-    carried_counts: np.ndarray
-    classes: np.ndarray
-    # For a class after another: log10 of its probability, less that of its words' smoothed total.
-    steps: np.ndarray
-    ends: int
+    entries: pa.Table
+    item_classes: ItemClasses
     smoothing: float
 
 
@@ -78,7 +53,10 @@ class ClassModel(NamedTuple):
     """A fitted model. ``tokens`` and ``types`` count all and distinct training tokens."""
 
     vocabulary: DataFrame
-    tables: Tables
+    carried: Carried
+    # For a class after another: log10 of its probability, less that of its words' smoothed total.
+    steps: np.ndarray
+    ends: int
     tokens: int
     types: int
 
@@ -91,30 +69,30 @@ def fit_class_model(
     smoothing: float = 0.1,
     carried_words: int = CARRIED_WORDS,
 ) -> ClassModel:
-    """Count all words and all neighbouring items of all texts, and cluster the items.
+    """Count and classify all words of all texts, and count how their classes follow each other.
 
-    Transitions and emissions are smoothed by adding ``smoothing`` to every count, with one further
-    word in each class that stands for the unseen ones. A null text is empty, repeated rows count
-    each time, and words that tie in count are ranked by their bytes. Only ``text`` is read.
+    ``single_words`` and ``ending_groups`` are the items that the classes are formed from, before
+    every word is moved on its own. Transitions and emissions are smoothed by adding ``smoothing``
+    to every count, with one further word in each class that stands for the unseen ones. A null text
+    is empty, repeated rows count each time, and a word whose classes tie stays where it is. Only
+    ``text`` is read.
     """
-    if classes < 2 or smoothing <= 0:
-        raise ValueError("the model needs two classes or more, and smoothing above zero")
-    docs = in_small_batches(docs.select("text"))
-    counted = docs.mapInArrow(_count_words, "word string, count long")
-    vocabulary = as_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    carried = _most_frequent(vocabulary, max(carried_words, single_words))
-    words = carried["word"].combine_chunks()
-    items = Items(words, min(single_words, len(words)), ending_groups)
-
-    bigrams = _count_bigrams(docs, items._replace(words=words.take(np.arange(items.single))))
-    assigned = cluster(bigrams, classes)
-    pairs = class_bigrams(bigrams, assigned, classes)
-    types = np.bincount(assigned, _types_per_item(vocabulary, items), classes)
+    if not 2 <= classes <= MAX_CLASSES or smoothing <= 0:
+        raise ValueError(f"the model needs 2 to {MAX_CLASSES} classes, and smoothing above zero")
+    item_classes = cluster_items(docs, classes, single_words, ending_groups)
+    vocabulary = as_table(exchange_words(docs, item_classes))
+    entries = most_frequent(vocabulary.drop("moved"), carried_words)
+    carried = Carried(entries, item_classes, smoothing)
+
+    # The words that stayed with their item need no lookup for their class.
+    texts = docs.select(F.lit(0).alias("doc_id"), "text")
+    pairs = _count_pairs(_classified(texts, carried, vocabulary.where("moved")), classes)
+    members = vocabulary.groupBy("word_class").count().toArrow()
+    types = np.bincount(members["word_class"].to_numpy(), members["count"].to_numpy(), classes)
     transitions = (pairs + smoothing) / (pairs + smoothing).sum(axis=1, keepdims=True)
     steps = np.log10(transitions / (pairs.sum(axis=0) + smoothing * (types + 1)))
-    ends = int(bigrams[0].sum())
-    tables = Tables(items, carried["count"].to_numpy(), assigned, steps, ends, smoothing)
-    return ClassModel(vocabulary, tables, int(bigrams.sum()), int(types.sum()) + (ends > 0))
+    ends, tokens = int(pairs[0].sum()), int(pairs.sum())
+    return ClassModel(vocabulary, carried, steps, ends, tokens, int(types.sum()) + (ends > 0))
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -125,132 +103,133 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     just its end. Repeated rows and null ids each give a row, other columns are ignored, and no rows
     give no rows. To a model that was fitted on no rows every token is unknown.
     """
-    tables, smoothing = model.tables, model.tables.smoothing
-    # A row is either a text's partial scores, or a word that is not carried with all its uses.
+    steps, smoothing = model.steps, model.carried.smoothing
+
+    @F.arrow_udf("double")
+    def step_sum(classes: pa.Array, moves: pa.Array) -> pa.Array:
+        stream, offsets = _class_stream(classes, moves)
+        return pa.array(sum_runs(steps[stream[:-1], stream[1:]], offsets))
+
+    counts = F.col("count_sum") + math.log10(model.ends + smoothing)
+    all_counts = math.log10(model.tokens + smoothing * (model.types + 1))
+    return (
+        _classified(docs, model.carried, model.vocabulary)
+        .withColumn("n_tokens", F.length("classes").cast("long"))
+        .withColumn("score", counts + step_sum("classes", "moves"))
+        .select(
+            "doc_id",
+            "n_tokens",
+            (F.col("known_words") + int(model.ends > 0)).alias("n_known"),
+            "score",
+            F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+            (counts - F.col("n_tokens") * all_counts).alias("unigram_score"),
+        )
+    )
+
+
+def _classified(docs: DataFrame, carried: Carried, vocabulary: DataFrame) -> DataFrame:
+    """Per text its ``known_words``, the ``count_sum`` of their log10 counts, and their classes.
+
+    ``classes`` has a byte for each token, as far as a task can tell. ``moves`` holds the place and
+    the true class of each word for which the vocabulary knows better.
+    """
+    # A row is either a text's own findings, or a word that is not carried with all its uses.
     found = schema_of(
         serial=LONG,
         doc_id=docs.schema["doc_id"].dataType,
-        n_tokens=LONG,
-        n_known=LONG,
-        step_sum=DOUBLE,
+        classes=BinaryType(),
+        known_words=LONG,
         count_sum=DOUBLE,
         word=TEXT,
-        uses=ArrayType(LONG),
+        users=ArrayType(LONG),
+        places=ArrayType(INT),
     )
     layout = to_arrow_schema(found)
     serial = F.monotonically_increasing_id().alias("serial")
     numbered = in_small_batches(docs).select(serial, "doc_id", "text")
-    partial = as_table(numbered.mapInArrow(lambda rows: _score(rows, tables, layout), found))
+    partial = as_table(numbered.mapInArrow(lambda rows: _look_up(rows, carried, layout), found))
 
+    move = F.col("places").cast("long") * MAX_CLASSES + F.col("word_class")
     looked_up = (
-        partial.select("word", "uses")
-        .join(model.vocabulary, "word")
-        .select(F.explode("uses").alias("serial"), "count")
-        .groupBy("serial")
+        partial.select("word", "users", "places")
+        .join(vocabulary.hint("merge"), "word")
+        .select(F.inline(F.arrays_zip("users", "places")), "count", "word_class", "moved")
+        .groupBy(F.col("users").alias("serial"))
         .agg(
             F.count("*").alias("more_known"),
-            F.sum(F.log10(F.col("count") / smoothing + 1)).alias("more_counts"),
+            F.sum(F.log10(F.col("count") / carried.smoothing + 1)).alias("more_counts"),
+            F.collect_list(F.when(F.col("moved"), move)).alias("moves"),
         )
     )
-    whole = partial.where(F.col("serial").isNotNull()).join(looked_up, "serial", "left")
-    counts = F.col("count_sum") + F.coalesce("more_counts", F.lit(0))
-    score = counts + F.col("step_sum")
-    all_counts = math.log10(model.tokens + smoothing * (model.types + 1))
-    return whole.select(
+    texts = partial.where(F.col("serial").isNotNull())
+    return texts.join(looked_up.hint("merge"), "serial", "left").select(
         "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-        (counts - F.col("n_tokens") * all_counts).alias("unigram_score"),
+        (F.col("known_words") + F.coalesce("more_known", F.lit(0))).alias("known_words"),
+        (F.col("count_sum") + F.coalesce("more_counts", F.lit(0))).alias("count_sum"),
+        "classes",
+        F.coalesce("moves", F.array()).alias("moves"),
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        by_word = pa.Table.from_batches(parts).group_by("word", use_threads=False)
-        summed = by_word.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-        return summed.to_batches(max_chunksize=2**16)
-
-    parts = []
-    for batch in batches:
-        for texts in portions(batch["text"], _PORTION_BYTES):
-            counts = pc.value_counts(split_words(pc.ascii_lower(texts))[0])
-            parts.append(pa.record_batch(counts.flatten(), ["word", "count"]))
-            if sum(map(len, parts)) > _WORDS_PER_FLUSH:
-                yield from merged(parts)
-                parts = []
-    if parts:
-        yield from merged(parts)
-
-
-def _most_frequent(vocabulary: DataFrame, count: int) -> pa.Table:
-    short = vocabulary.where(F.octet_length("word") <= CARRIED_WORD_BYTES)
-    # A corpus of n tokens has fewer than sqrt(2n) different counts. They tell where to cut.
-    levels = short.groupBy(F.col("count").alias("level")).count().orderBy(F.desc("level")).toArrow()
-    reached = levels["level"].to_numpy()[np.cumsum(levels["count"].to_numpy()) >= count]
-    frequent = short.where(F.col("count") >= int(reached.max(initial=0)))
-    return frequent.orderBy(F.desc("count"), "word").limit(count).toArrow()
-
-
-def _count_bigrams(docs: DataFrame, items: Items) -> np.ndarray:
-    size = items.count()
-
-    def cells(texts: pa.Array) -> np.ndarray:
-        words, owners = split_words(pc.ascii_lower(texts))
-        stream = _with_ends(items.of(words)[0], owners, len(texts))
-        return stream[:-1] * size + stream[1:]
-
-    return tally(docs, cells, size * size).reshape(size, size)
-
-
-def _with_ends(items: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
-    """The items of several texts in one stream, with an end before the first and after each."""
-    stream = np.zeros(1 + len(items) + texts, dtype=np.int64)
-    stream[1 + np.arange(len(items)) + owners] = items
-    return stream
-
-
-def _types_per_item(vocabulary: DataFrame, items: Items) -> np.ndarray:
-    ending = F.right("word", F.lit(ENDING_CHARS)).cast("binary")
-    groups = vocabulary.groupBy((F.crc32(ending) % items.groups).alias("group")).count().toArrow()
-    grouped = np.bincount(groups["group"].to_numpy(), groups["count"].to_numpy(), items.groups)
-    # The single words were counted under their endings too.
-    as_grouped, _ = items._replace(single=0).of(items.words[: items.single])
-    others = grouped - np.bincount(as_grouped - 1, minlength=items.groups)
-    return np.concatenate([[0], np.ones(items.single), others])
-
-
-def _score(
-    batches: Iterator[pa.RecordBatch], tables: Tables, layout: pa.Schema
+def _look_up(
+    batches: Iterator[pa.RecordBatch], carried: Carried, layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Score texts as if the words that are not carried were unknown, and list those words."""
+    """Describe texts as if the words that are not carried were unknown, and list those words."""
 
     def rows(count: int, **given) -> pa.RecordBatch:
         columns = [given.get(field.name, pa.nulls(count, field.type)) for field in layout]
         return pa.record_batch(columns, schema=layout)
 
     # Rank -1 reads the last entry.
-    log_counts = np.log10(np.append(tables.carried_counts, 0) + tables.smoothing)
-    log_ends = np.log10(tables.ends + tables.smoothing)
+    listed = carried.entries["word"].combine_chunks()
+    log_counts = np.log10(np.append(carried.entries["count"].to_numpy(), 0) + carried.smoothing)
+    listed_classes = np.append(carried.entries["word_class"].to_numpy(), 0).astype(np.uint8)
     for batch in batches:
-        for texts in portions(batch["text"], _PORTION_BYTES):
+        for texts in portions(batch["text"], PORTION_BYTES):
             own, batch = batch[: len(texts)], batch[len(texts) :]
-            words, owners = split_words(pc.ascii_lower(texts))
-            items, ranks = tables.items.of(words)
-            classes = tables.classes[_with_ends(items, owners, len(texts))]
-            n_words = np.bincount(owners, minlength=len(texts))
+            words, owners = lower_case_words(texts)
+            ranks = ranks_in(words, listed)
+            rare = words.filter(ranks < 0).dictionary_encode()
+            codes, classes = rare.indices.to_numpy(), listed_classes[ranks]
+            classes[ranks < 0] = carried.item_classes.of(rare.dictionary)[codes]
+            bounds = offsets_of(np.bincount(owners, minlength=len(texts)))
             yield rows(
                 len(texts),
                 serial=own["serial"],
                 doc_id=own["doc_id"],
-                n_tokens=n_words + 1,
-                n_known=np.bincount(owners[ranks >= 0], minlength=len(texts)) + (tables.ends > 0),
-                step_sum=sum_runs(tables.steps[classes[:-1], classes[1:]], offsets_of(n_words + 1)),
-                count_sum=sum_runs(log_counts[ranks], offsets_of(n_words)) + log_ends,
+                classes=[text.tobytes() + b"\0" for text in np.split(classes, bounds[1:-1])],
+                known_words=np.bincount(owners[ranks >= 0], minlength=len(texts)),
+                count_sum=sum_runs(log_counts[ranks], bounds),
             )
-            rare = words.filter(ranks < 0).dictionary_encode()
-            codes = rare.indices.to_numpy()
-            users = own["serial"].take(owners[ranks < 0][np.argsort(codes)])
-            uses = pa.ListArray.from_arrays(offsets_of(np.bincount(codes)), users)
-            yield rows(len(uses), word=rare.dictionary, uses=uses)
+            uses = np.flatnonzero(ranks < 0)[np.argsort(codes)]
+            users, offsets = owners[uses], offsets_of(np.bincount(codes))
+            yield rows(
+                len(rare.dictionary),
+                word=rare.dictionary,
+                users=pa.ListArray.from_arrays(offsets, own["serial"].take(users)),
+                places=pa.ListArray.from_arrays(offsets, (uses - bounds[users]).astype(np.int32)),
+            )
+
+
+def _class_stream(classes: pa.Array, moves: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An end and then the true classes of several texts' tokens, and the texts' offsets."""
+    offsets = offsets_of(pc.binary_length(classes).to_numpy())
+    stream = np.insert(np.frombuffer(joined(classes).as_buffer(), np.uint8), 0, 0)
+    places, true_classes = np.divmod(moves.flatten().to_numpy(), MAX_CLASSES)
+    stream[1 + offsets[moves.value_parent_indices().to_numpy()] + places] = true_classes
+    return stream, offsets
+
+
+def _count_pairs(classified: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(classes**2, dtype=np.int64)
+        for batch in batches:
+            stream, _ = _class_stream(batch["classes"], batch["moves"])
+            np.add.at(counts, stream[:-1] * np.uint16(classes) + stream[1:], 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    counted = classified.select("classes", "moves").mapInArrow(count, "cell long, count long")
+    cells, counts = counted.groupBy("cell").agg(F.sum("count")).toArrow().columns
+    return np.bincount(cells.to_numpy(), counts.to_numpy(), classes**2).reshape(classes, classes)

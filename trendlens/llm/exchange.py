@@ -5,6 +5,9 @@ import numpy as np
 # Clustering ends with the first sweep that gains less log-likelihood, in nats, per token.
 TOLERANCE = 1e-4
 
+# Added to every count of class bigrams, so that one strange neighbour does not rule out a class.
+_PRIOR_COUNT = 0.5
+
 
 def cluster(bigrams: np.ndarray, classes: int, tolerance: float = TOLERANCE) -> np.ndarray:
     """A class for each item, given how often each item follows each other.
@@ -32,6 +35,22 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return pairs
 
 
+def move_at_once(neighbours: np.ndarray, assigned: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """A new class for each of many words, all judged against the same class bigrams.
+
+    A row of ``neighbours`` counts the classes before a word, then those after it. The word goes to
+    the class in use that makes them most likely, which is what an exchange gains if the word is
+    small beside the class. A move must also pay for naming its class, or chance would move most
+    rare words.
+    """
+    sizes = pairs.sum(axis=0)
+    in_use = 1 + np.flatnonzero(sizes[1:])
+    chances = (np.vstack([pairs, pairs.T]) + _PRIOR_COUNT) / (sizes + _PRIOR_COUNT * len(pairs))
+    fits = neighbours @ np.log(chances)
+    words, best = np.arange(len(fits)), in_use[fits[:, in_use].argmax(axis=1)]
+    return np.where(fits[words, best] - fits[words, assigned] > np.log(len(pairs)), best, assigned)
+
+
 def _move(item: int, bigrams: np.ndarray, assigned: np.ndarray, pairs: np.ndarray) -> float:
     """Take an item out of its class, put it into the best one, and return the likelihood gained."""
     old, twice = assigned[item], bigrams[item, item]
