@@ -9,10 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import bag, rows
 from tests.llm.samples import documents, lowered, numbered, read_rows, words
-from trendlens.llm.class_model import fit_class_model, score_documents
+from trendlens.llm.class_model import fit_and_score, fit_class_model, score_documents
 from trendlens.llm.exchange import class_bigrams, cluster
 from trendlens.llm.queries import fluency_scores
 from trendlens.llm.word_classes import cluster_items, exchange_words
@@ -105,6 +106,13 @@ def test_odd_rows_score_as_plain_counting_says(odd_docs, odd_rows, carried_words
     assert np.array(found) == pytest.approx(np.array(sorted(map(expected, texts))), rel=1e-9)
 
 
+def test_rows_that_are_only_scored_teach_nothing(odd_docs, odd_rows):
+    model, scores = fit_and_score(odd_docs, F.col("lang") == "en", carried_words=100, **SMALL)
+    texts = [row["text"] for row in odd_rows]
+    expected = plain_scorer(model, [row["text"] for row in odd_rows if row["lang"] == "en"], texts)
+    assert np.array(bag(scores, *FIGURES)) == pytest.approx(np.array(sorted(map(expected, texts))))
+
+
 @pytest.mark.parametrize("carried_words", [0, 150, 10**5])
 def test_rare_words_leave_the_class_that_their_ending_gave_them(spark, carried_words):
     texts = sentences(3000)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
@@ -61,38 +61,48 @@ class ClassModel(NamedTuple):
     types: int
 
 
-def fit_class_model(
+def fit_and_score(
     docs: DataFrame,
+    is_training: Column,
     classes: int = 48,
     single_words: int = 2048,
     ending_groups: int = 1024,
     smoothing: float = 0.1,
     carried_words: int = CARRIED_WORDS,
-) -> ClassModel:
-    """Count and classify all words of all texts, and count how their classes follow each other.
+) -> tuple[ClassModel, DataFrame]:
+    """A model of the rows that meet ``is_training``, and ``score_documents`` of all rows under it.
+
+    All training words are counted and classified. Counting how their classes follow each other and
+    scoring both need the class of every token, which is looked up once for the two.
 
     ``single_words`` and ``ending_groups`` are the items that the classes are formed from, before
     every word is moved on its own. Transitions and emissions are smoothed by adding ``smoothing``
     to every count, with one further word in each class that stands for the unseen ones. A null text
-    is empty, repeated rows count each time, and a word whose classes tie stays where it is. Only
-    ``text`` is read.
+    is empty, repeated rows count each time, and a word whose classes tie stays where it is.
     """
     if not 2 <= classes <= MAX_CLASSES or smoothing <= 0:
         raise ValueError(f"the model needs 2 to {MAX_CLASSES} classes, and smoothing above zero")
-    item_classes = cluster_items(docs, classes, single_words, ending_groups)
-    vocabulary = as_table(exchange_words(docs, item_classes))
+    training = docs.where(is_training)
+    item_classes = cluster_items(training, classes, single_words, ending_groups)
+    vocabulary = as_table(exchange_words(training, item_classes))
     entries = most_frequent(vocabulary.drop("moved"), carried_words)
     carried = Carried(entries, item_classes, smoothing)
 
-    # The words that stayed with their item need no lookup for their class.
-    texts = docs.select(F.lit(0).alias("doc_id"), "text")
-    pairs = _count_pairs(_classified(texts, carried, vocabulary.where("moved")), classes)
+    texts = docs.select("doc_id", is_training.alias("is_training"), "text")
+    classified = as_table(_classified(texts, carried, vocabulary))
+    pairs = _count_pairs(classified.where("is_training"), classes)
     members = vocabulary.groupBy("word_class").count().toArrow()
     types = np.bincount(members["word_class"].to_numpy(), members["count"].to_numpy(), classes)
     transitions = (pairs + smoothing) / (pairs + smoothing).sum(axis=1, keepdims=True)
     steps = np.log10(transitions / (pairs.sum(axis=0) + smoothing * (types + 1)))
     ends, tokens = int(pairs[0].sum()), int(pairs.sum())
-    return ClassModel(vocabulary, carried, steps, ends, tokens, int(types.sum()) + (ends > 0))
+    model = ClassModel(vocabulary, carried, steps, ends, tokens, int(types.sum()) + (ends > 0))
+    return model, _scores(classified, model)
+
+
+def fit_class_model(docs: DataFrame, **settings) -> ClassModel:
+    """A model of all the rows, with the settings of ``fit_and_score``. Only ``text`` is read."""
+    return fit_and_score(docs.select(F.lit(0).alias("doc_id"), "text"), F.lit(True), **settings)[0]
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -103,6 +113,11 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     just its end. Repeated rows and null ids each give a row, other columns are ignored, and no rows
     give no rows. To a model that was fitted on no rows every token is unknown.
     """
+    texts = docs.select("doc_id", "text")
+    return _scores(_classified(texts, model.carried, model.vocabulary), model)
+
+
+def _scores(classified: DataFrame, model: ClassModel) -> DataFrame:
     steps, smoothing = model.steps, model.carried.smoothing
 
     @F.arrow_udf("double")
@@ -113,8 +128,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     counts = F.col("count_sum") + math.log10(model.ends + smoothing)
     all_counts = math.log10(model.tokens + smoothing * (model.types + 1))
     return (
-        _classified(docs, model.carried, model.vocabulary)
-        .withColumn("n_tokens", F.length("classes").cast("long"))
+        classified.withColumn("n_tokens", F.length("classes").cast("long"))
         .withColumn("score", counts + step_sum("classes", "moves"))
         .select(
             "doc_id",
@@ -128,15 +142,16 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 
 def _classified(docs: DataFrame, carried: Carried, vocabulary: DataFrame) -> DataFrame:
-    """Per text its ``known_words``, the ``count_sum`` of their log10 counts, and their classes.
+    """Replace ``text`` by its ``known_words``, their log10 counts' ``count_sum``, and its classes.
 
     ``classes`` has a byte for each token, as far as a task can tell. ``moves`` holds the place and
     the true class of each word for which the vocabulary knows better.
     """
+    kept = {field.name: field.dataType for field in docs.drop("text").schema}
     # A row is either a text's own findings, or a word that is not carried with all its uses.
     found = schema_of(
         serial=LONG,
-        doc_id=docs.schema["doc_id"].dataType,
+        **kept,
         classes=BinaryType(),
         known_words=LONG,
         count_sum=DOUBLE,
@@ -146,7 +161,7 @@ def _classified(docs: DataFrame, carried: Carried, vocabulary: DataFrame) -> Dat
     )
     layout = to_arrow_schema(found)
     serial = F.monotonically_increasing_id().alias("serial")
-    numbered = in_small_batches(docs).select(serial, "doc_id", "text")
+    numbered = in_small_batches(docs).select(serial, "*")
     partial = as_table(numbered.mapInArrow(lambda rows: _look_up(rows, carried, layout), found))
 
     move = F.col("places").cast("long") * MAX_CLASSES + F.col("word_class")
@@ -163,7 +178,7 @@ def _classified(docs: DataFrame, carried: Carried, vocabulary: DataFrame) -> Dat
     )
     texts = partial.where(F.col("serial").isNotNull())
     return texts.join(looked_up.hint("merge"), "serial", "left").select(
-        "doc_id",
+        *kept,
         (F.col("known_words") + F.coalesce("more_known", F.lit(0))).alias("known_words"),
         (F.col("count_sum") + F.coalesce("more_counts", F.lit(0))).alias("count_sum"),
         "classes",
@@ -195,8 +210,7 @@ def _look_up(
             bounds = offsets_of(np.bincount(owners, minlength=len(texts)))
             yield rows(
                 len(texts),
-                serial=own["serial"],
-                doc_id=own["doc_id"],
+                **{name: own[name] for name in own.schema.names if name != "text"},
                 classes=[text.tobytes() + b"\0" for text in np.split(classes, bounds[1:-1])],
                 known_words=np.bincount(owners[ranks >= 0], minlength=len(texts)),
                 count_sum=sum_runs(log_counts[ranks], bounds),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.class_model import fit_class_model, score_documents
+from trendlens.llm.class_model import fit_and_score
 from trendlens.llm.corpus import in_fold, read_documents, read_labels
 from trendlens.llm.expressions import text_or_empty
 from trendlens.llm.language_id import fit_language_model, with_language
@@ -78,8 +78,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a class bigram model of nine tenths of the corpus."""
     docs, held_out = read_documents(spark, data_dir), in_fold(*FLUENCY_HOLDOUT)
-    model = fit_class_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    model, scores = fit_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

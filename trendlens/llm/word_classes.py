@@ -157,7 +157,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_neighbours(
     batches: Iterator[pa.RecordBatch], start: ItemClasses
 ) -> Iterator[pa.RecordBatch]:
-    """Per word the non-zero ``counts`` of its ``cells``: the classes before it, then those after."""
+    """Per word the non-zero ``counts`` of its ``cells``: the classes before it, then after it."""
     parts = []
     for batch in batches:
         for texts in portions(batch["text"], PORTION_BYTES):
