@@ -22,6 +22,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpr
 
     Null, empty and blank texts have all lanes zero, and a text of any length is hashed whole. Rows
     are independent, so repeated rows and null ids stay as they are and no rows give no rows.
+    An input column with the added one's name is replaced, and all others are kept.
     """
     return docs.withColumn(name, fingerprint(text))
 

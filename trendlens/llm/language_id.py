@@ -91,6 +91,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, a text without a letter, and any text under a model that learned no language, is
     ``und`` with score 0. Languages that tie are taken in alphabetical order. Rows are independent,
     so repeated rows and null ids stay as they are and no rows give no rows.
+    Input columns named like the added ones are replaced, and all others are kept.
     """
 
     @F.arrow_udf("struct<language: string, score: double>")

@@ -36,6 +36,7 @@ def remove_repeated_chunks(
     Every row is returned, with an empty text if nothing is left. Null and empty texts stay as they
     are, and a text of any length is read whole. Of repeated rows one keeps its text. A null id
     counts as the largest. No rows give no rows.
+    An input column with the added one's name is replaced, and all others are kept.
     """
     records = keyed(docs)
     suspects = _suspects(records.select("key", "doc.text"), min_bytes, long_line_words)

@@ -58,6 +58,7 @@ def mix_sources(
     Null is a source like any other. A null or empty text is one token, a text of any length is
     drawn whole or not at all, and repeated rows and null ids are drawn each on its own. Sources
     that tie in size get equal weights. No rows give no rows.
+    Input columns named like the added ones are replaced, and all others are kept.
     """
     records = keyed(docs).withColumns(
         {

@@ -91,6 +91,7 @@ def with_quality_score(docs: DataFrame, model: Forest, name: str = "score") -> D
     A null text is scored as the empty one, whose statistics are all 0, and a text of any length is
     read whole. A value that ties with a threshold goes left. Rows are independent, so repeated rows
     and null ids stay as they are and no rows give no rows.
+    An input column with the added one's name is replaced, and all others are kept.
     """
 
     @F.arrow_udf("double")

@@ -61,6 +61,7 @@ def apply_rules(
     A null text has no words, like an empty one, and a text of any length is read whole. A value
     that ties with a bound passes. Rows are independent, so repeated rows and null ids stay as they
     are and no rows give no rows.
+    Input columns named like the added ones are replaced, and all others are kept.
     """
     # A later filter is not pushed through a generator, so each text is counted only once.
     counts = F.explode(F.array(_counts(text_or_empty(), stop_words)))
