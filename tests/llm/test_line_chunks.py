@@ -51,6 +51,26 @@ def test_a_common_passage_stays_only_where_it_stands_first(spark, at_either_size
         assert len(set(text.split("\n")) & set(passage.split("\n"))) < 10
 
 
+def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_wrapped(spark, at_either_size):
+    def wrapped(length, count):
+        own = words(prose(f"{length} in {count}", length))
+        cuts = [length * at // count for at in range(count + 1)]
+        return "\n".join(" ".join(own[start:end]) for start, end in zip(cuts, cuts[1:]))
+
+    passages = [wrapped(length, count) for length in (51, 52, 77, 120) for count in range(2, 11)]
+    for sizes in [(1, 50), (50, 1), (2, 60, 3), (30, 0, 0, 30), (55, 0, 55), (1,) * 51]:
+        lines = [prose(f"{sizes} {at}", size, per_line=60) for at, size in enumerate(sizes)]
+        passages.append("\n".join(lines))
+    texts = [f"Top {n}\n{passage}\nEnd {n}" for n, passage in enumerate(passages * 2)]
+    rests = [f"Top {n}\nEnd {n}" for n in range(len(passages), len(texts))]
+    assert cleaned(spark, texts) == texts[: len(passages)] + rests
+
+
+def test_a_passage_that_follows_itself_stays_once(spark):
+    passage = prose("refrain", 60, per_line=30)
+    assert cleaned(spark, [f"Top\n{passage}\n{passage}\nEnd"]) == [f"Top\n{passage}\nEnd"]
+
+
 def test_a_line_goes_by_itself_only_if_it_is_a_long_passage(spark):
     short, long = prose("short", 50, per_line=50), prose("long", 51, per_line=51)
     texts = [f"Top {n}\n{short}\nMiddle {n}\n{long}\nEnd {n}" for n in range(2)] + [long, short]

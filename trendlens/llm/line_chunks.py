@@ -3,9 +3,13 @@
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local
 minimum (Bjørner, Blass and Gurevich, 2010). A boundary thus depends on four neighbouring lines and
 not on where they stand, so a passage is cut alike in every text, into chunks of about three lines.
+A passage of a few lines may hold no such chunk, so the shortest run of over 50 words that starts,
+and that ends, at each line is a chunk too. These overlap, and cover any passage of that many words.
 Only hashes are counted over the corpus; chunks whose hash repeats are then compared byte for byte.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from trendlens.sources.scratch import as_table
 # Shorter chunks are too likely to repeat by chance.
 MIN_CHUNK_BYTES = 40
 
-# A line of more words is a passage that was never wrapped, and also counts as a chunk by itself.
+# A line or a run of lines with more words is a passage, wherever the boundaries around it fall.
 LONG_LINE_WORDS = 50
 
 
@@ -29,9 +33,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Take every repeat of a chunk out of ``text``, and add the removed lines' numbers, from 0.
 
-    The first occurrence stays: that in the smallest id, then in the earliest line. A chunk needs
-    two lines with words, so a short line that recurs alone stays too, and so may the few lines at
-    the edge of a passage that share a chunk with other text. ``n_chars``, if present, is updated.
+    The first occurrence stays: that in the smallest id, then in the earliest line. One that
+    overlaps it is no repeat. Repeated lines with over ``long_line_words`` words in all go whole; of
+    a shorter passage, the lines that share a chunk with other text may stay. A chunk needs two
+    lines with words, so a short line that recurs alone stays. ``n_chars``, if present, is updated.
 
     Every row is returned, with an empty text if nothing is left. Null and empty texts stay as they
     are, and a text of any length is read whole. Of repeated rows one keeps its text. A null id
@@ -54,36 +59,67 @@ def remove_repeated_chunks(
     return cleaned.select(doc.alias("doc")).select("doc.*")
 
 
-def chunks_of(text: Column, long_line_words: int | None = LONG_LINE_WORDS) -> Column:
+def chunks_of(
+    text: Column,
+    long_line_words: int | None = LONG_LINE_WORDS,
+    reduced: Callable[[Column], Column] = lambda content: content,
+) -> Column:
     """A text's chunks, each with its ``first`` line, its number of ``lines`` and its ``content``.
 
-    After those that cover the text come the single lines that are long enough to be passages.
+    After those that cover the text come the overlapping ones of over ``long_line_words`` words.
+    Each content is ``reduced`` as soon as it is made, so that they need not all be held at once.
     """
 
     def cut(lines: Column) -> Column:
-        def chunk(first: Column, count: Column) -> Column:
-            return _with_content(F.struct(first.alias("first"), count.alias("lines")), lines)
+        def chunk(span: Column) -> Column:
+            first, count = F.shiftright(span, 32).cast("int"), (span % 2**32).cast("int")
+            content = reduced(_content(lines, first, count))
+            return F.struct(first.alias("first"), count.alias("lines"), content.alias("content"))
 
         def between(starts: Column) -> Column:
-            def size(at: Column) -> Column:
-                return F.coalesce(F.get(starts, at + 1), F.size(lines)) - starts[at]
+            def end(at: Column) -> Column:
+                return F.coalesce(F.get(starts, at + 1), F.size(lines))
 
-            return F.transform(starts, lambda first, at: chunk(first, size(at)))
+            return F.transform(starts, lambda first, at: _span(first, end(at)))
 
-        covering = let(let(_rolling_hashes(lines), _chunk_starts), between)
-        if long_line_words is None:
-            return covering
-        numbers = indices(F.size(lines))
-        long = F.filter(numbers, lambda at: F.octet_length(lines[at]) > 2 * long_line_words)
-        alone = F.transform(long, lambda at: chunk(at, F.lit(1)))
-        return F.when(F.size(lines) == 1, covering).otherwise(F.concat(covering, alone))
+        spans = let(let(_rolling_hashes(lines), _chunk_starts), between)
+        if long_line_words is not None:
+            spans = F.array_union(spans, _overlapping_spans(lines, long_line_words))
+        return F.transform(spans, chunk)
 
     return let(lines_of(text), cut)
 
 
-def _with_content(chunk: Column, lines: Column) -> Column:
-    own_lines = F.slice(lines, chunk["first"] + 1, chunk["lines"])
-    return chunk.withField("content", F.concat_ws("\n", own_lines))
+def _span(first: Column, end: Column) -> Column:
+    """A first line and a count in one number, as a union of structs takes quadratic time."""
+    return F.shiftleft(first.cast("long"), 32) + (end - first)
+
+
+def _content(lines: Column, first: Column, count: Column) -> Column:
+    return F.concat_ws("\n", F.slice(lines, first + 1, count))
+
+
+def _overlapping_spans(lines: Column, words: int) -> Column:
+    """The shortest run of over ``words`` words that starts, and that ends, at each line with words.
+
+    Blank lines between two long lines lie in no such run, so those two lines make a span as well.
+    """
+
+    def spans(line_of: Column) -> Column:
+        def opens_span(word: Column) -> Column:
+            first, last = line_of[word], line_of[word + words]
+            starts_line = ~F.get(line_of, word - 1).eqNullSafe(first)
+            ends_line = ~F.get(line_of, word + (words + 1)).eqNullSafe(last)
+            bridges = F.get(line_of, word + 1).eqNullSafe(last) & (last > first + 1)
+            return starts_line | ends_line | bridges
+
+        opening = F.filter(indices(F.size(line_of) - words), opens_span)
+        return F.transform(opening, lambda word: _span(line_of[word], line_of[word + words] + 1))
+
+    def once_per_word(line: Column, at: Column) -> Column:
+        return F.array_repeat(at, F.regexp_count(line, F.lit(WORD)))
+
+    return let(F.flatten(F.transform(lines, once_per_word)), spans)
 
 
 def _rolling_hashes(lines: Column) -> Column:
@@ -112,10 +148,14 @@ def _chunk_starts(rolling: Column) -> Column:
 
 def _suspects(texts: DataFrame, min_bytes: int, long_line_words: int | None) -> DataFrame:
     """The chunks whose hash repeats. They are found without their bytes, which are then fetched."""
+
+    def hashed(content: Column) -> Column:
+        return F.when(F.octet_length(content) >= min_bytes, F.xxhash64(content))
+
     index = as_table(
-        texts.select("key", F.inline(chunks_of(F.col("text"), long_line_words)))
-        .where(F.octet_length("content") >= min_bytes)
-        .select("key", "first", "lines", F.xxhash64("content").alias("hash"))
+        texts.select("key", F.inline(chunks_of(F.col("text"), long_line_words, hashed)))
+        .withColumnRenamed("content", "hash")
+        .where(F.col("hash").isNotNull())
     )
     repeated = index.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     wanted = (
@@ -123,12 +163,12 @@ def _suspects(texts: DataFrame, min_bytes: int, long_line_words: int | None) ->
         .groupBy("key")
         .agg(F.collect_list(F.struct("first", "lines")).alias("chunks"))
     )
-
-    def fetched(lines: Column) -> Column:
-        return F.transform("chunks", lambda chunk: _with_content(chunk, lines))
-
-    touched = join_lookup(texts, wanted, ["key"])
-    return touched.select("key", F.inline(let(lines_of(F.col("text")), fetched)))
+    # A generator splits each text once, and its chunks then pass one by one.
+    split = F.explode(F.array(lines_of(F.col("text")))).alias("all_lines")
+    touched = join_lookup(texts, wanted, ["key"]).select("key", "chunks", split)
+    chunks = touched.select("key", "all_lines", F.inline("chunks"))
+    content = _content(F.col("all_lines"), F.col("first"), F.col("lines"))
+    return chunks.select("key", "first", "lines", content.alias("content"))
 
 
 def _lines_of_repeats(suspects: DataFrame, long_line_words: int | None) -> DataFrame:
@@ -141,9 +181,18 @@ def _lines_of_repeats(suspects: DataFrame, long_line_words: int | None) -> DataF
     if long_line_words is not None:
         is_passage |= F.regexp_count(content, F.lit(WORD)) > long_line_words
     passages = suspects.where(is_passage)
-    place = ["key", "first", "lines"]
-    originals = passages.groupBy("content").agg(F.min(F.struct(*place)).alias("place"))
-    repeats = passages.join(originals.select("place.*"), place, "left_anti")
+    # Within its text, a chunk is known by a digest, so that the bytes are shuffled only once.
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    originals = (
+        passages.groupBy("content")
+        .agg(F.min(F.struct("key", "first")).alias("place"))
+        .select("place.key", digest, F.col("place.first").alias("original"))
+    )
+    repeats = (
+        passages.select("key", "first", "lines", digest)
+        .join(originals, ["key", "digest"], "left")
+        .where(F.isnull("original") | (F.col("first") >= F.col("original") + F.col("lines")))
+    )
     numbers = F.sequence("first", F.col("first") + F.col("lines") - 1)
     removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list(numbers))))
     return repeats.groupBy("key").agg(removed.alias("removed_lines"))
