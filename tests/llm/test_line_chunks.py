@@ -1,7 +1,10 @@
 """Content-defined chunks of lines, and the removal of repeated ones."""
 
+from itertools import groupby
+
 from pyspark.sql import functions as F
 
+from corpus_pipeline import deduplicate_lines
 from tests.comparing import bag, rows
 from tests.llm.samples import doc, documents, has_clashing_columns, numbered, prose, words
 from trendlens.llm.corpus import read_documents
@@ -24,15 +27,19 @@ def test_chunks_cover_a_text_and_withstand_a_shift(spark):
 
 
 def test_removals_agree_with_a_plain_scan(spark, sample_dir):
-    seen, expected = set(), []
+    seen, expected = {}, []
     docs = read_documents(spark, sample_dir)
     for doc_id, text, chunks in bag(docs, "doc_id", "text", chunks_of(F.col("text"))):
-        removed = set()
+        repeated, removed = set(), set()
         for first, lines, content in sorted(chunks):
-            is_passage = lines > 1 or len(words(content)) > 50
-            if content in seen and is_passage and len(content.encode()) >= 40:
-                removed.update(range(first, first + lines))
-            seen.add(content)
+            if seen.setdefault(content, (doc_id, first + lines)) <= (doc_id, first):
+                repeated.update(range(first, first + lines))
+        for repeats, run in groupby(enumerate(text.split("\n")), lambda line: line[0] in repeated):
+            numbers, own = zip(*run)
+            content = "\n".join(own)
+            is_passage = len(own) > 1 or len(words(content)) > 50
+            if repeats and is_passage and len(content.encode()) >= 40:
+                removed.update(numbers)
         rest = "\n".join(line for at, line in enumerate(text.split("\n")) if at not in removed)
         expected.append((doc_id, rest, len(rest), sorted(removed)))
     found = deduplicated_lines(spark, sample_dir)
@@ -78,6 +85,20 @@ def test_a_line_goes_by_itself_only_if_it_is_a_long_passage(spark):
     assert cleaned(spark, texts, long_line_words=None) == texts
 
 
+def test_an_exact_copy_with_very_short_or_blank_lines_is_emptied(spark, at_either_size):
+    texts = [f"{prose(n, 36)}\nNo {n}\nOk {n}" for n in range(12)]
+    texts += [prose(n, 48).replace("\n", "\n\n") + "\n" for n in range(12, 18)]
+    texts += [prose("list", 20, per_line=1), "a\nb\n" * 20]
+    assert cleaned(spark, texts * 2) == texts + [""] * len(texts)
+    kept = deduplicate_lines(spark, documents(spark, numbered(texts * 2)), "")
+    assert bag(kept, "doc_id", "text") == list(enumerate(texts))
+
+
+def test_a_run_of_repeats_needs_forty_bytes(spark):
+    below, enough = "\n".join("abcdefghijklmnopqrst"), "\n".join("ABCDEFGHIJKLMNOPQRSÜ")
+    assert cleaned(spark, [below, enough] * 2) == [below, enough, below, ""]
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *values: F.lit(0).cast("long"))
     texts = [prose(1), prose(2), prose(2), prose(1).upper()]

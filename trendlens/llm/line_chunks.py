@@ -10,7 +10,7 @@ Only hashes are counted over the corpus; chunks whose hash repeats are then comp
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import keyed
@@ -18,7 +18,7 @@ from trendlens.llm.expressions import WORD, has_word, indices, let, lines_of
 from trendlens.operators.joins import join_lookup, salted_joiner
 from trendlens.sources.scratch import as_table
 
-# Shorter chunks are too likely to repeat by chance.
+# Shorter runs of adjacent chunks are too likely to repeat by chance.
 MIN_CHUNK_BYTES = 40
 
 # A line or a run of lines with more words is a passage, wherever the boundaries around it fall.
@@ -35,8 +35,11 @@ def remove_repeated_chunks(
 
     The first occurrence stays: that in the smallest id, then in the earliest line. One that
     overlaps it is no repeat. Repeated lines with over ``long_line_words`` words in all go whole; of
-    a shorter passage, the lines that share a chunk with other text may stay. A chunk needs two
-    lines with words, so a short line that recurs alone stays. ``n_chars``, if present, is updated.
+    a shorter passage, the lines that share a chunk with other text may stay.
+
+    Adjacent repeats are judged together. Their run needs ``min_bytes``, and two lines with words or
+    a long one, so a short line that recurs alone stays. A few short lines that are new in a text do
+    not reach that size by being said over and over. ``n_chars``, if present, is updated.
 
     Every row is returned, with an empty text if nothing is left. Null and empty texts stay as they
     are, and a text of any length is read whole. Of repeated rows one keeps its text. A null id
@@ -44,19 +47,26 @@ def remove_repeated_chunks(
     An input column with the added one's name is replaced, and all others are kept.
     """
     records = keyed(docs)
-    suspects = _suspects(records.select("key", "doc.text"), min_bytes, long_line_words)
-    removals = _lines_of_repeats(as_table(suspects), long_line_words)
+    suspects = as_table(_suspects(records.select("key", "doc.text"), long_line_words))
+
+    def is_passage(content: Column) -> Column:
+        enough = F.size(F.filter(lines_of(content), has_word)) > 1
+        if long_line_words is not None:
+            enough |= F.regexp_count(content, F.lit(WORD)) > long_line_words
+        return (F.octet_length(content) >= min_bytes) & enough
+
+    text, removed = F.col("doc.text"), F.col("removed")
+    found = F.when(F.isnotnull("runs"), _lines_of_passages(text, F.col("runs"), is_passage))
+    marked = join_lookup(records, _runs(_repeats(suspects, min_bytes)), ["key"], "left")
+    marked = marked.withColumn("removed", F.coalesce(found, F.array()))
 
-    removed = F.coalesce("removed_lines", F.array())
-    text = F.col("doc.text")
     rest = F.when(F.size(removed) == 0, text).otherwise(_without_lines(text, removed))
     doc = F.col("doc").withField("text", F.col("rest")).withField(name, removed)
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size(removed) == 0, F.col("doc.n_chars"))
         n_chars = n_chars.otherwise(F.length("rest").try_cast(docs.schema["n_chars"].dataType))
         doc = doc.withField("n_chars", n_chars)
-    cleaned = join_lookup(records, removals, ["key"], "left").withColumn("rest", rest)
-    return cleaned.select(doc.alias("doc")).select("doc.*")
+    return marked.withColumn("rest", rest).select(doc.alias("doc")).select("doc.*")
 
 
 def chunks_of(
@@ -146,17 +156,10 @@ def _chunk_starts(rolling: Column) -> Column:
     return F.filter(indices(F.size(rolling)), starts_chunk)
 
 
-def _suspects(texts: DataFrame, min_bytes: int, long_line_words: int | None) -> DataFrame:
+def _suspects(texts: DataFrame, long_line_words: int | None) -> DataFrame:
     """The chunks whose hash repeats. They are found without their bytes, which are then fetched."""
-
-    def hashed(content: Column) -> Column:
-        return F.when(F.octet_length(content) >= min_bytes, F.xxhash64(content))
-
-    index = as_table(
-        texts.select("key", F.inline(chunks_of(F.col("text"), long_line_words, hashed)))
-        .withColumnRenamed("content", "hash")
-        .where(F.col("hash").isNotNull())
-    )
+    hashed = chunks_of(F.col("text"), long_line_words, F.xxhash64)
+    index = as_table(texts.select("key", F.inline(hashed).alias("first", "lines", "hash")))
     repeated = index.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     wanted = (
         salted_joiner(index, ["hash"], "left_semi")(repeated)
@@ -171,31 +174,64 @@ def _suspects(texts: DataFrame, min_bytes: int, long_line_words: int | None) ->
     return chunks.select("key", "first", "lines", content.alias("content"))
 
 
-def _lines_of_repeats(suspects: DataFrame, long_line_words: int | None) -> DataFrame:
-    """Per key, the ``removed_lines`` of all suspects but the first with the same bytes.
+def _repeats(suspects: DataFrame, min_bytes: int) -> DataFrame:
+    """The suspects after the first with the same bytes. An ``echo`` is a short one in that text.
 
     Equal chunks are reduced within each task, so no task gathers all copies of a common one.
     """
-    content = F.col("content")
-    is_passage = F.size(F.filter(lines_of(content), has_word)) > 1
-    if long_line_words is not None:
-        is_passage |= F.regexp_count(content, F.lit(WORD)) > long_line_words
-    passages = suspects.where(is_passage)
     # Within its text, a chunk is known by a digest, so that the bytes are shuffled only once.
-    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    digest = F.unhex(F.sha2("content", 256)).alias("digest")
     originals = (
-        passages.groupBy("content")
+        suspects.groupBy("content")
         .agg(F.min(F.struct("key", "first")).alias("place"))
         .select("place.key", digest, F.col("place.first").alias("original"))
     )
-    repeats = (
-        passages.select("key", "first", "lines", digest)
+    short = F.octet_length("content") < min_bytes
+    return (
+        suspects.select("key", "first", "lines", digest, short.alias("short"))
         .join(originals, ["key", "digest"], "left")
         .where(F.isnull("original") | (F.col("first") >= F.col("original") + F.col("lines")))
+        .select("key", "first", "lines", (F.col("short") & F.isnotnull("original")).alias("echo"))
+    )
+
+
+def _runs(repeats: DataFrame) -> DataFrame:
+    """Per key, the maximal ``runs`` of repeats that touch or overlap, in their order."""
+    in_order = Window.partitionBy("key").orderBy("first", "lines")
+    end = F.col("first") + F.col("lines")
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    run = F.struct(
+        F.min("first").alias("first"),
+        (F.max(end) - F.min("first")).alias("lines"),
+        F.bool_and("echo").alias("echo"),
     )
-    numbers = F.sequence("first", F.col("first") + F.col("lines") - 1)
-    removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list(numbers))))
-    return repeats.groupBy("key").agg(removed.alias("removed_lines"))
+    return (
+        repeats.withColumn("after_gap", F.col("first") > reach)
+        .withColumn("gaps", F.count_if("after_gap").over(in_order))
+        .groupBy("key", "gaps")
+        .agg(run.alias("run"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    )
+
+
+def _lines_of_passages(
+    text: Column, runs: Column, is_passage: Callable[[Column], Column]
+) -> Column:
+    """The line numbers of the runs that are passages. Among mere echoes, each line counts once."""
+
+    def passages(lines: Column) -> Column:
+        def goes(run: Column) -> Column:
+            own = F.slice(lines, run["first"] + 1, run["lines"])
+            counted = F.when(run["echo"], F.array_distinct(own)).otherwise(own)
+            return let(F.concat_ws("\n", counted), is_passage)
+
+        return F.filter(runs, goes)
+
+    def numbers(run: Column) -> Column:
+        return F.sequence(run["first"], run["first"] + run["lines"] - 1)
+
+    return F.flatten(F.transform(let(lines_of(text), passages), numbers))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
