@@ -1,6 +1,9 @@
 """The Spark session and the data folders that all tests share."""
 
+import json
 import os
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -80,6 +83,35 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def task_totals(spark, tmp_path_factory):
+    """Keep an event log during a block, and then sum up what its tasks did."""
+    jvm, core = spark._jvm, spark._jsc.sc()
+
+    @contextmanager
+    def logged():
+        folder, totals = tmp_path_factory.mktemp("events"), Counter()
+        plain = core.getConf().set("spark.eventLog.compress", "false")
+        plain.set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "block", core.applicationAttemptId(), jvm.java.net.URI(folder.as_uri()), plain
+        )
+        core.listenerBus().waitUntilEmpty()
+        log.start()
+        core.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            core.listenerBus().waitUntilEmpty()
+            core.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, (folder / "block").read_bytes().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                totals["rows_read"] += metrics["Input Metrics"]["Records Read"]
+
+    return logged
+
+
 @pytest.fixture
 def as_if_huge(configure):
     configure(AS_IF_HUGE)

@@ -1,11 +1,28 @@
 """The audit of a plain export. The corrupted lines are made up for the tests."""
 
-from tests.building import repo, table
+import pytest
+
+from tests.building import numbered_lines, repo, table
 from tests.comparing import bag, rows
+from trendlens.exports import quality
 from trendlens.plans.audit import audit_export
 from trendlens.plans.ingest import RepoStore
 from trendlens.sources.ndjson import read_numbered_lines
 
+ODD_LINES = [
+    *[None, "", " \t", "null", "[1]", "{}", '{"id":1', '{"id":1} x'],
+    '{"id":1,"name":"a/b","language":"Go","created_year":2020,"stars":5,"topics":["x"]}',
+    '{"id":"1","name":"a/b","language":"Go","created_year":"2020","stars":5.9,"topics":"x"}',
+    '{"id":null,"name":null,"language":null,"created_year":null,"stars":null,"topics":null}',
+    '{"id":null,"language":"","created_year":0,"stars":"many","Stars":1}',
+    '{"id":1,"id":2,"language":"C","language":"Go","created_year":2020,"stars":1,"stars":null}',
+    '{"id":3,"name":1.0,"language":"Go","created_year":2020}',
+    '{"id":4,"language":{"b":1,"a":2},"created_year":2020}',
+    '{"id":5,"language":"Go","created_year":2020,"owner":{"a":1,"a":2}}',
+    '{"id":6,"language":"Go","created_year":2020,"topics":[{"a":1,"a":2}]}',
+    '{"id":7,"language":"Go","created_year":2020,"forks":{"a":1,"a":2}}',
+]
+
 
 def test_lines_are_numbered_through_files_in_name_order(spark, tmp_path, configure, at_either_size):
     configure({"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "1"})
@@ -44,3 +61,23 @@ def test_the_summary_counts_every_finding_and_names_its_first_line(spark, tmp_pa
         ("year", "2020", 2, 2),
     ]
     assert spark.read.json(str(tmp_path / "reports" / "reconciliation")).count() == 4
+
+
+@pytest.mark.parametrize("texts", [ODD_LINES, []], ids=["odd", "none"])
+def test_checks_that_share_a_parse_find_what_each_finds_alone(spark, texts, at_either_size):
+    lines = table(spark, "repo_lines", numbered_lines(texts))
+    named = [repo(1, name="a/b", stars=5), repo(3, name="1.0"), repo(4, '{"b":1,"a":2}')]
+    stored = table(spark, "repos", [*named, *map(repo, [None, 2, 5, 6, 7])])
+    parsed = quality.parse_once(lines)
+    assert bag(quality.facets(lines, parsed)) == bag(quality.facets(lines))
+    assert bag(quality.quarantine(lines, parsed)) == bag(quality.quarantine(lines))
+    assert bag(quality.reconcile(lines, stored, parsed)) == bag(quality.reconcile(lines, stored))
+
+
+def test_the_export_is_read_only_to_number_parse_and_quote_its_lines(spark, tmp_path, task_totals):
+    export, store = tmp_path / "repos.json", tmp_path / "store"
+    export.write_text("".join(f'{{"id":{id}}}\n' for id in range(100)))
+    RepoStore(spark, store).seed(table(spark, "repos", [repo(1)]))
+    with task_totals() as totals:
+        audit_export(spark, export, store, tmp_path / "reports")
+    assert totals["rows_read"] == 3 * 100 + 1

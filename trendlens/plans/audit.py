audit_export: parse the export once for all three checks

Symptom: An audit read the whole export five times, and profile, quarantine and reconciliation each parsed every line.
Evidence: On 330,000 lines the three parsing stages took 28 of 47 task seconds, and the job read 3,010,000 rows.
Fix: Parse once into a narrow checkpoint that the three share. Only broken lines and records with repeated keys or mistyped text are parsed again, so results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 472 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.85 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 1855 -> 1465 s, shuffle 8.00 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 41.84 -> 29.42 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 222 -> 222 MB; with hot keys, at 1 GB of input CPU 517 -> 482 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.85 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -40,7 +40,8 @@ def audit_export(
 
     stored = exported_records(RepoStore(spark, store, crawler)) if store else None
     lines = ndjson.read_numbered_lines(spark, export)
-    seen = quality.facets(lines)
+    parsed = quality.parse_once(lines)
+    seen = quality.facets(lines, parsed)
     listed = {
         "export": F.lit(["records"]),
         "field": F.col("keys"),
@@ -48,10 +49,10 @@ def audit_export(
         "language": F.array("language"),
     }
     findings = _findings(seen, listed, "record_count", "first_line_id")
-    unsound = report(QUARANTINE, quality.quarantine(lines))
+    unsound = report(QUARANTINE, quality.quarantine(lines, parsed))
     findings += _findings(unsound, {"quarantine": F.array("reason")}, F.lit(1), "line_id")
     if stored is not None:
-        differing = report(RECONCILIATION, quality.reconcile(lines, stored))
+        differing = report(RECONCILIATION, quality.reconcile(lines, stored, parsed))
         findings += _findings(differing, {"store": F.array("status")}, F.lit(1), "first_line_id")
     summary = (
         reduce(DataFrame.union, findings)
