@@ -5,13 +5,14 @@ import json
 import pytest
 from pyspark import TaskContext
 
-from tests.building import cell, land, page
+from tests.building import cell, land, page, repo, table
 from tests.comparing import ask_duckdb, bag, rows
 from trendlens.dashboard import feeds
 from trendlens.exports.queries import unpack_export
 from trendlens.exports.sql import RECORDS
 from trendlens.plans import queries, refresh
 from trendlens.plans.analyze import analyze_export, publish_results
+from trendlens.plans.ingest import COMPACT, DETAILED, RepoStore
 from trendlens.plans.sql import with_repos_from
 from trendlens.sources.tables import read_table
 from trendlens.trends import sql
@@ -105,3 +106,32 @@ def test_a_refresh_that_stops_at_any_stage_can_be_run_again(spark, tmp_path, mon
         ("C", 2020, 1, 4, None, 100.0),
         ("Go", 2020, 1, 0, None, 0.0),
     ]
+
+
+def test_a_refresh_makes_no_pass_only_to_count_the_store(spark, tmp_path, task_totals):
+    landing = land(tmp_path, "search_pages", [page(1, 1, [{"id": 1}, {"id": 5000}])])
+    grid, store = land(tmp_path, "search_grid", [cell()]), tmp_path / "store"
+    RepoStore(spark, store).seed(table(spark, "repos", [*map(repo, range(1000))]).coalesce(1))
+    with task_totals() as totals:
+        done = refresh.refresh(spark, landing, grid, store, tmp_path / "output")
+    assert done.load.store_size == done.analysis.records_loaded == 1001
+    # The stored keys for the upsert, the store for the export, and the export for the analysis.
+    assert totals["rows_read"] // 1000 == 3
+
+
+def test_a_refresh_counts_a_store_with_null_and_repeated_ids(spark, tmp_path, at_either_size):
+    undated = page(1, 1, [{"id": 1, "stargazers_count": 7}, {}, {"id": 3}], fetched_at=None)
+    landing = land(tmp_path, "search_pages", [undated, undated])
+    grid, store = land(tmp_path, "search_grid", [cell()]), tmp_path / "store"
+    seeded = [repo(id, stars=100) for id in (None, None, 1, 1, 2, 2)]
+    RepoStore(spark, store).seed(table(spark, "repos", seeded))
+    done = refresh.refresh(spark, landing, grid, store, tmp_path / "output")
+    assert (done.load.written, done.load.without_id, done.load.store_size) == (2, 1, 7)
+    assert bag(done.cohort_overview()) == [("Go", 2020, 7, 414, None, 100.0)]
+
+
+@pytest.mark.parametrize("crawler", [COMPACT, DETAILED], ids=lambda crawler: crawler.name)
+def test_a_refresh_without_responses_has_an_empty_store(spark, tmp_path, crawler):
+    inputs = land(tmp_path, "search_pages", []), land(tmp_path, "search_grid", [])
+    done = refresh.refresh(spark, *inputs, tmp_path / "store", tmp_path / "output", crawler)
+    assert (done.load.store_size, bag(done.cohort_overview())) == (0, [])

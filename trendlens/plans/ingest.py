@@ -65,6 +65,10 @@ class RepoStore:
         """The stored records."""
         return self.table.read().select(*self.crawler.schema.names)
 
+    def size(self) -> int:
+        """The number of stored records."""
+        return self.read().count()
+
     def read_existing(self) -> DataFrame:
         """The stored records. A missing store is an error, as its location may be mistyped."""
         if self.table.version() == 0:
@@ -104,11 +108,15 @@ def load_landed_pages(
     crawler: Crawler = COMPACT,
     file_format: str = "parquet",
     report_folder: str | None = None,
+    count_store: Callable[[RepoStore], int] = RepoStore.size,
 ) -> Load:
     """Upsert the records of the crawler's accepted responses, creating the store if need be.
 
     Each body is read and parsed once, and none is shuffled. The store changes in one step at the
     end, so a stopped load can simply be run again. Its reports come from the same parse.
+
+    ``count_store`` is called once, after the upsert, and gives the store's size. A job that reads
+    the whole store next can do so there, which saves a pass.
     """
     is_own = F.col("crawler") == crawler.name
     landed = read_landed(spark, landing, SEARCH_PAGE, file_format)
@@ -122,7 +130,7 @@ def load_landed_pages(
     )
     target = RepoStore(spark, store, crawler)
     target.upsert(batch)
-    load = Load(seen["written"], seen["without_id"], target.read().count(), target, requests)
+    load = Load(seen["written"], seen["without_id"], count_store(target), target, requests)
     if report_folder:
         load.write_reports(report_folder)
     logger.info(

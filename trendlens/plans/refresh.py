@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.dashboard.feeds import summary
 from trendlens.plans.analyze import Analysis, analyze_export
-from trendlens.plans.ingest import COMPACT, Crawler, Load, load_landed_pages
+from trendlens.plans.ingest import COMPACT, Crawler, Load, RepoStore, load_landed_pages
 from trendlens.plans.transfer import export_for_analysis
 from trendlens.sources import files, ndjson
 from trendlens.trends.cohorts import COHORT
@@ -47,8 +47,13 @@ def refresh(
     The load changes nothing the second time, and each later stage replaces its own output.
     """
     export, results, headline = (files.child(output, name) for name in (EXPORT, RESULTS, SUMMARY))
-    load = load_landed_pages(spark, landing, grid, store, crawler, file_format)
-    export_for_analysis(load.store, export)
+
+    def export_and_count(loaded: RepoStore) -> int:
+        return export_for_analysis(loaded, export)
+
+    load = load_landed_pages(
+        spark, landing, grid, store, crawler, file_format, count_store=export_and_count
+    )
     analysis = analyze_export(spark, export, results)
     figures = summary(spark, results)
     ndjson.write_result(figures, headline)

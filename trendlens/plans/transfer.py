@@ -1,6 +1,7 @@
 """Moving records between a store and newline-delimited JSON."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.history.current import as_compact, identified
 from trendlens.operators.keyed import latest_by_key
@@ -16,9 +17,11 @@ def exported_records(store: RepoStore) -> DataFrame:
     return as_compact(records) if store.crawler is DETAILED else records
 
 
-def export_for_analysis(store: RepoStore, export: str) -> None:
-    """Write the store's records in place of any earlier export."""
-    ndjson.write_result(exported_records(store), export)
+def export_for_analysis(store: RepoStore, export: str) -> int:
+    """Write the store's records in place of any earlier export, and return their number."""
+    records, written = exported_records(store), Observation()
+    ndjson.write_result(records.observe(written, F.count("*").alias("records")), export)
+    return written.get["records"]
 
 
 def seed_from_export(spark: SparkSession, export: str, store: str) -> RepoStore:
